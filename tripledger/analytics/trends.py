@@ -1,11 +1,13 @@
 """Revenue and efficiency over time, and across the dashboards' filters."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import EXECUTIVE_MEASURES, FLEET, dated, executive_figures, member_totals, total_of
 from tripledger.functions.dates import periods_of
-from tripledger.functions.measures import EFFICIENCY_KPIS, hours, is_flagged, kpis, rate, summed, trip_totals
+from tripledger.functions.measures import EFFICIENCY_KPIS, TOTALS, hours, is_flagged, kpis, rate, summed, trip_totals
 from tripledger.functions.text import is_known, or_unknown
 from tripledger.schemas import PICKUP
 from tripledger.scratch import materialize
@@ -110,15 +112,25 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
     """The core measures for every subset of month, company, pickup area and payment type."""
     labels = ["company", PICKUP, "payment_type"]
     filters = ["trip_month", *labels]
-    # Reduce trips to one row per cell and taxi before the cube multiplies them by sixteen.
-    cells = dated(trips).groupBy(
-        F.trunc("trip_date", "month").alias("trip_month"),
-        *map(or_unknown, labels),
-        F.when(is_known("taxi_id"), F.col("taxi_id")).alias("taxi"),
+    cells = dated(trips).withColumns({"trip_month": F.trunc("trip_date", "month")} | {name: or_unknown(name) for name in labels})
+    # The cube multiplies rows by sixteen, so sums and taxis are each reduced as far as they go first.
+    totals = cells.groupBy(*filters).agg(*trip_totals()).cube(*filters).agg(*summed(*TOTALS))
+    taxis = cells.where(is_known("taxi_id")).select(*filters, "taxi_id").distinct()
+    subsets = (
+        F.struct(*(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(filters, choice)))
+        for choice in product((True, False), repeat=len(filters))
+    )
+    # With a taxi's cells in one task, its sixteenfold repeats are removed without a shuffle.
+    active = (
+        taxis.repartition("taxi_id")
+        .select("taxi_id", F.inline(F.array(*subsets)))
+        .distinct()
+        .groupBy(*filters)
+        .agg(F.count("*").alias("taxis"))
     )
     return (
-        cells.agg(*trip_totals())
-        .cube(*filters)
-        .agg(*summed("trips", "revenue", "seconds"), F.count_distinct("taxi").alias("active_taxis"))
-        .select(*filters, *kpis(*EFFICIENCY_KPIS), "active_taxis")
+        totals.unionByName(active, allowMissingColumns=True)
+        .groupBy(*filters)
+        .agg(*summed(*TOTALS, "taxis"))
+        .select(*filters, *kpis(*EFFICIENCY_KPIS), F.coalesce("taxis", F.lit(0)).alias("active_taxis"))
     )

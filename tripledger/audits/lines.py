@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.parsing import parse_day
 from tripledger.functions.text import snake_case
 from tripledger.operators.cleaning import in_day_folders
-from tripledger.operators.drift import decode_lines, is_delivered_file, without_repeats
+from tripledger.operators.drift import decode_lines, is_delivered_file
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
@@ -29,9 +29,12 @@ def file_audit(lines: DataFrame) -> DataFrame:
 def field_name_drift(lines: DataFrame) -> DataFrame:
     """Every field name sent, when it occurred, and the values it lost to an earlier spelling."""
     decoded = decode_lines(in_day_folders(lines).where(is_delivered_file(F.col("file_name"))))
-    entries = decoded.select("dt", "line_id", F.posexplode(without_repeats(F.col("fields"))).alias("place", "entry"))
-    days = entries.groupBy("dt", F.col("entry.key").alias("field_name"), "place").agg(
-        F.count("*").alias("lines"), F.count("entry.value").alias("filled"), F.min("line_id").alias("line_id")
+    # The plain explode would make Spark parse each line again in a filter for empty maps.
+    entries = decoded.select("dt", "line_id", F.posexplode_outer("fields").alias("place", "field_name", "text"))
+    days = (
+        entries.where(F.col("place").isNotNull())
+        .groupBy("dt", "field_name", "place")
+        .agg(F.count("*").alias("lines"), F.count("text").alias("filled"), F.min("line_id").alias("line_id"))
     )
     rivals = Window.partitionBy("dt", "snake_name").orderBy("line_id", "place")
     return (

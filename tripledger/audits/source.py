@@ -1,7 +1,7 @@
 """The source as ingest sees it: its order, its delays, and what a schedule of runs fetches."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -87,17 +87,9 @@ def missed_records(source: DataFrame, times: Sequence[datetime], policy: Waterma
     """The records that runs at `times` never fetch, and by how much the first to see each missed it."""
     records = _timed(source)
     runs = _schedule(_latest_starts(records, times), policy)
-
-    def of_first_run(moments: Sequence[datetime]) -> Column:
-        return F.coalesce(*(F.when(F.col("published_at") <= run.run_at, moment) for run, moment in zip(runs, moments)))
-
     missed = records.where(_is_due(runs) & (_fetches(runs) == 0)).distinct()
-    return missed.withColumns(
-        {
-            "first_run_at": of_first_run([run.run_at for run in runs]),
-            "seconds_short": seconds_between(F.col(START), of_first_run([run.bound for run in runs])),
-        }
-    )
+    bound = _at_first_run({run.run_at: run.bound for run in runs})
+    return missed.withColumns({"first_run_at": _first_run(times), "seconds_short": seconds_between(F.col(START), bound)})
 
 
 def lookback_tradeoff(source: DataFrame, times: Sequence[datetime], lookback_hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
@@ -111,13 +103,15 @@ def lookback_tradeoff(source: DataFrame, times: Sequence[datetime], lookback_hou
         outcomes.append(
             F.struct(
                 F.lit(hours).alias("lookback_hours"),
-                F.coalesce(F.sum(fetches * F.col("count")), F.lit(0)).alias("rows_fetched"),
-                F.count_if(fetches > 0).alias("records_fetched"),
-                F.count_if((fetches == 0) & _is_due(runs)).alias("records_missed"),
+                _total(fetches * F.col("rows")).alias("rows_fetched"),
+                _total(F.when(fetches > 0, F.col("records"))).alias("records_fetched"),
+                _total(F.when((fetches == 0) & _is_due(runs), F.col("records"))).alias("records_missed"),
             )
         )
-    distinct = records.groupBy("record_id", "published_at", START).count()
-    return distinct.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    # Bounds are whole seconds, so records alike in that and in their first run share a fate.
+    alike = records.groupBy(_first_run(times).alias("published_at"), F.date_trunc("second", START).alias(START))
+    counts = alike.agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
+    return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _timed(source: DataFrame) -> DataFrame:
@@ -142,6 +136,19 @@ def _schedule(latest_starts: dict[datetime, datetime | None], policy: WatermarkP
     return runs
 
 
+def _first_run(times: Sequence[datetime]) -> Column:
+    return _at_first_run({moment: moment for moment in times})
+
+
+def _at_first_run(by_run: Mapping[datetime, datetime]) -> Column:
+    """The value that `by_run` has for the first run to see a record; null if none does."""
+    return F.coalesce(*(F.when(F.col("published_at") <= run_at, by_run[run_at]) for run_at in sorted(by_run)))
+
+
+def _total(count: Column) -> Column:
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def _fetches(runs: Sequence[ScheduledRun]) -> Column:
     return reduce(operator.add, (run.takes().cast("int") for run in runs))
 

@@ -37,10 +37,11 @@ def periods_of(day: Column, *grains: str) -> Column:
     return F.inline(F.array(*periods))
 
 
-def on_dates(day: Column, dates: Collection[date | None]) -> Column:
-    """Whether `day` is among `dates`, where None stands for the undated. It is never null."""
-    listed = day.isNotNull() & day.isin([value for value in dates if value is not None])
-    return listed | day.isNull() if None in dates else listed
+def on_dates(name: str, dates: Collection[date | None]) -> Column:
+    """Whether column `name` is among `dates`, where None stands for the undated. It is never null."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
+    listed = F.col(name).isNotNull() & F.expr(f"`{name}` IN ({literals})" if literals else "false")
+    return listed | F.col(name).isNull() if None in dates else listed
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -4,6 +4,9 @@ The source's trip id is left out on purpose, as a trip can come back under a new
 corrected tip keeps its key, while a corrected fare makes a new key.
 """
 
+import operator
+from functools import cache, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +33,9 @@ TRAILING_ZEROS = r"(?:\.0+|(\.[0-9]*[1-9])0+)(?=e|\z)"
 
 def canonical_text(text: Column) -> Column:
     """Stripped, lowercased text, and empty text for the words that mean missing."""
-    return F.regexp_replace(F.lower(strip(text)), rf"^(?:{'|'.join(MISSING_WORDS)})\z", "")
+    word = F.lower(strip(text))
+    is_missing = reduce(operator.or_, (word == missing for missing in MISSING_WORDS))
+    return F.when(is_missing, "").otherwise(word)
 
 
 def canonical_number(number: Column) -> Column:
@@ -56,12 +61,10 @@ def _fifteen_digits(number: Column) -> Column:
 
     long_integer = (F.abs(number) >= 1e15) & (F.abs(number) < 2.0**63) & (F.rint(number) == number)
     rounded = F.when(long_integer, scientific(number.cast("bigint"))).otherwise(scientific(number))
-    exponent = F.substring_index(rounded, "E", -1).cast("int")
-    padded = F.when(exponent.between(-4, 14), F.format_string("%.15g", rounded.cast("double")))
-    with_exponent = F.format_string("%se%+03d", F.substring_index(rounded, "E", 1), exponent)
-    return F.regexp_replace(padded.otherwise(with_exponent), TRAILING_ZEROS, "$1")
+    return F.regexp_replace(F.format_string("%.15g", rounded.try_cast("double")), TRAILING_ZEROS, "$1")
 
 
+@cache
 def key_text() -> Column:
     """The text that the key hashes, from a trip whose times and measures are already parsed."""
     start, end, taxi, pickup, dropoff, miles, fare = map(F.col, KEY_FIELDS)

@@ -6,7 +6,7 @@ Ratios are taken last.
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,7 @@ def revenue() -> Column:
     return exact("fare", "tips")
 
 
+@cache
 def exact_sum(*names: str) -> Column:
     """The decimal sum of the named double columns over a group, with null as 0.
 
@@ -97,8 +98,13 @@ def rate(amount: Column, base: Column) -> Column:
 
 def kpis(*names: str) -> list[Column]:
     """The named KPIs of a row of `TOTALS`."""
+    return [_kpi_formulas()[name].alias(name) for name in names]
+
+
+@cache
+def _kpi_formulas() -> dict[str, Column]:
     trips, earned, tips, seconds = map(F.col, TOTALS)
-    formulas = {
+    return {
         "total_trips": trips,
         "total_revenue": earned.cast("double"),
         "total_trip_seconds": seconds.cast("double"),
@@ -108,7 +114,6 @@ def kpis(*names: str) -> list[Column]:
         "avg_trip_minutes": ratio(seconds.cast("double") / 60, trips),
         "tips_ratio": rate(tips, earned),
     }
-    return [formulas[name].alias(name) for name in names]
 
 
 def is_flagged() -> Column:

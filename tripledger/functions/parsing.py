@@ -4,14 +4,15 @@ Spark's casts and JSON reader accept more than the source means (`12d` as a numb
 time, an object with junk after it), so each parser first checks the exact form.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import strip
+from tripledger.functions.text import WHITE_SPACE, strip
 
-DAY_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK_FORM = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?(?:Z|[+-][0-9]{2}:[0-9]{2})?"
-NUMBER_FORM = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DAY_FORM = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+CLOCK_FORM = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:Z|[+-]\d\d:\d\d)?+"
 
 # The spellings of yes and no, after stripping and lowercasing.
 TRUE_WORDS = ("true", "1", "t", "yes", "y")
@@ -38,13 +39,20 @@ def format_utc(moment: Column) -> Column:
 
 def finite(number: Column) -> Column:
     """`number`, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without sign, exponent and white space around it."""
-    readable = text.rlike(rf"(?U)^\s*{NUMBER_FORM}\s*\z")
-    return F.when(readable, finite(strip(text).try_cast("double")))
+
+    def literal(bare: Column) -> Column:
+        # The cast reads Java literals. Adding the type suffix `d` rules out text with a suffix of
+        # its own, and words such as `NaN`. That is several times faster than matching a pattern.
+        return F.when(bare >= "+", F.concat(bare, F.lit("d")).try_cast("double"))
+
+    number = F.coalesce(literal(text), literal(F.btrim(text, F.lit(WHITE_SPACE))))
+    is_hex = text.contains("x") | text.contains("X")
+    return F.when((number > -math.inf) & (number < math.inf) & ~is_hex, number)
 
 
 def parse_flag(text: Column) -> Column:

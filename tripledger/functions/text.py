@@ -22,7 +22,9 @@ WORD_GAP = "[^a-z0-9]+"
 
 def strip(text: Column) -> Column:
     """`text` without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most text is visible ASCII at both ends.
+    is_bare = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_to_null(text: Column) -> Column:
@@ -32,7 +34,9 @@ def strip_to_null(text: Column) -> Column:
 
 def area_code(text: Column) -> Column:
     """A stripped area code; `8.0`, the mark of a detour through floating point, becomes `8`."""
-    return F.regexp_replace(strip(text), r"^([0-9]+)\.0\z", "$1")
+    code = strip(text)
+    is_float = code.endswith(".0") & code.rlike(r"^[0-9]+\.0\z")
+    return F.when(is_float, F.substring_index(code, ".", 1)).otherwise(code)
 
 
 def is_known(name: str) -> Column:

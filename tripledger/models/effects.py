@@ -34,7 +34,8 @@ class AdditiveModel:
 
     def refine(self, training: DataFrame, features: Sequence[Column], effect: Column) -> "AdditiveModel":
         """Add a step whose cells are the values of `features`; `effect` may aggregate `score`."""
-        cell = F.struct(*(feature.alias(f"feature_{place}") for place, feature in enumerate(features)))
+        # The hash skips nulls, so it is also told where they are.
+        cell = F.xxhash64(*features, *map(F.isnull, features))
         effects = self.score(training).groupBy(cell.alias("cell")).agg(effect.alias("effect"))
         return AdditiveModel(self.constant, (*self.steps, (cell, materialize(effects))))
 

@@ -1,5 +1,7 @@
 """From raw text to staged trips: parse, key, deduplicate, derive and flag."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,18 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 def in_day_folders(raw: DataFrame) -> DataFrame:
     """The rows whose folder name `dt` is a date, with `dt` as that date."""
-    return raw.withColumn("dt", parse_day(F.col("dt"))).where(F.col("dt").isNotNull())
+    return raw.where(parse_day(F.col("dt")).isNotNull()).withColumn("dt", F.col("dt").try_cast("date"))
 
 
 def parse_trips(raw: DataFrame) -> DataFrame:
     """Parse the times and measures and tidy the areas. Other columns pass unchanged."""
-    return raw.withColumns(
-        {name: parse_time(F.col(name)) for name in TIME_FIELDS}
-        | {name: parse_number(F.col(name)) for name in MEASURE_FIELDS}
-        | {name: area_code(F.col(name)) for name in AREA_FIELDS}
-    )
+    return raw.withColumns(_parsed_fields())
+
+
+@cache
+def _parsed_fields() -> dict[str, Column]:
+    parsers = {TIME_FIELDS: parse_time, MEASURE_FIELDS: parse_number, AREA_FIELDS: area_code}
+    return {name: parse(F.col(name)) for names, parse in parsers.items() for name in names}
 
 
 def key_trips(raw: DataFrame) -> DataFrame:

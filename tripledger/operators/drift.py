@@ -18,25 +18,33 @@ def is_delivered_file(file_name: Column) -> Column:
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add `fields`, the entries of each line's object in order; null if the line is broken."""
-    return lines.withColumn("fields", F.map_entries(parse_json_object(F.col("json_text"))))
+    """Add `fields`, each line's object as a map in line order; null if the line is broken."""
+    parsed = lines.withColumn("fields", parse_json_object(F.col("json_text")))
+    return parsed.withColumn("fields", without_repeats(F.col("fields")))
 
 
 def without_repeats(fields: Column) -> Column:
-    """Entries with each name once: in the place of its first entry, with the value of its last."""
-    names = fields["key"]
+    """A parsed object with each name once: in the place of its first entry, with its last value."""
+    names = F.map_keys(fields)
     distinct = F.array_distinct(names)
 
-    def last_entry(name: Column) -> Column:
-        return F.element_at(fields, -F.array_position(F.reverse(names), name).cast("int"))
+    def last_value(name: Column) -> Column:
+        return F.element_at(F.map_values(fields), -F.array_position(F.reverse(names), name).cast("int"))
 
-    return F.when(F.size(distinct) == F.size(names), fields).otherwise(F.transform(distinct, last_entry))
+    rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
+    return F.when(F.size(distinct) == F.size(names), fields).otherwise(rebuilt)
+
+
+def other_fields(fields: Column, read_names: Column) -> Column:
+    """The entries of a map whose names are not in the array `read_names`; null if there are none."""
+    names = F.array_except(F.map_keys(fields), read_names)
+    return F.when(F.size(names) > 0, F.map_from_entries(F.transform(names, lambda name: F.struct(name, fields[name]))))
 
 
 def daily_spellings(decoded: DataFrame) -> DataFrame:
     """One row per `dt` with `spelling`: for each trip field the name to read, null if it has none."""
     # Most lines repeat a layout, so names are unpacked per layout rather than per line.
-    layouts = decoded.groupBy("dt", F.col("fields.key").alias("names")).agg(F.min("line_id").alias("line_id"))
+    layouts = decoded.groupBy("dt", F.map_keys("fields").alias("names")).agg(F.min("line_id").alias("line_id"))
     names = layouts.select("dt", "line_id", F.posexplode("names").alias("place", "name"))
     first_seen = [
         F.min_by("name", F.when(F.col("snake_name") == field, F.struct("line_id", "place"))).alias(field)
@@ -48,14 +56,11 @@ def daily_spellings(decoded: DataFrame) -> DataFrame:
 
 def align_fields(decoded: DataFrame, spellings: DataFrame) -> DataFrame:
     """Decoded lines as `dt`, `line_id`, the trip fields as text, and the rest in `other_fields`."""
-    lines = decoded.join(spellings, "dt", "left").select(
-        "dt", "line_id", "spelling", F.map_from_entries(without_repeats(F.col("fields"))).alias("values")
-    )
+    fields = F.col("fields")
     read_names = {field: F.col("spelling")[field] for field in TRIP_FIELDS}
-    unread = F.map_filter("values", lambda name, _: ~F.coalesce(name.isin(*read_names.values()), F.lit(False)))
-    return lines.select(
+    return decoded.join(spellings, "dt", "left").select(
         "dt",
         "line_id",
-        *(F.try_element_at("values", name).alias(field) for field, name in read_names.items()),
-        unread.alias("other_fields"),
+        *(fields[name].alias(field) for field, name in read_names.items()),
+        other_fields(fields, F.array(*read_names.values())).alias("other_fields"),
     )

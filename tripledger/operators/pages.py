@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.parsing import format_utc, is_json, parse_time
-from tripledger.operators.drift import without_repeats
+from tripledger.operators.drift import other_fields, without_repeats
 from tripledger.operators.groups import top_rows, with_group_totals
 from tripledger.schemas import START, TRIP_FIELDS
 from tripledger.scratch import materialize
@@ -100,12 +100,11 @@ def landed_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
     deciding = pages.where(F.col("outcome") == LANDED).select("response_id")
     elements = F.posexplode_outer(F.from_json("body", "array<map<string,string>>"))
     record = F.col("record")
-    others = F.map_filter(record, lambda name, _: ~name.isin(*TRIP_FIELDS))
     return (
         responses.join(deciding, "response_id", "left_semi")
         .select("pull_id", "page_no", elements.alias("row_no", "record"))
-        .withColumn("record", F.map_from_entries(without_repeats(F.map_entries(record))))
+        .withColumn("record", without_repeats(record))
         .withColumns({field: record[field] for field in TRIP_FIELDS})
-        .withColumn("other_fields", F.when(F.size(others) > 0, others))
+        .withColumn("other_fields", other_fields(record, F.lit(list(TRIP_FIELDS))))
         .drop("record")
     )

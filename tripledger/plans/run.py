@@ -8,7 +8,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +69,14 @@ class Run:
             log.info("%s finished in %.1f s: %s", step, time.monotonic() - began, reports[step])
         return reports
 
+    def refresh(self, days: Sequence[date]) -> dict[str, object]:
+        """Carry some raw days, however old, through to the marts, and rewrite nothing else."""
+        lake, trips = self.lake, self.lake.trips
+        staged = self._stage_days(days)
+        loaded = load.load_restaged(lake.staged, trips, self.now, list(staged.days))
+        publish.build_marts(trips.read(), lake.marts, loaded.touched_dates)
+        return {"stage": staged, "load": loaded}
+
     def _ingest(self) -> ingest.IngestReport:
         lake = self.lake
         if self.source is None:
@@ -79,9 +87,11 @@ class Run:
         return ingest.ingest_table(self.source, lake.raw, lake.log, self.now, rejects, self.policy)
 
     def _stage(self) -> stage.StageReport:
+        return self._stage_days(stage.latest_days(self.lake.raw, self.days))
+
+    def _stage_days(self, days: Sequence[date]) -> stage.StageReport:
         lake = self.lake
-        days = stage.latest_days(lake.raw, self.days)
-        if self.drifting and any(map(lake.raw.file_count, days)):
+        if self.drifting and (days := list(filter(lake.raw.file_count, days))):
             set_aside = None if self.strict else lake.broken_lines
             return stage.stage_lines(lake.raw.read_lines(days), lake.staged, set_aside, self.keep)
         return stage.stage_days(lake.raw, lake.staged, days, self.keep)

@@ -21,7 +21,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, label: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
-        self._filesystem.mkdirs(self._location)
+        self.create()
 
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
@@ -49,7 +49,8 @@ def session_folder(spark: SparkSession, label: str) -> Folder:
 
 def write_and_reread(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write `rows` as Parquet into a folder that does not exist yet, and scan that instead."""
-    rows.write.parquet(folder.path)
+    # Dictionaries make a write much slower, which short-lived files never earn back.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -16,6 +16,10 @@ REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 PREFERRED_SETTINGS = {
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, so a fused stage above this would be interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let even a small write use every core, as each day's file is slow to create.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late, so their state only grows and must not live on the heap.

@@ -1,8 +1,10 @@
 """Folder listings and marker files on whatever file system Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 
 DAY_PREFIX = "dt="
@@ -14,9 +16,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._location = self._hadoop.Path(self.path)
-        self._filesystem = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -41,16 +40,28 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
     def count(self, pattern: str) -> int:
+        """The number of entries that match a glob pattern."""
         return len(self._entries(pattern))
 
     def mark(self, name: str) -> None:
         """Create an empty file. It is an error if someone else has done so first."""
-        self._filesystem.create(self._hadoop.Path(self._location, name), False).close()
+        self._filesystem.create((self / name)._location, False).close()
 
-    def _entries(self, pattern: str):
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _filesystem(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _entries(self, pattern: str) -> Sequence[JavaObject]:
         if not self.exists():
             return []
-        return self._filesystem.listStatus(self._location, self._hadoop.GlobFilter(pattern))
+        return self._filesystem.listStatus(self._location, self._hadoop("GlobFilter")(pattern))
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 class DayFolders:

@@ -16,6 +16,8 @@ from tripledger.sources.files import DAY_PREFIX, DayFolders, Folder, clustered_b
 
 # Spark names its files `.json.gz`, other writers `.jsonl.gz`. Anything else is not finished data.
 DATA_FILES = "part-*.{json,jsonl}.gz"
+# One task must read a gzip file whole, however well its repeated rows compress.
+LINES_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,8 @@ class RawLayer(DayFolders):
         return reader.format("json").schema(ddl(self.columns)).options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
 
     def _write(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("dt").json(self.folder.path, compression="gzip")
+        writer = rows.write.partitionBy("dt").option("maxRecordsPerFile", LINES_PER_FILE)
+        writer.json(self.folder.path, mode="append", compression="gzip")
 
 
 def arrival_order() -> Column:

@@ -105,7 +105,7 @@ class DatedTable(Table):
         return {_from_label(name.partition("=")[2]) for name in self.folder.names(f"{DATE}=*")}
 
     def read_dates(self, dates: Dates) -> DataFrame:
-        return self.read().where(on_dates(F.col(DATE), dates))
+        return self.read().where(on_dates(DATE, dates))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's contents. The old rows stay until all new ones are computed."""
@@ -128,12 +128,18 @@ class DatedTable(Table):
         self._finish_pending()
         found = rows.select(DATE, F.lit(0).alias("replaced"))
         if self.dates():
-            known = self.read().select(*dict.fromkeys([*keys, DATE]))
+            known = self.read().select(*keys, DATE)
             found = found.union(matching(known, rows, keys, "left_semi").select(DATE, F.lit(1)))
         replaced = dict(found.groupBy(DATE).sum("replaced").collect())
         self.exchange(replaced.keys(), keys, outgoing=rows, incoming=rows)
         return Upsert(sum(replaced.values()), frozenset(replaced))
 
+    def revise(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
+        """`upsert` for keys that are unique within a date, so no other date need be searched."""
+        dates = {row[0] for row in rows.select(DATE).distinct().collect()}
+        self.exchange(dates, [DATE, *keys], outgoing=rows, incoming=rows)
+        return dates
+
     def exchange(self, dates: Dates, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame) -> None:
         """On `dates`, take out the rows with the keys of `outgoing` and put in `incoming`.
 
@@ -141,6 +147,7 @@ class DatedTable(Table):
         So the new contents are first written beside the table. If publishing them fails, the
         next job that opens the table does it.
         """
+        self._finish_pending()
         if self.dates().isdisjoint(dates):
             self.replace_dates(incoming)
             return

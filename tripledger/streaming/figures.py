@@ -50,12 +50,12 @@ def track_zone_demand(raw_rows: DataFrame, demand: DatedTable, progress: Progres
         .agg(F.count("*").alias("total_trips"), exact_sum("fare").cast("double").alias("total_fare"))
         .withColumn("trip_date", F.to_date("hour_start"))
     )
-    return progress.start(figures, lambda changed, _: demand.upsert(changed, ["trip_date", "hour_start", PICKUP]))
+    return progress.start(figures, lambda changed, _: demand.revise(changed, ["hour_start", PICKUP]))
 
 
 def track_hourly_kpis(trips: DataFrame, hourly: DatedTable, progress: Progress) -> StreamingQuery:
     """Keep the hourly mart current; a late trip revises its hour, however old."""
-    return progress.start(HOURLY.from_trips(trips), lambda changed, _: hourly.upsert(changed, HOURLY.keys))
+    return progress.start(HOURLY.from_trips(trips), lambda changed, _: hourly.revise(changed, ["trip_hour"]))
 
 
 def track_executive_kpis(trips: DataFrame, members: DatedTable, executive: DatedTable, progress: Progress) -> StreamingQuery:
@@ -66,7 +66,7 @@ def track_executive_kpis(trips: DataFrame, members: DatedTable, executive: Dated
     """
 
     def rerank(changed: DataFrame, _: int) -> None:
-        dates = members.upsert(changed, ["trip_date", "dimension", "member"]).dates
+        dates = members.revise(changed, ["dimension", "member"])
         executive.replace_dates(executive_figures(members.read_dates(dates)))
 
     return progress.start(member_totals(trips).select(*MEMBER_TOTALS), rerank)
@@ -85,7 +85,7 @@ def track_shifts(trips: DataFrame, blocks: DatedTable, shifts: DatedTable, progr
         return spans.groupBy("taxi_id").agg(F.min(begins).alias("first"), F.max(ends).alias("last"))
 
     def rebuild(changed: DataFrame, _: int) -> None:
-        dates = set(blocks.upsert(changed, ["trip_date", "taxi_id", "block"]).dates)
+        dates = blocks.revise(changed, ["taxi_id", "block"])
         if not dates:
             return
         recent = shifts.read().where(ends >= F.lit(min(dates)).cast("timestamp") - pause)
