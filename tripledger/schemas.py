@@ -68,6 +68,13 @@ API_RESPONSE: Columns = {
     "body": "string",
 }
 
+INGEST_RUN: Columns = {
+    "run_id": "bigint",
+    "last_watermark": "string",
+    "last_run_utc": "string",
+    "rows_downloaded": "bigint",
+}
+
 STAGED_TRIP: Columns = {
     "dt": "date",
     "business_key": "string",

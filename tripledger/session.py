@@ -46,6 +46,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # One run generates several hundred classes, and a stream needs them again in every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # With one user per application, all its sessions can share those classes.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Recording a Python call site for every column expression triples planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.dates import from_micros, whole_second
 from tripledger.functions.parsing import format_utc, parse_time
+from tripledger.schemas import INGEST_RUN, ddl
 from tripledger.sources.files import Folder
 
 
@@ -56,8 +57,7 @@ class IngestLog:
         """The run with the highest id. An unreadable time counts as none."""
         if not self.folder.count("*.parquet"):
             return IngestState()
-        schema = "run_id bigint, last_watermark string, last_run_utc string, rows_downloaded bigint"
-        runs = self.spark.read.schema(schema).parquet(self.folder.path)
+        runs = self.spark.read.schema(ddl(INGEST_RUN)).parquet(self.folder.path)
         times = (F.unix_micros(parse_time(runs[name])) for name in ("last_watermark", "last_run_utc"))
         latest = runs.select("run_id", *times, "rows_downloaded").orderBy(F.desc("run_id")).first()
         if latest is None:
