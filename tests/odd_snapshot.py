@@ -15,17 +15,36 @@ from tests.support import arrow_table, utc
 from tripledger import schemas
 from tripledger.schemas import CHARGE_FIELDS, DROPOFF, END, OUTLIER_FLAGS, PICKUP, START
 
-DAYS = [utc(f"2024-{day}") for day in "01-05 02-29 03-01 03-03 03-04 03-06 03-08 03-09 03-10".split()]
+DAYS = [
+    utc(f"2024-{day}") for day in "01-05 02-29 03-01 03-03 03-04 03-06 03-08 03-09 03-10".split()
+]
 TAXIS = ["hot"] * 12 + [f"cab{n}" for n in range(14)] + [None, "", "unknown", "HOT", " hot", "None"]
 TAXIS += ["x" * 64 + "a", "x" * 64 + "b"]
 AREAS = ["8"] * 5 + ["1", "2", "32", "76", "99", None, "", "unknown"]
-PAYMENTS = ["Cash", "cash", "Crédit", "Cre\N{COMBINING ACUTE ACCENT}dit", "CREDIT", "Unknown", "", None]
+PAYMENTS = [
+    "Cash",
+    "cash",
+    "Crédit",
+    "Cre\N{COMBINING ACUTE ACCENT}dit",
+    "CREDIT",
+    "Unknown",
+    "",
+    None,
+]
 PAYMENTS += ['a, "b" \\', "two\nlines", "dos\r\nline", " padded\t", "p" * 70, "null"]
 COMPANIES = ["Acme", "Acme", "Zed", "Такси", "🚕" * 130, "unknown", "", " ", None]
 AMOUNTS = [0.1, 0.2, -0.3, 0.0, 7.25, 7.25, 12.0, 33.333, 0.004, 25000.5, -25000.5, 1e9, None]
 NUMBERS = ["12", "12.00", "1.2e1", " +2.50", ".5", "5.", "-3", "0", "0.00001", "123456789012", None]
 NUMBERS += ["12d", "NaN", "", "$8.50", "0x1p3", "1e999", "\xa07\n"]
-BAD_TIMES = [None, "", " ", "2024-02-30T10:00:00", "2024-03-09T24:00:00", "2024-03-09T10:00", "2024"]
+BAD_TIMES = [
+    None,
+    "",
+    " ",
+    "2024-02-30T10:00:00",
+    "2024-03-09T24:00:00",
+    "2024-03-09T10:00",
+    "2024",
+]
 
 
 class Inventor:
@@ -46,13 +65,22 @@ class Inventor:
     def time_text(self, moment):
         plain = moment.replace(tzinfo=None)
         behind = (plain - timedelta(hours=6)).isoformat() + "-06:00"
-        spellings = [plain.isoformat(timespec="milliseconds"), f"{plain}Z", behind, str(plain.date())]
+        spellings = [
+            plain.isoformat(timespec="milliseconds"),
+            f"{plain}Z",
+            behind,
+            str(plain.date()),
+        ]
         return self.sometimes(self.pick(spellings), *BAD_TIMES)
 
     def ride(self):
         start = self.moment()
         end = start + timedelta(minutes=self.pick([0, 15, 45]))
-        fields = {START: self.time_text(start), END: self.time_text(end), "taxi_id": self.pick(TAXIS)}
+        fields = {
+            START: self.time_text(start),
+            END: self.time_text(end),
+            "taxi_id": self.pick(TAXIS),
+        }
         fields |= {name: self.pick([*AREAS, "8.0", " 8", "NaN"]) for name in (PICKUP, DROPOFF)}
         return start, fields | {name: self.pick(NUMBERS) for name in ("trip_miles", "fare")}
 
@@ -65,11 +93,16 @@ class Inventor:
             "payment_type": self.sometimes("Cash", *PAYMENTS),
             "company": self.sometimes("Acme", *COMPANIES),
             "pickup_centroid_location": '{"type": "Point"}',
-            **{name: self.sometimes("2", *NUMBERS) for name in ("tips", "trip_seconds", *CHARGE_FIELDS)},
+            **{
+                name: self.sometimes("2", *NUMBERS)
+                for name in ("tips", "trip_seconds", *CHARGE_FIELDS)
+            },
         }
 
     def folder(self, start):
-        return self.sometimes(str(start.date()), "2024-03-09", "junk", "2024-02-30", "20240309", "", "a/b=c")
+        return self.sometimes(
+            str(start.date()), "2024-03-09", "junk", "2024-02-30", "20240309", "", "a/b=c"
+        )
 
     def source_trips(self):
         for record_id in range(self.rows):
@@ -91,14 +124,24 @@ class Inventor:
         for line_id in self.random.sample(range(10**6), self.rows):
             start, fields = self.sent_trip()
             spell = self.sometimes(spellings[start.day % 3], *spellings)
-            sent = {spell(name): text for name, text in fields.items() if (name, start.day) != ("fare", 8)}
-            sent |= self.sometimes({}, {"tripMiles": 2.5, "GPSFix": {"a": [1]}}, {"Tips": None, "%": True})
+            sent = {
+                spell(name): text
+                for name, text in fields.items()
+                if (name, start.day) != ("fare", 8)
+            }
+            sent |= self.sometimes(
+                {}, {"tripMiles": 2.5, "GPSFix": {"a": [1]}}, {"Tips": None, "%": True}
+            )
             line = json.dumps(sent, ensure_ascii=False)
             yield {
                 "line_id": line_id,
                 "dt": self.folder(start),
-                "file_name": self.sometimes("part-1.jsonl.gz", "part-2.jsonl.gz", "part-1.jsonl.gz.tmp"),
-                "json_text": self.sometimes(line, line[:-9], "", "null", f"[{line}]", line * 2, " {} "),
+                "file_name": self.sometimes(
+                    "part-1.jsonl.gz", "part-2.jsonl.gz", "part-1.jsonl.gz.tmp"
+                ),
+                "json_text": self.sometimes(
+                    line, line[:-9], "", "null", f"[{line}]", line * 2, " {} "
+                ),
             }
 
     def api_responses(self):
@@ -110,7 +153,9 @@ class Inventor:
                 "pull_id": self.pick([0, self.pick(range(30)), self.pick(range(30))]),
                 "page_no": self.pick([0, 0, 1, 1, 2, 3]),
                 "http_status": self.pick([200, 200, 200, 429, 503, None]),
-                "body": self.sometimes(page, None, page[:-1], "{}", "<html>", "[{}]", "[1]", "7", page + "]"),
+                "body": self.sometimes(
+                    page, None, page[:-1], "{}", "<html>", "[{}]", "[1]", "7", page + "]"
+                ),
             }
 
     def ingest_state(self):
@@ -156,7 +201,10 @@ class Inventor:
                 "is_weekend": self.pick([0.0, 1.0, 0.5, -1.0, 2.0, float("nan"), None]),
                 "fare": self.sometimes(trip["fare"], float("nan"), float("inf")),
                 **{name: self.pick(NUMBERS) for name in CHARGE_FIELDS},
-                **{name: self.pick(["true", " YES ", "0", "n", "on", "", None]) for name in OUTLIER_FLAGS},
+                **{
+                    name: self.pick(["true", " YES ", "0", "n", "on", "", None])
+                    for name in OUTLIER_FLAGS
+                },
             }
 
 
@@ -172,14 +220,10 @@ TABLES = {
     },
     "raw_lines": schemas.RAW_LINE,
     "stg_trips": schemas.STORED_TRIP,
-    "legacy_trips": {name: kind for name, kind in schemas.STORED_TRIP.items() if name not in LATER_COLUMNS},
-    "staged_batch": {
-        "stage_seq": "bigint",
-        "dt": "date",
-        **schemas.CONFORMED_TRIP,
-        "is_weekend": "double",
-        **dict.fromkeys((*CHARGE_FIELDS, *OUTLIER_FLAGS), "string"),
+    "legacy_trips": {
+        name: kind for name, kind in schemas.STORED_TRIP.items() if name not in LATER_COLUMNS
     },
+    "staged_batch": schemas.HANDED_OVER_TRIP,
 }
 
 

@@ -42,7 +42,9 @@ def frame(spark, columns, rows) -> DataFrame:
 
 def trips_frame(spark, rows) -> DataFrame:
     """Warehouse rows, which get a key of their own and a common date unless they say otherwise."""
-    filled = [{"business_key": f"k{n}", "trip_date": NOW.date()} | row for n, row in enumerate(rows)]
+    filled = [
+        {"business_key": f"k{n}", "trip_date": NOW.date()} | row for n, row in enumerate(rows)
+    ]
     return frame(spark, STORED_TRIP, filled)
 
 

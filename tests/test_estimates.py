@@ -42,7 +42,9 @@ def test_outlier_thresholds(spark, snapshot):
         FROM stg_trips UNPIVOT INCLUDE NULLS (x FOR measure IN ({", ".join(OUTLIER_MEASURES)}))
         WHERE trip_date IS NOT NULL GROUP BY 1, 2""",
     )
-    for day, measure, count, threshold, above in rows_of(audits.approx_outlier_thresholds(spark, snapshot)):
+    for day, measure, count, threshold, above in rows_of(
+        audits.approx_outlier_thresholds(spark, snapshot)
+    ):
         ordered = values.pop((day, measure))
         assert (count, above) == (len(ordered), sum(value > threshold for value in ordered))
         if ordered:
@@ -75,7 +77,9 @@ def test_route_durations(spark, snapshot):
 
 
 def test_duplicate_rate(spark, snapshot):
-    exact = lookup(snapshot, f"SELECT dt, rows_in, rows_out FROM ({STAGE_AUDIT}) WHERE dt IS NOT NULL")
+    exact = lookup(
+        snapshot, f"SELECT dt, rows_in, rows_out FROM ({STAGE_AUDIT}) WHERE dt IS NOT NULL"
+    )
     for day, rows, distinct, rate in rows_of(audits.approx_duplicate_rate(spark, snapshot)):
         assert distinct == pytest.approx(exact.pop((day, rows)), rel=0.03, abs=2)
         assert 1 <= distinct <= rows and rate == (rows - distinct) / rows
@@ -104,4 +108,6 @@ def test_taxi_sketches_stay_small_and_merge_across_days(spark):
     )
     sketches = estimates.taxi_sketches(trips)
     assert sketches.agg(F.max(F.length("taxis"))).first()[0] < 10_000
-    assert [row.active_taxis for row in estimates.active_taxis(sketches).collect()] == pytest.approx([100_000] * 5, rel=0.05)
+    assert [
+        row.active_taxis for row in estimates.active_taxis(sketches).collect()
+    ] == pytest.approx([100_000] * 5, rel=0.05)

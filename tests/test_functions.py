@@ -27,13 +27,26 @@ def keys_of(spark, *rides):
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
     separators = "\x1c\x1d\x1e\x1f"
-    spaces = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators)
-    cases = {f"{spaces}a b{spaces}": "a b", spaces: "", "é\t": "é", "\x1fa~": "\x1fa~", "": "", None: None}
+    spaces = "".join(
+        c for c in map(chr, range(sys.maxunicode)) if c.isspace() and c not in separators
+    )
+    cases = {
+        f"{spaces}a b{spaces}": "a b",
+        spaces: "",
+        "é\t": "é",
+        "\x1fa~": "\x1fa~",
+        "": "",
+        None: None,
+    }
     check(spark, text.strip, cases)
 
 
 def test_area_codes_lose_only_a_float_ending(spark):
-    check(spark, text.area_code, {" 8.0 ": "8", "8.00": "8.00", "-8.0": "-8.0", ".0": ".0", "80": "80"})
+    check(
+        spark,
+        text.area_code,
+        {" 8.0 ": "8", "8.00": "8.00", "-8.0": "-8.0", ".0": ".0", "80": "80"},
+    )
 
 
 def test_snake_case_agrees_for_data_and_headers(spark):
@@ -68,8 +81,19 @@ def test_readable_times(spark):
 
 
 def test_unreadable_times_are_null(spark):
-    texts = ["2024", "2024-1-6", "2023-02-29", "0000-01-01", " 2024-01-06", "2024-01-06\n", "", None]
-    texts += [f"2024-01-06T{clock}" for clock in ("10:00", "24:00:00", "10:00:60", "10:00:00.1234567")]
+    texts = [
+        "2024",
+        "2024-1-6",
+        "2023-02-29",
+        "0000-01-01",
+        " 2024-01-06",
+        "2024-01-06\n",
+        "",
+        None,
+    ]
+    texts += [
+        f"2024-01-06T{clock}" for clock in ("10:00", "24:00:00", "10:00:60", "10:00:00.1234567")
+    ]
     check(spark, parsing.parse_time, dict.fromkeys(texts))
 
 
@@ -82,12 +106,23 @@ def test_numbers(spark):
 
 def test_flags(spark):
     check(spark, parsing.parse_flag, {" YES ": True, "n": False, "0": False, "on": None, "2": None})
-    check(spark, parsing.number_as_flag, {2.0: True, -1.0: True, 0.5: False, math.nan: None}, "double")
+    check(
+        spark, parsing.number_as_flag, {2.0: True, -1.0: True, 0.5: False, math.nan: None}, "double"
+    )
 
 
 def test_json_must_be_exactly_one_value(spark):
     # Made-up lines, broken on purpose.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}]', "{'a':1}", '{"a":NaN}', '{"a":[1', '{"a":1,}', ""]
+    broken = [
+        '{"a":1} x',
+        '{"a":1}{}',
+        '{"a":1},{}]',
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":[1',
+        '{"a":1,}',
+        "",
+    ]
     others = ["[]", '[{"a":1}]', "null", '"x"', "7"]
     check(spark, parsing.is_json, dict.fromkeys(broken, False) | dict.fromkeys(others, True))
     objects = {" {} ": [], '{"b":{"c":[1]},"a":null}': [("b", '{"c":[1]}'), ("a", None)]}
@@ -95,8 +130,24 @@ def test_json_must_be_exactly_one_value(spark):
 
 
 def test_known_business_keys(spark):
-    ride = ("2024-01-06T23:45:00.000", "2024-01-07T00:00:00.000", " Cab-A ", "8", "32", "2.50", "12.00")
-    respelled = ("2024-01-06T17:45:00.9-06:00", "2024-01-07", "CAB-A", "8.0", " 32", "+2.5", "1.2e1")
+    ride = (
+        "2024-01-06T23:45:00.000",
+        "2024-01-07T00:00:00.000",
+        " Cab-A ",
+        "8",
+        "32",
+        "2.50",
+        "12.00",
+    )
+    respelled = (
+        "2024-01-06T17:45:00.9-06:00",
+        "2024-01-07",
+        "CAB-A",
+        "8.0",
+        " 32",
+        "+2.5",
+        "1.2e1",
+    )
     missing = ("n/a", None, "None", "nan", "NaT", "12d", "")
     assert keys_of(spark, ride, respelled, (), missing) == [
         *["0b39940972399251bf299b978a86ea7f7ca547720563b4b2989f5742ca99726c"] * 2,
@@ -120,7 +171,9 @@ def test_key_numbers_are_printed_as_c_prints_them(spark):
 
 
 def test_calendar_columns(spark):
-    starts = frame(spark, {"start": "timestamp"}, [(utc("2024-01-06T23:45"),), (utc("2024-01-08"),), (None,)])
+    starts = frame(
+        spark, {"start": "timestamp"}, [(utc("2024-01-06T23:45"),), (utc("2024-01-08"),), (None,)]
+    )
     assert rows_of(starts, *calendar_columns(F.col("start")).values()) == [
         (date(2024, 1, 6), 23, 5, True),
         (date(2024, 1, 8), 0, 0, False),
@@ -130,8 +183,15 @@ def test_calendar_columns(spark):
 
 @pytest.mark.parametrize(
     "amounts",
-    [("0.1", "0.2", "-0.3"), ("1e15", "10.25", "-1e15"), ("0.004", "0.006", "-0.01"), ("9999.99", "1e20")],
+    [
+        ("0.1", "0.2", "-0.3"),
+        ("1e15", "10.25", "-1e15"),
+        ("0.004", "0.006", "-0.01"),
+        ("9999.99", "1e20"),
+    ],
 )
 def test_sums_are_exact_decimals(spark, amounts):
-    rows = frame(spark, {"fare": "double", "tips": "double"}, [(float(a), None) for a in amounts] + [{}])
+    rows = frame(
+        spark, {"fare": "double", "tips": "double"}, [(float(a), None) for a in amounts] + [{}]
+    )
     assert rows.agg(exact_sum("fare", "tips")).first()[0] == sum(map(Decimal, amounts))

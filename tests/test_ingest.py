@@ -33,6 +33,7 @@ def test_watermark_policy():
     assert policy.advance(NOON, NOW, None) == NOON
     assert policy.advance(NOON, NOW, morning) == morning
     assert WatermarkPolicy(monotonic=True).advance(NOON, NOW, morning) == NOON
+    assert WatermarkPolicy(capped=True).advance(NOON, NOW, utc("2024-04-20")) == NOW
 
 
 def test_a_run_takes_what_is_published_and_starts_at_the_bound_or_later(spark, lake):
@@ -52,7 +53,9 @@ def test_a_run_takes_what_is_published_and_starts_at_the_bound_or_later(spark, l
     assert (report.total_rows, report.total_pages, report.rejected_rows) == (3, 1, 1)
     assert report.days == lake.raw.days() == [date(2024, 3, 10), date(2024, 4, 20)]
     assert lake.log.current() == IngestState(5, utc("2024-04-20T10:00"), NOW, 3)
-    assert rows_of(spark.read.parquet(lake.rejects.path), "trip_id", "fare", "reason") == [("t5", "10", "unreadable")]
+    assert rows_of(spark.read.parquet(lake.rejects.path), "trip_id", "fare", "reason") == [
+        ("t5", "10", "unreadable")
+    ]
 
 
 def test_the_bound_reaches_the_scan(spark, sample, capsys):
@@ -79,7 +82,9 @@ def test_arrival_order_continues_after_a_run_that_died_having_written(spark, lak
             super()._write(rows)
             raise Interrupted
 
-    source = source_frame(spark, "2024-03-10T10:00:00", {START: "2024-03-10T09:00:00", "company": "Такси"})
+    source = source_frame(
+        spark, "2024-03-10T10:00:00", {START: "2024-03-10T09:00:00", "company": "Такси"}
+    )
     with pytest.raises(Interrupted):
         ingest_table(source, DyingLayer(lake.raw.folder), lake.log, NOW)
     assert lake.log.current() == IngestState()
@@ -105,7 +110,9 @@ def scripted(*answers):
 
 
 def test_a_pull_retries_until_each_page_is_usable():
-    service, requests, waits = scripted((429, "{}"), (None, None), (200, "[{"), (200, "[{}]"), (200, "[]"))
+    service, requests, waits = scripted(
+        (429, "{}"), (None, None), (200, "[{"), (200, "[{}]"), (200, "[]")
+    )
     assert [page for page, _, _ in service.pull(NOON, None)] == [0, 0, 0, 0, 1]
     assert waits == [1, 2, 4]
     assert requests[-1] == (
@@ -130,7 +137,11 @@ def test_a_pull_gives_up_after_seven_attempts():
 
 @pytest.mark.parametrize(
     ("error", "answer"),
-    [(None, (200, "[]")), (HTTPError(URL, 429, "", {}, None), (429, None)), (TimeoutError(), (None, None))],
+    [
+        (None, (200, "[]")),
+        (HTTPError(URL, 429, "", {}, None), (429, None)),
+        (TimeoutError(), (None, None)),
+    ],
 )
 def test_http_outcomes_become_answers(monkeypatch, error, answer):
     class Response(BytesIO):
@@ -156,7 +167,9 @@ def service_with(records, down_from="9999"):
         found = [record for record in records if begin <= record[START] < end]
         return 200, json.dumps(found[int(query["$offset"]) :][: int(query["$limit"])])
 
-    return PagedApi(URL, page_size=2, slice_length=timedelta(hours=5), transport=transport, wait=abs)
+    return PagedApi(
+        URL, page_size=2, slice_length=timedelta(hours=5), transport=transport, wait=abs
+    )
 
 
 def test_executors_fetch_every_slice_once(lake):
@@ -164,8 +177,11 @@ def test_executors_fetch_every_slice_once(lake):
     lake.log.save(SAVED)
     service = service_with([{START: start, "zone": {"x": 1}} for start in starts])
     report = ingest_api(service, lake.raw, lake.log, NOW, lake.pulls)
-    assert rows_of(lake.raw.read(), START, "other_fields") == [(start, [("zone", '{"x":1}')]) for start in starts[6:]]
+    assert rows_of(lake.raw.read(), START, "other_fields") == [
+        (start, [("zone", '{"x":1}')]) for start in starts[6:]
+    ]
     assert report.end_watermark == lake.log.current().last_watermark == utc("2024-05-01")
+    assert "zone" in json.loads(lake.raw.read_lines(report.days).first().json_text)
 
 
 def test_an_unfinished_pull_saves_no_state(spark, lake):

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import NOW, arrow_table, data_files, rows_of, trips_frame, utc
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.plans.load import LoadReport, load_database, load_restaged, load_trips
-from tripledger.rehearsals.load import embedded_database
-from tripledger.rehearsals.sandbox import Interrupted
+from tripledger.rehearsals.sandbox import Interrupted, embedded_database
 from tripledger.schemas import START, STORED_TRIP
-from tripledger.sources.database import DatabaseTable
+from tripledger.sources.database import Database, DatabaseTable
 from tripledger.sources.tables import DatedTable
 
 ONE, TWO, THREE = (date(2024, 3, day) for day in (1, 2, 3))
@@ -19,7 +18,9 @@ ONE, TWO, THREE = (date(2024, 3, day) for day in (1, 2, 3))
 
 def trips(spark, *rows):
     """Trips from tuples of key, date and tips."""
-    return trips_frame(spark, [dict(zip(("business_key", "trip_date", "tips"), row)) for row in rows])
+    return trips_frame(
+        spark, [dict(zip(("business_key", "trip_date", "tips"), row)) for row in rows]
+    )
 
 
 def stage(lake, day, *rows):
@@ -33,7 +34,11 @@ def contents(table):
 @pytest.fixture
 def database(spark):
     with embedded_database(spark) as url:
-        yield DatabaseTable(spark, url, connections=3)
+        yield Database(spark, url, connections=3)
+
+
+def trips_in(database):
+    return DatabaseTable(database, TRIPS_TABLE, STORED_TRIP)
 
 
 def test_an_upsert_replaces_known_keys_whole_and_leaves_other_dates_alone(spark, lake):
@@ -64,8 +69,12 @@ def test_a_restaged_day_does_not_overwrite_a_later_one(lake):
 @pytest.mark.parametrize("kind, tips", [("double", 2.0), ("string", " 2 ")])
 def test_staged_days_may_differ_in_columns_and_types(lake, tmp_path, kind, tips):
     days = {
-        ONE: arrow_table({"business_key": "string", "tips": "double", "note": "string"}, [("a", 1.0, "x")]),
-        TWO: arrow_table({"business_key": "string", "tips": kind, "trip_date": "date"}, [("b", tips, TWO)]),
+        ONE: arrow_table(
+            {"business_key": "string", "tips": "double", "note": "string"}, [("a", 1.0, "x")]
+        ),
+        TWO: arrow_table(
+            {"business_key": "string", "tips": kind, "trip_date": "date"}, [("b", tips, TWO)]
+        ),
     }
     for day, table in days.items():
         (tmp_path / f"staging/dt={day}").mkdir(parents=True)
@@ -102,7 +111,10 @@ def test_columns_are_added_once_without_rewriting_rows(spark, lake):
     stage(lake, ONE, ("b", ONE, 2.0))
     load_trips(lake.staged, lake.trips, NOW)
     fresh_catalog = Lake(lake.root, database=f"{lake.warehouse.database}_again")
-    assert rows_of(fresh_catalog.trips.read(), "business_key", "tips", "remark") == [("a", None, "mine"), ("b", 2, None)]
+    assert rows_of(fresh_catalog.trips.read(), "business_key", "tips", "remark") == [
+        ("a", None, "mine"),
+        ("b", 2, None),
+    ]
 
 
 def test_a_database_table_is_widened_and_upserted(lake, database):
@@ -111,23 +123,33 @@ def test_a_database_table_is_widened_and_upserted(lake, database):
         """INSERT INTO "stg_trips" VALUES ('a', 1), ('b', 1)""",
     )
     stage(lake, ONE, ("b", ONE, None), ("0", ONE, 2.0))
-    report = load_database(lake.staged, database, NOW)
+    table = trips_in(database)
+    report = load_database(lake.staged, table, NOW)
     assert (report.rows_inserted, report.rows_updated) == (1, 1)
-    assert rows_of(database.read(), "business_key", "tips", "loaded_at") == [("0", 2, NOW), ("a", 1, None), ("b", None, NOW)]
-    assert database.ensure() == []
+    assert rows_of(table.read(), "business_key", "tips", "loaded_at") == [
+        ("0", 2, NOW),
+        ("a", 1, None),
+        ("b", None, NOW),
+    ]
+    assert trips_in(database).added_columns == []
 
 
 def test_a_database_load_is_all_or_nothing(spark, database):
-    database.ensure()
-    database.upsert(trips(spark, ("a", ONE, 1.0)))
+    table = trips_in(database)
+    table.upsert(trips(spark, ("a", ONE, 1.0)))
     database.execute('ALTER TABLE "stg_trips" ADD CHECK ("tips" >= 0)')
     with pytest.raises(Py4JJavaError):
-        database.upsert(trips(spark, ("a", ONE, 2.0), ("b", ONE, -1.0)))
-    assert contents(database) == [("a", ONE, 1)]
+        table.upsert(trips(spark, ("a", ONE, 2.0), ("b", ONE, -1.0)))
+    assert contents(table) == [("a", ONE, 1)]
 
 
 def test_rows_sent_twice_by_a_retried_task_are_stored_once(spark, database):
-    row = {"business_key": "a", START: utc("2024-03-10T02:30:00.000001"), "company": "🚕" * 128, "taxi_id": ""}
-    database.ensure()
-    database.upsert(trips_frame(spark, [row, row]))
-    assert rows_of(database.read(), *row) == [tuple(row.values())]
+    row = {
+        "business_key": "a",
+        START: utc("2024-03-10T02:30:00.000001"),
+        "company": "🚕" * 128,
+        "taxi_id": "",
+    }
+    table = trips_in(database)
+    table.upsert(trips_frame(spark, [row, row]))
+    assert rows_of(table.read(), *row) == [tuple(row.values())]

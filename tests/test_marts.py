@@ -18,7 +18,11 @@ MARCH = [date(2024, 3, day) for day in (1, 2, 3)]
 
 
 def test_missing_measures_count_as_zero_but_the_trip_counts(spark):
-    rows = [{"fare": 10.0, "tips": 2.0, "trip_seconds": 1800.0, "tolls": 5.0}, {}, {"trip_date": None}]
+    rows = [
+        {"fare": 10.0, "tips": 2.0, "trip_seconds": 1800.0, "tolls": 5.0},
+        {},
+        {"trip_date": None},
+    ]
     (found,) = rows_of(DAILY.from_trips(trips_frame(spark, rows)))
     assert found == (NOW.date(), 2, 12, 1800, 0.5, 24, 6, 15, pytest.approx(1 / 6))
 
@@ -35,19 +39,26 @@ def test_amounts_that_cancel_leave_no_ratio(spark):
 
 
 def test_ties_add_no_leader(spark):
-    trips = trips_frame(spark, [{"taxi_id": f"cab{n}", PICKUP: str(n % 4), "fare": 5.0} for n in range(12)])
+    trips = trips_frame(
+        spark, [{"taxi_id": f"cab{n}", PICKUP: str(n % 4), "fare": 5.0} for n in range(12)]
+    )
     assert executive_kpis(trips).first()[-2:] == pytest.approx((10 / 12, 3 / 4))
 
 
 def test_missing_labels_merge_with_unknown(spark):
     trips = trips_frame(spark, [{"taxi_id": label} for label in (None, "", "unknown", "Unknown")])
-    assert rows_of(TAXI_DAILY.from_trips(trips), "taxi_id", "total_trips") == [("Unknown", 1), ("unknown", 3)]
+    assert rows_of(TAXI_DAILY.from_trips(trips), "taxi_id", "total_trips") == [
+        ("Unknown", 1),
+        ("unknown", 3),
+    ]
 
 
 def test_a_rebuild_leaves_nothing_of_the_last_one(spark, lake):
     marts = lake.marts
     build_marts(trips_frame(spark, [{"trip_date": day, "taxi_id": "old"} for day in MARCH]), marts)
-    narrow = trips_frame(spark, [{"trip_date": MARCH[0], "fare": 3.0}]).drop("taxi_id", "payment_type")
+    narrow = trips_frame(spark, [{"trip_date": MARCH[0], "fare": 3.0}]).drop(
+        "taxi_id", "payment_type"
+    )
     build_marts(narrow, marts)
     assert rows_of(summarize_marts(marts)) == [
         (name, MARCH[0], 1, None if name == EXECUTIVE else 1, 3) for name in sorted(marts)
@@ -60,24 +71,43 @@ def test_a_refresh_rewrites_only_its_dates(spark, lake):
     marts = lake.marts
     build_marts(trips_frame(spark, [{"trip_date": day, "fare": 1.0} for day in MARCH]), marts)
     before = data_files(lake.warehouse.folder)
-    build_marts(trips_frame(spark, [{"trip_date": day, "fare": 2.0} for day in MARCH[:2]]), marts, MARCH[1:])
-    assert set(rows_of(summarize_marts(marts), "trip_date", "total_revenue")) == {(MARCH[0], 1), (MARCH[1], 2)}
+    build_marts(
+        trips_frame(spark, [{"trip_date": day, "fare": 2.0} for day in MARCH[:2]]), marts, MARCH[1:]
+    )
+    assert set(rows_of(summarize_marts(marts), "trip_date", "total_revenue")) == {
+        (MARCH[0], 1),
+        (MARCH[1], 2),
+    }
     kept = before & data_files(lake.warehouse.folder)
     assert [path.parent.name for path in kept] == ["trip_date=2024-03-01"] * len(marts)
 
 
 def test_any_csv_reader_gets_the_text_back(spark, lake):
-    labels = ['a,"b"', "back\\slash\\", "two\nlines", "dos\r\nline", "mac\rline", " padded ", "Crédit 🚕", '"', "#x"]
+    labels = [
+        'a,"b"',
+        "back\\slash\\",
+        "two\nlines",
+        "dos\r\nline",
+        "mac\rline",
+        " padded ",
+        "Crédit 🚕",
+        '"',
+        "#x",
+    ]
     columns = {"label": "string", "rate": "double"}
     lake.exports.write("mart", frame(spark, columns, [("stale", 1.0)]))
-    assert lake.exports.write("mart", frame(spark, columns, [(label, None) for label in labels])) == len(labels)
+    assert lake.exports.write(
+        "mart", frame(spark, columns, [(label, None) for label in labels])
+    ) == len(labels)
 
     (path,) = Path(lake.exports.folder.path, "mart.csv").glob("*.csv")
     with path.open(encoding="utf-8", newline="") as file:
         header, *lines = csv.reader(file)
     assert header == list(columns)
     assert sorted(lines) == [[label, ""] for label in sorted(labels)]
-    assert rows_of(lake.exports.read("mart", columns)) == [(label, None) for label in sorted(labels)]
+    assert rows_of(lake.exports.read("mart", columns)) == [
+        (label, None) for label in sorted(labels)
+    ]
 
 
 def test_the_star_loses_and_multiplies_no_trip(spark, odd):
@@ -100,6 +130,13 @@ def test_the_star_loses_and_multiplies_no_trip(spark, odd):
 
 def test_colliding_dimension_keys_are_drawn_again(spark, lake, monkeypatch):
     real_key = star.member_key
-    monkeypatch.setattr(star, "member_key", lambda member, seed: real_key(member, seed) * min(seed, 1))
-    tables = star.build_star(trips_frame(spark, [{"taxi_id": "a"}, {"taxi_id": "b"}]), lake.warehouse)
-    assert rows_of(star.flatten_star(tables), "business_key", "taxi_id") == [("k0", "a"), ("k1", "b")]
+    monkeypatch.setattr(
+        star, "member_key", lambda member, seed: real_key(member, seed) * min(seed, 1)
+    )
+    tables = star.build_star(
+        trips_frame(spark, [{"taxi_id": "a"}, {"taxi_id": "b"}]), lake.warehouse
+    )
+    assert rows_of(star.flatten_star(tables), "business_key", "taxi_id") == [
+        ("k0", "a"),
+        ("k1", "b"),
+    ]

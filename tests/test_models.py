@@ -17,7 +17,11 @@ from tripledger.sources.snapshot import read_trips
 
 @pytest.fixture(scope="module")
 def history(sample) -> pd.DataFrame:
-    return pd.read_parquet(f"{sample}/stg_trips.parquet").dropna(subset="trip_date").set_index("business_key")
+    return (
+        pd.read_parquet(f"{sample}/stg_trips.parquet")
+        .dropna(subset="trip_date")
+        .set_index("business_key")
+    )
 
 
 def metered(spark, rides):
@@ -32,7 +36,12 @@ def test_the_tariff_is_recovered(spark):
 
 @pytest.mark.parametrize(
     "rides",
-    [[], [(1.0, 60.0), (2.0, 500.0)], [(0.1, 60.0 * n) for n in range(1, 30)], [(0.1 * n, 7.0 * n) for n in range(1, 30)]],
+    [
+        [],
+        [(1.0, 60.0), (2.0, 500.0)],
+        [(0.1, 60.0 * n) for n in range(1, 30)],
+        [(0.1 * n, 7.0 * n) for n in range(1, 30)],
+    ],
     ids=["no trips", "two trips", "one distance", "one speed"],
 )
 def test_an_undetermined_tariff_is_null(spark, rides):
@@ -62,7 +71,9 @@ def test_tip_probabilities_beat_the_rate_per_payment_type(spark, sample, history
         return -np.log(np.where(found.tipped, chance, 1 - chance)).mean()
 
     tipped = (known.tips[known.trip_date < CUTOFF] > 0).groupby(known.payment_type)
-    baseline = known.payment_type[found.index].map((tipped.sum() + 1) / (tipped.size() + 2)).fillna(0.5)
+    baseline = (
+        known.payment_type[found.index].map((tipped.sum() + 1) / (tipped.size() + 2)).fillna(0.5)
+    )
     assert log_loss(found.tip_probability) < log_loss(baseline)
 
 
@@ -81,7 +92,10 @@ def test_an_outage_does_not_repeat_in_the_forecast():
 
 @pytest.mark.parametrize(
     ("predict", "outcome", "prediction"),
-    [(durations.predict_durations, "trip_seconds", "predicted_seconds"), (tips.predict_tips, "tips", "tip_probability")],
+    [
+        (durations.predict_durations, "trip_seconds", "predicted_seconds"),
+        (tips.predict_tips, "tips", "tip_probability"),
+    ],
 )
 def test_held_out_outcomes_change_no_prediction(spark, odd, predict, outcome, prediction):
     trips = read_trips(spark, odd)
@@ -95,7 +109,9 @@ def test_held_out_outcomes_change_no_prediction(spark, odd, predict, outcome, pr
 def test_the_forecast_ignores_the_week_it_forecasts(spark, odd):
     trips = read_trips(spark, odd)
     blind = demand.forecast_zones(trips.where(F.col("trip_date") < CUTOFF), CUTOFF)
-    assert rows_of(blind.drop("actual_trips")) == rows_of(demand.forecast_zones(trips, CUTOFF).drop("actual_trips"))
+    assert rows_of(blind.drop("actual_trips")) == rows_of(
+        demand.forecast_zones(trips, CUTOFF).drop("actual_trips")
+    )
 
 
 def test_models_without_training_rows(spark):
@@ -117,12 +133,18 @@ def test_every_taxi_is_nearest_to_its_own_segment(spark, sample):
 
 @pytest.mark.parametrize("miles", [[], [1.0, 1.0], [1.0, 2.0], [1.0] * 200 + [1.01, 1.02, 900.0]])
 def test_as_many_segments_are_used_as_the_taxis_allow(spark, miles):
-    trips = trips_frame(spark, [{"taxi_id": f"cab{n}", "trip_miles": m} for n, m in enumerate(miles)])
+    trips = trips_frame(
+        spark, [{"taxi_id": f"cab{n}", "trip_miles": m} for n, m in enumerate(miles)]
+    )
     assert len({row.segment for row in segments.taxi_segments(trips).collect()}) == len(set(miles))
 
 
 def test_taxi_features(spark):
-    rows = [{"trip_hour": 5, "trip_miles": 3.0}, {"trip_hour": 6, "is_weekend": True}, {"trip_hour": 20}]
+    rows = [
+        {"trip_hour": 5, "trip_miles": 3.0},
+        {"trip_hour": 6, "is_weekend": True},
+        {"trip_hour": 20},
+    ]
     rows += [{"trip_date": CUTOFF, "trip_miles": 1.0}, {"trip_date": None, "trip_miles": 99.0}]
     trips = trips_frame(spark, [{"taxi_id": "a"} | row for row in rows] + [{"taxi_id": "unknown"}])
     assert rows_of(segments.taxi_features(trips)) == [("a", 2, 1, 0.5, 0.25)]
@@ -135,11 +157,23 @@ def test_ordinary_values_in_an_implausible_combination_are_anomalies(spark, samp
         "plausible": {},
         "fare": {"fare": 60.0},
         "duration": {"trip_miles": 15.0, "fare": 39.0, "trip_seconds": 200.0},
-        "distance": {"trip_miles": 15.0, "fare": 46.0, "trip_seconds": 2400.0, PICKUP: "9", DROPOFF: "9"},
+        "distance": {
+            "trip_miles": 15.0,
+            "fare": 46.0,
+            "trip_seconds": 2400.0,
+            PICKUP: "9",
+            DROPOFF: "9",
+        },
         "blank": dict.fromkeys(plausible),
     }
-    extra = trips_frame(spark, [plausible | odd | {"business_key": key} for key, odd in planted.items()])
-    found = anomalies.score_anomalies(read_trips(spark, sample).unionByName(extra)).toPandas().set_index("business_key")
+    extra = trips_frame(
+        spark, [plausible | odd | {"business_key": key} for key, odd in planted.items()]
+    )
+    found = (
+        anomalies.score_anomalies(read_trips(spark, sample).unionByName(extra))
+        .toPandas()
+        .set_index("business_key")
+    )
     for reason in ("fare", "duration", "distance"):
         assert (found.is_anomaly[reason], found.main_reason[reason]) == (True, reason)
     assert not found.is_anomaly[["plausible", "blank"]].any()

@@ -26,7 +26,10 @@ EDGE = {"source": "string", "target": "string", "weight": "double"}
 def events():
     random = Random(3)
     keys = random.choices("abhxyz", weights=[1, 9, 70, 1, 18, 1], k=900)
-    return [(key, step, random.randint(-50, 50)) for key, step in zip(keys, random.sample(range(900), 900))]
+    return [
+        (key, step, random.randint(-50, 50))
+        for key, step in zip(keys, random.sample(range(900), 900))
+    ]
 
 
 def histories(events):
@@ -40,8 +43,12 @@ def test_the_kept_copy_wins_whole(spark):
 
 
 def test_group_totals(spark, events):
-    found = with_group_totals(frame(spark, EVENT, events), "key", "step", total=(F.sum, F.col("amount")))
-    expected = {(*event, sum(e[2] for e in history)) for history in histories(events) for event in history}
+    found = with_group_totals(
+        frame(spark, EVENT, events), "key", "step", total=(F.sum, F.col("amount"))
+    )
+    expected = {
+        (*event, sum(e[2] for e in history)) for history in histories(events) for event in history
+    }
     assert set(rows_of(found, *EVENT, "total")) == expected
 
 
@@ -61,12 +68,16 @@ def test_running_aggregates_carry_over_slices(spark, events):
 def test_successors_carry_over_slices(spark, events):
     found = ordering.with_next(frame(spark, EVENT, events), "key", ["step"], F.col("step"), "next")
     steps = ([*(event[1] for event in history), None] for history in histories(events))
-    assert dict(rows_of(found, "step", "next")) == dict(pair for run in steps for pair in pairwise(run))
+    assert dict(rows_of(found, "step", "next")) == dict(
+        pair for run in steps for pair in pairwise(run)
+    )
 
 
 def test_a_hot_group_is_spread_over_tasks(spark, events):
     found = ordering.with_next(frame(spark, EVENT, events), "key", ["step"], F.col("step"), "next")
-    tasks = [task for key, task, _ in rows_of(found, "key", F.spark_partition_id(), "next") if key == "h"]
+    tasks = [
+        task for key, task, _ in rows_of(found, "key", F.spark_partition_id(), "next") if key == "h"
+    ]
     assert max(map(tasks.count, set(tasks))) < len(tasks) * 0.6
 
 
@@ -99,8 +110,17 @@ def test_exact_quantiles_agree_with_numpy(spark):
 
 def test_outliers_lie_strictly_above_their_own_days_threshold(spark):
     days = {1: [10.0, 20.0, 30.0, None], 2: [10.0, 30.0, 30.0], 3: [99.0], 4: [None]}
-    rows = [{"trip_date": NOW.date().replace(day=day), "fare": fare} for day in days for fare in days[day]]
-    flags = rows_of(with_outlier_flags(trips_frame(spark, rows), "trip_date"), F.day("trip_date"), "fare", "outlier_fare")
+    rows = [
+        {"trip_date": NOW.date().replace(day=day), "fare": fare}
+        for day in days
+        for fare in days[day]
+    ]
+    flags = rows_of(
+        with_outlier_flags(trips_frame(spark, rows), "trip_date"),
+        F.day("trip_date"),
+        "fare",
+        "outlier_fare",
+    )
     assert [row for row in flags if row[2] is not False] == [(1, 30.0, True)]
     assert len(flags) == len(rows)
 
@@ -108,7 +128,11 @@ def test_outliers_lie_strictly_above_their_own_days_threshold(spark):
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = Random(9).sample(range(100, 140), 40)
     components = [list(range(20)), shuffled, [*range(200, 300), 999]]
-    links = [*pairwise(components[0]), *pairwise(shuffled), *((999, leaf) for leaf in components[2])]
+    links = [
+        *pairwise(components[0]),
+        *pairwise(shuffled),
+        *((999, leaf) for leaf in components[2]),
+    ]
     found = connected_components(frame(spark, {"a": "int", "b": "int"}, links * 2), "a", "b")
     expected = [(node, min(nodes)) for nodes in components for node in nodes if node != min(nodes)]
     assert sorted(rows_of(found)) == sorted(expected)
@@ -132,7 +156,9 @@ def test_stationary_shares_with_a_dead_end(spark, matrix_limit):
 
 
 def test_the_first_of_colliding_columns_wins(spark):
-    rows = frame(spark, dict.fromkeys(["tripMiles", "Taxi.ID", "trip_miles"], "string"), [(None, "a", "2")])
+    rows = frame(
+        spark, dict.fromkeys(["tripMiles", "Taxi.ID", "trip_miles"], "string"), [(None, "a", "2")]
+    )
     assert normalize_columns(rows).first().asDict() == {"trip_miles": None, "taxi_id": "a"}
 
 
@@ -152,5 +178,7 @@ def test_conform_brings_any_types_to_the_warehouse_shape(spark):
     columns = {name: kind for name, (kind, _, _) in staged.items()} | {"extra": "string"}
     rows = frame(spark, columns, [[sent for _, sent, _ in staged.values()], [" "], [None]])
     (found,) = rows_of(last_per_key(with_key(conform(rows))), *CONFORMED_TRIP)
-    expected = dict.fromkeys(CONFORMED_TRIP) | {name: stored for name, (_, _, stored) in staged.items()}
+    expected = dict.fromkeys(CONFORMED_TRIP) | {
+        name: stored for name, (_, _, stored) in staged.items()
+    }
     assert dict(zip(CONFORMED_TRIP, found)) == expected

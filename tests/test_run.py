@@ -7,31 +7,55 @@ import pytest
 from tests.support import NOW, rows_of, source_frame, write_lines
 from tripledger import scratch
 from tripledger.cli import main
+from tripledger.plans.lake import TRIPS_TABLE
 from tripledger.plans.run import STEPS, Run, StepFailed
 from tripledger.rehearsals.runs import LakeWithFailingLoad
+from tripledger.rehearsals.sandbox import embedded_database
 from tripledger.schemas import START
+from tripledger.sources.database import Database, DatabaseTable
 
 
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     def run(*arguments):
-        status = main([*map(str, arguments), "--lake", str(tmp_path), "--now", "2024-03-11T00:00:00Z"])
+        status = main(
+            [*map(str, arguments), "--lake", str(tmp_path), "--now", "2024-03-11T00:00:00Z"]
+        )
         return status, json.loads(capsys.readouterr().out or "null")
 
     return run
 
 
 def test_the_command_line_runs_all_steps_and_maintenance(spark, lake, tmp_path, command):
-    source_frame(spark, "2024-03-09", "2024-03-10", "2024-03-10", "soon").write.parquet(f"{tmp_path}/source")
-    status, reports = command("run", "--source", tmp_path / "source", "--days", 1)
+    source_frame(spark, "2024-03-09", "2024-03-10", "2024-03-10", "soon").write.parquet(
+        f"{tmp_path}/source"
+    )
+    with embedded_database(spark) as url:
+        status, reports = command(
+            "run", "--source", tmp_path / "source", "--days", 1, "--jdbc-url", url
+        )
+        for name, table in {TRIPS_TABLE: lake.trips, **lake.marts}.items():
+            copy = DatabaseTable(Database(spark, url), name, table.columns)
+            assert rows_of(copy.read()) == rows_of(table.read()) != []
     assert (status, tuple(reports)) == (0, STEPS)
-    assert reports["ingest"]["rejected_rows"] == reports["stage"]["total"]["duplicates_removed"] == 1
+    assert (
+        reports["ingest"]["rejected_rows"] == reports["stage"]["total"]["duplicates_removed"] == 1
+    )
     assert reports["dq"]["missing_taxi"] == reports["export"]["daily_kpis"] == 1
     assert list(command("backfill")[1]["backfill"]["days"]) == ["2024-03-09"]
 
-    write_lines(tmp_path / "raw/dt=2024-03-09/part-9.jsonl.gz", json.dumps({START: "2024-03-09", "fare": "5"}))
+    write_lines(
+        tmp_path / "raw/dt=2024-03-09/part-9.jsonl.gz",
+        json.dumps({START: "2024-03-09", "fare": "5"}),
+    )
     assert command("refresh", "--day", "2024-03-09")[1]["load"]["touched_dates"] == ["2024-03-09"]
-    assert [row[1] for row in rows_of(lake.mart("daily_kpis").read(), "trip_date", "total_revenue")] == [15, 10]
+    assert [
+        row[1] for row in rows_of(lake.mart("daily_kpis").read(), "trip_date", "total_revenue")
+    ] == [15, 10]
+
+    write_lines(tmp_path / "raw/dt=2024-01-01/part-9.jsonl.gz", json.dumps({START: "2024-01-01"}))
+    assert command("follow") == (0, {"follow": [5]})
+    assert lake.trips.read().count() == 4
 
 
 def test_a_failing_step_gives_a_failure_status(spark, lake, tmp_path, command):
@@ -54,9 +78,15 @@ def test_an_unknown_step_is_refused_before_any_runs(spark, lake):
 
 def test_a_failed_load_keeps_earlier_steps_and_publishes_nothing(spark, lake):
     with pytest.raises(StepFailed) as failure:
-        Run(LakeWithFailingLoad(lake.root), NOW, source_frame(spark, "2024-03-09", "2024-03-10")).execute()
+        Run(
+            LakeWithFailingLoad(lake.root), NOW, source_frame(spark, "2024-03-09", "2024-03-10")
+        ).execute()
     assert failure.value.step == "load"
-    assert (lake.log.current().rows_downloaded, len(lake.staged.days()), lake.trips.read().count()) == (2, 2, 1)
+    assert (
+        lake.log.current().rows_downloaded,
+        len(lake.staged.days()),
+        lake.trips.read().count(),
+    ) == (2, 2, 1)
     assert lake.warehouse.folder.names() == ["stg_trips"]
     assert not lake.exports.folder.exists()
 

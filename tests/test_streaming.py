@@ -44,16 +44,22 @@ def test_a_half_landed_batch_is_completed_not_repeated(spark, lake):
     records = source_frame(spark, "2024-03-01", "2024-03-02", "never")
     stream, progress = deliver(lake, records.union(records)), Progress(lake.root / "progress")
     with pytest.raises(StreamingQueryException, match="Interrupted"):
-        layers.land_records(stream, StoppingRawLayer(lake.raw.folder), lake.rejects, progress).awaitTermination()
+        layers.land_records(
+            stream, StoppingRawLayer(lake.raw.folder), lake.rejects, progress
+        ).awaitTermination()
     assert rows_of(lake.raw.read(), "record_id") == [(0,)]
     layers.land_records(deliver(lake, records), lake.raw, lake.rejects, progress).awaitTermination()
     assert rows_of(lake.raw.read(), "record_id") == [(0,), (1,)]
-    assert rows_of(spark.read.parquet(lake.rejects.path), "record_id", "reason") == [(2, "unreadable")]
+    assert rows_of(spark.read.parquet(lake.rejects.path), "record_id", "reason") == [
+        (2, "unreadable")
+    ]
 
 
 def test_an_older_version_never_overwrites_a_newer_one(spark, lake):
     def versions(**sequence):
-        rows = trips_frame(spark, [{"business_key": key, "fare": float(n)} for key, n in sequence.items()])
+        rows = trips_frame(
+            spark, [{"business_key": key, "fare": float(n)} for key, n in sequence.items()]
+        )
         return rows.withColumn("stage_seq", F.col("fare").cast("bigint"))
 
     def start(stream, progress):
@@ -71,7 +77,10 @@ def test_a_replayed_batch_counts_no_trip_twice(spark, lake):
     hourly = lake.mart(HOURLY.name)
     trips = trips_frame(spark, [{"trip_hour": 7, "fare": 1.0}, {"trip_hour": None, "fare": 2.0}])
     run_with_replay(lake, start, trips, trips)
-    assert rows_of(hourly.read(), "trip_hour", "total_trips", "total_revenue") == [(7, 2, 2), (None, 2, 4)]
+    assert rows_of(hourly.read(), "trip_hour", "total_trips", "total_revenue") == [
+        (7, 2, 2),
+        (None, 2, 4),
+    ]
 
 
 def test_a_reversal_lifts_another_area_into_the_top(spark, lake):
@@ -81,7 +90,10 @@ def test_a_reversal_lifts_another_area_into_the_top(spark, lake):
     def start(stream, progress):
         return figures.track_executive_kpis(stream, members, executive, progress)
 
-    members, executive = DatedTable(lake.warehouse, "members", figures.MEMBER_TOTALS), lake.mart(EXECUTIVE)
+    members, executive = (
+        DatedTable(lake.warehouse, "members", figures.MEMBER_TOTALS),
+        lake.mart(EXECUTIVE),
+    )
     run_with_replay(lake, start, fares(a=50.0, b=4.0, c=3.0, d=2.0, e=1.0), fares(a=-50.0))
     assert rows_of(executive.read(), "total_revenue", "revenue_share_top_3_zones") == [(10, 0.9)]
 
@@ -91,14 +103,18 @@ def test_a_late_trip_merges_two_shifts_across_midnight(spark, lake):
         return NOW + timedelta(hours=hours)
 
     def rides(*spans):
-        return trips_frame(spark, [{"taxi_id": "a", START: at(a), END: at(b), "fare": 1.0} for a, b in spans])
+        return trips_frame(
+            spark, [{"taxi_id": "a", START: at(a), END: at(b), "fare": 1.0} for a, b in spans]
+        )
 
     def start(stream, progress):
         return figures.track_shifts(stream, blocks, shifts, progress)
 
     blocks = DatedTable(lake.warehouse, "blocks", figures.WORK_BLOCKS)
     shifts = DatedTable(lake.warehouse, "shifts", figures.SHIFTS)
-    run_with_replay(lake, start, rides((-60, -59), (-40, -3), (6, 7), (9, 10), (15, 16)), rides((1, 2)))
+    run_with_replay(
+        lake, start, rides((-60, -59), (-40, -3), (6, 7), (9, 10), (15, 16)), rides((1, 2))
+    )
     assert rows_of(shifts.read(), "shift_start", "shift_end", "total_trips") == [
         (at(-60), at(-59), 1),
         (at(-40), at(10), 4),

@@ -50,8 +50,13 @@ def revenue_concentration(trips: DataFrame) -> DataFrame:
     # Counted from the best earner down, in hundredths of a cent so that it stays exact.
     lacking = F.col("amount_total") * MOST_PERCENT - F.col("amount_below") * 100
     crossing = accumulate(
-        earners.withColumn("value", -cents), keys, ["members", "amount"], (lacking > 0) & (lacking <= amount * 100)
+        earners.withColumn("value", -cents),
+        keys,
+        ["members", "amount"],
+        (lacking > 0) & (lacking <= amount * 100),
     )
     further = F.call_function("div", lacking - 1, F.col("value") * -100) + 1
-    needed = crossing.select(*keys, (F.col("members_below") + further).alias(f"members_for_{MOST_PERCENT}_percent"))
+    needed = crossing.select(
+        *keys, (F.col("members_below") + further).alias(f"members_for_{MOST_PERCENT}_percent")
+    )
     return spread.join(needed, keys)

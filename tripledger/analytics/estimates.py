@@ -14,7 +14,12 @@ SKETCH_BITS = 13
 # Ranks are off by at most one part in this many.
 DURATION_ACCURACY = 500
 
-TAXI_SKETCHES: Columns = {"trip_date": "date", PICKUP: "string", "trips": "bigint", "taxis": "binary"}
+TAXI_SKETCHES: Columns = {
+    "trip_date": "date",
+    PICKUP: "string",
+    "trips": "bigint",
+    "taxis": "binary",
+}
 
 
 def taxi_sketches(trips: DataFrame) -> DataFrame:
@@ -33,14 +38,21 @@ def active_taxis(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", periods_of(F.col("trip_date"), "day", "week", "all"))
         .groupBy("grain", "period_start", PICKUP)
-        .agg(F.sum("trips").alias("total_trips"), F.least(estimate, F.sum("trips")).alias("active_taxis"))
+        .agg(
+            F.sum("trips").alias("total_trips"),
+            F.least(estimate, F.sum("trips")).alias("active_taxis"),
+        )
     )
 
 
 def route_durations(trips: DataFrame) -> DataFrame:
     """The approximate median and 0.9 quantile of duration for each route and start hour."""
-    rides = between_known_areas(trips).where(F.col("trip_hour").isNotNull() & (F.col("trip_seconds") > 0))
+    rides = between_known_areas(trips).where(
+        F.col("trip_hour").isNotNull() & (F.col("trip_seconds") > 0)
+    )
     quantiles = F.percentile_approx("trip_seconds", [0.5, 0.9], DURATION_ACCURACY)
     return rides.groupBy(*ROUTE, "trip_hour").agg(
-        F.count("*").alias("total_trips"), quantiles[0].alias("p50_seconds"), quantiles[1].alias("p90_seconds")
+        F.count("*").alias("total_trips"),
+        quantiles[0].alias("p50_seconds"),
+        quantiles[1].alias("p90_seconds"),
     )

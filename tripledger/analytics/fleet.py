@@ -12,7 +12,9 @@ from tripledger.scratch import materialize
 
 def fleet_scorecard(trips: DataFrame) -> DataFrame:
     """Every known taxi's totals, regularity and rank by revenue; equal cents share a rank."""
-    days = dated(trips).where(is_known("taxi_id")).groupBy("taxi_id", "trip_date").agg(*trip_totals())
+    days = (
+        dated(trips).where(is_known("taxi_id")).groupBy("taxi_id", "trip_date").agg(*trip_totals())
+    )
     history = Window.partitionBy("taxi_id").orderBy("trip_date")
     resumes = ~F.datediff("trip_date", F.lag("trip_date").over(history)).eqNullSafe(1)
     taxis = materialize(

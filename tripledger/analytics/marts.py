@@ -27,7 +27,9 @@ class Mart:
     @property
     def columns(self) -> Columns:
         keys = {name: STORED_TRIP[name] for name in self.keys}
-        return keys | {name: "bigint" if name == "total_trips" else "double" for name in self.measures}
+        return keys | {
+            name: "bigint" if name == "total_trips" else "double" for name in self.measures
+        }
 
     def from_trips(self, trips: DataFrame) -> DataFrame:
         return self.from_totals(dated(trips).groupBy(*map(member, self.keys)).agg(*trip_totals()))
@@ -51,7 +53,12 @@ FLEET = "fleet"
 LEADER_SHARES = {name: f"revenue_share_top_{places}_{name}s" for name, places in LEADERS.items()}
 
 EXECUTIVE = "executive_kpis"
-EXECUTIVE_MEASURES = ("total_revenue", "total_trip_hours", "revenue_per_active_hour", *LEADER_SHARES.values())
+EXECUTIVE_MEASURES = (
+    "total_revenue",
+    "total_trip_hours",
+    "revenue_per_active_hour",
+    *LEADER_SHARES.values(),
+)
 
 MART_COLUMNS: dict[str, Columns] = {
     **{mart.name: mart.columns for mart in GROUPED_MARTS},
@@ -72,23 +79,32 @@ def totals_for_marts(trips: DataFrame) -> DataFrame:
     """From one scan, the totals behind every mart with a dimension; `mart` says which."""
     split = [mart for mart in GROUPED_MARTS if mart.dimension]
     members = dated(trips).withColumns({mart.dimension: member(mart.dimension) for mart in split})
-    groups = members.groupingSets([mart.keys for mart in split], "trip_date", *(mart.dimension for mart in split))
+    groups = members.groupingSets(
+        [mart.keys for mart in split], "trip_date", *(mart.dimension for mart in split)
+    )
     label = F.coalesce(*(F.when(F.grouping(mart.dimension) == 0, mart.name) for mart in split))
     return groups.agg(label.alias("mart"), *trip_totals())
 
 
 def member_totals(trips: DataFrame, dimensions: Sequence[str] = (FLEET, *LEADERS)) -> DataFrame:
     """From one scan, the totals per `trip_date`, `dimension` and `member`."""
-    members = [(F.lit(FLEET) if name == FLEET else member(DIMENSIONS[name])).alias(name) for name in dimensions]
+    members = [
+        (F.lit(FLEET) if name == FLEET else member(DIMENSIONS[name])).alias(name)
+        for name in dimensions
+    ]
     kept = ["trip_date", "fare", "tips", "trip_seconds"]
-    stacked = dated(trips).select(*kept, *members).unpivot(kept, list(dimensions), "dimension", "member")
+    stacked = (
+        dated(trips).select(*kept, *members).unpivot(kept, list(dimensions), "dimension", "member")
+    )
     return stacked.groupBy("trip_date", "dimension", "member").agg(*trip_totals())
 
 
 def leaders(totals: DataFrame, period: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Of `member_totals`, each period's fleet row and its leading taxis and zones by `place`."""
     ranked = top_rows(totals, [*period, "dimension"], order, max(LEADERS.values()))
-    places = F.coalesce(*(F.when(F.col("dimension") == name, count) for name, count in LEADERS.items()), F.lit(1))
+    places = F.coalesce(
+        *(F.when(F.col("dimension") == name, count) for name, count in LEADERS.items()), F.lit(1)
+    )
     return ranked.where(F.col("place") <= places)
 
 
@@ -111,7 +127,10 @@ def executive_figures(totals: DataFrame, period: Sequence[str] = ("trip_date",))
             earned.cast("double").alias("total_revenue"),
             active.alias("total_trip_hours"),
             ratio(earned, active).alias("revenue_per_active_hour"),
-            *(ratio(total_of(name, "revenue"), earned).alias(share) for name, share in LEADER_SHARES.items()),
+            *(
+                ratio(total_of(name, "revenue"), earned).alias(share)
+                for name, share in LEADER_SHARES.items()
+            ),
         )
     )
 

@@ -30,7 +30,9 @@ def payment_mix_folded(trips: DataFrame) -> DataFrame:
     """
     spellings = _payment_totals(trips).withColumn("folded", fold(F.col("payment_type")))
     return (
-        spellings.withColumn("payment_type", F.min("payment_type").over(Window.partitionBy("folded")))
+        spellings.withColumn(
+            "payment_type", F.min("payment_type").over(Window.partitionBy("folded"))
+        )
         .groupBy(*PAYMENT_MIX.keys)
         .agg(F.count("*").alias("spellings"), *summed("trips", "revenue"))
         .select(*PAYMENT_MIX.keys, "spellings", *kpis(*PAYMENT_MIX.measures))

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.analytics import concentration, estimates, fleet, marts, payments, routes, shifts, trends
+from tripledger.analytics import (
+    concentration,
+    estimates,
+    fleet,
+    marts,
+    payments,
+    routes,
+    shifts,
+    trends,
+)
 from tripledger.sources.snapshot import read_trips
 
 
@@ -124,3 +133,8 @@ def zone_travel_times(spark: SparkSession, snapshot: str) -> DataFrame:
 def approx_route_durations(spark: SparkSession, snapshot: str) -> DataFrame:
     """Typical and slow durations for each route and start hour, unmoved by outliers."""
     return estimates.route_durations(read_trips(spark, snapshot))
+
+
+def zone_hourly_balance(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Where and at which hours taxis pile up or run short, for repositioning the fleet."""
+    return routes.zone_hourly_balance(read_trips(spark, snapshot))

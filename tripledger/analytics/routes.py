@@ -8,7 +8,7 @@ from tripledger.functions.measures import EFFICIENCY_KPIS, kpis, trip_totals
 from tripledger.functions.text import is_known, or_unknown
 from tripledger.operators.networks import shortest_paths, stationary_shares
 from tripledger.operators.quantiles import exact_median
-from tripledger.schemas import AREA_FIELDS, DROPOFF, PICKUP
+from tripledger.schemas import AREA_FIELDS, DROPOFF, END, PICKUP, START
 from tripledger.scratch import materialize
 
 ROUTE = list(AREA_FIELDS)
@@ -22,30 +22,66 @@ def route_kpis(trips: DataFrame) -> DataFrame:
     """Trips, revenue, median fare and return traffic for each ordered pair of areas."""
     rides = dated(trips).withColumns({name: or_unknown(name) for name in ROUTE})
     both_ways = F.sum("trips").over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
-    returning = F.when(F.col(PICKUP) == F.col(DROPOFF), F.col("trips")).otherwise(both_ways - F.col("trips"))
+    returning = F.when(F.col(PICKUP) == F.col(DROPOFF), F.col("trips")).otherwise(
+        both_ways - F.col("trips")
+    )
     routes = (
         rides.groupBy(*ROUTE)
         .agg(*trip_totals())
-        .withColumn("pickup_trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(PICKUP)))
+        .withColumn(
+            "pickup_trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(PICKUP))
+        )
         .withColumn("return_trips", returning)
     )
-    return routes.join(exact_median(rides, ROUTE, F.col("fare"), "median_fare"), ROUTE, "left").select(
+    medians = exact_median(rides, ROUTE, F.col("fare"), "median_fare")
+    return routes.join(medians, ROUTE, "left").select(
         *ROUTE, *kpis(*EFFICIENCY_KPIS), "median_fare", "pickup_trip_share", "return_trips"
     )
 
 
+def zone_hourly_balance(trips: DataFrame) -> DataFrame:
+    """Pickups and dropoffs by area and hour of day; a negative `net_arrivals` drains an area."""
+    leaving, arriving = F.lit(True), F.lit(False)
+    ends = F.stack(F.lit(2), PICKUP, F.hour(START), leaving, DROPOFF, F.hour(END), arriving)
+    return (
+        trips.select(ends.alias("community_area", "hour_of_day", "leaving"))
+        .where(is_known("community_area") & F.col("hour_of_day").isNotNull())
+        .groupBy("community_area", "hour_of_day")
+        .agg(
+            F.count_if("leaving").alias("pickups"), F.count_if(~F.col("leaving")).alias("dropoffs")
+        )
+        .withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """The long-run share of time in each area of a taxi that keeps following passengers."""
-    flows = materialize(between_known_areas(trips).groupBy(*ROUTE).count().toDF("source", "target", "weight"))
+    flows = materialize(
+        between_known_areas(trips).groupBy(*ROUTE).count().toDF("source", "target", "weight")
+    )
     none = F.lit(0).cast("bigint")
-    ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight").alias("node", "out", "in")
-    areas = flows.select(ends).groupBy("node").agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
-    return areas.join(stationary_shares(flows), "node").toDF("community_area", "pickups", "dropoffs", "flow_rank")
+    ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight").alias(
+        "node", "out", "in"
+    )
+    areas = (
+        flows.select(ends)
+        .groupBy("node")
+        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
+    )
+    return areas.join(stationary_shares(flows), "node").toDF(
+        "community_area", "pickups", "dropoffs", "flow_rank"
+    )
 
 
 def zone_travel_times(trips: DataFrame) -> DataFrame:
     """The quickest chain of median leg times between any two areas, beside the direct leg."""
-    rides = between_known_areas(trips).where((F.col("trip_seconds") > 0) & (F.col(PICKUP) != F.col(DROPOFF)))
-    legs = materialize(exact_median(rides, ROUTE, F.col("trip_seconds"), "weight").toDF("source", "target", "weight"))
+    rides = between_known_areas(trips).where(
+        (F.col("trip_seconds") > 0) & (F.col(PICKUP) != F.col(DROPOFF))
+    )
+    legs = materialize(
+        exact_median(rides, ROUTE, F.col("trip_seconds"), "weight").toDF(
+            "source", "target", "weight"
+        )
+    )
     best = shortest_paths(legs).join(legs, ["source", "target"], "left")
     return best.toDF("from_area", "to_area", "best_seconds", "direct_seconds")

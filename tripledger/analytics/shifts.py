@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_between
-from tripledger.functions.measures import EFFICIENCY_KPIS, exact_sum, hours, kpis, rate, summed, trip_totals
+from tripledger.functions.measures import (
+    EFFICIENCY_KPIS,
+    exact_sum,
+    hours,
+    kpis,
+    rate,
+    summed,
+    trip_totals,
+)
 from tripledger.functions.text import is_known, or_unknown
 from tripledger.operators.ordering import with_next
 from tripledger.operators.quantiles import histogram_quantiles
@@ -32,7 +40,11 @@ def work_blocks(trips: DataFrame) -> DataFrame:
     return (
         _driven(trips)
         .groupBy("taxi_id", block.alias("block"))
-        .agg(F.min(START).alias("shift_start"), F.max(F.greatest(START, END)).alias("shift_end"), *trip_totals())
+        .agg(
+            F.min(START).alias("shift_start"),
+            F.max(F.greatest(START, END)).alias("shift_end"),
+            *trip_totals(),
+        )
         .drop("tips")
     )
 
@@ -42,10 +54,16 @@ def merge_blocks(blocks: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("taxi_id").orderBy("shift_start")
     busy_until = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        blocks.withColumn("opens", seconds_between(busy_until, F.col("shift_start")) > BREAK_SECONDS)
+        blocks.withColumn(
+            "opens", seconds_between(busy_until, F.col("shift_start")) > BREAK_SECONDS
+        )
         .withColumn("shift", F.count_if("opens").over(in_order))
         .groupBy("taxi_id", "shift")
-        .agg(F.min("shift_start").alias("shift_start"), F.max("shift_end").alias("shift_end"), *summed(*SPAN_TOTALS))
+        .agg(
+            F.min("shift_start").alias("shift_start"),
+            F.max("shift_end").alias("shift_end"),
+            *summed(*SPAN_TOTALS),
+        )
         .drop("shift")
     )
 
@@ -64,13 +82,18 @@ def taxi_shifts(trips: DataFrame) -> DataFrame:
 
 def idle_time_by_zone(trips: DataFrame) -> DataFrame:
     """By dropoff area, how long taxis wait for the next fare and how often they find it there."""
-    legs = _driven(trips).select("taxi_id", START, END, "business_key", or_unknown(PICKUP), or_unknown(DROPOFF))
+    legs = _driven(trips).select(
+        "taxi_id", START, END, "business_key", or_unknown(PICKUP), or_unknown(DROPOFF)
+    )
     followed = with_next(legs, "taxi_id", [START, "business_key"], F.struct(START, PICKUP), "next")
     waits = materialize(
         followed.withColumn("value", seconds_between(F.col(END), F.col("next")[START]))
         .where(F.col("value").between(0, BREAK_SECONDS))
         .groupBy(DROPOFF, "value")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("next")[PICKUP] == F.col(DROPOFF)).alias("stayed"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("next")[PICKUP] == F.col(DROPOFF)).alias("stayed"),
+        )
     )
     means = waits.groupBy(DROPOFF).agg(
         F.sum("n").alias("waits"),
@@ -78,7 +101,11 @@ def idle_time_by_zone(trips: DataFrame) -> DataFrame:
         F.when(is_known(DROPOFF), F.sum("stayed") / F.sum("n")).alias("same_area_share"),
     )
     return means.join(histogram_quantiles(waits, [DROPOFF], {"median": 0.5}), DROPOFF).select(
-        DROPOFF, "waits", "avg_wait_minutes", (F.col("median") / 60).alias("median_wait_minutes"), "same_area_share"
+        DROPOFF,
+        "waits",
+        "avg_wait_minutes",
+        (F.col("median") / 60).alias("median_wait_minutes"),
+        "same_area_share",
     )
 
 
@@ -114,7 +141,9 @@ def occupied_hours(trips: DataFrame) -> DataFrame:
     def coarsen(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
         before = F.sum("change").over(Window.partitionBy(*keys).orderBy(order)) - F.col("change")
         raised = steps.withColumn("peak_trips", before + F.col("peak_trips"))
-        return raised.groupBy(*keys).agg(*summed(*shares, "change"), F.max("peak_trips").alias("peak_trips"))
+        return raised.groupBy(*keys).agg(
+            *summed(*shares, "change"), F.max("peak_trips").alias("peak_trips")
+        )
 
     by_second = moments.withColumn("second", _floor_to(F.col("moment"), MICROS_PER_SECOND))
     by_hour = coarsen(coarsen(by_second, ["hour", "second"], "moment"), ["hour"], "second")

@@ -23,7 +23,8 @@ ON_KNOWN_ROUTE = f"{known('pickup_community_area')} AND {known('dropoff_communit
 def _executive(trips: str, period: str) -> str:
     def best(dimension: str, places: int) -> str:
         return f"""(
-            SELECT {period}, list_sum(max(earned, {places}))::DOUBLE / nullif(sum(earned), 0) AS share
+            SELECT {period},
+                list_sum(max(earned, {places}))::DOUBLE / nullif(sum(earned), 0) AS share
             FROM (SELECT {period}, sum({REVENUE}) AS earned FROM {trips} GROUP BY 1, {dimension})
             GROUP BY 1
         )"""
@@ -100,7 +101,8 @@ REVENUE_CONCENTRATION = f"""
 
 PERFORMANCE_TREND = f"""
     WITH calendar AS (
-        SELECT unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY))::DATE AS trip_date
+        SELECT unnest(generate_series(min(trip_date), max(trip_date), INTERVAL 1 DAY))::DATE
+            AS trip_date
         FROM stg_trips
     ),
     days AS (
@@ -176,7 +178,7 @@ KPI_CUBE = f"""
             {PICKUP} AS pickup_community_area, {PAYMENT} AS payment_type,
             taxi_id, fare, tips, trip_seconds
         FROM {DATED}
-    ) GROUP BY CUBE (trip_month, company, pickup_community_area, payment_type)
+    ) GROUP BY CUBE (trip_month, company, pickup_community_area, payment_type) HAVING count(*) > 0
 """
 
 FLEET_SCORECARD = f"""
@@ -201,7 +203,8 @@ TAXI_COMPANY_HISTORY = f"""
     WITH days AS (
         SELECT taxi_id, trip_date, company FROM {DATED}
         WHERE {known("taxi_id")} AND {known("company")} GROUP BY 1, 2, 3
-        QUALIFY row_number() OVER (PARTITION BY taxi_id, trip_date ORDER BY count(*) DESC, company) = 1
+        QUALIFY row_number() OVER
+            (PARTITION BY taxi_id, trip_date ORDER BY count(*) DESC, company) = 1
     ),
     runs AS (
         SELECT *, row_number() OVER (PARTITION BY taxi_id ORDER BY trip_date)
@@ -226,8 +229,10 @@ TAXI_SHIFTS = f"""
         ) AS opens
         FROM trips
     )
-    SELECT taxi_id, min(trip_start_timestamp) AS shift_start, max(finish) AS shift_end, {EFFICIENCY},
-        total_revenue / nullif({seconds("shift_start", "shift_end")} / 3600, 0) AS revenue_per_shift_hour
+    SELECT taxi_id, min(trip_start_timestamp) AS shift_start, max(finish) AS shift_end,
+        {EFFICIENCY},
+        total_revenue / nullif({seconds("shift_start", "shift_end")} / 3600, 0)
+            AS revenue_per_shift_hour
     FROM (
         SELECT *, count(*) FILTER (opens) OVER (PARTITION BY taxi_id ORDER BY place) AS shift
         FROM breaks
@@ -248,7 +253,8 @@ IDLE_TIME_BY_ZONE = f"""
 
 OCCUPIED_HOURS = f"""
     WITH trips AS (
-        SELECT trip_start_timestamp AS begins, trip_end_timestamp AS ends, {REVENUE}::DOUBLE AS earned,
+        SELECT trip_start_timestamp AS begins, trip_end_timestamp AS ends,
+            {REVENUE}::DOUBLE AS earned,
             unnest(range(date_trunc('hour', begins), ends, INTERVAL 1 HOUR)) AS hour_start
         FROM stg_trips WHERE ends > begins AND ends <= begins + INTERVAL 24 HOURS
     ),
@@ -267,7 +273,8 @@ OCCUPIED_HOURS = f"""
     )
     SELECT hour_start, count(*) AS trips_running,
         sum({seconds("enters", "leaves")}) / 3600 AS occupied_hours,
-        sum(earned * {seconds("enters", "leaves")} / {seconds("begins", "ends")}) AS prorated_revenue,
+        sum(earned * {seconds("enters", "leaves")} / {seconds("begins", "ends")})
+            AS prorated_revenue,
         max(peak) AS peak_trips
     FROM pieces JOIN peaks USING (hour_start) GROUP BY 1
 """
@@ -334,3 +341,14 @@ ZONE_TRAVEL_TIMES = f"""
     SELECT from_area, to_area, min(total) AS best_seconds, direct_seconds
     FROM chains LEFT JOIN legs USING (from_area, to_area) WHERE from_area <> to_area GROUP BY ALL
 """
+
+ZONE_HOURLY_BALANCE = f"""
+    SELECT community_area, hour(moment)::INT AS hour_of_day,
+        count(*) FILTER (change < 0) AS pickups,
+        count(*) FILTER (change > 0) AS dropoffs, sum(change)::BIGINT AS net_arrivals
+    FROM (
+        SELECT pickup_community_area, trip_start_timestamp, -1 FROM stg_trips
+        UNION ALL SELECT dropoff_community_area, trip_end_timestamp, 1 FROM stg_trips
+    ) AS ends (community_area, moment, change)
+    WHERE {known("community_area")} AND moment IS NOT NULL GROUP BY 1, 2
+"""

@@ -5,9 +5,26 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.analytics.marts import EXECUTIVE_MEASURES, FLEET, dated, executive_figures, member_totals, total_of
+from tripledger.analytics.marts import (
+    EXECUTIVE_MEASURES,
+    FLEET,
+    dated,
+    executive_figures,
+    member_totals,
+    total_of,
+)
 from tripledger.functions.dates import periods_of
-from tripledger.functions.measures import EFFICIENCY_KPIS, TOTALS, hours, is_flagged, kpis, rate, summed, trip_totals
+from tripledger.functions.measures import (
+    EFFICIENCY_KPIS,
+    TOTALS,
+    hours,
+    is_flagged,
+    kpis,
+    rate,
+    sum_if,
+    summed,
+    trip_totals,
+)
 from tripledger.functions.text import is_known, or_unknown
 from tripledger.schemas import PICKUP
 from tripledger.scratch import materialize
@@ -15,28 +32,36 @@ from tripledger.scratch import materialize
 WEEK = 7
 
 
+def calendar_of(rows: DataFrame) -> DataFrame:
+    """Every `trip_date` from the earliest to the latest of `rows`."""
+    return rows.agg(
+        F.explode(F.sequence(F.min("trip_date"), F.max("trip_date"))).alias("trip_date")
+    )
+
+
 def performance_trend(trips: DataFrame) -> DataFrame:
     """Seven-day figures, the ratio to a week before and month to date, for every calendar day."""
     days = dated(trips).groupBy("trip_date").agg(*trip_totals())
-    # One row per calendar day, so a single task can order them. Each fills the gap after it.
-    timeline = Window.partitionBy(F.col("trip_date").isNull()).orderBy("trip_date")
-    last_idle_day = F.coalesce(F.date_sub(F.lead("trip_date").over(timeline), 1), "trip_date")
-    spread = days.withColumn("until", last_idle_day).withColumn("day", F.explode(F.sequence("trip_date", "until")))
-    own = F.col("day") == F.col("trip_date")
-    calendar = spread.select(
-        F.col("day").alias("trip_date"),
-        *(F.when(own, F.col(name)).otherwise(0).alias(name) for name in ("trips", "revenue", "seconds")),
+    age = F.col("age")
+    # Each day's totals count towards that day and the seven after it.
+    seen = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK))))
+    figures = seen.groupBy(F.date_add("trip_date", age).alias("trip_date")).agg(
+        sum_if(age == 0, "trips").alias("trips"),
+        sum_if(age == 0, "revenue").alias("revenue"),
+        sum_if(age < WEEK, "revenue").alias("week_revenue"),
+        sum_if(age < WEEK, "seconds").alias("week_seconds"),
+        sum_if(age == WEEK, "revenue").alias("week_before"),
     )
-
-    week = timeline.rowsBetween(1 - WEEK, 0)
     month = Window.partitionBy(F.trunc("trip_date", "month")).orderBy("trip_date")
-    week_revenue = F.sum("revenue").over(week)
+    calendar = calendar_of(days).join(figures, "trip_date", "left").fillna(0)
     return calendar.select(
         "trip_date",
         *kpis("total_trips", "total_revenue"),
-        week_revenue.cast("double").alias("revenue_7d"),
-        rate(week_revenue, hours(F.sum("seconds").over(week))).alias("revenue_per_active_hour_7d"),
-        rate(F.col("revenue"), F.lag("revenue", WEEK).over(timeline)).alias("week_on_week_ratio"),
+        F.col("week_revenue").cast("double").alias("revenue_7d"),
+        rate(F.col("week_revenue"), hours(F.col("week_seconds"))).alias(
+            "revenue_per_active_hour_7d"
+        ),
+        rate(F.col("revenue"), F.col("week_before")).alias("week_on_week_ratio"),
         F.sum("revenue").over(month).cast("double").alias("month_to_date_revenue"),
     )
 
@@ -88,10 +113,6 @@ def weekday_hour_efficiency(trips: DataFrame) -> DataFrame:
 def outlier_impact(trips: DataFrame) -> DataFrame:
     """Each day's revenue and efficiency with and without the trips that are flagged as outliers."""
     flagged = F.col("flagged")
-
-    def part(wanted, name: str):
-        return F.sum(F.when(wanted, F.col(name)).otherwise(0))
-
     return (
         dated(trips)
         .groupBy("trip_date", is_flagged().alias("flagged"))
@@ -99,11 +120,13 @@ def outlier_impact(trips: DataFrame) -> DataFrame:
         .groupBy("trip_date")
         .agg(
             F.sum("trips").alias("total_trips"),
-            part(flagged, "trips").alias("flagged_trips"),
+            sum_if(flagged, "trips").alias("flagged_trips"),
             F.sum("revenue").cast("double").alias("total_revenue"),
-            part(flagged, "revenue").cast("double").alias("flagged_revenue"),
+            sum_if(flagged, "revenue").cast("double").alias("flagged_revenue"),
             rate(F.sum("revenue"), hours(F.sum("seconds"))).alias("revenue_per_active_hour"),
-            rate(part(~flagged, "revenue"), hours(part(~flagged, "seconds"))).alias("clean_revenue_per_active_hour"),
+            rate(sum_if(~flagged, "revenue"), hours(sum_if(~flagged, "seconds"))).alias(
+                "clean_revenue_per_active_hour"
+            ),
         )
     )
 
@@ -112,12 +135,16 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
     """The core measures for every subset of month, company, pickup area and payment type."""
     labels = ["company", PICKUP, "payment_type"]
     filters = ["trip_month", *labels]
-    cells = dated(trips).withColumns({"trip_month": F.trunc("trip_date", "month")} | {name: or_unknown(name) for name in labels})
-    # The cube multiplies rows by sixteen, so sums and taxis are each reduced as far as they go first.
+    cells = dated(trips).withColumns(
+        {"trip_month": F.trunc("trip_date", "month")} | {name: or_unknown(name) for name in labels}
+    )
+    # The cube multiplies rows by sixteen, so sums and taxis are each reduced first.
     totals = cells.groupBy(*filters).agg(*trip_totals()).cube(*filters).agg(*summed(*TOTALS))
     taxis = cells.where(is_known("taxi_id")).select(*filters, "taxi_id").distinct()
     subsets = (
-        F.struct(*(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(filters, choice)))
+        F.struct(
+            *(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(filters, choice))
+        )
         for choice in product((True, False), repeat=len(filters))
     )
     # With a taxi's cells in one task, its sixteenfold repeats are removed without a shuffle.
@@ -132,5 +159,7 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
         totals.unionByName(active, allowMissingColumns=True)
         .groupBy(*filters)
         .agg(*summed(*TOTALS, "taxis"))
-        .select(*filters, *kpis(*EFFICIENCY_KPIS), F.coalesce("taxis", F.lit(0)).alias("active_taxis"))
+        .select(
+            *filters, *kpis(*EFFICIENCY_KPIS), F.coalesce("taxis", F.lit(0)).alias("active_taxis")
+        )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.functions.measures import sum_if
 from tripledger.functions.parsing import parse_day
 from tripledger.functions.text import snake_case
 from tripledger.operators.cleaning import in_day_folders
@@ -22,7 +23,10 @@ def file_audit(lines: DataFrame) -> DataFrame:
             F.count("broken").alias("broken_lines"),
             F.min("broken").alias("first_broken_line_id"),
         )
-        .withColumn("status", F.when(skipped, "skipped").when(F.col("broken_lines") > 0, "broken").otherwise("ok"))
+        .withColumn(
+            "status",
+            F.when(skipped, "skipped").when(F.col("broken_lines") > 0, "broken").otherwise("ok"),
+        )
     )
 
 
@@ -30,11 +34,17 @@ def field_name_drift(lines: DataFrame) -> DataFrame:
     """Every field name sent, when it occurred, and the values it lost to an earlier spelling."""
     decoded = decode_lines(in_day_folders(lines).where(is_delivered_file(F.col("file_name"))))
     # The plain explode would make Spark parse each line again in a filter for empty maps.
-    entries = decoded.select("dt", "line_id", F.posexplode_outer("fields").alias("place", "field_name", "text"))
+    entries = decoded.select(
+        "dt", "line_id", F.posexplode_outer("fields").alias("place", "field_name", "text")
+    )
     days = (
         entries.where(F.col("place").isNotNull())
         .groupBy("dt", "field_name", "place")
-        .agg(F.count("*").alias("lines"), F.count("text").alias("filled"), F.min("line_id").alias("line_id"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("text").alias("filled"),
+            F.min("line_id").alias("line_id"),
+        )
     )
     rivals = Window.partitionBy("dt", "snake_name").orderBy("line_id", "place")
     return (
@@ -46,6 +56,6 @@ def field_name_drift(lines: DataFrame) -> DataFrame:
             F.count_distinct("dt").alias("day_count"),
             F.min("dt").alias("first_dt"),
             F.max("dt").alias("last_dt"),
-            F.sum(F.when(F.col("ignored"), F.col("filled")).otherwise(0)).alias("ignored_values"),
+            sum_if(F.col("ignored"), "filled").alias("ignored_values"),
         )
     )

@@ -11,12 +11,17 @@ from tripledger.schemas import CONFORMED_TRIP
 def load_audit(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """One row of counts. Every attempted row that does not add a key counts as an update."""
     batch = conform(staged).select("dt", "business_key")
-    new_keys = with_key(batch).select("business_key").distinct().join(trips, "business_key", "left_anti")
+    new_keys = (
+        with_key(batch).select("business_key").distinct().join(trips, "business_key", "left_anti")
+    )
     days = batch.groupBy("dt").agg(
-        F.count_if(F.col("business_key").isNull()).alias("dropped"), F.count("business_key").alias("attempted")
+        F.count_if(F.col("business_key").isNull()).alias("dropped"),
+        F.count("business_key").alias("attempted"),
     )
     counts = days.unionByName(trips.agg(F.count("*").alias("before")), allowMissingColumns=True)
-    counts = counts.unionByName(new_keys.agg(F.count("*").alias("inserted")), allowMissingColumns=True)
+    counts = counts.unionByName(
+        new_keys.agg(F.count("*").alias("inserted")), allowMissingColumns=True
+    )
     dropped, attempted, before, inserted = (
         F.coalesce(F.sum(name), F.lit(0)) for name in ("dropped", "attempted", "before", "inserted")
     )
@@ -34,7 +39,9 @@ def load_audit(staged: DataFrame, trips: DataFrame) -> DataFrame:
 def change_log(staged: DataFrame, trips: DataFrame) -> DataFrame:
     """For each key of the batch: insert, update or unchanged, and which columns would change."""
     batch = last_per_key(with_key(conform(staged)))
-    compared = batch.alias("new").join(trips.withColumn("known", F.lit(True)).alias("old"), "business_key", "left")
+    compared = batch.alias("new").join(
+        trips.withColumn("known", F.lit(True)).alias("old"), "business_key", "left"
+    )
     differing = (
         F.when(~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")), name)
         for name in sorted(CONFORMED_TRIP)

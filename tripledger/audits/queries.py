@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripledger.audits import lines, loads, raw, source, versions, warehouse
+from tripledger.audits import lines, loads, monitoring, raw, source, versions, warehouse
 from tripledger.operators.pages import pages_read, pull_outcomes
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
+from tripledger.sources.state import WatermarkPolicy
 
 # Two weeks of runs at midnight, the last of them a day after the snapshot's clock.
 DAILY_RUNS = tuple(AS_OF + timedelta(days=offset) for offset in range(-12, 2))
@@ -94,12 +95,16 @@ def field_name_drift(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows that loading the staged days attempts, drops, inserts and updates."""
-    return loads.load_audit(read_table(spark, snapshot, "staged_batch"), read_trips(spark, snapshot))
+    return loads.load_audit(
+        read_table(spark, snapshot, "staged_batch"), read_trips(spark, snapshot)
+    )
 
 
 def load_change_log(spark: SparkSession, snapshot: str) -> DataFrame:
     """Key by key, what loading the staged days really changes."""
-    return loads.change_log(read_table(spark, snapshot, "staged_batch"), read_trips(spark, snapshot))
+    return loads.change_log(
+        read_table(spark, snapshot, "staged_batch"), read_trips(spark, snapshot)
+    )
 
 
 def daily_quantile_thresholds(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -125,3 +130,29 @@ def overlapping_trips(spark: SparkSession, snapshot: str) -> DataFrame:
 def review_sample(spark: SparkSession, snapshot: str) -> DataFrame:
     """A repeatable, weighted sample of flagged and ordinary trips, for checking by hand."""
     return warehouse.review_sample(read_trips(spark, snapshot))
+
+
+def ingest_audit_capped(spark: SparkSession, snapshot: str) -> DataFrame:
+    """`ingest_audit` with a watermark that future-dated trips cannot push past the clock."""
+    records = read_table(spark, snapshot, "source_trips")
+    return source.ingest_audit(records, DAILY_RUNS, WatermarkPolicy(capped=True))
+
+
+def misfiled_raw_rows(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Raw rows that lie in another folder than that of their start date."""
+    return raw.misfiled_rows(read_table(spark, snapshot, "raw_trips"))
+
+
+def daily_volume_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Days that are missing, or have far fewer or more trips than their weekday usually has."""
+    return monitoring.volume_alerts(read_trips(spark, snapshot))
+
+
+def stale_outlier_flags(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Stored outlier flags that the warehouse's present trips of that date contradict."""
+    return monitoring.stale_outlier_flags(read_trips(spark, snapshot))
+
+
+def receipt_mismatches(spark: SparkSession, snapshot: str) -> DataFrame:
+    """By company, how often and by how much the stated total differs from its parts."""
+    return monitoring.receipt_mismatches(read_trips(spark, snapshot))

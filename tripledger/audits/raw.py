@@ -4,34 +4,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.keys import key_text
-from tripledger.functions.measures import exact, exact_sum
+from tripledger.functions.measures import exact, exact_sum, sum_if
 from tripledger.functions.parsing import parse_day, parse_number, parse_time
 from tripledger.functions.text import strip
 from tripledger.operators.cleaning import in_day_folders, key_trips, parse_trips
-from tripledger.schemas import CHARGE_FIELDS, MEASURE_FIELDS, START, TEXT_LIMITS, TIME_FIELDS, TRIP_FIELDS
+from tripledger.schemas import (
+    CHARGE_FIELDS,
+    MEASURE_FIELDS,
+    START,
+    TEXT_LIMITS,
+    TIME_FIELDS,
+    TRIP_FIELDS,
+)
 
 # 2**16 registers: at most 64 KB a day, and a standard error of 0.4%.
 SKETCH_BITS = 16
 
 
 def stage_audit(raw: DataFrame) -> DataFrame:
-    """Files, rows in, rows out and duplicates of each raw day; the row without `dt` is the total."""
+    """Files, rows in, rows out and duplicates of each raw day; a null `dt` is the total."""
     rows = key_trips(in_day_folders(raw))
     keys = rows.groupBy("dt").agg(F.count_distinct(F.unhex("business_key")).alias("rows_out"))
-    files = rows.groupBy("dt").agg(F.count_distinct("file_no").alias("files"), F.count("*").alias("rows_in"))
+    files = rows.groupBy("dt").agg(
+        F.count_distinct("file_no").alias("files"), F.count("*").alias("rows_in")
+    )
     counts = files.unionByName(keys, allowMissingColumns=True)
     twice = counts.withColumn("dt", F.explode(F.array("dt", F.lit(None))))
-    total_of_nothing = raw.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("date").alias("dt"))
+    total_of_nothing = raw.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None).cast("date").alias("dt")
+    )
     return (
         twice.unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("dt")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("files", "rows_in", "rows_out")))
+        .agg(
+            *(
+                F.coalesce(F.sum(name), F.lit(0)).alias(name)
+                for name in ("files", "rows_in", "rows_out")
+            )
+        )
         .withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
     )
 
 
 def estimate_duplicates(raw: DataFrame) -> DataFrame:
-    """Each raw day's distinct trips and share of duplicates, from a sketch rather than a shuffle."""
+    """Each raw day's distinct trips and share of duplicates, without shuffling any keys."""
     rows = F.count("*")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("key_text", SKETCH_BITS))
     return (
@@ -39,7 +55,9 @@ def estimate_duplicates(raw: DataFrame) -> DataFrame:
         .select("dt", key_text().alias("key_text"))
         .groupBy("dt")
         .agg(rows.alias("rows_in"), F.least(estimate, rows).alias("distinct_trips"))
-        .withColumn("duplicate_rate", (F.col("rows_in") - F.col("distinct_trips")) / F.col("rows_in"))
+        .withColumn(
+            "duplicate_rate", (F.col("rows_in") - F.col("distinct_trips")) / F.col("rows_in")
+        )
     )
 
 
@@ -47,11 +65,17 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """For each trip field, how many values staging turns to null and how many the load cuts."""
     field, text = F.col("field_name"), F.col("text")
     # Each check runs once per distinct value, weighted by how often that value occurs.
-    values = raw.unpivot([], list(TRIP_FIELDS), "field_name", "text").groupBy("field_name", "text").count()
-    every_field = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(TRIP_FIELDS))), F.lit(None), F.lit(0))
+    values = (
+        raw.unpivot([], list(TRIP_FIELDS), "field_name", "text")
+        .groupBy("field_name", "text")
+        .count()
+    )
+    every_field = raw.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(TRIP_FIELDS))), F.lit(None), F.lit(0)
+    )
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+        return sum_if(condition, "count")
 
     is_time, is_number = field.isin(*TIME_FIELDS), field.isin(*MEASURE_FIELDS, *CHARGE_FIELDS)
     unreadable = (is_time & parse_time(text).isNull()) | (is_number & parse_number(text).isNull())
@@ -63,8 +87,12 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.sum("count").alias("total_rows"),
             rows_where(text.isNull()).alias("null_rows"),
             rows_where(strip(text) == "").alias("blank_rows"),
-            F.when(is_time | is_number, rows_where(unreadable & (strip(text) != ""))).alias("unreadable_rows"),
-            F.when(limit.isNotNull(), rows_where(F.length(strip(text)) > limit)).alias("overlong_rows"),
+            F.when(is_time | is_number, rows_where(unreadable & (strip(text) != ""))).alias(
+                "unreadable_rows"
+            ),
+            F.when(limit.isNotNull(), rows_where(F.length(strip(text)) > limit)).alias(
+                "overlong_rows"
+            ),
             F.count(text).alias("distinct_values"),
             F.max(F.length(text)).alias("max_length"),
         )
@@ -84,17 +112,45 @@ def reconcile_with_marts(raw: DataFrame) -> DataFrame:
             F.max(START).alias(START),
         )
         # A key has at most one row per folder by now.
-        .withColumn("last_day", F.max(F.when(in_day, F.col("dt"))).over(Window.partitionBy("business_key")))
+        .withColumn(
+            "last_day", F.max(F.when(in_day, F.col("dt"))).over(Window.partitionBy("business_key"))
+        )
     )
     first_fate = (
-        F.when(F.col("dt") < F.col("last_day"), "overwritten").when(F.col(START).isNull(), "undated").otherwise("counted")
+        F.when(F.col("dt") < F.col("last_day"), "overwritten")
+        .when(F.col(START).isNull(), "undated")
+        .otherwise("counted")
     )
     first_revenue = exact("fare", "tips").cast(keys.schema["revenue"].dataType)
     first_row = (first_fate, F.lit(1).cast("bigint"), first_revenue, F.lit(0) * first_revenue)
-    other_rows = (F.lit("duplicate"), F.col("copies") - 1, F.col("revenue"), F.lit(1) * first_revenue)
+    other_rows = (
+        F.lit("duplicate"),
+        F.col("copies") - 1,
+        F.col("revenue"),
+        F.lit(1) * first_revenue,
+    )
     return (
-        keys.select("dt", F.stack(F.lit(2), *first_row, *other_rows).alias("fate", "rows", "gross", "elsewhere"))
+        keys.select(
+            "dt",
+            F.stack(F.lit(2), *first_row, *other_rows).alias("fate", "rows", "gross", "elsewhere"),
+        )
         .where(F.col("rows") > 0)
         .groupBy("dt", F.when(in_day, F.col("fate")).otherwise("bad_folder").alias("fate"))
-        .agg(F.sum("rows").alias("row_count"), (F.sum("gross") - F.sum("elsewhere")).cast("double").alias("total_revenue"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            (F.sum("gross") - F.sum("elsewhere")).cast("double").alias("total_revenue"),
+        )
+    )
+
+
+def misfiled_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows that lie outside the folder of their start date, counted by folder and that date.
+
+    Staging judges them by another day's outlier thresholds, or never reads them.
+    """
+    return (
+        raw.groupBy("dt", F.to_date(parse_time(F.col(START))).alias("trip_date"))
+        .agg(F.count("*").alias("row_count"), F.min("ingest_seq").alias("first_ingest_seq"))
+        .where(F.col("dt") != F.col("trip_date").cast("string"))
+        .withColumn("is_staged", parse_day(F.col("dt")).isNotNull())
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import from_micros, seconds_between
+from tripledger.functions.measures import sum_if
 from tripledger.functions.parsing import format_utc, parse_time
 from tripledger.operators.ordering import with_position
 from tripledger.operators.quantiles import histogram_quantiles
@@ -34,7 +35,8 @@ class ScheduledRun:
 
 def ordered_pages(source: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The rows with a readable start in stable pages, ordered by start and then record id."""
-    return with_position(_timed(source).drop("published_at"), [START, "record_id"], "position").select(
+    rows = _timed(source).drop("published_at")
+    return with_position(rows, [START, "record_id"], "position").select(
         F.call_function("div", "position", F.lit(page_size)).alias("page_no"),
         (F.col("position") % page_size).cast("int").alias("row_no"),
         "record_id",
@@ -45,7 +47,7 @@ def ordered_pages(source: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def source_freshness(source: DataFrame, policy: WatermarkPolicy = WatermarkPolicy()) -> DataFrame:
     """By day of publication, how long after their start records appear, each counted once."""
-    lag, records = F.col("value"), F.col("n")
+    lag = F.col("value")
     lags = materialize(
         _timed(source)
         .drop("trip_id")
@@ -57,9 +59,9 @@ def source_freshness(source: DataFrame, policy: WatermarkPolicy = WatermarkPolic
         .agg(F.count("*").alias("n"), F.max(START).alias(START))
     )
     days = lags.groupBy("published_date").agg(
-        F.sum(records).alias("records"),
-        F.sum(F.when(lag < 0, records).otherwise(0)).alias("future_dated"),
-        F.sum(F.when(lag > policy.lookback.total_seconds(), records).otherwise(0)).alias("beyond_lookback"),
+        F.sum("n").alias("records"),
+        sum_if(lag < 0, "n").alias("future_dated"),
+        sum_if(lag > policy.lookback.total_seconds(), "n").alias("beyond_lookback"),
         F.max(F.when(lag >= 0, F.col(START))).alias("newest_start"),
     )
     wanted = {"median_lag_seconds": 0.5, "p95_lag_seconds": 0.95, "max_lag_seconds": 1.0}
@@ -67,7 +69,9 @@ def source_freshness(source: DataFrame, policy: WatermarkPolicy = WatermarkPolic
     return days.join(quantiles.select("published_date", *wanted), "published_date", "left")
 
 
-def ingest_audit(source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()) -> DataFrame:
+def ingest_audit(
+    source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()
+) -> DataFrame:
     """The watermarks, rows and pages of ingest runs at `times`, starting without state."""
     records = _timed(source)
     runs = [
@@ -83,16 +87,22 @@ def ingest_audit(source: DataFrame, times: Sequence[datetime], policy: Watermark
     return counted.withColumn("total_pages", F.ceil(F.col("total_rows") / PAGE_SIZE))
 
 
-def missed_records(source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()) -> DataFrame:
-    """The records that runs at `times` never fetch, and by how much the first to see each missed it."""
+def missed_records(
+    source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()
+) -> DataFrame:
+    """The records that runs at `times` never fetch, and how narrowly they miss them."""
     records = _timed(source)
     runs = _schedule(_latest_starts(records, times), policy)
     missed = records.where(_is_due(runs) & (_fetches(runs) == 0)).distinct()
     bound = _at_first_run({run.run_at: run.bound for run in runs})
-    return missed.withColumns({"first_run_at": _first_run(times), "seconds_short": seconds_between(F.col(START), bound)})
+    return missed.withColumns(
+        {"first_run_at": _first_run(times), "seconds_short": seconds_between(F.col(START), bound)}
+    )
 
 
-def lookback_tradeoff(source: DataFrame, times: Sequence[datetime], lookback_hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
+def lookback_tradeoff(
+    source: DataFrame, times: Sequence[datetime], lookback_hours: Sequence[int] = LOOKBACK_HOURS
+) -> DataFrame:
     """For each lookback, the rows that runs at `times` fetch and the records they get and miss."""
     records = _timed(source)
     latest_starts = _latest_starts(records, times)
@@ -105,33 +115,48 @@ def lookback_tradeoff(source: DataFrame, times: Sequence[datetime], lookback_hou
                 F.lit(hours).alias("lookback_hours"),
                 _total(fetches * F.col("rows")).alias("rows_fetched"),
                 _total(F.when(fetches > 0, F.col("records"))).alias("records_fetched"),
-                _total(F.when((fetches == 0) & _is_due(runs), F.col("records"))).alias("records_missed"),
+                _total(F.when((fetches == 0) & _is_due(runs), F.col("records"))).alias(
+                    "records_missed"
+                ),
             )
         )
     # Bounds are whole seconds, so records alike in that and in their first run share a fate.
-    alike = records.groupBy(_first_run(times).alias("published_at"), F.date_trunc("second", START).alias(START))
+    alike = records.groupBy(
+        _first_run(times).alias("published_at"), F.date_trunc("second", START).alias(START)
+    )
     counts = alike.agg(F.count("*").alias("rows"), F.count_distinct("record_id").alias("records"))
     return counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def _timed(source: DataFrame) -> DataFrame:
     """The rows with a readable start, and that start parsed."""
-    parsed = source.select("record_id", "trip_id", "published_at", parse_time(F.col(START)).alias(START))
+    parsed = source.select(
+        "record_id", "trip_id", "published_at", parse_time(F.col(START)).alias(START)
+    )
     return parsed.where(F.col(START).isNotNull())
 
 
-def _latest_starts(records: DataFrame, times: Sequence[datetime]) -> dict[datetime, datetime | None]:
+def _latest_starts(
+    records: DataFrame, times: Sequence[datetime]
+) -> dict[datetime, datetime | None]:
     """The latest start published by each of `times`, which is all that watermarks depend on."""
     times = sorted(times)
-    latest = (F.unix_micros(F.max(F.when(F.col("published_at") <= moment, F.col(START)))) for moment in times)
+    latest = (
+        F.unix_micros(F.max(F.when(F.col("published_at") <= moment, F.col(START))))
+        for moment in times
+    )
     return dict(zip(times, map(from_micros, records.agg(*latest).first())))
 
 
-def _schedule(latest_starts: dict[datetime, datetime | None], policy: WatermarkPolicy) -> list[ScheduledRun]:
+def _schedule(
+    latest_starts: dict[datetime, datetime | None], policy: WatermarkPolicy
+) -> list[ScheduledRun]:
     runs, watermark = [], None
     for run_at, latest in latest_starts.items():
         bound = policy.bound(watermark, run_at)
-        watermark = policy.advance(watermark, run_at, latest if latest and latest >= bound else None)
+        watermark = policy.advance(
+            watermark, run_at, latest if latest and latest >= bound else None
+        )
         runs.append(ScheduledRun(run_at, bound, watermark))
     return runs
 
@@ -142,7 +167,9 @@ def _first_run(times: Sequence[datetime]) -> Column:
 
 def _at_first_run(by_run: Mapping[datetime, datetime]) -> Column:
     """The value that `by_run` has for the first run to see a record; null if none does."""
-    return F.coalesce(*(F.when(F.col("published_at") <= run_at, by_run[run_at]) for run_at in sorted(by_run)))
+    return F.coalesce(
+        *(F.when(F.col("published_at") <= run_at, by_run[run_at]) for run_at in sorted(by_run))
+    )
 
 
 def _total(count: Column) -> Column:

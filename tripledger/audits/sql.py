@@ -4,7 +4,9 @@ from tripledger.functions.sql import (
     FIELDS,
     REVENUE,
     TOTAL_REVENUE,
+    exact,
     known,
+    member,
     parsed_day,
     parsed_number,
     parsed_time,
@@ -27,8 +29,8 @@ from tripledger.schemas import CONFORMED_TRIP
 TRIP_ID = f"nullif({stripped('trip_id')}, '')"
 
 
-def _daily_runs(lookback_hours: str) -> str:
-    """Common table expressions: fourteen daily runs per lookback, their takings, and what is due."""
+def _daily_runs(lookback_hours: str, mark: str = "started") -> str:
+    """Common table expressions: fourteen daily runs per lookback, what they take and are due."""
     return f"""
         RECURSIVE records AS MATERIALIZED {TIMED_RECORDS},
         states AS (
@@ -36,12 +38,13 @@ def _daily_runs(lookback_hours: str) -> str:
                 NULL::TIMESTAMPTZ AS bound, NULL::TIMESTAMPTZ AS watermark
             UNION ALL
             SELECT lookback_hours, clock, earliest, coalesce((
-                SELECT date_trunc('second', max(started)) FROM records
+                SELECT date_trunc('second', max({mark})) FROM records
                 WHERE published_at <= clock AND started >= earliest
             ), watermark, earliest)
             FROM (
                 SELECT *, run_at + INTERVAL 1 DAY AS clock,
-                    coalesce(watermark - to_hours(lookback_hours), clock - INTERVAL 60 DAYS) AS earliest
+                    coalesce(watermark - to_hours(lookback_hours), clock - INTERVAL 60 DAYS)
+                        AS earliest
                 FROM states WHERE run_at <= {CLOCK}
             )
         ),
@@ -54,13 +57,16 @@ def _daily_runs(lookback_hours: str) -> str:
     """
 
 
-INGEST_AUDIT = f"""
-    WITH {_daily_runs("[6]")}
+RUN_TOTALS = f"""
     SELECT run_at, {utc_text("bound")} AS start_watermark, {utc_text("watermark")} AS end_watermark,
         count(record_id) AS total_rows, ceil(total_rows / 5000)::BIGINT AS total_pages
     FROM taken GROUP BY 1, 2, 3
 """
 
+INGEST_AUDIT = f"WITH {_daily_runs('[6]')} {RUN_TOTALS}"
+
+INGEST_AUDIT_CAPPED = f"WITH {_daily_runs('[6]', 'least(started, clock)')} {RUN_TOTALS}"
+
 MISSED_LATE_TRIPS = f"""
     WITH {_daily_runs("[6]")}
     SELECT record_id, trip_id, published_at, started AS trip_start_timestamp,
@@ -118,7 +124,8 @@ RAW_COLUMN_PROFILE = f"""
         count(*) FILTER (bare = '') AS blank_rows,
         CASE WHEN field_name LIKE '%timestamp'
                 THEN count(*) FILTER (bare <> '' AND {parsed_time("text")} IS NULL)
-            WHEN field_name IN ('trip_seconds', 'trip_miles', 'fare', 'tips', 'tolls', 'extras', 'trip_total')
+            WHEN field_name IN
+                ('trip_seconds', 'trip_miles', 'fare', 'tips', 'tolls', 'extras', 'trip_total')
                 THEN count(*) FILTER (bare <> '' AND {parsed_number("text")} IS NULL)
             END AS unreadable_rows,
         CASE WHEN field_name IN ('trip_id', 'taxi_id', 'payment_type')
@@ -148,7 +155,8 @@ RAW_TO_MART_RECONCILIATION = f"""
 KEY_COLLISIONS = f"""
     SELECT dt, business_key, count(*) AS raw_rows, count(DISTINCT id) AS trip_ids,
         max(id) FILTER (in_key = 1) AS kept_trip_id,
-        (sum({REVENUE}) FILTER (id IS NOT NULL AND in_id = 1 AND in_key > 1))::DOUBLE AS dropped_revenue
+        (sum({REVENUE}) FILTER (id IS NOT NULL AND in_id = 1 AND in_key > 1))::DOUBLE
+            AS dropped_revenue
     FROM (
         SELECT *, {TRIP_ID} AS id,
             row_number() OVER (PARTITION BY dt, business_key ORDER BY ingest_seq) AS in_key,
@@ -247,7 +255,8 @@ DAILY_QUANTILE_THRESHOLDS = """
         count(*) FILTER (reading > threshold + 1e-9) AS trips_above
     FROM (
         SELECT *, quantile_cont(reading, 0.999) OVER (PARTITION BY trip_date, measure) AS threshold
-        FROM stg_trips UNPIVOT INCLUDE NULLS (reading FOR measure IN (trip_miles, fare, trip_seconds))
+        FROM stg_trips UNPIVOT INCLUDE NULLS
+            (reading FOR measure IN (trip_miles, fare, trip_seconds))
         WHERE trip_date IS NOT NULL
     ) GROUP BY ALL
 """
@@ -266,7 +275,8 @@ OVERLAPPING_TRIPS = f"""
         SELECT business_key, taxi_id, trip_start_timestamp AS begins, trip_end_timestamp AS ends
         FROM stg_trips WHERE ends > begins AND {known("taxi_id")}
     )
-    SELECT own.business_key, own.taxi_id, own.begins AS trip_start_timestamp, count(*) AS open_trips,
+    SELECT own.business_key, own.taxi_id, own.begins AS trip_start_timestamp,
+        count(*) AS open_trips,
         {seconds("own.begins", "max(least(own.ends, earlier.ends))")} AS overlap_seconds
     FROM trips AS own JOIN trips AS earlier USING (taxi_id)
     WHERE earlier.ends > own.begins
@@ -281,3 +291,45 @@ REVIEW_SAMPLE = """
     FROM stg_trips WINDOW stratum AS (PARTITION BY trip_date, flagged)
     QUALIFY row_number() OVER (stratum ORDER BY sha256('review:' || business_key)) <= 20
 """
+
+MISFILED_RAW_ROWS = f"""
+    SELECT dt, ({parsed_time("trip_start_timestamp")})::DATE AS trip_date, count(*) AS row_count,
+        min(ingest_seq) AS first_ingest_seq, {parsed_day("dt")} IS NOT NULL AS is_staged
+    FROM raw_trips WHERE dt <> trip_date::VARCHAR GROUP BY 1, 2
+"""
+
+DAILY_VOLUME_ALERTS = """
+    WITH days AS (SELECT trip_date AS day, count(*) AS trips FROM stg_trips GROUP BY 1),
+    compared AS (
+        SELECT trip_date,
+            coalesce((SELECT trips FROM days WHERE day = trip_date), 0) AS total_trips,
+            (SELECT median(trips) FROM days WHERE trip_date - day IN (7, 14, 21, 28)) AS usual_trips
+        FROM (
+            SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS trip_date
+            FROM days
+        )
+    )
+    SELECT *, CASE WHEN total_trips = 0 THEN 'missing' WHEN total_trips < usual_trips / 2 THEN 'low'
+        WHEN total_trips > usual_trips * 2 THEN 'high' ELSE 'ok' END AS status
+    FROM compared
+"""
+
+STALE_OUTLIER_FLAGS = " UNION ALL ".join(
+    f"""SELECT business_key, trip_date, '{name}' AS measure, {name} AS reading,
+            outlier_{name} IS TRUE AS stored_flag,
+            ({name} > quantile_cont({name}, 0.999) OVER (PARTITION BY trip_date) + 1e-9) IS TRUE
+                AS current_flag
+        FROM stg_trips WHERE trip_date IS NOT NULL QUALIFY stored_flag <> current_flag"""
+    for name in ("trip_miles", "fare", "trip_seconds")
+)
+
+RECEIPT_MISMATCHES = f"""
+    SELECT {member("company")} AS company, count(*) AS receipts,
+        count(*) FILTER (gap <> 0) AS mismatches,
+        coalesce(sum(gap) FILTER (gap > 0), 0)::DOUBLE AS above_parts,
+        coalesce(-sum(gap) FILTER (gap < 0), 0)::DOUBLE AS below_parts
+    FROM (
+        SELECT *, {exact("trip_total")} - {REVENUE} - {exact("tolls")} - {exact("extras")} AS gap
+        FROM stg_trips WHERE trip_total IS NOT NULL
+    ) GROUP BY 1
+"""

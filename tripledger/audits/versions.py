@@ -19,7 +19,9 @@ CORRECTABLE = ("tips", "trip_seconds", "payment_type")
 def key_collisions(raw: DataFrame) -> DataFrame:
     """Keys under which staging merges different trip ids, and the revenue of the ids it drops."""
     has_id = F.col("trip_id").isNotNull()
-    amounts = [F.when(has_id, F.min_by(name, "ingest_seq")).alias(name) for name in ("fare", "tips")]
+    amounts = [
+        F.when(has_id, F.min_by(name, "ingest_seq")).alias(name) for name in ("fare", "tips")
+    ]
     ids = (
         _identified(in_day_folders(raw))
         .groupBy(*DAY_KEY, "trip_id")
@@ -36,13 +38,17 @@ def key_collisions(raw: DataFrame) -> DataFrame:
         "raw_rows",
         "trip_ids",
         F.col("kept.trip_id").alias("kept_trip_id"),
-        (F.col("revenue") - exact("kept.fare", "kept.tips")).cast("double").alias("dropped_revenue"),
+        (F.col("revenue") - exact("kept.fare", "kept.tips"))
+        .cast("double")
+        .alias("dropped_revenue"),
     )
 
 
 def lost_corrections(raw: DataFrame) -> DataFrame:
     """Keys whose last copy of the day differs from the first, which is the one staging keeps."""
-    rows = key_trips(in_day_folders(raw)).withColumn("payment_type", strip_to_null(F.col("payment_type")))
+    rows = key_trips(in_day_folders(raw)).withColumn(
+        "payment_type", strip_to_null(F.col("payment_type"))
+    )
     values = F.struct(*CORRECTABLE)
     ends = rows.groupBy(*DAY_KEY).agg(
         F.count("*").alias("copies"),
@@ -51,20 +57,30 @@ def lost_corrections(raw: DataFrame) -> DataFrame:
         F.min_by(values, "ingest_seq").alias("first"),
         F.max_by(values, "ingest_seq").alias("last"),
     )
-    compared = {f"{end}_{name}": F.col(end)[name] for name in CORRECTABLE for end in ("first", "last")}
-    return ends.where(~F.col("first").eqNullSafe(F.col("last"))).withColumns(compared).drop("first", "last")
+    compared = {
+        f"{end}_{name}": F.col(end)[name] for name in CORRECTABLE for end in ("first", "last")
+    }
+    return (
+        ends.where(~F.col("first").eqNullSafe(F.col("last")))
+        .withColumns(compared)
+        .drop("first", "last")
+    )
 
 
 def latest_trip_versions(raw: DataFrame) -> DataFrame:
     """The last copy of each trip id across all days; rows without an id go by business key."""
-    version = F.struct("ingest_seq", "trip_id", "business_key", START, "fare", "tips", "payment_type")
+    version = F.struct(
+        "ingest_seq", "trip_id", "business_key", START, "fare", "tips", "payment_type"
+    )
     keys = (
         _identified(in_day_folders(raw))
         .groupBy("trip_id", "business_key")
         .agg(F.max(version).alias("version"), F.count("*").alias("copies"))
     )
     trips = keys.groupBy("trip_id", F.when(F.col("trip_id").isNull(), F.col("business_key"))).agg(
-        F.max("version").alias("version"), F.sum("copies").alias("copies"), F.count("*").alias("key_count")
+        F.max("version").alias("version"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("key_count"),
     )
     return trips.select("version.*", "copies", "key_count")
 
@@ -75,12 +91,18 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     The rows of a key collapse into one node, named by its first `ingest_seq`. Only ids seen
     under several keys make links, so the search runs on a small part of the layer.
     """
-    rows = materialize(_identified(raw).select("ingest_seq", F.unhex("business_key").alias("key"), "trip_id"))
-    rows = materialize(with_group_totals(rows, "key", "ingest_seq", node=(F.min, F.col("ingest_seq"))).drop("key"))
+    rows = materialize(
+        _identified(raw).select("ingest_seq", F.unhex("business_key").alias("key"), "trip_id")
+    )
+    rows = materialize(
+        with_group_totals(rows, "key", "ingest_seq", node=(F.min, F.col("ingest_seq"))).drop("key")
+    )
     ids = rows.where(F.col("trip_id").isNotNull()).select("trip_id", "node").distinct()
     links = with_group_totals(ids, "trip_id", "node", first_node=(F.min, F.col("node")))
     roots = connected_components(links, "node", "first_node")
-    grouped = rows.join(roots, "node", "left").select("ingest_seq", "node", F.coalesce("root", "node").alias("group_id"))
+    grouped = rows.join(roots, "node", "left").select(
+        "ingest_seq", "node", F.coalesce("root", "node").alias("group_id")
+    )
     sized = with_group_totals(
         grouped,
         "group_id",

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import SparkSession
 
 from tripledger.functions.dates import whole_second
+from tripledger.operators.cleaning import normalize_columns
 from tripledger.plans.compact import compact_raw
 from tripledger.plans.lake import Lake
 from tripledger.plans.run import STEPS, Run, StepFailed, steps_from
@@ -18,13 +19,16 @@ from tripledger.plans.stage import RECENT_DAYS, backfill
 from tripledger.plans.star import build_star
 from tripledger.session import build_session
 from tripledger.sources.api import PagedApi
-from tripledger.sources.database import DatabaseTable
+from tripledger.sources.database import Database
 from tripledger.sources.files import Folder
 from tripledger.sources.state import WatermarkPolicy
+from tripledger.streaming.batches import Progress
+from tripledger.streaming.layers import restage_and_load
 
 MAINTENANCE = {
     "backfill": "stage every raw day that is not staged yet",
     "refresh": "carry the raw days named by --day through to the marts",
+    "follow": "stage and load raw files as they arrive, checking --every so often or just once",
     "compact": "copy the raw layer without its replays to --target",
     "star": "store the trips as a star schema",
 }
@@ -70,15 +74,17 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     source.add_argument("--api-url", help=f"paged HTTP interface; token in {API_TOKEN_VARIABLE}")
     ingest.add_argument("--lookback-hours", type=_hours, default=WatermarkPolicy.lookback)
     ingest.add_argument("--monotonic", action="store_true", help="never move the watermark back")
+    ingest.add_argument("--capped", action="store_true", help="never move it past the clock")
 
     stage = parser.add_argument_group("stage and load")
     stage.add_argument("--days", type=int, default=RECENT_DAYS, help="latest raw days to stage")
     stage.add_argument("--keep", choices=["first", "last"], default="first", help="copy that wins")
     stage.add_argument("--drifting", action="store_true", help="field names vary in spelling")
-    stage.add_argument("--jdbc-url", help="also load the trips into this database")
+    stage.add_argument("--jdbc-url", help="also keep the trips and marts in this database")
 
     maintenance = parser.add_argument_group("maintenance")
     maintenance.add_argument("--day", type=date.fromisoformat, action="append")
+    maintenance.add_argument("--every", help="an interval such as '5 minutes'")
     maintenance.add_argument("--target", help="new folder for the compacted raw layer")
 
     options = parser.parse_args(arguments)
@@ -92,20 +98,22 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 
 def _settings(spark: SparkSession, options: argparse.Namespace) -> Run:
-    source = options.source and spark.read.parquet(options.source)
+    source = options.source and normalize_columns(spark.read.parquet(options.source))
     if options.api_url:
         source = PagedApi(options.api_url, os.environ.get(API_TOKEN_VARIABLE, "").strip())
-    login = {key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ}
+    login = {
+        key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
+    }
     return Run(
         Lake(Folder(spark, options.lake), options.database),
         options.now or whole_second(datetime.now(timezone.utc)),
         source,
-        WatermarkPolicy(options.lookback_hours, monotonic=options.monotonic),
+        WatermarkPolicy(options.lookback_hours, monotonic=options.monotonic, capped=options.capped),
         days=options.days,
         keep=options.keep,
         strict=options.strict,
         drifting=options.drifting,
-        mirror=options.jdbc_url and DatabaseTable(spark, options.jdbc_url, properties=login),
+        mirror=options.jdbc_url and Database(spark, options.jdbc_url, login),
     )
 
 
@@ -118,6 +126,13 @@ def _execute(options: argparse.Namespace, run: Run) -> Mapping[str, object]:
             return run.refresh(options.day)
         case "backfill":
             return {"backfill": backfill(lake.raw, lake.staged, keep=run.keep)}
+        case "follow":
+            progress = Progress(lake.root / "progress" / "follow", options.every)
+            stream = restage_and_load(
+                lake.raw.read_stream(), lake.raw, lake.staged, lake.trips, progress, options.now
+            )
+            stream.awaitTermination()
+            return {"follow": [batch.numInputRows for batch in stream.recentProgress]}
         case "compact":
             target = Folder(lake.root.spark, options.target)
             return {"compact": compact_raw(lake.raw, target).days()}

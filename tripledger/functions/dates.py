@@ -38,7 +38,7 @@ def periods_of(day: Column, *grains: str) -> Column:
 
 
 def on_dates(name: str, dates: Collection[date | None]) -> Column:
-    """Whether column `name` is among `dates`, where None stands for the undated. It is never null."""
+    """Whether column `name` is among `dates`, None being the undated. Never null."""
     literals = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
     listed = F.col(name).isNotNull() & F.expr(f"`{name}` IN ({literals})" if literals else "false")
     return listed | F.col(name).isNull() if None in dates else listed

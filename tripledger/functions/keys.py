@@ -61,7 +61,9 @@ def _fifteen_digits(number: Column) -> Column:
 
     long_integer = (F.abs(number) >= 1e15) & (F.abs(number) < 2.0**63) & (F.rint(number) == number)
     rounded = F.when(long_integer, scientific(number.cast("bigint"))).otherwise(scientific(number))
-    return F.regexp_replace(F.format_string("%.15g", rounded.try_cast("double")), TRAILING_ZEROS, "$1")
+    return F.regexp_replace(
+        F.format_string("%.15g", rounded.try_cast("double")), TRAILING_ZEROS, "$1"
+    )
 
 
 @cache

@@ -55,7 +55,10 @@ def exact_sum(*names: str) -> Column:
     hundredths = [F.rint(value * 100) for value in values]
     usual = reduce(
         operator.and_,
-        ((F.abs(value) < METER_LIMIT) & (whole / 100 == value) for value, whole in zip(values, hundredths)),
+        (
+            (F.abs(value) < METER_LIMIT) & (whole / 100 == value)
+            for value, whole in zip(values, hundredths)
+        ),
     )
     quick = F.sum(F.when(usual, reduce(operator.add, hundredths).cast("bigint")).otherwise(0))
     rest = F.coalesce(F.sum(F.when(~usual, exact(*names))), F.lit(0))
@@ -77,6 +80,11 @@ def summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def sum_if(condition: Column, name: str) -> Column:
+    """An aggregate: the sum of a column over the rows that meet `condition`, 0 if none does."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def whole_cents(amount: Column) -> Column:
     """A decimal amount as a whole number of cents, for ranking."""
     return (F.round(amount, 2) * 100).cast("decimal(34,0)")

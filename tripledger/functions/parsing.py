@@ -68,7 +68,9 @@ def number_as_flag(number: Column) -> Column:
 
 def _before_end_mark(text: Column, kind: str, mark: str) -> Column:
     """Parse `[text, mark]`. Only if `text` is exactly one value does the mark come second."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", STRICT_JSON)
+    return F.from_json(
+        F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{kind}>", STRICT_JSON
+    )
 
 
 def is_json(text: Column) -> Column:

@@ -20,7 +20,8 @@ def parsed_time(text: str) -> str:
 
 
 def parsed_day(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
+    form = r"\d{4}-\d\d-\d\d"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS DATE) END"
 
 
 def finite(number: str) -> str:
@@ -58,7 +59,9 @@ TOTAL_HOURS = f"(sum({exact('trip_seconds')})::DOUBLE / 3600)"
 HOURLY_RATE = f"CASE WHEN {TOTAL_HOURS} > 0 THEN {TOTAL_REVENUE} / {TOTAL_HOURS} END"
 
 VOLUME = f"count(*) AS total_trips, {TOTAL_REVENUE} AS total_revenue"
-EFFICIENCY = f"{VOLUME}, {TOTAL_HOURS} AS total_trip_hours, {HOURLY_RATE} AS revenue_per_active_hour"
+EFFICIENCY = (
+    f"{VOLUME}, {TOTAL_HOURS} AS total_trip_hours, {HOURLY_RATE} AS revenue_per_active_hour"
+)
 ALL_MEASURES = f"""
     {VOLUME},
     sum({exact("trip_seconds")})::DOUBLE AS total_trip_seconds,

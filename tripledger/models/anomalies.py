@@ -34,33 +34,50 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     size = F.asinh
     route_known = is_known(PICKUP) & is_known(DROPOFF)
     relations = {
-        "fare": (size(fare) - size(miles), [[band(miles, 4)], [band(F.try_divide(minutes, miles), 3)]]),
+        "fare": (
+            size(fare) - size(miles),
+            [[band(miles, 4)], [band(F.try_divide(minutes, miles), 3)]],
+        ),
         "duration": (size(minutes) - size(miles), [[band(miles, 4)], [F.col("trip_hour")]]),
-        "distance": (F.when(route_known, size(miles)), [[F.col(PICKUP) == F.col(DROPOFF)], [F.col(PICKUP), F.col(DROPOFF)]]),
+        "distance": (
+            F.when(route_known, size(miles)),
+            [[F.col(PICKUP) == F.col(DROPOFF)], [F.col(PICKUP), F.col(DROPOFF)]],
+        ),
     }
     sound = trips.where((miles > 0) & (fare > 0) & (minutes > 0) & ~is_flagged())
-    models = side_by_side(trips.sparkSession, lambda name: fit_medians(sound, *relations[name]), relations)
+    models = side_by_side(
+        trips.sparkSession, lambda name: fit_medians(sound, *relations[name]), relations
+    )
 
     gaps = trips
     for name, (target, _) in relations.items():
         gaps = models[name].score(gaps).withColumn(f"{name}_z", target - F.col("score"))
     scores = {name: F.col(f"{name}_z") for name in relations}
     deviations = gaps.agg(*(approximate_median(F.abs(gap)) for gap in scores.values())).first()
-    sigmas = [max((deviation or 0) * DEVIATIONS_PER_SIGMA, SMALLEST_SIGMA) for deviation in deviations]
-    scaled = gaps.withColumns({f"{name}_z": gap / sigma for (name, gap), sigma in zip(scores.items(), sigmas)})
+    sigmas = [
+        max((deviation or 0) * DEVIATIONS_PER_SIGMA, SMALLEST_SIGMA) for deviation in deviations
+    ]
+    scaled = gaps.withColumns(
+        {f"{name}_z": gap / sigma for (name, gap), sigma in zip(scores.items(), sigmas)}
+    )
 
     largest = F.greatest(*map(F.abs, scores.values()))
-    return scaled.withColumn("anomaly_score", F.when(largest.isNotNull(), _length(list(scores.values())))).select(
+    combined = F.when(largest.isNotNull(), _length(list(scores.values())))
+    return scaled.withColumn("anomaly_score", combined).select(
         "business_key",
         "trip_date",
         *OUTLIER_MEASURES,
         *scores.values(),
         "anomaly_score",
-        F.coalesce(*(F.when(F.abs(score) == largest, name) for name, score in scores.items())).alias("main_reason"),
+        F.coalesce(
+            *(F.when(F.abs(score) == largest, name) for name, score in scores.items())
+        ).alias("main_reason"),
         F.coalesce(F.col("anomaly_score") > ANOMALY_SCORE, F.lit(False)).alias("is_anomaly"),
         is_flagged().alias("flagged_outlier"),
     )
 
 
 def _length(coordinates: list[Column]) -> Column:
-    return F.sqrt(reduce(operator.add, (F.coalesce(value * value, F.lit(0.0)) for value in coordinates)))
+    return F.sqrt(
+        reduce(operator.add, (F.coalesce(value * value, F.lit(0.0)) for value in coordinates))
+    )

@@ -7,6 +7,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.measures import sum_if
 from tripledger.functions.text import or_unknown
 from tripledger.schemas import PICKUP
 from tripledger.scratch import materialize
@@ -31,21 +32,23 @@ def forecast_city(history: Mapping[date, int], days: Sequence[date]) -> list[flo
 
 
 def forecast_zones(trips: DataFrame, cutoff: date) -> DataFrame:
-    """For the week from `cutoff`: forecast, four-week average and actual trips of each known area."""
+    """For the week from `cutoff`: forecast, four-week average and actual trips by area."""
     week = [cutoff + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)]
     day, age = F.col("trip_date"), F.datediff(F.lit(cutoff), "trip_date")
-    counts = materialize(trips.where(day <= week[-1]).groupBy(or_unknown(PICKUP), "trip_date").count())
-    history = dict(counts.where(age.between(1, HISTORY_DAYS)).groupBy("trip_date").sum("count").collect())
-
-    def trips_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    share = trips_where(age.between(1, HISTORY_DAYS)) / max(sum(history.values()), 1)
+    counts = materialize(
+        trips.where(day <= week[-1]).groupBy(or_unknown(PICKUP), "trip_date").count()
+    )
+    history = dict(
+        counts.where(age.between(1, HISTORY_DAYS)).groupBy("trip_date").sum("count").collect()
+    )
+    share = sum_if(age.between(1, HISTORY_DAYS), "count") / max(sum(history.values()), 1)
     days = (
         F.struct(
             F.lit(coming).alias("trip_date"),
-            trips_where(day == coming).alias("actual_trips"),
-            (trips_where(age.between(1, BASELINE_DAYS)) / BASELINE_DAYS).alias("baseline_trips"),
+            sum_if(day == coming, "count").alias("actual_trips"),
+            (sum_if(age.between(1, BASELINE_DAYS), "count") / BASELINE_DAYS).alias(
+                "baseline_trips"
+            ),
             # The median of a Poisson count, which has the least absolute error.
             F.floor(share * city_trips + 1 / 3).cast("double").alias("forecast_trips"),
         )

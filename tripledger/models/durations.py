@@ -25,5 +25,9 @@ def predict_durations(trips: DataFrame, cutoff: date) -> DataFrame:
     model = fit_medians(trips.where(earlier & timed), F.log(seconds), steps)
     wanted = trips.where(F.col("trip_date").isNotNull() & ~(earlier & timed))
     return model.score(wanted).select(
-        "business_key", "trip_date", "trip_seconds", timed.alias("held_out"), F.exp("score").alias("predicted_seconds")
+        "business_key",
+        "trip_date",
+        "trip_seconds",
+        timed.alias("held_out"),
+        F.exp("score").alias("predicted_seconds"),
     )

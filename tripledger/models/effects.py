@@ -29,10 +29,14 @@ class AdditiveModel:
         scored = rows.withColumn(name, F.lit(self.constant).cast("double"))
         for cell, effects in self.steps:
             looked_up = scored.withColumn("cell", cell).join(effects, "cell", "left")
-            scored = looked_up.withColumn(name, F.col(name) + F.coalesce("effect", F.lit(0.0))).drop("cell", "effect")
+            scored = looked_up.withColumn(
+                name, F.col(name) + F.coalesce("effect", F.lit(0.0))
+            ).drop("cell", "effect")
         return scored
 
-    def refine(self, training: DataFrame, features: Sequence[Column], effect: Column) -> "AdditiveModel":
+    def refine(
+        self, training: DataFrame, features: Sequence[Column], effect: Column
+    ) -> "AdditiveModel":
         """Add a step whose cells are the values of `features`; `effect` may aggregate `score`."""
         # The hash skips nulls, so it is also told where they are.
         cell = F.xxhash64(*features, *map(F.isnull, features))
@@ -44,13 +48,17 @@ def approximate_median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
 
 
-def fit_medians(training: DataFrame, target: Column, steps: Sequence[Sequence[Column]]) -> AdditiveModel:
+def fit_medians(
+    training: DataFrame, target: Column, steps: Sequence[Sequence[Column]]
+) -> AdditiveModel:
     """Predict the median of `target`, which wild values cannot pull. Without rows it is null."""
     training = training.where(target.isNotNull())
     model = AdditiveModel(training.agg(approximate_median(target)).first()[0])
     trust = F.count("*") / (F.count("*") + HALF_TRUST_ROWS)
     for features in steps:
-        model = model.refine(training, features, approximate_median(target - F.col("score")) * trust)
+        model = model.refine(
+            training, features, approximate_median(target - F.col("score")) * trust
+        )
     return model
 
 

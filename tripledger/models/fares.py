@@ -24,24 +24,36 @@ class Tariff:
 def fit_tariff(trips: DataFrame) -> Tariff:
     """Ordinary least squares, solved from one pass of means and covariances."""
     miles, minutes, fare = F.col("trip_miles"), F.col("trip_seconds") / 60, F.col("fare")
-    pairs = ((miles, miles), (minutes, minutes), (miles, minutes), (miles, fare), (minutes, fare))
-    moments = trips.agg(*map(F.avg, (miles, minutes, fare)), *(F.covar_pop(*pair) for pair in pairs)).first()
-    mean_miles, mean_minutes, mean_fare, var_miles, var_minutes, shared, miles_fare, minutes_fare = moments
-    if mean_fare is None or var_miles <= (NOISE * mean_miles) ** 2 or var_minutes <= (NOISE * mean_minutes) ** 2:
+    means, (var_miles, shared, miles_fare), (_, var_minutes, minutes_fare) = trips.agg(
+        F.array(*map(F.avg, (miles, minutes, fare))),
+        F.array(*(F.covar_pop(miles, other) for other in (miles, minutes, fare))),
+        F.array(*(F.covar_pop(minutes, other) for other in (miles, minutes, fare))),
+    ).first()
+    mean_miles, mean_minutes, mean_fare = means
+    if mean_fare is None:
         return Tariff()
+    constant = var_miles <= (NOISE * mean_miles) ** 2 or var_minutes <= (NOISE * mean_minutes) ** 2
     determinant = var_miles * var_minutes - shared * shared
-    if determinant <= NOISE * var_miles * var_minutes:
+    if constant or determinant <= NOISE * var_miles * var_minutes:
         return Tariff()
     per_mile = (miles_fare * var_minutes - minutes_fare * shared) / determinant
     per_minute = (minutes_fare * var_miles - miles_fare * shared) / determinant
-    return Tariff(mean_fare - per_mile * mean_miles - per_minute * mean_minutes, per_mile, per_minute)
+    return Tariff(
+        mean_fare - per_mile * mean_miles - per_minute * mean_minutes, per_mile, per_minute
+    )
 
 
 def expected_fares(trips: DataFrame, cutoff: date) -> DataFrame:
-    """The fare to expect for each metered trip from `cutoff` on, by the unflagged trips before it."""
-    metered = trips.where((F.col("fare") > 0) & (F.col("trip_miles") > 0) & (F.col("trip_seconds") > 0))
+    """Each metered trip's expected fare from `cutoff` on, learned from earlier unflagged ones."""
+    metered = trips.where(
+        (F.col("fare") > 0) & (F.col("trip_miles") > 0) & (F.col("trip_seconds") > 0)
+    )
     tariff = asdict(fit_tariff(metered.where((F.col("trip_date") < cutoff) & ~is_flagged())))
-    expected = F.col("base_fare") + F.col("per_mile") * F.col("trip_miles") + F.col("per_minute") * F.col("trip_seconds") / 60
+    expected = (
+        F.col("base_fare")
+        + F.col("per_mile") * F.col("trip_miles")
+        + F.col("per_minute") * F.col("trip_seconds") / 60
+    )
     return (
         metered.where(F.col("trip_date") >= cutoff)
         .withColumns({name: F.lit(value).cast("double") for name, value in tariff.items()})

@@ -35,7 +35,9 @@ def taxi_features(trips: DataFrame) -> DataFrame:
 def taxi_segments(trips: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each taxi's features and its k-means `segment` in standardized features."""
     taxis = materialize(taxi_features(trips))
-    spread = (F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
+    spread = (
+        F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES
+    )
     standardized = [
         (F.col(name) - mean) / deviation
         for name, (mean, deviation, varies) in zip(FEATURES, taxis.agg(*spread).first())
@@ -50,7 +52,14 @@ def taxi_segments(trips: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Run k-means to convergence, and again from other seeds if it leaves a segment unused."""
     for seed in range(MAX_RESTARTS):
-        model = KMeans(k=segments, predictionCol="segment", maxIter=300, tol=1e-4, initSteps=2 + seed, seed=seed).fit(points)
+        model = KMeans(
+            k=segments,
+            predictionCol="segment",
+            maxIter=300,
+            tol=1e-4,
+            initSteps=2 + seed,
+            seed=seed,
+        ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == segments or used == points.select(*FEATURES).distinct().count():
             break

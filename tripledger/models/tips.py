@@ -20,9 +20,17 @@ def predict_tips(trips: DataFrame, cutoff: date) -> DataFrame:
     Log-odds start from the payment type's smoothed rate. Fare and company then each take one
     penalized Newton step, so sparse cells barely move.
     """
-    known = trips.where(F.col("tips").isNotNull()).withColumns({"tipped": F.col("tips") > 0, "fare_band": band(F.col("fare"), 3)})
-    payment, fare_band, company = features = [F.col(name) for name in ("payment_type", "fare_band", "company")]
-    cells = known.where(F.col("trip_date") < cutoff).groupBy(*features).agg(F.count("*").alias("rides"), F.count_if("tipped").alias("hits"))
+    known = trips.where(F.col("tips").isNotNull()).withColumns(
+        {"tipped": F.col("tips") > 0, "fare_band": band(F.col("fare"), 3)}
+    )
+    payment, fare_band, company = features = [
+        F.col(name) for name in ("payment_type", "fare_band", "company")
+    ]
+    cells = (
+        known.where(F.col("trip_date") < cutoff)
+        .groupBy(*features)
+        .agg(F.count("*").alias("rides"), F.count_if("tipped").alias("hits"))
+    )
 
     rides, hits, chance = F.col("rides"), F.col("hits"), _probability(F.col("score"))
     smoothed_log_odds = F.log((F.sum(hits) + 1) / (F.sum(rides - hits) + 1))

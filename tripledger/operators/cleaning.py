@@ -22,12 +22,16 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     for place, name in enumerate(rows.columns):
         first_place.setdefault(snake_case_header(name), place)
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    return numbered.select(*(F.col(f"column_{place}").alias(name) for name, place in first_place.items()))
+    return numbered.select(
+        *(F.col(f"column_{place}").alias(name) for name, place in first_place.items())
+    )
 
 
 def in_day_folders(raw: DataFrame) -> DataFrame:
     """The rows whose folder name `dt` is a date, with `dt` as that date."""
-    return raw.where(parse_day(F.col("dt")).isNotNull()).withColumn("dt", F.col("dt").try_cast("date"))
+    return raw.where(parse_day(F.col("dt")).isNotNull()).withColumn(
+        "dt", F.col("dt").try_cast("date")
+    )
 
 
 def parse_trips(raw: DataFrame) -> DataFrame:

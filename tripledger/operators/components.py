@@ -31,16 +31,26 @@ def _with_lowest_peer(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node points its higher neighbours at the lowest node it knows."""
     upward = _with_lowest_peer(_both_ways(edges)).where(F.col("peer") > F.col("node"))
-    return upward.select(F.col("peer").alias("node"), F.least("node", "lowest").alias("peer")).distinct()
+    return upward.select(
+        F.col("peer").alias("node"), F.least("node", "lowest").alias("peer")
+    ).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node points itself and its lower neighbours at the lowest of them."""
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
-    return _with_lowest_peer(edges).select(moved.alias("node"), F.col("lowest").alias("peer")).distinct()
+    return (
+        _with_lowest_peer(edges)
+        .select(moved.alias("node"), F.col("lowest").alias("peer"))
+        .distinct()
+    )
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("peers"), F.min("peer").alias("lowest"))
+    degrees = (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("peers"), F.min("peer").alias("lowest"))
+    )
     return degrees.where((F.col("lowest") < F.col("node")) & (F.col("peers") > 1)).isEmpty()

@@ -29,25 +29,34 @@ def without_repeats(fields: Column) -> Column:
     distinct = F.array_distinct(names)
 
     def last_value(name: Column) -> Column:
-        return F.element_at(F.map_values(fields), -F.array_position(F.reverse(names), name).cast("int"))
+        return F.element_at(
+            F.map_values(fields), -F.array_position(F.reverse(names), name).cast("int")
+        )
 
     rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
     return F.when(F.size(distinct) == F.size(names), fields).otherwise(rebuilt)
 
 
 def other_fields(fields: Column, read_names: Column) -> Column:
-    """The entries of a map whose names are not in the array `read_names`; null if there are none."""
+    """The entries of a map whose names are not in `read_names`; null if there are none."""
     names = F.array_except(F.map_keys(fields), read_names)
-    return F.when(F.size(names) > 0, F.map_from_entries(F.transform(names, lambda name: F.struct(name, fields[name]))))
+    return F.when(
+        F.size(names) > 0,
+        F.map_from_entries(F.transform(names, lambda name: F.struct(name, fields[name]))),
+    )
 
 
 def daily_spellings(decoded: DataFrame) -> DataFrame:
-    """One row per `dt` with `spelling`: for each trip field the name to read, null if it has none."""
+    """One row per `dt` with `spelling`: for each trip field the name to read, if any."""
     # Most lines repeat a layout, so names are unpacked per layout rather than per line.
-    layouts = decoded.groupBy("dt", F.map_keys("fields").alias("names")).agg(F.min("line_id").alias("line_id"))
+    layouts = decoded.groupBy("dt", F.map_keys("fields").alias("names")).agg(
+        F.min("line_id").alias("line_id")
+    )
     names = layouts.select("dt", "line_id", F.posexplode("names").alias("place", "name"))
     first_seen = [
-        F.min_by("name", F.when(F.col("snake_name") == field, F.struct("line_id", "place"))).alias(field)
+        F.min_by("name", F.when(F.col("snake_name") == field, F.struct("line_id", "place"))).alias(
+            field
+        )
         for field in TRIP_FIELDS
     ]
     named = names.withColumn("snake_name", snake_case(F.col("name")))

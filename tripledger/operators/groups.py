@@ -23,12 +23,16 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: Column, pick: Callable) -> DataFrame:
     """As an aggregate, this drops copies before the shuffle: one row per key leaves each task."""
-    others = F.struct(*(rows[f"`{name}`"] for name in rows.columns if name not in keys))
+    others = F.struct(
+        *(rows[f"`{name}`"] for name in rows.columns if name not in (*keys, "copies"))
+    )
     kept = rows.groupBy(*keys).agg(pick(others, order).alias("kept"), F.count("*").alias("copies"))
     return kept.select(*keys, "kept.*", "copies")
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
+) -> DataFrame:
     """The first `limit` rows of each group in `order`, numbered from 1 in `place`.
 
     Spark applies a row-number limit in every task before it shuffles, so a large group sends

@@ -48,7 +48,11 @@ def shortest_paths(edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFr
     np.fill_diagonal(distances, math.inf)
     sources, targets = np.nonzero(np.isfinite(distances))
     names = pa.array(nodes, pa.string())
-    paths = {"source": names.take(sources), "target": names.take(targets), "distance": distances[sources, targets]}
+    paths = {
+        "source": names.take(sources),
+        "target": names.take(targets),
+        "distance": distances[sources, targets],
+    }
     return edges.sparkSession.createDataFrame(pa.table(paths))
 
 
@@ -74,7 +78,11 @@ def _shares_by_joins(edges: DataFrame) -> DataFrame:
     """Start one walker per node and add up their visits until nearly all of them have jumped."""
     leaving = materialize(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
     chance = FOLLOW_PROBABILITY * F.col("weight") / F.col("leaving")
-    moves = materialize(edges.join(leaving, "source").select(F.col("source").alias("node"), "target", chance.alias("chance")))
+    moves = materialize(
+        edges.join(leaving, "source").select(
+            F.col("source").alias("node"), "target", chance.alias("chance")
+        )
+    )
     step = _nodes(edges).withColumns({"walking": F.lit(1.0), "visits": F.lit(1.0)})
     while True:
         step, metrics = observed(step, walking=F.sum("walking"), visits=F.sum("visits"))
@@ -93,14 +101,23 @@ def _shares_by_joins(edges: DataFrame) -> DataFrame:
 
 def _paths_by_joins(edges: DataFrame) -> DataFrame:
     """Bellman-Ford from all sources, extending only the paths that the last pass improved."""
-    onward = edges.select(F.col("source").alias("target"), F.col("target").alias("beyond"), "weight")
-    step = edges.select("source", "target", F.col("weight").cast("double").alias("distance"), F.lit(True).alias("fresh"))
+    onward = edges.select(
+        F.col("source").alias("target"), F.col("target").alias("beyond"), "weight"
+    )
+    step = edges.select(
+        "source",
+        "target",
+        F.col("weight").cast("double").alias("distance"),
+        F.lit(True).alias("fresh"),
+    )
     while True:
         paths = materialize(step.where(F.col("source") != F.col("target")))
         fresh = paths.where("fresh")
         if fresh.isEmpty():
             return paths.drop("fresh")
-        longer = fresh.join(onward, "target").select("source", "beyond", F.col("distance") + F.col("weight"), "fresh")
+        longer = fresh.join(onward, "target").select(
+            "source", "beyond", F.col("distance") + F.col("weight"), "fresh"
+        )
         step = (
             paths.withColumn("fresh", F.lit(False))
             .union(longer)

@@ -7,7 +7,9 @@ can reach beyond it, so the corrections are at most two rows per shuffle partiti
 size of the table, and are broadcast.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,15 +34,16 @@ def with_rising_id(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in `order`, without gaps."""
     sliced = _fix_slices(with_rising_id(rows, order, name))
-    sizes = sliced.groupBy("slice").count()
-    # One row per shuffle partition, so a single task can add these up.
-    earlier = Window.partitionBy(F.col("slice").isNull()).orderBy("slice")
-    offsets = sizes.select("slice", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    position = F.col("offset") + F.col(name) % IDS_PER_PARTITION
-    return sliced.join(F.broadcast(offsets), "slice").withColumn(name, position).drop("slice", "offset")
+    # One count per shuffle partition.
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[F.col("slice")]
+    return sliced.withColumn(name, offset + F.col(name) % IDS_PER_PARTITION).drop("slice")
 
 
-def with_preceding(rows: DataFrame, key: str, order: Sequence[str], **totals: Mergeable) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, key: str, order: Sequence[str], **totals: Mergeable
+) -> DataFrame:
     """Attach aggregates over the earlier rows of each row's group; null for its first row.
 
     `key` is never null, and `order` is unique within a group.
@@ -50,8 +53,12 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], **totals: Me
     in_slice = Window.partitionBy("slice", key).orderBy(*order).rowsBetween(*before)
     over_slices = Window.partitionBy(key).orderBy("slice").rowsBetween(*before)
 
-    edges = _edge_groups(sliced, key, [merge(value).alias(name) for name, (merge, value) in totals.items()])
-    carried = [merge(F.col(name)).over(over_slices).alias(name) for name, (merge, _) in totals.items()]
+    edges = _edge_groups(
+        sliced, key, [merge(value).alias(name) for name, (merge, value) in totals.items()]
+    )
+    carried = [
+        merge(F.col(name)).over(over_slices).alias(name) for name, (merge, _) in totals.items()
+    ]
     carries = edges.select("slice", key, F.struct(*carried).alias("carry"))
     results = {
         name: _merge_pair(merge, merge(value).over(in_slice), F.col("carry")[name])
@@ -61,7 +68,9 @@ def with_preceding(rows: DataFrame, key: str, order: Sequence[str], **totals: Me
     return joined.withColumns(results).drop("slice", "carry")
 
 
-def with_next(rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+def with_next(
+    rows: DataFrame, key: str, order: Sequence[str], value: Column, name: str
+) -> DataFrame:
     """Attach the non-null `value` of the following row of each row's group; null for its last.
 
     `key` is never null, and `order` is unique within a group.
@@ -76,7 +85,7 @@ def with_next(rows: DataFrame, key: str, order: Sequence[str], value: Column, na
 
 
 def _fix_slices(ranged: DataFrame) -> DataFrame:
-    """Range bounds come from a sample, so the slices are written down before they are used twice."""
+    """Range bounds come from a sample, so slices are written down before being used twice."""
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
@@ -88,7 +97,7 @@ def _edge_groups(sliced: DataFrame, key: str, aggregates: Sequence[Column]) -> D
     return at_edges.groupBy("slice", key).agg(*aggregates)
 
 
-def _merge_pair(merge, left: Column, right: Column) -> Column:
+def _merge_pair(merge: Callable, left: Column, right: Column) -> Column:
     """What the aggregate `merge` gives for just these two values."""
     if merge is F.sum:
         return F.coalesce(left + right, left, right)

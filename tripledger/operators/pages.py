@@ -8,6 +8,7 @@ so only short verdicts are shuffled, not bodies of several megabytes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.functions.measures import sum_if
 from tripledger.functions.parsing import format_utc, is_json, parse_time
 from tripledger.operators.drift import other_fields, without_repeats
 from tripledger.operators.groups import top_rows, with_group_totals
@@ -89,7 +90,7 @@ def pull_outcomes(pages: DataFrame) -> DataFrame:
     return pages.groupBy("pull_id").agg(
         outcome.alias("outcome"),
         F.count_if(landed).alias("total_pages"),
-        F.sum(F.when(landed, F.col("records")).otherwise(0)).alias("total_rows"),
+        sum_if(landed, "records").alias("total_rows"),
         F.sum("retries").alias("retries"),
         F.when(outcome == COMPLETE, format_utc(latest_start)).alias("end_watermark"),
     )

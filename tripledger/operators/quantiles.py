@@ -64,11 +64,17 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """`histogram_quantiles` of `value`, for each group that has a non-null one."""
-    values = rows.select(*keys, value.cast("double").alias("value")).where(F.col("value").isNotNull())
-    return histogram_quantiles(values.groupBy(*keys, "value").agg(F.count("*").alias("n")), keys, quantiles)
+    values = rows.select(*keys, value.cast("double").alias("value")).where(
+        F.col("value").isNotNull()
+    )
+    return histogram_quantiles(
+        values.groupBy(*keys, "value").agg(F.count("*").alias("n")), keys, quantiles
+    )
 
 
-def histogram_quantiles(histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+def histogram_quantiles(
+    histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
     """Linearly interpolated quantiles from each group's distinct `value`s and their counts `n`.
 
     Returns the keys, `value_count`, and for each name in `quantiles`: the quantile itself,
@@ -76,7 +82,10 @@ def histogram_quantiles(histogram: DataFrame, keys: Sequence[str], quantiles: Ma
     """
     first, through = F.col("n_below"), F.col("n_below") + F.col("n")
     places = {name: (F.col("n_total") - 1) * share for name, share in quantiles.items()}
-    adjoins = {name: (first <= F.ceil(place)) & (F.floor(place) < through) for name, place in places.items()}
+    adjoins = {
+        name: (first <= F.ceil(place)) & (F.floor(place) < through)
+        for name, place in places.items()
+    }
 
     results = []
     for name, place in places.items():

@@ -1,6 +1,13 @@
 """Cleaning, conforming and paging restated in DuckDB SQL, as parts for tests of the jobs."""
 
-from tripledger.functions.sql import finite, parsed_day, parsed_number, parsed_time, stripped, utc_text
+from tripledger.functions.sql import (
+    finite,
+    parsed_day,
+    parsed_number,
+    parsed_time,
+    stripped,
+    utc_text,
+)
 
 CLOCK = "TIMESTAMPTZ '2024-03-11 00:00:00+00'"
 
@@ -111,7 +118,8 @@ LINE_FIELDS = rf"""
         FROM entries
     ),
     fields AS (
-        SELECT *, name = first(name) OVER (PARTITION BY dt, snake_name ORDER BY line_id, place) AS is_read
+        SELECT *, name = first(name) OVER (PARTITION BY dt, snake_name ORDER BY line_id, place)
+            AS is_read
         FROM named
     )
 """

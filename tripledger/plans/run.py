@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.plans import ingest, load, publish, stage
-from tripledger.plans.lake import Lake
+from tripledger.plans.lake import TRIPS_TABLE, Lake
+from tripledger.schemas import STORED_TRIP
 from tripledger.sources.api import PagedApi
-from tripledger.sources.database import DatabaseTable
+from tripledger.sources.database import Database, DatabaseTable
 from tripledger.sources.state import WatermarkPolicy
 
 STEPS = ("ingest", "stage", "load", "transform", "dq", "export")
@@ -42,7 +43,7 @@ class Run:
     """The settings of a run, with one method per step.
 
     `strict` fails on bad records rather than setting them aside. `drifting` stages lines whose
-    field names vary. `mirror` is a database table that is loaded as well as the lake's own.
+    field names vary. `mirror` is a relational database that also gets the trips and marts.
     """
 
     lake: Lake
@@ -53,7 +54,7 @@ class Run:
     keep: str = "first"
     strict: bool = False
     drifting: bool = False
-    mirror: DatabaseTable | None = None
+    mirror: Database | None = None
 
     def execute(self, steps: Sequence[str] = STEPS) -> dict[str, object]:
         """Run the named steps and return their reports. The first failure ends the run."""
@@ -82,7 +83,9 @@ class Run:
         if self.source is None:
             raise ValueError("the ingest step needs a source")
         if isinstance(self.source, PagedApi):
-            return ingest.ingest_api(self.source, lake.raw, lake.log, self.now, lake.pulls, self.policy)
+            return ingest.ingest_api(
+                self.source, lake.raw, lake.log, self.now, lake.pulls, self.policy
+            )
         rejects = None if self.strict else lake.rejects
         return ingest.ingest_table(self.source, lake.raw, lake.log, self.now, rejects, self.policy)
 
@@ -99,16 +102,28 @@ class Run:
     def _load(self) -> load.LoadReport:
         report = load.load_trips(self.lake.staged, self.lake.trips, self.now)
         if self.mirror:
-            load.load_database(self.lake.staged, self.mirror, self.now)
+            table = DatabaseTable(self.mirror, TRIPS_TABLE, STORED_TRIP)
+            load.load_database(self.lake.staged, table, self.now)
         return report
 
     def _transform(self) -> list[str]:
-        publish.build_marts(self.lake.trips.read(), self.lake.marts)
-        return list(self.lake.marts)
+        marts = self.lake.marts
+        publish.build_marts(self.lake.trips.read(), marts)
+        if self.mirror:
+            publish.mirror_marts(marts, self.mirror)
+        return list(marts)
 
     def _dq(self) -> dict[str, int]:
-        counts = publish.check_quality(self.lake.trips.read(), self.lake.warehouse).read().drop("trip_date")
-        return counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns)).first().asDict()
+        counts = (
+            publish.check_quality(self.lake.trips.read(), self.lake.warehouse)
+            .read()
+            .drop("trip_date")
+        )
+        return (
+            counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
+            .first()
+            .asDict()
+        )
 
     def _export(self) -> dict[str, int]:
         return publish.export_marts(self.lake.marts, self.lake.exports)

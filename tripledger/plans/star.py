@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from tripledger.functions.dates import SATURDAY
 from tripledger.functions.measures import revenue
 from tripledger.functions.text import or_unknown
-from tripledger.schemas import CHARGE_FIELDS, DROPOFF, MEASURE_FIELDS, OUTLIER_FLAGS, PICKUP, TIME_FIELDS
+from tripledger.schemas import (
+    CHARGE_FIELDS,
+    DROPOFF,
+    MEASURE_FIELDS,
+    OUTLIER_FLAGS,
+    PICKUP,
+    TIME_FIELDS,
+)
 from tripledger.scratch import spooled
 from tripledger.session import side_by_side
 from tripledger.sources.tables import Table, Warehouse
@@ -50,8 +57,12 @@ def build_star(trips: DataFrame, warehouse: Warehouse) -> dict[str, Table]:
         for name, columns in TEXT_DIMENSIONS.items():
             own = members.where(F.col("dimension") == name)
             contents[name] = own.select(member_key(F.col("member"), seed), "member").toDF(*columns)
-        tables = {name: Table(warehouse, name, dict(rows.dtypes)) for name, rows in contents.items()}
-        side_by_side(trips.sparkSession, lambda name: tables[name].overwrite(contents[name]), tables)
+        tables = {
+            name: Table(warehouse, name, dict(rows.dtypes)) for name, rows in contents.items()
+        }
+        side_by_side(
+            trips.sparkSession, lambda name: tables[name].overwrite(contents[name]), tables
+        )
     return tables
 
 
@@ -75,7 +86,9 @@ def _collides(members: DataFrame, seed: int) -> bool:
 
 def _date_key() -> Column:
     day = F.col("trip_date")
-    return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(UNDATED_KEY)).alias("date_key")
+    return F.coalesce(
+        F.year(day) * 10_000 + F.month(day) * 100 + F.day(day), F.lit(UNDATED_KEY)
+    ).alias("date_key")
 
 
 def _dates(trips: DataFrame) -> DataFrame:
@@ -94,7 +107,10 @@ def _facts(trips: DataFrame, seed: int) -> DataFrame:
     return trips.select(
         "business_key",
         _date_key(),
-        *(member_key(or_unknown(column), seed).alias(key) for column, (key, _) in FACT_KEYS.items()),
+        *(
+            member_key(or_unknown(column), seed).alias(key)
+            for column, (key, _) in FACT_KEYS.items()
+        ),
         "trip_id",
         *TIME_FIELDS,
         "trip_hour",

@@ -24,20 +24,28 @@ def run_all_steps(spark: SparkSession, snapshot: str, now: datetime = AS_OF) ->
     """The daily figures in the exports of a first whole run, from source records to CSV."""
     lake = scratch_lake(spark)
     Run(lake, now, read_table(spark, snapshot, "source_trips")).execute()
-    daily = lake.exports.read(DAILY.name, DAILY.columns).select("trip_date", "total_trips", "tips_ratio")
+    daily = lake.exports.read(DAILY.name, DAILY.columns).select(
+        "trip_date", "total_trips", "tips_ratio"
+    )
     return lake.exports.read(EXECUTIVE, MART_COLUMNS[EXECUTIVE]).join(daily, "trip_date")
 
 
-def run_resume_after_failure(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
+def run_resume_after_failure(
+    spark: SparkSession, snapshot: str, now: datetime = AS_OF
+) -> DataFrame:
     """Drill: a run fails with the table half loaded, and is resumed. Returns the hourly export."""
     lake = scratch_lake(spark)
     with expected_stop():
-        Run(LakeWithFailingLoad(lake.root), now, read_table(spark, snapshot, "source_trips")).execute()
+        Run(
+            LakeWithFailingLoad(lake.root), now, read_table(spark, snapshot, "source_trips")
+        ).execute()
     Run(lake, now).execute(steps_from("load"))
     return lake.exports.read(HOURLY.name, HOURLY.columns)
 
 
-def late_data_replay(spark: SparkSession, snapshot: str, now: datetime = AS_OF, runs: int = 3) -> DataFrame:
+def late_data_replay(
+    spark: SparkSession, snapshot: str, now: datetime = AS_OF, runs: int = 3
+) -> DataFrame:
     """The trips table after ingest, stage and load on each of the last days up to `now`."""
     lake = scratch_lake(spark, snapshot, "ingest_state")
     source = read_table(spark, snapshot, "source_trips")

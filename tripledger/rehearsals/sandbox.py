@@ -1,8 +1,10 @@
-"""Scratch lakes, and layers that stop partway through a write."""
+"""Scratch lakes and databases, and layers that stop partway through a write."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from tripledger.sources.snapshot import read_table
 from tripledger.sources.staged import StagedLayer
 from tripledger.sources.tables import DATE, DatedTable, Dates
 
+# Derby reports that it has dropped a database by raising an error with this SQL state.
+DERBY_DROPPED = "08006"
+
 
 def scratch_lake(spark: SparkSession, snapshot: str = "", *tables: str) -> Lake:
     """A new lake that holds the named tables of the snapshot, each in the layer it came from."""
@@ -36,6 +41,25 @@ def scratch_lake(spark: SparkSession, snapshot: str = "", *tables: str) -> Lake:
     return lake
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[str]:
+    """The JDBC URL of a new in-memory Derby database, which is dropped when the block ends."""
+    java = spark._jvm.java
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    url = f"jdbc:derby:memory:trips_{uuid.uuid4().hex}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield url
+    finally:
+        try:
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
+        except Py4JJavaError as signal:
+            if signal.java_exception.getSQLState() != DERBY_DROPPED:
+                raise
+
+
 class Interrupted(RuntimeError):
     """The failure that a drill causes on purpose."""
 

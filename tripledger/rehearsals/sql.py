@@ -18,14 +18,17 @@ from tripledger.schemas import OUTLIER_MEASURES, STAGED_TRIP, TRIP_FIELDS
 SAVED_WATERMARK = """
     (SELECT try_cast(last_watermark AS TIMESTAMPTZ) FROM ingest_state ORDER BY run_id DESC LIMIT 1)
 """
+STAGED = ", ".join(STAGED_TRIP)
 DAY_AFTER = f"({CLOCK} + INTERVAL 1 DAY)"
 
 
 def _fetched(clock: str, watermark: str = "NULL::TIMESTAMPTZ") -> str:
     """The source rows that a run at `clock` takes, with their folder and the run's bound."""
-    bound = f"coalesce(date_trunc('second', {watermark}) - INTERVAL 6 HOURS, {clock} - INTERVAL 60 DAYS)"
+    resumed = f"date_trunc('second', {watermark}) - INTERVAL 6 HOURS"
+    bound = f"coalesce({resumed}, {clock} - INTERVAL 60 DAYS)"
     return f"""(
-        FROM (SELECT *, started::DATE AS dt, {clock} AS run_at, {bound} AS bound FROM {TIMED_RECORDS})
+        FROM (SELECT *, started::DATE AS dt, {clock} AS run_at, {bound} AS bound
+            FROM {TIMED_RECORDS})
         WHERE published_at <= run_at AND started >= bound
     )"""
 
@@ -75,22 +78,29 @@ INGEST_RESTART = f"""
 
 REJECTED_RECORDS = f"""
     SELECT record_id, published_at, trip_id, trip_start_timestamp,
-        CASE coalesce(trip_start_timestamp, '') WHEN '' THEN 'missing' ELSE 'unreadable' END AS reason,
+        CASE coalesce(trip_start_timestamp, '') WHEN '' THEN 'missing' ELSE 'unreadable' END
+            AS reason,
         count(*) AS copies
     FROM {TIMED_RECORDS} WHERE started IS NULL GROUP BY ALL
 """
 
-STAGED_RECENT_DAYS = f"SELECT {', '.join(STAGED_TRIP)} FROM {staged(_recent(RAW_DAYS), 'ingest_seq')}"
+STAGED_RECENT_DAYS = f"SELECT {STAGED} FROM {staged(_recent(RAW_DAYS), 'ingest_seq')}"
 
-STAGED_HISTORY = f"SELECT {', '.join(STAGED_TRIP)} FROM {staged(RAW_DAYS, 'ingest_seq')}"
+STAGED_WITH_CORRECTIONS = f"SELECT {STAGED} FROM {staged(_recent(RAW_DAYS), 'ingest_seq DESC')}"
+
+STAGED_HISTORY = f"SELECT {STAGED} FROM {staged(RAW_DAYS, 'ingest_seq')}"
 
 RESTAGED_DAYS = f"""
-    SELECT dt, business_key, ingest_seq, tips, outlier_trip_miles, outlier_fare, outlier_trip_seconds,
-        dt IN (SELECT dt FROM {RAW_DAYS} QUALIFY ingest_batch = max(ingest_batch) OVER ()) AS restaged
+    SELECT dt, business_key, ingest_seq, tips, outlier_trip_miles, outlier_fare,
+        outlier_trip_seconds,
+        dt IN (SELECT dt FROM {RAW_DAYS} QUALIFY ingest_batch = max(ingest_batch) OVER ())
+            AS restaged
     FROM {staged(RAW_DAYS, "ingest_seq")}
 """
 
-READ_FIELDS = ", ".join(f"max(text) FILTER (is_read AND snake_name = '{name}') AS {name}" for name in TRIP_FIELDS)
+READ_FIELDS = ", ".join(
+    f"max(text) FILTER (is_read AND snake_name = '{name}') AS {name}" for name in TRIP_FIELDS
+)
 FLAGS_IF_SENT = ", ".join(
     f"""CASE WHEN dt IN (SELECT dt FROM fields WHERE snake_name = '{name}')
         THEN outlier_{name} END AS outlier_{name}"""
@@ -100,7 +110,8 @@ FLAGS_IF_SENT = ", ".join(
 STAGED_DRIFTING_LINES = f"""
     WITH {LINE_FIELDS},
     aligned AS (
-        SELECT dt, line_id, {READ_FIELDS} FROM lines LEFT JOIN fields USING (dt, line_id) GROUP BY 1, 2
+        SELECT dt, line_id, {READ_FIELDS}
+        FROM lines LEFT JOIN fields USING (dt, line_id) GROUP BY 1, 2
     )
     SELECT dt, business_key, line_id, trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp,
         trip_seconds, trip_miles, pickup_community_area, dropoff_community_area, fare, tips,
@@ -109,7 +120,8 @@ STAGED_DRIFTING_LINES = f"""
 """
 
 COMPACTED_RAW = f"""
-    SELECT min(ingest_seq) AS ingest_seq, dt, {FIELDS}, count(*) AS copies FROM raw_trips GROUP BY ALL
+    SELECT min(ingest_seq) AS ingest_seq, dt, {FIELDS}, count(*) AS copies
+    FROM raw_trips GROUP BY ALL
 """
 
 UPSERTED_TRIPS = _upserted_into("stg_trips")
@@ -144,7 +156,8 @@ REFRESHED_MART_SUMMARY = f"""
         SELECT trip_date FROM batch
         UNION SELECT trip_date FROM stg_trips SEMI JOIN batch USING (business_key)
     )
-    SELECT fresh.*, touched.trip_date IS NOT NULL AS refreshed, earlier.total_revenue AS previous_revenue
+    SELECT fresh.*, touched.trip_date IS NOT NULL AS refreshed,
+        earlier.total_revenue AS previous_revenue
     FROM ({_over(UPSERTED_TRIPS, MART_SUMMARY)}) AS fresh
     LEFT JOIN ({MART_SUMMARY}) AS earlier USING (mart, trip_date)
     LEFT JOIN touched USING (trip_date)
@@ -156,6 +169,12 @@ EXPORTED_MARTS = f"""
     FROM ({STACKED_MARTS})
 """
 
+EXPORT_TOTALS = f"""
+    SELECT mart, count(*) AS rows_exported, count(*) AS rows_in_files,
+        sum({exact("total_revenue")})::DOUBLE AS total_revenue
+    FROM ({STACKED_MARTS}) GROUP BY 1
+"""
+
 DATA_QUALITY_REPORT = f"""
     SELECT trip_date, count(*) AS total_trips, count(nullif(COLUMNS(* EXCLUDE trip_date), false))
     FROM (
@@ -191,13 +210,15 @@ FIRST_RUN_DAILY_FIGURES = _over(
 FIRST_RUN_HOURLY_KPIS = _over(FIRST_RUN_TRIPS, marts.HOURLY_KPIS)
 
 STAGED_BY_THREE_RUNS = " UNION ALL ".join(
-    f"SELECT *, {run} AS run FROM {staged(_recent(f'(FROM landed WHERE batch <= {run})'), 'batch, started, record_id')}"
+    f"SELECT *, {run} AS run FROM "
+    + staged(_recent(f"(FROM landed WHERE batch <= {run})"), "batch, started, record_id")
     for run in (1, 2, 3)
 )
 
 TRIPS_AFTER_THREE_RUNS = f"""
     WITH one AS MATERIALIZED {_fetched(f"({CLOCK} - INTERVAL 2 DAYS)", SAVED_WATERMARK)},
-    after_one AS (SELECT coalesce(max(started), {SAVED_WATERMARK}, {CLOCK} - INTERVAL 62 DAYS) FROM one),
+    after_one AS
+        (SELECT coalesce(max(started), {SAVED_WATERMARK}, {CLOCK} - INTERVAL 62 DAYS) FROM one),
     two AS MATERIALIZED {_fetched(f"({CLOCK} - INTERVAL 1 DAY)", "(FROM after_one)")},
     after_two AS (SELECT coalesce(max(started), (FROM after_one)) FROM two),
     landed AS MATERIALIZED (
@@ -209,7 +230,8 @@ TRIPS_AFTER_THREE_RUNS = f"""
 """
 
 DISTINCT_LANDED_RECORDS = f"""
-    SELECT DISTINCT record_id, started::DATE AS dt, {FIELDS} FROM {TIMED_RECORDS} WHERE dt IS NOT NULL
+    SELECT DISTINCT record_id, started::DATE AS dt, {FIELDS}
+    FROM {TIMED_RECORDS} WHERE dt IS NOT NULL
 """
 
 TRIPS_FROM_RAW_HISTORY = f"SELECT * FROM {conformed(staged(RAW_DAYS, 'ingest_seq'), 'dt')}"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +12,26 @@ from tripledger.analytics.marts import EXECUTIVE, HOURLY
 from tripledger.operators.cleaning import in_day_folders
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.rehearsals.sandbox import scratch_lake
-from tripledger.schemas import STORED_TRIP, TRIP_FIELDS
-from tripledger.session import task_slots
+from tripledger.schemas import (
+    HANDED_OVER_TRIP,
+    SOURCE_RECORD,
+    STORED_TRIP,
+    TRIP_FIELDS,
+    TRIP_TEXT,
+    Columns,
+)
+from tripledger.session import shuffle_width
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
 from tripledger.sources.tables import DatedTable
 from tripledger.streaming import figures, layers
-from tripledger.streaming.batches import Progress
-
-StartStream = Callable[[DataFrame, Progress], StreamingQuery]
+from tripledger.streaming.batches import Progress, read_inbox
 
 
 def stream_ingest_raw(spark: SparkSession, snapshot: str) -> DataFrame:
     """The raw layer after every source record has been streamed into it, each once."""
     lake = scratch_lake(spark)
     records = read_table(spark, snapshot, "source_trips")
-    replay(records, lake, lambda stream, progress: layers.land_records(stream, lake.raw, lake.rejects, progress))
+    replay(records, SOURCE_RECORD, lake, layers.land_records, lake.raw, lake.rejects)
     return in_day_folders(lake.raw.read()).select("record_id", "dt", *TRIP_FIELDS)
 
 
@@ -36,7 +42,9 @@ def stream_stage_and_load(spark: SparkSession, snapshot: str, now: datetime = AS
     for delivery, batches in deliveries(read_table(spark, snapshot, "raw_trips")):
         days = raw.append(delivery)
         arrivals = raw.read_stream(**_in_batches(batches, sum(map(raw.file_count, days))))
-        layers.restage_and_load(arrivals, raw, lake.staged, trips, _progress(lake), now).awaitTermination()
+        layers.restage_and_load(
+            arrivals, raw, lake.staged, trips, _progress(lake), now
+        ).awaitTermination()
     return trips.read().drop("loaded_at")
 
 
@@ -45,7 +53,7 @@ def stream_upsert_trips(spark: SparkSession, snapshot: str, now: datetime = AS_O
     lake = scratch_lake(spark, snapshot, "stg_trips")
     trips = DatedTable(lake.warehouse, TRIPS_TABLE, layers.VERSIONED_TRIP)
     staged = read_table(spark, snapshot, "staged_batch")
-    replay(staged, lake, lambda stream, progress: layers.upsert_staged(stream, trips, progress, now))
+    replay(staged, HANDED_OVER_TRIP, lake, partial(layers.upsert_staged, now=now), trips)
     return trips.read().select(*STORED_TRIP)
 
 
@@ -54,7 +62,7 @@ def stream_zone_demand(spark: SparkSession, snapshot: str) -> DataFrame:
     lake = scratch_lake(spark)
     demand = DatedTable(lake.warehouse, "zone_demand", figures.ZONE_DEMAND)
     rows = read_table(spark, snapshot, "raw_trips")
-    replay(rows, lake, lambda stream, progress: figures.track_zone_demand(stream, demand, progress))
+    replay(rows, TRIP_TEXT, lake, figures.track_zone_demand, demand)
     return demand.read().drop("trip_date")
 
 
@@ -62,16 +70,19 @@ def stream_hourly_kpis(spark: SparkSession, snapshot: str) -> DataFrame:
     """The hourly mart as kept current by a stream of loaded trips."""
     lake = scratch_lake(spark)
     hourly = lake.mart(HOURLY.name)
-    replay(read_trips(spark, snapshot), lake, lambda stream, progress: figures.track_hourly_kpis(stream, hourly, progress))
+    replay(read_trips(spark, snapshot), STORED_TRIP, lake, figures.track_hourly_kpis, hourly)
     return hourly.read()
 
 
 def stream_executive_kpis(spark: SparkSession, snapshot: str) -> DataFrame:
     """The executive mart as kept current by a stream of loaded trips."""
     lake = scratch_lake(spark)
-    members, executive = DatedTable(lake.warehouse, "member_totals", figures.MEMBER_TOTALS), lake.mart(EXECUTIVE)
+    members, executive = (
+        DatedTable(lake.warehouse, "member_totals", figures.MEMBER_TOTALS),
+        lake.mart(EXECUTIVE),
+    )
     trips = read_trips(spark, snapshot)
-    replay(trips, lake, lambda stream, progress: figures.track_executive_kpis(stream, members, executive, progress))
+    replay(trips, STORED_TRIP, lake, figures.track_executive_kpis, members, executive)
     return executive.read()
 
 
@@ -80,17 +91,24 @@ def stream_taxi_shifts(spark: SparkSession, snapshot: str) -> DataFrame:
     lake = scratch_lake(spark)
     blocks = DatedTable(lake.warehouse, "work_blocks", figures.WORK_BLOCKS)
     shifts = DatedTable(lake.warehouse, "taxi_shifts", figures.SHIFTS)
-    replay(read_trips(spark, snapshot), lake, lambda stream, progress: figures.track_shifts(stream, blocks, shifts, progress))
+    replay(read_trips(spark, snapshot), STORED_TRIP, lake, figures.track_shifts, blocks, shifts)
     return shifts.read().drop("trip_date")
 
 
-def replay(table: DataFrame, lake: Lake, start: StartStream) -> None:
-    """Deliver `table` to an inbox folder, and run the stream anew after each delivery."""
-    spark, inbox = table.sparkSession, lake.root / "inbox"
+def replay(
+    table: DataFrame,
+    columns: Columns,
+    lake: Lake,
+    start: Callable[..., StreamingQuery],
+    *targets: object,
+) -> None:
+    """Deliver `table` in parts, and run `start(stream, *targets, progress)` after each."""
+    inbox = lake.root / "inbox"
     for delivery, batches in deliveries(table):
-        delivery.repartition(max(task_slots(spark), batches)).write.parquet(inbox.path, mode="append")
-        reader = spark.readStream.schema(table.schema).options(**_in_batches(batches, inbox.count("*.parquet")))
-        start(reader.parquet(inbox.path), _progress(lake)).awaitTermination()
+        files = delivery.select(*columns).repartition(max(shuffle_width(inbox.spark), 2 * batches))
+        files.write.parquet(inbox.path, mode="append")
+        stream = read_inbox(inbox, columns, **_in_batches(batches, inbox.count("*.parquet")))
+        start(stream, *targets, _progress(lake)).awaitTermination()
 
 
 def deliveries(table: DataFrame) -> list[tuple[DataFrame, int]]:

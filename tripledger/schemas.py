@@ -36,7 +36,12 @@ CHARGE_FIELDS = ("trip_total", "extras", "tolls")
 # The longest text, in characters, that the warehouse keeps of each label.
 TEXT_LIMITS = {"taxi_id": 64, "payment_type": 64, "company": 128, "trip_id": 64}
 
-CALENDAR: Columns = {"trip_date": "date", "trip_hour": "int", "weekday": "int", "is_weekend": "boolean"}
+CALENDAR: Columns = {
+    "trip_date": "date",
+    "trip_hour": "int",
+    "weekday": "int",
+    "is_weekend": "boolean",
+}
 OUTLIER_MEASURES = ("trip_miles", "fare", "trip_seconds")
 OUTLIER_FLAGS = tuple(f"outlier_{measure}" for measure in OUTLIER_MEASURES)
 
@@ -100,6 +105,15 @@ CONFORMED_TRIP: Columns = {
 
 STORED_TRIP: Columns = {**CONFORMED_TRIP, "loaded_at": "timestamp"}
 
+# Rows that another tool has staged: numbered in load order, and loosely typed.
+HANDED_OVER_TRIP: Columns = {
+    "stage_seq": "bigint",
+    "dt": "date",
+    **CONFORMED_TRIP,
+    "is_weekend": "double",
+    **dict.fromkeys((*CHARGE_FIELDS, *OUTLIER_FLAGS), "string"),
+}
+
 
 def ddl(columns: Columns) -> str:
     """The schema as text that Spark's readers and `CREATE TABLE` accept."""

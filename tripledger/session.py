@@ -32,8 +32,11 @@ PREFERRED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the owner has left unset."""
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    if is_local(spark):
+        # The default of 200 would give every stream 200 state stores to open on one machine.
+        sized["spark.sql.shuffle.partitions"] = str(2 * task_slots(spark))
+    for key, value in (PREFERRED_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     for key, value in REQUIRED_SETTINGS.items():
@@ -50,13 +53,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         # With one user per application, all its sessions can share those classes.
         "spark.sql.artifact.isolation.enabled": "false",
-        # Recording a Python call site for every column expression triples planning time.
+        # Recording a Python call site for every column expression slows planning down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.appName("tripledger").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tripledger").config(
+        map={**defaults, **(settings or {})}
+    )
     return configure(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -35,7 +35,9 @@ Answer = tuple[int | None, str | None]
 Transport = Callable[[str, Mapping[str, str], Mapping[str, str], float], Answer]
 
 
-def http_get(url: str, query: Mapping[str, str], headers: Mapping[str, str], timeout: float) -> Answer:
+def http_get(
+    url: str, query: Mapping[str, str], headers: Mapping[str, str], timeout: float
+) -> Answer:
     """The status and body of one request, both None if it got no answer."""
     request = Request(f"{url}?{urlencode(query)}", headers=dict(headers))
     try:
@@ -71,22 +73,36 @@ class PagedApi:
             for pull_id in (int(number) for batch in batches for number in batch["id"]):
                 begin = since + pull_id * self.slice_length
                 end = begin + self.slice_length if pull_id < pulls - 1 else None
-                for response_id, answer in enumerate(self.pull(begin, end), pull_id * RESPONSES_PER_PULL):
-                    yield pd.DataFrame([(response_id, pull_id, *answer)], columns=list(API_RESPONSE))
-
-        return spark.range(pulls).repartition(min(pulls, self.connections)).mapInPandas(fetch, ddl(API_RESPONSE))
-
-    def pull(self, begin: datetime, end: datetime | None) -> Iterator[tuple[int, int | None, str | None]]:
-        """Page number, status and body of each attempt on one slice, until a page has no records."""
+                for response_id, answer in enumerate(
+                    self.pull(begin, end), pull_id * RESPONSES_PER_PULL
+                ):
+                    yield pd.DataFrame(
+                        [(response_id, pull_id, *answer)], columns=list(API_RESPONSE)
+                    )
+
+        return (
+            spark.range(pulls)
+            .repartition(min(pulls, self.connections))
+            .mapInPandas(fetch, ddl(API_RESPONSE))
+        )
+
+    def pull(
+        self, begin: datetime, end: datetime | None
+    ) -> Iterator[tuple[int, int | None, str | None]]:
+        """Page number, status and body of each attempt on one slice, up to its last page."""
         limits = [(">=", begin), ("<", end)]
         query = {
-            "$where": " AND ".join(f"{START} {test} '{moment:%Y-%m-%dT%H:%M:%S}'" for test, moment in limits if moment),
+            "$where": " AND ".join(
+                f"{START} {test} '{moment:%Y-%m-%dT%H:%M:%S}'" for test, moment in limits if moment
+            ),
             # Start times tie all the time; without a second key pages would skip and repeat rows.
             "$order": f"{START} ASC, trip_id ASC",
             "$limit": str(self.page_size),
         }
         for page_no in count():
-            payload = yield from self._attempts(page_no, query | {"$offset": str(page_no * self.page_size)})
+            payload = yield from self._attempts(
+                page_no, query | {"$offset": str(page_no * self.page_size)}
+            )
             if not (isinstance(payload, list) and payload):
                 return
 

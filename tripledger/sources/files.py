@@ -73,7 +73,9 @@ class DayFolders:
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first. Folders that are not dates are ignored."""
-        return dates_among(name.removeprefix(DAY_PREFIX) for name in self.folder.names(f"{DAY_PREFIX}*"))
+        return dates_among(
+            name.removeprefix(DAY_PREFIX) for name in self.folder.names(f"{DAY_PREFIX}*")
+        )
 
     def _load(self, reader: DataFrameReader, days: Iterable[date]) -> DataFrame:
         """Scan some days without listing the files of all the others."""
@@ -99,7 +101,16 @@ def clustered_by(rows: DataFrame, day: str) -> DataFrame:
     return rows.hint("rebalance", day)
 
 
+def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
+    """Write Parquet by `column`, replacing only the partitions that `rows` has."""
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(folder.path, mode="overwrite")
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have the next write of `rows` also compute some aggregates, saving a second pass."""
     observation = Observation()
-    return rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), observation
+    return (
+        rows.observe(observation, *(value.alias(name) for name, value in metrics.items())),
+        observation,
+    )

@@ -12,13 +12,24 @@ from tripledger.functions.parsing import parse_time
 from tripledger.operators.ordering import IDS_PER_PARTITION, with_position, with_rising_id
 from tripledger.schemas import RAW_TRIP, START, Columns, ddl
 from tripledger.session import shuffle_width
-from tripledger.sources.files import DAY_PREFIX, DayFolders, Folder, clustered_by, dates_among, observed
+from tripledger.sources.files import (
+    DAY_PREFIX,
+    DayFolders,
+    Folder,
+    clustered_by,
+    dates_among,
+    observed,
+)
 
 # Spark names its files `.json.gz`, other writers `.jsonl.gz`. Anything else is not finished data.
 DATA_FILES = "part-*.{json,jsonl}.gz"
 # One task must read a gzip file whole, however well its repeated rows compress.
 LINES_PER_FILE = 100_000
 
+# How a line that `RawLayer.land` wrote ends. Its numbers are never negative.
+STAMP = r',"ingest_seq":([0-9]+),"ingest_batch":[0-9]+\}\z'
+LOWEST_LINE_ID = -(2**62)
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -54,28 +65,40 @@ class RawLayer(DayFolders):
     def read_lines(self, days: Sequence[date]) -> DataFrame:
         """The undecoded lines of some days, with a `line_id` that gives the order of arrival.
 
-        That is the line's own `ingest_seq` if `land` wrote it. Lines of other writers come
-        before those, by file name and then place in the file.
+        That is the line's own `ingest_seq` if `land` wrote it, and such a line's `other_fields`
+        return to the top level, where the source sent them. Lines of other writers come before
+        those, by file name and then place in the file.
         """
 
         def scan(source: str) -> DataFrame:
-            files = self._load(self.spark.read.format(source).option("pathGlobFilter", DATA_FILES), days)
-            return files.withColumns({"file_name": F.col("_metadata.file_name"), "dt": F.col("dt").cast("date")})
-
-        files = with_position(scan("binaryFile").select("dt", "file_name"), ["dt", "file_name"], "file_no")
-        lines = scan("text").withColumn("line_no", F.monotonically_increasing_id() % IDS_PER_PARTITION)
-        stamp = F.regexp_extract("value", r',"ingest_seq":([0-9]+),"ingest_batch":[0-9]+\}\z', 1)
-        by_file = (F.col("file_no") - 2**30) * IDS_PER_PARTITION + F.col("line_no")
+            files = self._load(
+                self.spark.read.format(source).option("pathGlobFilter", DATA_FILES), days
+            )
+            return files.withColumns(
+                {"file_name": F.col("_metadata.file_name"), "dt": F.col("dt").cast("date")}
+            )
+
+        files = with_position(
+            scan("binaryFile").select("dt", "file_name"), ["dt", "file_name"], "file_no"
+        )
+        lines = scan("text").withColumn(
+            "line_no", F.monotonically_increasing_id() % IDS_PER_PARTITION
+        )
+        stamp = F.regexp_extract("value", STAMP, 1)
+        as_sent = F.regexp_replace("value", rf'(?s)"other_fields":\{{(.*)\}}(?={STAMP})', "$1")
+        by_file = F.col("file_no") * IDS_PER_PARTITION + F.col("line_no") + LOWEST_LINE_ID
         return lines.join(files, ["dt", "file_name"]).select(
             F.when(stamp != "", stamp.cast("bigint")).otherwise(by_file).alias("line_id"),
             "file_name",
-            F.col("value").alias("json_text"),
+            as_sent.alias("json_text"),
             "dt",
         )
 
     def append(self, rows: DataFrame) -> list[date]:
         """Add rows that already carry their folder `dt` and order of arrival; return their days."""
-        rows, metrics = observed(clustered_by(rows, "dt"), folders=F.collect_set(F.col("dt").cast("string")))
+        rows, metrics = observed(
+            clustered_by(rows, "dt"), folders=F.collect_set(F.col("dt").cast("string"))
+        )
         self._write(rows)
         return dates_among(metrics.get["folders"])
 
@@ -86,10 +109,15 @@ class RawLayer(DayFolders):
         with `order` within a day. Besides columns, `order` may name `start`, the parsed start.
         """
         batch, first_seq = self._reserve_batch()
-        dated = records.withColumn("start", parse_time(F.col(START))).withColumn("dt", F.to_date("start"))
+        dated = records.withColumn("start", parse_time(F.col(START))).withColumn(
+            "dt", F.to_date("start")
+        )
         stamped, metrics = observed(
             with_rising_id(dated, ["dt", *order], "ingest_seq").withColumns(
-                {"ingest_seq": F.col("ingest_seq") + first_seq, "ingest_batch": F.lit(batch).cast("bigint")}
+                {
+                    "ingest_seq": F.col("ingest_seq") + first_seq,
+                    "ingest_batch": F.lit(batch).cast("bigint"),
+                }
             ),
             rows=F.count("*"),
             days=F.collect_set("dt"),
@@ -112,7 +140,11 @@ class RawLayer(DayFolders):
         afterwards. So the numbers of a run that stopped halfway are never given out again.
         """
         notes = [tuple(map(int, name.split("-")[:2])) for name in self._batches.names()]
-        last_batch, first_seq = min(notes, key=lambda note: (-note[0], note[1]), default=None) or self._last_stamps()
+        if notes:
+            last_batch = max(batch for batch, _ in notes)
+            first_seq = min(reach for batch, reach in notes if batch == last_batch)
+        else:
+            last_batch, first_seq = self._last_stamps()
         reach = first_seq + shuffle_width(self.spark) * IDS_PER_PARTITION
         self._batches.mark(f"{last_batch + 1}-{reach}-reserved")
         return last_batch + 1, first_seq
@@ -125,7 +157,11 @@ class RawLayer(DayFolders):
         return max(batch or 0, 0), max(next_seq or 0, 0)
 
     def _json(self, reader):
-        return reader.format("json").schema(ddl(self.columns)).options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
+        return (
+            reader.format("json")
+            .schema(ddl(self.columns))
+            .options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
+        )
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.partitionBy("dt").option("maxRecordsPerFile", LINES_PER_FILE)

@@ -8,14 +8,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tripledger.schemas import Columns, ddl
-from tripledger.sources.files import DayFolders, clustered_by
+from tripledger.sources.files import DayFolders, clustered_by, replace_partitions
 
 
 class StagedLayer(DayFolders):
     """Typed, deduplicated trips that wait for the load."""
 
     def read(
-        self, days: Sequence[date] | None = None, align: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        days: Sequence[date] | None = None,
+        align: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Some days, or all, in one scan; a column that a day lacks is null. There must be a day.
 
@@ -33,12 +35,13 @@ class StagedLayer(DayFolders):
 
     def read_as(self, columns: Columns) -> DataFrame:
         """The declared columns of all days, of which there need be none."""
-        return self._load(self.spark.read.format("parquet").schema(ddl(columns)), self.days()).select(*columns)
+        return self._load(
+            self.spark.read.format("parquet").schema(ddl(columns)), self.days()
+        ).select(*columns)
 
     def replace_days(self, trips: DataFrame) -> None:
         """Replace every day that `trips` has rows for. Days change only once all are computed."""
-        writer = clustered_by(trips, "dt").write.partitionBy("dt").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite")
+        replace_partitions(clustered_by(trips, "dt"), self.folder, "dt")
 
     def _scan(self, days: Sequence[date]) -> DataFrame:
         return self._load(self.spark.read.format("parquet").option("mergeSchema", True), days)

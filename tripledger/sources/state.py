@@ -27,22 +27,28 @@ class WatermarkPolicy:
     """Where a run starts reading, and which watermark it leaves.
 
     The watermark is the latest start that a run took. The next run goes back by `lookback` to
-    catch trips that were published late. With `monotonic` the watermark never moves back.
+    catch trips that were published late. With `monotonic` the watermark never moves back. With
+    `capped` it never passes the clock, so one future-dated trip cannot hide all the real ones.
     """
 
     lookback: timedelta = timedelta(hours=6)
     first_run_history: timedelta = timedelta(days=60)
     monotonic: bool = False
+    capped: bool = False
 
     def bound(self, watermark: datetime | None, now: datetime) -> datetime:
         """The earliest start that a run at `now` takes."""
-        return whole_second(watermark - self.lookback if watermark else now - self.first_run_history)
+        return whole_second(
+            watermark - self.lookback if watermark else now - self.first_run_history
+        )
 
-    def advance(self, watermark: datetime | None, now: datetime, latest_start: datetime | None) -> datetime:
+    def advance(
+        self, watermark: datetime | None, now: datetime, latest_start: datetime | None
+    ) -> datetime:
         """The watermark after a run; one that took nothing keeps the old one, or else its bound."""
         if latest_start is None:
             return watermark or self.bound(watermark, now)
-        latest = whole_second(latest_start)
+        latest = whole_second(min(latest_start, now) if self.capped else latest_start)
         return max(latest, watermark) if self.monotonic and watermark else latest
 
 
@@ -58,7 +64,9 @@ class IngestLog:
         if not self.folder.count("*.parquet"):
             return IngestState()
         runs = self.spark.read.schema(ddl(INGEST_RUN)).parquet(self.folder.path)
-        times = (F.unix_micros(parse_time(runs[name])) for name in ("last_watermark", "last_run_utc"))
+        times = (
+            F.unix_micros(parse_time(runs[name])) for name in ("last_watermark", "last_run_utc")
+        )
         latest = runs.select("run_id", *times, "rows_downloaded").orderBy(F.desc("run_id")).first()
         if latest is None:
             return IngestState()

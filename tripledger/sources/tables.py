@@ -33,7 +33,9 @@ class Warehouse:
         self.database = database or f"trips_{hashlib.sha256(folder.path.encode()).hexdigest()[:12]}"
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder.uri)}")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder.uri)}"
+        )
 
 
 class Table:
@@ -49,7 +51,9 @@ class Table:
             warehouse.create()
             self._register(columns)
         stored = dict(self.spark.table(self.name).dtypes)
-        self.added_columns = {column: kind for column, kind in columns.items() if column not in stored}
+        self.added_columns = {
+            column: kind for column, kind in columns.items() if column not in stored
+        }
         if self.added_columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(self.added_columns)})")
         self.columns = {**columns, **stored}
@@ -118,7 +122,10 @@ class DatedTable(Table):
         nothing = ", ".join("NULL" for name in self.columns if name != DATE)
         for day in set(dates) - as_dates(metrics.get["dates"]):
             label = f"'{day}'" if day else "NULL"
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({DATE} = {label}) SELECT {nothing} WHERE false")
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name} PARTITION ({DATE} = {label}) "
+                f"SELECT {nothing} WHERE false"
+            )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Upsert:
         """Insert new keys and replace known ones whole, even where that moves them to another date.
@@ -140,7 +147,9 @@ class DatedTable(Table):
         self.exchange(dates, [DATE, *keys], outgoing=rows, incoming=rows)
         return dates
 
-    def exchange(self, dates: Dates, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame) -> None:
+    def exchange(
+        self, dates: Dates, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame
+    ) -> None:
         """On `dates`, take out the rows with the keys of `outgoing` and put in `incoming`.
 
         Spark swaps partitions one after another, and a stop in between could lose stored rows.
@@ -153,7 +162,9 @@ class DatedTable(Table):
             return
         kept = matching(self.read_dates(dates), outgoing, keys, "left_anti")
         change = OwnFolder(self._pending, "change")
-        contents, metrics = observed(kept.unionByName(self._complete(incoming)), dates=distinct_dates())
+        contents, metrics = observed(
+            kept.unionByName(self._complete(incoming)), dates=distinct_dates()
+        )
         try:
             contents = write_and_reread(contents, change / "rows")
         except Exception:

@@ -1,4 +1,4 @@
-"""What all streams share: how their batches are handled, and how repeats are dropped."""
+"""What all streams share: their input, the handling of their batches, and dropping repeats."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripledger.schemas import Columns, ddl
 from tripledger.scratch import spooled
 from tripledger.sources.files import Folder
 
@@ -35,10 +36,21 @@ class Progress:
                 handle(rows, batch_id)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(spool_and_handle).trigger(**trigger)
+        writer = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(spool_and_handle)
+            .trigger(**trigger)
+        )
         return writer.option("checkpointLocation", self.folder.path).start()
 
 
+def read_inbox(inbox: Folder, columns: Columns, **options: str) -> DataFrame:
+    """Parquet files as they arrive; `options` can bound a batch (`maxBytesPerTrigger`)."""
+    return (
+        inbox.spark.readStream.schema(ddl(columns)).options(**options).parquet(inbox.create().path)
+    )
+
+
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per `key` over all batches and restarts.
 

@@ -30,13 +30,32 @@ ZONE_DEMAND: Columns = {
     "total_trips": "bigint",
     "total_fare": "double",
 }
-MEMBER_TOTALS: Columns = {"trip_date": "date", "dimension": "string", "member": "string", "revenue": EXACT, "seconds": EXACT}
-SPAN: Columns = {"trip_date": "date", "taxi_id": "string", "shift_start": "timestamp", "shift_end": "timestamp"}
-WORK_BLOCKS: Columns = {**SPAN, "block": "bigint", "trips": "bigint", "revenue": EXACT, "seconds": EXACT}
+MEMBER_TOTALS: Columns = {
+    "trip_date": "date",
+    "dimension": "string",
+    "member": "string",
+    "revenue": EXACT,
+    "seconds": EXACT,
+}
+SPAN: Columns = {
+    "trip_date": "date",
+    "taxi_id": "string",
+    "shift_start": "timestamp",
+    "shift_end": "timestamp",
+}
+WORK_BLOCKS: Columns = {
+    **SPAN,
+    "block": "bigint",
+    "trips": "bigint",
+    "revenue": EXACT,
+    "seconds": EXACT,
+}
 SHIFTS: Columns = {**SPAN, "total_trips": "bigint", "total_revenue": "double"}
 
 
-def track_zone_demand(raw_rows: DataFrame, demand: DatedTable, progress: Progress) -> StreamingQuery:
+def track_zone_demand(
+    raw_rows: DataFrame, demand: DatedTable, progress: Progress
+) -> StreamingQuery:
     """Keep trips and fares per hour and pickup area, counting each business key once."""
     trips = key_trips(raw_rows).where(F.col(START).isNotNull()).select(
         F.unhex("business_key").alias("key"),
@@ -47,18 +66,26 @@ def track_zone_demand(raw_rows: DataFrame, demand: DatedTable, progress: Progres
     figures = (
         drop_repeats(trips, "key")
         .groupBy("hour_start", or_unknown(PICKUP))
-        .agg(F.count("*").alias("total_trips"), exact_sum("fare").cast("double").alias("total_fare"))
+        .agg(
+            F.count("*").alias("total_trips"), exact_sum("fare").cast("double").alias("total_fare")
+        )
         .withColumn("trip_date", F.to_date("hour_start"))
     )
-    return progress.start(figures, lambda changed, _: demand.revise(changed, ["hour_start", PICKUP]))
+    return progress.start(
+        figures, lambda changed, _: demand.revise(changed, ["hour_start", PICKUP])
+    )
 
 
 def track_hourly_kpis(trips: DataFrame, hourly: DatedTable, progress: Progress) -> StreamingQuery:
     """Keep the hourly mart current; a late trip revises its hour, however old."""
-    return progress.start(HOURLY.from_trips(trips), lambda changed, _: hourly.revise(changed, ["trip_hour"]))
+    return progress.start(
+        HOURLY.from_trips(trips), lambda changed, _: hourly.revise(changed, ["trip_hour"])
+    )
 
 
-def track_executive_kpis(trips: DataFrame, members: DatedTable, executive: DatedTable, progress: Progress) -> StreamingQuery:
+def track_executive_kpis(
+    trips: DataFrame, members: DatedTable, executive: DatedTable, progress: Progress
+) -> StreamingQuery:
     """Keep the executive mart current.
 
     A reversal can drop a leader and lift any other member, so `members`, a table of
@@ -72,7 +99,9 @@ def track_executive_kpis(trips: DataFrame, members: DatedTable, executive: Dated
     return progress.start(member_totals(trips).select(*MEMBER_TOTALS), rerank)
 
 
-def track_shifts(trips: DataFrame, blocks: DatedTable, shifts: DatedTable, progress: Progress) -> StreamingQuery:
+def track_shifts(
+    trips: DataFrame, blocks: DatedTable, shifts: DatedTable, progress: Progress
+) -> StreamingQuery:
     """Keep a table of `SHIFTS` current, with the help of a table of `WORK_BLOCKS`.
 
     The shifts within a break of a taxi's new trips are taken out and rebuilt from their blocks,
@@ -89,7 +118,9 @@ def track_shifts(trips: DataFrame, blocks: DatedTable, shifts: DatedTable, progr
         if not dates:
             return
         recent = shifts.read().where(ends >= F.lit(min(dates)).cast("timestamp") - pause)
-        near = recent.join(reach(changed), "taxi_id").where((ends + pause >= first) & (begins - pause <= last))
+        near = recent.join(reach(changed), "taxi_id").where(
+            (ends + pause >= first) & (begins - pause <= last)
+        )
         outgoing, metrics = observed(near.select(*SPAN), dates=F.collect_set("trip_date"))
         with spooled(outgoing) as outgoing:
             dates.update(metrics.get["dates"])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.functions.parsing import parse_time
 from tripledger.operators.cleaning import in_day_folders
 from tripledger.operators.conform import conform, last_per_key, with_key
-from tripledger.plans.ingest import rejected_records
+from tripledger.plans.ingest import guard_start_times
 from tripledger.plans.load import load_restaged
 from tripledger.plans.stage import stage_days
 from tripledger.schemas import START, STORED_TRIP, Columns
@@ -24,18 +24,22 @@ from tripledger.streaming.batches import Progress, drop_repeats
 VERSIONED_TRIP: Columns = {**STORED_TRIP, "stage_seq": "bigint"}
 
 
-def land_records(records: DataFrame, raw: RawLayer, rejects: Folder, progress: Progress) -> StreamingQuery:
-    """Append each `record_id` to the raw layer once; those without a readable start go to `rejects`."""
+def land_records(
+    records: DataFrame, raw: RawLayer, rejects: Folder, progress: Progress
+) -> StreamingQuery:
+    """Append each `record_id` to the raw layer once; unreadable starts go to `rejects`."""
     attempts = progress.folder / "attempts"
     day = F.to_date(parse_time(F.col(START)))
 
     def land(fresh: DataFrame, batch_id: int) -> None:
-        rejected_records(fresh).write.parquet((rejects / f"run_id={batch_id}").path, mode="overwrite")
+        guard_start_times(fresh, rejects, f"batch-{batch_id}")
         usable = fresh.where(day.isNotNull()).drop("published_at")
         if (attempts / str(batch_id)).exists():
             # An earlier attempt at this batch may have landed any part of it.
             days = {row[0] for row in usable.select(day).distinct().collect()}
-            usable = usable.join(raw.read(sorted(days.intersection(raw.days()))), "record_id", "left_anti")
+            usable = usable.join(
+                raw.read(sorted(days.intersection(raw.days()))), "record_id", "left_anti"
+            )
         else:
             attempts.mark(str(batch_id))
         raw.land(usable, ["start", "record_id"])
@@ -44,7 +48,12 @@ def land_records(records: DataFrame, raw: RawLayer, rejects: Folder, progress: P
 
 
 def restage_and_load(
-    arrivals: DataFrame, raw: RawLayer, staged: StagedLayer, trips: DatedTable, progress: Progress, now: datetime | None = None
+    arrivals: DataFrame,
+    raw: RawLayer,
+    staged: StagedLayer,
+    trips: DatedTable,
+    progress: Progress,
+    now: datetime | None = None,
 ) -> StreamingQuery:
     """Restage and load every day that `arrivals`, a stream of the raw layer's files, touches.
 
@@ -59,14 +68,20 @@ def restage_and_load(
     return progress.start(in_day_folders(arrivals.select("dt")), restage)
 
 
-def upsert_staged(staged_rows: DataFrame, trips: DatedTable, progress: Progress, now: datetime | None = None) -> StreamingQuery:
-    """Upsert rows into a table of `VERSIONED_TRIP`, unless it holds a higher `stage_seq` of the key."""
+def upsert_staged(
+    staged_rows: DataFrame, trips: DatedTable, progress: Progress, now: datetime | None = None
+) -> StreamingQuery:
+    """Upsert rows into a table of `VERSIONED_TRIP`, unless it holds a higher `stage_seq`."""
 
     def upsert(batch: DataFrame, _: int) -> None:
         # Rows mostly arrive in order, and then this filter skips nearly all stored files.
         rivals = trips.read().where(F.col("stage_seq") >= batch.agg(F.min("stage_seq")).first()[0])
-        held = rivals.select(F.col("business_key").alias("held_key"), F.col("stage_seq").alias("held_seq"))
-        outdated = (F.col("business_key") == F.col("held_key")) & (F.col("stage_seq") <= F.col("held_seq"))
+        held = rivals.select(
+            F.col("business_key").alias("held_key"), F.col("stage_seq").alias("held_seq")
+        )
+        outdated = (F.col("business_key") == F.col("held_key")) & (
+            F.col("stage_seq") <= F.col("held_seq")
+        )
         newer = last_per_key(batch).join(held, outdated, "left_anti")
         loaded_at = F.lit(now) if now else F.current_timestamp()
         with spooled(newer.withColumn("loaded_at", loaded_at).select(*VERSIONED_TRIP)) as rows:
