@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import NOW, arrow_table, data_files, rows_of, trips_frame, utc
 from tripledger.plans.lake import TRIPS_TABLE, Lake
-from tripledger.plans.load import LoadReport, load_database, load_restaged, load_trips
+from tripledger.plans.load import LoadReport, load_changes, load_trips
 from tripledger.rehearsals.sandbox import Interrupted, embedded_database
 from tripledger.schemas import START, STORED_TRIP
 from tripledger.sources.database import Database, DatabaseTable
-from tripledger.sources.tables import DatedTable
+from tripledger.sources.tables import DatedTable, TripsTable
 
 ONE, TWO, THREE = (date(2024, 3, day) for day in (1, 2, 3))
 
@@ -58,13 +58,19 @@ def test_an_upsert_replaces_known_keys_whole_and_leaves_other_dates_alone(spark,
     assert [row for row in contents(lake.trips) if row[0] == "m"] == [("m", THREE, 4)]
 
 
-def test_a_restaged_day_does_not_overwrite_a_later_one(lake):
+def test_only_changed_days_are_loaded_and_they_do_not_overwrite_later_ones(spark, lake):
+    stage(lake, ONE, ("b", ONE, 0.0))
     stage(lake, THREE, ("a", ONE, 3.0))
-    load_trips(lake.staged, lake.trips, NOW)
+    assert load_changes(lake.staged, lake.trips, NOW).partitions_processed == 2
+    assert load_changes(lake.staged, lake.trips, NOW) == LoadReport()
+
     stage(lake, ONE, ("a", ONE, 1.0), ("b", ONE, 1.0))
-    load_restaged(lake.staged, lake.trips, NOW, [ONE])
+    assert load_changes(lake.staged, lake.trips, NOW).partitions_processed == 1
     assert contents(lake.trips) == [("a", ONE, 3), ("b", ONE, 1)]
 
+    lake.trips.overwrite(trips(spark))
+    assert load_changes(lake.staged, lake.trips, NOW).rows_inserted == 2
+
 
 @pytest.mark.parametrize("kind, tips", [("double", 2.0), ("string", " 2 ")])
 def test_staged_days_may_differ_in_columns_and_types(lake, tmp_path, kind, tips):
@@ -84,7 +90,7 @@ def test_staged_days_may_differ_in_columns_and_types(lake, tmp_path, kind, tips)
 
 
 def test_a_stop_between_dropping_and_replacing_a_date_loses_no_row(spark, lake):
-    class DyingTable(DatedTable):
+    class DyingTable(TripsTable):
         def replace_dates(self, rows, dates=()):
             super().replace_dates(rows.limit(0), [ONE])
             raise Interrupted
@@ -124,7 +130,7 @@ def test_a_database_table_is_widened_and_upserted(lake, database):
     )
     stage(lake, ONE, ("b", ONE, None), ("0", ONE, 2.0))
     table = trips_in(database)
-    report = load_database(lake.staged, table, NOW)
+    report = load_trips(lake.staged, table, NOW)
     assert (report.rows_inserted, report.rows_updated) == (1, 1)
     assert rows_of(table.read(), "business_key", "tips", "loaded_at") == [
         ("0", 2, NOW),

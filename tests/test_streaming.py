@@ -10,7 +10,7 @@ from tests.support import NOW, rows_of, source_frame, trips_frame
 from tripledger.analytics.marts import EXECUTIVE, HOURLY
 from tripledger.rehearsals.sandbox import Interrupted, StoppingRawLayer
 from tripledger.schemas import END, PICKUP, START
-from tripledger.sources.tables import DatedTable
+from tripledger.sources.tables import DatedTable, TripsTable
 from tripledger.streaming import figures, layers
 from tripledger.streaming.batches import Progress
 
@@ -65,7 +65,7 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, lake):
     def start(stream, progress):
         return layers.upsert_staged(stream, table, progress)
 
-    table = DatedTable(lake.warehouse, "trips", layers.VERSIONED_TRIP)
+    table = TripsTable(lake.warehouse, "trips", layers.VERSIONED_TRIP)
     run_with_replay(lake, start, versions(a=5, b=2), versions(a=1, b=6, c=3))
     assert rows_of(table.read(), "business_key", "fare") == [("a", 5), ("b", 6), ("c", 3)]
 

@@ -80,6 +80,8 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     stage.add_argument("--days", type=int, default=RECENT_DAYS, help="latest raw days to stage")
     stage.add_argument("--keep", choices=["first", "last"], default="first", help="copy that wins")
     stage.add_argument("--drifting", action="store_true", help="field names vary in spelling")
+    stage.add_argument("--reload", action="store_true", help="load unchanged staged days too")
+    stage.add_argument("--own-keys", action="store_true", help="no other tool stages trips here")
     stage.add_argument("--jdbc-url", help="also keep the trips and marts in this database")
 
     maintenance = parser.add_argument_group("maintenance")
@@ -105,7 +107,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Run:
         key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
     }
     return Run(
-        Lake(Folder(spark, options.lake), options.database),
+        Lake(Folder(spark, options.lake), options.database, keys_move=not options.own_keys),
         options.now or whole_second(datetime.now(timezone.utc)),
         source,
         WatermarkPolicy(options.lookback_hours, monotonic=options.monotonic, capped=options.capped),
@@ -113,6 +115,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Run:
         keep=options.keep,
         strict=options.strict,
         drifting=options.drifting,
+        reload=options.reload,
         mirror=options.jdbc_url and Database(spark, options.jdbc_url, login),
     )
 

@@ -7,16 +7,20 @@ from tripledger.sources.files import Folder
 from tripledger.sources.raw import RawLayer
 from tripledger.sources.staged import StagedLayer
 from tripledger.sources.state import IngestLog
-from tripledger.sources.tables import DatedTable, Warehouse
+from tripledger.sources.tables import DatedTable, TripsTable, Warehouse
 
 TRIPS_TABLE = "stg_trips"
 
 
 class Lake:
-    """Where each job reads and writes. Nothing is created until a job needs it."""
+    """Where each job reads and writes. Nothing is created until a job needs it.
 
-    def __init__(self, root: Folder, database: str | None = None) -> None:
+    Turn `keys_move` off if only this library stages trips; loads then read only their own dates.
+    """
+
+    def __init__(self, root: Folder, database: str | None = None, keys_move: bool = True) -> None:
         self.root = root
+        self.keys_move = keys_move
         self.raw = RawLayer(root / "raw")
         self.log = IngestLog(root / "state")
         self.rejects = root / "rejects"
@@ -27,9 +31,9 @@ class Lake:
         self.exports = CsvExports(root / "exports")
 
     @property
-    def trips(self) -> DatedTable:
+    def trips(self) -> TripsTable:
         """Open the trips table, creating it or adding missing columns as needed."""
-        return DatedTable(self.warehouse, TRIPS_TABLE, STORED_TRIP)
+        return TripsTable(self.warehouse, TRIPS_TABLE, STORED_TRIP, self.keys_move)
 
     @property
     def marts(self) -> dict[str, DatedTable]:

@@ -19,6 +19,7 @@ from tripledger.schemas import STORED_TRIP
 from tripledger.sources.api import PagedApi
 from tripledger.sources.database import Database, DatabaseTable
 from tripledger.sources.state import WatermarkPolicy
+from tripledger.sources.tables import Dates
 
 STEPS = ("ingest", "stage", "load", "transform", "dq", "export")
 
@@ -43,7 +44,8 @@ class Run:
     """The settings of a run, with one method per step.
 
     `strict` fails on bad records rather than setting them aside. `drifting` stages lines whose
-    field names vary. `mirror` is a relational database that also gets the trips and marts.
+    field names vary. `reload` loads all staged days, not just the changed ones. `mirror` is a
+    relational database that also gets the trips and marts.
     """
 
     lake: Lake
@@ -54,6 +56,7 @@ class Run:
     keep: str = "first"
     strict: bool = False
     drifting: bool = False
+    reload: bool = False
     mirror: Database | None = None
 
     def execute(self, steps: Sequence[str] = STEPS) -> dict[str, object]:
@@ -72,11 +75,8 @@ class Run:
 
     def refresh(self, days: Sequence[date]) -> dict[str, object]:
         """Carry some raw days, however old, through to the marts, and rewrite nothing else."""
-        lake, trips = self.lake, self.lake.trips
-        staged = self._stage_days(days)
-        loaded = load.load_restaged(lake.staged, trips, self.now, list(staged.days))
-        publish.build_marts(trips.read(), lake.marts, loaded.touched_dates)
-        return {"stage": staged, "load": loaded}
+        staged, loaded = self._stage_days(days), self._load()
+        return {"stage": staged, "load": loaded, "transform": self._transform(loaded.touched_dates)}
 
     def _ingest(self) -> ingest.IngestReport:
         lake = self.lake
@@ -100,30 +100,23 @@ class Run:
         return stage.stage_days(lake.raw, lake.staged, days, self.keep)
 
     def _load(self) -> load.LoadReport:
-        report = load.load_trips(self.lake.staged, self.lake.trips, self.now)
+        upsert = load.load_trips if self.reload else load.load_changes
+        report = upsert(self.lake.staged, self.lake.trips, self.now)
         if self.mirror:
-            table = DatabaseTable(self.mirror, TRIPS_TABLE, STORED_TRIP)
-            load.load_database(self.lake.staged, table, self.now)
+            upsert(self.lake.staged, DatabaseTable(self.mirror, TRIPS_TABLE, STORED_TRIP), self.now)
         return report
 
-    def _transform(self) -> list[str]:
+    def _transform(self, dates: Dates | None = None) -> list[str]:
         marts = self.lake.marts
-        publish.build_marts(self.lake.trips.read(), marts)
+        publish.build_marts(self.lake.trips.read(), marts, dates)
         if self.mirror:
             publish.mirror_marts(marts, self.mirror)
         return list(marts)
 
     def _dq(self) -> dict[str, int]:
-        counts = (
-            publish.check_quality(self.lake.trips.read(), self.lake.warehouse)
-            .read()
-            .drop("trip_date")
-        )
-        return (
-            counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns))
-            .first()
-            .asDict()
-        )
+        table = publish.check_quality(self.lake.trips.read(), self.lake.warehouse)
+        totals = (F.sum(name).alias(name) for name in table.columns if name != "trip_date")
+        return table.read().agg(*totals).fillna(0).first().asDict()
 
     def _export(self) -> dict[str, int]:
         return publish.export_marts(self.lake.marts, self.lake.exports)

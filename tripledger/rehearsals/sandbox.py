@@ -16,7 +16,7 @@ from tripledger.session import configure
 from tripledger.sources.raw import Landing, RawLayer
 from tripledger.sources.snapshot import read_table
 from tripledger.sources.staged import StagedLayer
-from tripledger.sources.tables import DATE, DatedTable, Dates
+from tripledger.sources.tables import DATE, Dates, TripsTable
 
 # Derby reports that it has dropped a database by raising an error with this SQL state.
 DERBY_DROPPED = "08006"
@@ -91,9 +91,9 @@ class StoppingStagedLayer(StagedLayer):
         raise Interrupted("stopped after the first days")
 
 
-class StoppingTable(DatedTable):
+class StoppingTable(TripsTable):
     """Stops once the earliest date of a change is written."""
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> int:
         super().replace_dates(rows.where(F.col(DATE) == rows.agg(F.min(DATE)).first()[0]))
         raise Interrupted("stopped after the earliest date")

@@ -22,7 +22,7 @@ from tripledger.schemas import (
 )
 from tripledger.session import shuffle_width
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
-from tripledger.sources.tables import DatedTable
+from tripledger.sources.tables import DatedTable, TripsTable
 from tripledger.streaming import figures, layers
 from tripledger.streaming.batches import Progress, read_inbox
 
@@ -38,7 +38,7 @@ def stream_ingest_raw(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_stage_and_load(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
     """The trips table after a stream has staged and loaded raw files as they arrived."""
     lake = scratch_lake(spark)
-    raw, trips = lake.raw, lake.trips
+    raw, trips = lake.raw, TripsTable(lake.warehouse, TRIPS_TABLE, STORED_TRIP, keys_move=False)
     for delivery, batches in deliveries(read_table(spark, snapshot, "raw_trips")):
         days = raw.append(delivery)
         arrivals = raw.read_stream(**_in_batches(batches, sum(map(raw.file_count, days))))
@@ -51,7 +51,7 @@ def stream_stage_and_load(spark: SparkSession, snapshot: str, now: datetime = AS
 def stream_upsert_trips(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
     """The trips table after the staged rows were streamed into it, newer ones always winning."""
     lake = scratch_lake(spark, snapshot, "stg_trips")
-    trips = DatedTable(lake.warehouse, TRIPS_TABLE, layers.VERSIONED_TRIP)
+    trips = TripsTable(lake.warehouse, TRIPS_TABLE, layers.VERSIONED_TRIP)
     staged = read_table(spark, snapshot, "staged_batch")
     replay(staged, HANDED_OVER_TRIP, lake, partial(layers.upsert_staged, now=now), trips)
     return trips.read().select(*STORED_TRIP)

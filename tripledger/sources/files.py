@@ -77,9 +77,12 @@ class DayFolders:
             name.removeprefix(DAY_PREFIX) for name in self.folder.names(f"{DAY_PREFIX}*")
         )
 
+    def day_folder(self, day: date) -> Folder:
+        return self.folder / f"{DAY_PREFIX}{day}"
+
     def _load(self, reader: DataFrameReader, days: Iterable[date]) -> DataFrame:
         """Scan some days without listing the files of all the others."""
-        paths = [f"{self.folder.path}/{DAY_PREFIX}{day}" for day in days]
+        paths = [self.day_folder(day).path for day in days]
         return (reader.option("basePath", self.folder.path) if paths else reader).load(paths)
 
 

@@ -48,7 +48,7 @@ class RawLayer(DayFolders):
         self.columns = columns
 
     def file_count(self, day: date) -> int:
-        return (self.folder / f"{DAY_PREFIX}{day}").count(DATA_FILES)
+        return self.day_folder(day).count(DATA_FILES)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of some days, or of every folder. A line that is not JSON fails the job."""

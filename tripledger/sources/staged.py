@@ -1,5 +1,6 @@
 """The staging layer: one Parquet folder per day, always replaced whole."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
@@ -43,5 +44,19 @@ class StagedLayer(DayFolders):
         """Replace every day that `trips` has rows for. Days change only once all are computed."""
         replace_partitions(clustered_by(trips, "dt"), self.folder, "dt")
 
+    def mark_loaded(self, days: Sequence[date], address: str) -> None:
+        """Note that the table at `address` holds these days. Replacing a day ends its note."""
+        for folder in map(self.day_folder, days):
+            if not (folder / _note(address)).exists():
+                folder.mark(_note(address))
+
+    def days_loaded(self, address: str) -> list[date]:
+        """The days that have not changed since they were loaded into the table at `address`."""
+        return [day for day in self.days() if (self.day_folder(day) / _note(address)).exists()]
+
     def _scan(self, days: Sequence[date]) -> DataFrame:
         return self._load(self.spark.read.format("parquet").option("mergeSchema", True), days)
+
+
+def _note(address: str) -> str:
+    return f"_loaded-{hashlib.sha256(address.encode()).hexdigest()[:16]}"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import on_dates
-from tripledger.schemas import Columns, ddl
+from tripledger.schemas import KEY, Columns, ddl
 from tripledger.scratch import OwnFolder, write_and_reread
 from tripledger.sources.files import Folder, clustered_by, observed
 
@@ -86,14 +86,6 @@ class Table:
         rows.write.insertInto(self.name, overwrite=True)
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """How many stored rows an upsert replaced, and the old and new dates of all its keys."""
-
-    replaced: int
-    dates: frozenset[date | None] = frozenset()
-
-
 class DatedTable(Table):
     """A table partitioned by `trip_date`, so that a change rewrites only the dates it touches."""
 
@@ -115,75 +107,63 @@ class DatedTable(Table):
         """Replace the table's contents. The old rows stay until all new ones are computed."""
         self.replace_dates(rows, self.dates())
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
-        """Replace every date that `rows` has, and empty those of `dates` that it lacks."""
-        rows, metrics = observed(clustered_by(self._complete(rows), DATE), dates=distinct_dates())
+    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> int:
+        """Replace every date that `rows` has, empty the rest of `dates`, and count the rows."""
+        rows = clustered_by(self._complete(rows), DATE)
+        rows, metrics = observed(rows, dates=_date_labels(), count=F.count("*"))
         self._insert(rows)
         nothing = ", ".join("NULL" for name in self.columns if name != DATE)
-        for day in set(dates) - as_dates(metrics.get["dates"]):
+        for day in set(dates) - _as_dates(metrics.get["dates"]):
             label = f"'{day}'" if day else "NULL"
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({DATE} = {label}) "
                 f"SELECT {nothing} WHERE false"
             )
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Upsert:
-        """Insert new keys and replace known ones whole, even where that moves them to another date.
-
-        `rows` has one row per key and is read several times, so it should be a written table.
-        """
-        self._finish_pending()
-        found = rows.select(DATE, F.lit(0).alias("replaced"))
-        if self.dates():
-            known = self.read().select(*keys, DATE)
-            found = found.union(matching(known, rows, keys, "left_semi").select(DATE, F.lit(1)))
-        replaced = dict(found.groupBy(DATE).sum("replaced").collect())
-        self.exchange(replaced.keys(), keys, outgoing=rows, incoming=rows)
-        return Upsert(sum(replaced.values()), frozenset(replaced))
+        return metrics.get["count"]
 
     def revise(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
-        """`upsert` for keys that are unique within a date, so no other date need be searched."""
+        """Insert or replace rows by `keys`, which are unique within a date; return their dates."""
         dates = {row[0] for row in rows.select(DATE).distinct().collect()}
         self.exchange(dates, [DATE, *keys], outgoing=rows, incoming=rows)
         return dates
 
     def exchange(
         self, dates: Dates, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame
-    ) -> None:
+    ) -> int:
         """On `dates`, take out the rows with the keys of `outgoing` and put in `incoming`.
 
         Spark swaps partitions one after another, and a stop in between could lose stored rows.
         So the new contents are first written beside the table. If publishing them fails, the
-        next job that opens the table does it.
+        next job that opens the table does it. Returns the number of rows now on `dates`.
         """
         self._finish_pending()
         if self.dates().isdisjoint(dates):
-            self.replace_dates(incoming)
-            return
-        kept = matching(self.read_dates(dates), outgoing, keys, "left_anti")
+            return self.replace_dates(incoming)
+        kept = _without_keys(self.read_dates(dates), outgoing, keys)
         change = OwnFolder(self._pending, "change")
         contents, metrics = observed(
-            kept.unionByName(self._complete(incoming)), dates=distinct_dates()
+            kept.unionByName(self._complete(incoming)), dates=_date_labels()
         )
         try:
             contents = write_and_reread(contents, change / "rows")
         except Exception:
             change.remove()
             raise
-        emptied = set(dates) - as_dates(metrics.get["dates"])
+        emptied = set(dates) - _as_dates(metrics.get["dates"])
         for day in emptied:
             (change / "emptied").mark(str(day or UNDATED_FOLDER))
         change.mark("ready")
-        self.replace_dates(contents, emptied)
+        count = self.replace_dates(contents, emptied)
         change.mark("published")
         change.remove()
+        return count
 
     def _finish_pending(self) -> None:
         """Publish a change that an earlier job had ready when it stopped."""
         for change in (self._pending / name for name in self._pending.names()):
             if change.names("{ready,published}") == ["ready"]:
-                emptied = map(_from_label, (change / "emptied").names())
-                self.replace_dates(self.spark.read.parquet((change / "rows").path), set(emptied))
+                emptied = _as_dates((change / "emptied").names())
+                self.replace_dates(self.spark.read.parquet((change / "rows").path), emptied)
                 change.mark("published")
 
     def _register(self, columns: Columns) -> None:
@@ -196,18 +176,64 @@ class DatedTable(Table):
         self.spark.catalog.recoverPartitions(self.name)
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on `keys` in which null equals null."""
-    wanted = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
+@dataclass(frozen=True)
+class Upsert:
+    """How many keys an upsert added, and the dates that its keys had before or have now."""
+
+    inserted: int
+    dates: frozenset[date | None] = frozenset()
+
 
+class TripsTable(DatedTable):
+    """A table with one row per business key.
 
-def distinct_dates() -> Column:
-    """An aggregate for `as_dates`; a plain `collect_set` would skip the undated."""
+    A key that this library stages contains the start, so it never changes its date. Rows from
+    other tools can, so an upsert searches all dates for their keys unless `keys_move` is off.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, columns: Columns, keys_move: bool = True
+    ) -> None:
+        super().__init__(warehouse, name, columns)
+        self.keys_move = keys_move
+
+    @property
+    def address(self) -> str:
+        return self.folder.uri
+
+    def is_empty(self) -> bool:
+        return not self.dates()
+
+    def upsert(self, trips: DataFrame) -> Upsert:
+        """Insert new keys and replace known ones whole.
+
+        `trips` has one row per key and is read several times, so it should be a written table.
+        """
+        self._finish_pending()
+        stored = self.read().select(DATE, F.xxhash64(KEY).alias("hash"))
+        touched = trips.select(DATE)
+        if self.keys_move and not self.is_empty():
+            # An eighth of the bytes to shuffle; a false match only rewrites one more date.
+            hashes = trips.select(F.xxhash64(KEY).alias("hash"))
+            touched = touched.union(stored.join(hashes, "hash", "left_semi").select(DATE))
+        dates = frozenset(row[0] for row in touched.distinct().collect())
+        before = 0 if dates.isdisjoint(self.dates()) else self.read_dates(dates).count()
+        return Upsert(self.exchange(dates, [KEY], outgoing=trips, incoming=trips) - before, dates)
+
+
+def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join on `keys` in which null equals null."""
+    unwanted = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
+    same = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
+    return rows.join(unwanted, same, "left_anti")
+
+
+def _date_labels() -> Column:
+    """An aggregate: the distinct dates as folder names, as `collect_set` would skip a null."""
     return F.collect_set(F.coalesce(F.col(DATE).cast("string"), F.lit(UNDATED_FOLDER)))
 
 
-def as_dates(labels: Collection[str]) -> set[date | None]:
+def _as_dates(labels: Collection[str]) -> set[date | None]:
     return set(map(_from_label, labels))
 
 

@@ -10,14 +10,14 @@ from tripledger.functions.parsing import parse_time
 from tripledger.operators.cleaning import in_day_folders
 from tripledger.operators.conform import conform, last_per_key, with_key
 from tripledger.plans.ingest import guard_start_times
-from tripledger.plans.load import load_restaged
+from tripledger.plans.load import load_changes
 from tripledger.plans.stage import stage_days
-from tripledger.schemas import START, STORED_TRIP, Columns
+from tripledger.schemas import KEY, START, STORED_TRIP, Columns
 from tripledger.scratch import spooled
 from tripledger.sources.files import Folder
 from tripledger.sources.raw import RawLayer
 from tripledger.sources.staged import StagedLayer
-from tripledger.sources.tables import DatedTable
+from tripledger.sources.tables import TripsTable
 from tripledger.streaming.batches import Progress, drop_repeats
 
 # A table that takes streamed rows remembers which version of each key it holds.
@@ -51,7 +51,7 @@ def restage_and_load(
     arrivals: DataFrame,
     raw: RawLayer,
     staged: StagedLayer,
-    trips: DatedTable,
+    trips: TripsTable,
     progress: Progress,
     now: datetime | None = None,
 ) -> StreamingQuery:
@@ -62,29 +62,25 @@ def restage_and_load(
     """
 
     def restage(batch: DataFrame, _: int) -> None:
-        report = stage_days(raw, staged, [row.dt for row in batch.distinct().collect()])
-        load_restaged(staged, trips, now or datetime.now(timezone.utc), list(report.days))
+        stage_days(raw, staged, [row.dt for row in batch.distinct().collect()])
+        load_changes(staged, trips, now or datetime.now(timezone.utc))
 
     return progress.start(in_day_folders(arrivals.select("dt")), restage)
 
 
 def upsert_staged(
-    staged_rows: DataFrame, trips: DatedTable, progress: Progress, now: datetime | None = None
+    staged_rows: DataFrame, trips: TripsTable, progress: Progress, now: datetime | None = None
 ) -> StreamingQuery:
     """Upsert rows into a table of `VERSIONED_TRIP`, unless it holds a higher `stage_seq`."""
 
     def upsert(batch: DataFrame, _: int) -> None:
         # Rows mostly arrive in order, and then this filter skips nearly all stored files.
-        rivals = trips.read().where(F.col("stage_seq") >= batch.agg(F.min("stage_seq")).first()[0])
-        held = rivals.select(
-            F.col("business_key").alias("held_key"), F.col("stage_seq").alias("held_seq")
-        )
-        outdated = (F.col("business_key") == F.col("held_key")) & (
-            F.col("stage_seq") <= F.col("held_seq")
-        )
-        newer = last_per_key(batch).join(held, outdated, "left_anti")
+        held = trips.read().where(F.col("stage_seq") >= batch.agg(F.min("stage_seq")).first()[0])
+        sent = last_per_key(batch)
+        outdated = [sent[KEY] == held[KEY], sent["stage_seq"] <= held["stage_seq"]]
+        newer = sent.join(held, outdated, "left_anti")
         loaded_at = F.lit(now) if now else F.current_timestamp()
         with spooled(newer.withColumn("loaded_at", loaded_at).select(*VERSIONED_TRIP)) as rows:
-            trips.upsert(rows, ["business_key"])
+            trips.upsert(rows)
 
     return progress.start(with_key(conform(staged_rows)), upsert)
