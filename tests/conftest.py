@@ -16,9 +16,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             # Thousands of tiny jobs never earn back the optimizing compiler's work.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
                 " -Djdk.lang.Process.launchMechanism=VFORK"
             ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import dated
-from tripledger.functions.measures import EFFICIENCY_KPIS, kpis, trip_totals
+from tripledger.functions.measures import EFFICIENCY_KPIS, kpis, summed, trip_totals
 from tripledger.functions.text import is_known, or_unknown
-from tripledger.operators.networks import shortest_paths, stationary_shares
+from tripledger.operators.networks import EDGE, shortest_paths, stationary_shares
 from tripledger.operators.quantiles import exact_median
 from tripledger.schemas import AREA_FIELDS, DROPOFF, END, PICKUP, START
 from tripledger.scratch import materialize
@@ -22,9 +22,8 @@ def route_kpis(trips: DataFrame) -> DataFrame:
     """Trips, revenue, median fare and return traffic for each ordered pair of areas."""
     rides = dated(trips).withColumns({name: or_unknown(name) for name in ROUTE})
     both_ways = F.sum("trips").over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
-    returning = F.when(F.col(PICKUP) == F.col(DROPOFF), F.col("trips")).otherwise(
-        both_ways - F.col("trips")
-    )
+    own = F.col("trips")
+    returning = F.when(F.col(PICKUP) == F.col(DROPOFF), own).otherwise(both_ways - own)
     routes = (
         rides.groupBy(*ROUTE)
         .agg(*trip_totals())
@@ -56,32 +55,19 @@ def zone_hourly_balance(trips: DataFrame) -> DataFrame:
 
 def zone_flow_rank(trips: DataFrame) -> DataFrame:
     """The long-run share of time in each area of a taxi that keeps following passengers."""
-    flows = materialize(
-        between_known_areas(trips).groupBy(*ROUTE).count().toDF("source", "target", "weight")
-    )
-    none = F.lit(0).cast("bigint")
-    ends = F.stack(F.lit(2), "source", "weight", none, "target", none, "weight").alias(
-        "node", "out", "in"
-    )
-    areas = (
-        flows.select(ends)
-        .groupBy("node")
-        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
-    )
-    return areas.join(stationary_shares(flows), "node").toDF(
-        "community_area", "pickups", "dropoffs", "flow_rank"
-    )
+    flows = materialize(between_known_areas(trips).groupBy(*ROUTE).count().toDF(*EDGE))
+    leaving = flows.select("source", "weight", F.lit(0))
+    arriving = flows.select("target", F.lit(0), "weight")
+    ends = leaving.union(arriving).toDF("community_area", "pickups", "dropoffs")
+    areas = ends.groupBy("community_area").agg(*summed("pickups", "dropoffs"))
+    ranks = stationary_shares(flows).toDF("community_area", "flow_rank")
+    return areas.join(ranks, "community_area")
 
 
 def zone_travel_times(trips: DataFrame) -> DataFrame:
     """The quickest chain of median leg times between any two areas, beside the direct leg."""
-    rides = between_known_areas(trips).where(
-        (F.col("trip_seconds") > 0) & (F.col(PICKUP) != F.col(DROPOFF))
-    )
-    legs = materialize(
-        exact_median(rides, ROUTE, F.col("trip_seconds"), "weight").toDF(
-            "source", "target", "weight"
-        )
-    )
+    seconds = F.col("trip_seconds")
+    rides = between_known_areas(trips).where((seconds > 0) & (F.col(PICKUP) != F.col(DROPOFF)))
+    legs = materialize(exact_median(rides, ROUTE, seconds, "median").toDF(*EDGE))
     best = shortest_paths(legs).join(legs, ["source", "target"], "left")
     return best.toDF("from_area", "to_area", "best_seconds", "direct_seconds")

@@ -1,7 +1,5 @@
 """Revenue and efficiency over time, and across the dashboards' filters."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,14 +51,13 @@ def performance_trend(trips: DataFrame) -> DataFrame:
         sum_if(age == WEEK, "revenue").alias("week_before"),
     )
     month = Window.partitionBy(F.trunc("trip_date", "month")).orderBy("trip_date")
+    week_rate = rate(F.col("week_revenue"), hours(F.col("week_seconds")))
     calendar = calendar_of(days).join(figures, "trip_date", "left").fillna(0)
     return calendar.select(
         "trip_date",
         *kpis("total_trips", "total_revenue"),
         F.col("week_revenue").cast("double").alias("revenue_7d"),
-        rate(F.col("week_revenue"), hours(F.col("week_seconds"))).alias(
-            "revenue_per_active_hour_7d"
-        ),
+        week_rate.alias("revenue_per_active_hour_7d"),
         rate(F.col("revenue"), F.col("week_before")).alias("week_on_week_ratio"),
         F.sum("revenue").over(month).cast("double").alias("month_to_date_revenue"),
     )
@@ -113,6 +110,7 @@ def weekday_hour_efficiency(trips: DataFrame) -> DataFrame:
 def outlier_impact(trips: DataFrame) -> DataFrame:
     """Each day's revenue and efficiency with and without the trips that are flagged as outliers."""
     flagged = F.col("flagged")
+    clean_rate = rate(sum_if(~flagged, "revenue"), hours(sum_if(~flagged, "seconds")))
     return (
         dated(trips)
         .groupBy("trip_date", is_flagged().alias("flagged"))
@@ -124,9 +122,7 @@ def outlier_impact(trips: DataFrame) -> DataFrame:
             F.sum("revenue").cast("double").alias("total_revenue"),
             sum_if(flagged, "revenue").cast("double").alias("flagged_revenue"),
             rate(F.sum("revenue"), hours(F.sum("seconds"))).alias("revenue_per_active_hour"),
-            rate(sum_if(~flagged, "revenue"), hours(sum_if(~flagged, "seconds"))).alias(
-                "clean_revenue_per_active_hour"
-            ),
+            clean_rate.alias("clean_revenue_per_active_hour"),
         )
     )
 
@@ -141,25 +137,11 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
     # The cube multiplies rows by sixteen, so sums and taxis are each reduced first.
     totals = cells.groupBy(*filters).agg(*trip_totals()).cube(*filters).agg(*summed(*TOTALS))
     taxis = cells.where(is_known("taxi_id")).select(*filters, "taxi_id").distinct()
-    subsets = (
-        F.struct(
-            *(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(filters, choice))
-        )
-        for choice in product((True, False), repeat=len(filters))
-    )
-    # With a taxi's cells in one task, its sixteenfold repeats are removed without a shuffle.
-    active = (
-        taxis.repartition("taxi_id")
-        .select("taxi_id", F.inline(F.array(*subsets)))
-        .distinct()
-        .groupBy(*filters)
-        .agg(F.count("*").alias("taxis"))
-    )
+    active = taxis.cube(*filters).agg(F.count_distinct("taxi_id").alias("active_taxis"))
     return (
         totals.unionByName(active, allowMissingColumns=True)
         .groupBy(*filters)
-        .agg(*summed(*TOTALS, "taxis"))
-        .select(
-            *filters, *kpis(*EFFICIENCY_KPIS), F.coalesce("taxis", F.lit(0)).alias("active_taxis")
-        )
+        .agg(*summed(*TOTALS, "active_taxis"))
+        .select(*filters, *kpis(*EFFICIENCY_KPIS), "active_taxis")
+        .fillna({"active_taxis": 0})
     )

@@ -1,10 +1,10 @@
 """What the raw layer holds, and where its rows and revenue go on the way to the marts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.keys import key_text
-from tripledger.functions.measures import exact, exact_sum, sum_if
+from tripledger.functions.measures import exact_sum, kpis, revenue, sum_if, summed
 from tripledger.functions.parsing import parse_day, parse_number, parse_time
 from tripledger.functions.text import strip
 from tripledger.operators.cleaning import in_day_folders, key_trips, parse_trips
@@ -23,25 +23,16 @@ SKETCH_BITS = 16
 
 def stage_audit(raw: DataFrame) -> DataFrame:
     """Files, rows in, rows out and duplicates of each raw day; a null `dt` is the total."""
-    rows = key_trips(in_day_folders(raw))
-    keys = rows.groupBy("dt").agg(F.count_distinct(F.unhex("business_key")).alias("rows_out"))
-    files = rows.groupBy("dt").agg(
-        F.count_distinct("file_no").alias("files"), F.count("*").alias("rows_in")
-    )
-    counts = files.unionByName(keys, allowMissingColumns=True)
-    twice = counts.withColumn("dt", F.explode(F.array("dt", F.lit(None))))
-    total_of_nothing = raw.sparkSession.range(1, numPartitions=1).select(
-        F.lit(None).cast("date").alias("dt")
-    )
+    days = key_trips(in_day_folders(raw)).groupBy("dt")
+    read = days.agg(F.count_distinct("file_no").alias("files"), F.count("*").alias("rows_in"))
+    kept = days.agg(F.count_distinct(F.unhex("business_key")).alias("rows_out"))
+    # Each day counts for itself and for the total, which starts from zeros in case there are none.
+    counts = read.join(kept, "dt").withColumn("dt", F.explode(F.array("dt", F.lit(None))))
+    zeros = raw.sparkSession.sql("VALUES (NULL, 0, 0, 0)")
     return (
-        twice.unionByName(total_of_nothing, allowMissingColumns=True)
+        counts.union(zeros)
         .groupBy("dt")
-        .agg(
-            *(
-                F.coalesce(F.sum(name), F.lit(0)).alias(name)
-                for name in ("files", "rows_in", "rows_out")
-            )
-        )
+        .agg(*summed("files", "rows_in", "rows_out"))
         .withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
     )
 
@@ -49,15 +40,12 @@ def stage_audit(raw: DataFrame) -> DataFrame:
 def estimate_duplicates(raw: DataFrame) -> DataFrame:
     """Each raw day's distinct trips and share of duplicates, without shuffling any keys."""
     rows = F.count("*")
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("key_text", SKETCH_BITS))
-    return (
-        parse_trips(in_day_folders(raw))
-        .select("dt", key_text().alias("key_text"))
-        .groupBy("dt")
-        .agg(rows.alias("rows_in"), F.least(estimate, rows).alias("distinct_trips"))
-        .withColumn(
-            "duplicate_rate", (F.col("rows_in") - F.col("distinct_trips")) / F.col("rows_in")
-        )
+    distinct = F.least(F.hll_sketch_estimate(F.hll_sketch_agg("key_text", SKETCH_BITS)), rows)
+    keys = parse_trips(in_day_folders(raw)).select("dt", key_text().alias("key_text"))
+    return keys.groupBy("dt").agg(
+        rows.alias("rows_in"),
+        distinct.alias("distinct_trips"),
+        ((rows - distinct) / rows).alias("duplicate_rate"),
     )
 
 
@@ -65,34 +53,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """For each trip field, how many values staging turns to null and how many the load cuts."""
     field, text = F.col("field_name"), F.col("text")
     # Each check runs once per distinct value, weighted by how often that value occurs.
-    values = (
-        raw.unpivot([], list(TRIP_FIELDS), "field_name", "text")
-        .groupBy("field_name", "text")
-        .count()
-    )
-    every_field = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(TRIP_FIELDS))), F.lit(None), F.lit(0)
-    )
-
-    def rows_where(condition: Column) -> Column:
-        return sum_if(condition, "count")
+    values = raw.unpivot([], list(TRIP_FIELDS), "field_name", "text").groupBy(field, text).count()
+    every_field = F.explode(F.lit(list(TRIP_FIELDS)))
+    zeros = raw.sparkSession.sql("VALUES (NULL, 0)").select(every_field, "*")
 
     is_time, is_number = field.isin(*TIME_FIELDS), field.isin(*MEASURE_FIELDS, *CHARGE_FIELDS)
-    unreadable = (is_time & parse_time(text).isNull()) | (is_number & parse_number(text).isNull())
+    unparsed = (is_time & parse_time(text).isNull()) | (is_number & parse_number(text).isNull())
+    unreadable = sum_if(unparsed & (strip(text) != ""), "count")
     limit = F.coalesce(*(F.when(field == name, length) for name, length in TEXT_LIMITS.items()))
+    overlong = sum_if(F.length(strip(text)) > limit, "count")
     return (
-        values.union(every_field)
-        .groupBy("field_name")
+        values.union(zeros)
+        .groupBy(field)
         .agg(
             F.sum("count").alias("total_rows"),
-            rows_where(text.isNull()).alias("null_rows"),
-            rows_where(strip(text) == "").alias("blank_rows"),
-            F.when(is_time | is_number, rows_where(unreadable & (strip(text) != ""))).alias(
-                "unreadable_rows"
-            ),
-            F.when(limit.isNotNull(), rows_where(F.length(strip(text)) > limit)).alias(
-                "overlong_rows"
-            ),
+            sum_if(text.isNull(), "count").alias("null_rows"),
+            sum_if(strip(text) == "", "count").alias("blank_rows"),
+            F.when(is_time | is_number, unreadable).alias("unreadable_rows"),
+            F.when(limit.isNotNull(), overlong).alias("overlong_rows"),
             F.count(text).alias("distinct_values"),
             F.max(F.length(text)).alias("max_length"),
         )
@@ -108,38 +86,29 @@ def reconcile_with_marts(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("copies"),
             exact_sum("fare", "tips").alias("revenue"),
-            *(F.min_by(name, "ingest_seq").alias(name) for name in ("fare", "tips")),
-            F.max(START).alias(START),
-        )
-        # A key has at most one row per folder by now.
-        .withColumn(
-            "last_day", F.max(F.when(in_day, F.col("dt"))).over(Window.partitionBy("business_key"))
+            *(F.min_by(name, "ingest_seq").alias(name) for name in (START, "fare", "tips")),
         )
     )
-    first_fate = (
-        F.when(F.col("dt") < F.col("last_day"), "overwritten")
+    # A key has at most one row per folder by now.
+    last_day = F.max(F.when(in_day, F.col("dt"))).over(Window.partitionBy("business_key"))
+    fate = (
+        F.when(F.col("dt") < last_day, "overwritten")
         .when(F.col(START).isNull(), "undated")
         .otherwise("counted")
     )
-    first_revenue = exact("fare", "tips").cast(keys.schema["revenue"].dataType)
-    first_row = (first_fate, F.lit(1).cast("bigint"), first_revenue, F.lit(0) * first_revenue)
-    other_rows = (
-        F.lit("duplicate"),
-        F.col("copies") - 1,
-        F.col("revenue"),
-        F.lit(1) * first_revenue,
+    first_copy = F.struct("fate", F.lit(1).alias("rows"), revenue().alias("revenue"))
+    other_copies = F.struct(
+        F.lit("duplicate").alias("fate"),
+        (F.col("copies") - 1).alias("rows"),
+        (F.col("revenue") - revenue()).alias("revenue"),
     )
     return (
-        keys.select(
-            "dt",
-            F.stack(F.lit(2), *first_row, *other_rows).alias("fate", "rows", "gross", "elsewhere"),
-        )
+        keys.withColumn("fate", fate)
+        .select("dt", F.inline(F.array(first_copy, other_copies)))
         .where(F.col("rows") > 0)
         .groupBy("dt", F.when(in_day, F.col("fate")).otherwise("bad_folder").alias("fate"))
-        .agg(
-            F.sum("rows").alias("row_count"),
-            (F.sum("gross") - F.sum("elsewhere")).cast("double").alias("total_revenue"),
-        )
+        .agg(*summed("rows", "revenue"))
+        .select("dt", "fate", F.col("rows").alias("row_count"), *kpis("total_revenue"))
     )
 
 

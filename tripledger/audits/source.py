@@ -110,14 +110,13 @@ def lookback_tradeoff(
     for hours in lookback_hours:
         runs = _schedule(latest_starts, WatermarkPolicy(lookback=timedelta(hours=hours)))
         fetches = _fetches(runs)
+        missed = (fetches == 0) & _is_due(runs)
         outcomes.append(
             F.struct(
                 F.lit(hours).alias("lookback_hours"),
                 _total(fetches * F.col("rows")).alias("rows_fetched"),
                 _total(F.when(fetches > 0, F.col("records"))).alias("records_fetched"),
-                _total(F.when((fetches == 0) & _is_due(runs), F.col("records"))).alias(
-                    "records_missed"
-                ),
+                _total(F.when(missed, F.col("records"))).alias("records_missed"),
             )
         )
     # Bounds are whole seconds, so records alike in that and in their first run share a fate.

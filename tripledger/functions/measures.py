@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tripledger.schemas import OUTLIER_FLAGS
 
-EXACT = "decimal(38,8)"
-# Narrow enough that Spark can add a few such values without giving up decimal places.
+# One amount and a sum of them, narrow enough that adding a few gives up no decimal places.
 EXACT_TERM = "decimal(34,8)"
+EXACT = "decimal(36,8)"
 # Hundredths of values below this add up in 64 bits, even over four trillion trips.
 METER_LIMIT = 10_000
 

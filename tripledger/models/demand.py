@@ -41,14 +41,13 @@ def forecast_zones(trips: DataFrame, cutoff: date) -> DataFrame:
     history = dict(
         counts.where(age.between(1, HISTORY_DAYS)).groupBy("trip_date").sum("count").collect()
     )
+    baseline = sum_if(age.between(1, BASELINE_DAYS), "count") / BASELINE_DAYS
     share = sum_if(age.between(1, HISTORY_DAYS), "count") / max(sum(history.values()), 1)
     days = (
         F.struct(
             F.lit(coming).alias("trip_date"),
             sum_if(day == coming, "count").alias("actual_trips"),
-            (sum_if(age.between(1, BASELINE_DAYS), "count") / BASELINE_DAYS).alias(
-                "baseline_trips"
-            ),
+            baseline.alias("baseline_trips"),
             # The median of a Poisson count, which has the least absolute error.
             F.floor(share * city_trips + 1 / 3).cast("double").alias("forecast_trips"),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.parsing import parse_json_object
 from tripledger.functions.text import snake_case
-from tripledger.schemas import TRIP_FIELDS
+from tripledger.schemas import OUTLIER_FLAGS, OUTLIER_MEASURES, TRIP_FIELDS
 
 
 def is_delivered_file(file_name: Column) -> Column:
@@ -53,23 +53,37 @@ def daily_spellings(decoded: DataFrame) -> DataFrame:
         F.min("line_id").alias("line_id")
     )
     names = layouts.select("dt", "line_id", F.posexplode("names").alias("place", "name"))
+    seen_at = F.struct("line_id", "place")
     first_seen = [
-        F.min_by("name", F.when(F.col("snake_name") == field, F.struct("line_id", "place"))).alias(
-            field
-        )
+        F.min_by("name", F.when(F.col("snake_name") == field, seen_at)).alias(field)
         for field in TRIP_FIELDS
     ]
     named = names.withColumn("snake_name", snake_case(F.col("name")))
     return named.groupBy("dt").agg(F.struct(*first_seen).alias("spelling"))
 
 
-def align_fields(decoded: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Decoded lines as `dt`, `line_id`, the trip fields as text, and the rest in `other_fields`."""
-    fields = F.col("fields")
-    read_names = {field: F.col("spelling")[field] for field in TRIP_FIELDS}
-    return decoded.join(spellings, "dt", "left").select(
+def align_fields(decoded: DataFrame) -> DataFrame:
+    """Decoded lines as `dt`, `line_id`, the trip fields as text, and the rest in `other_fields`.
+
+    `sent` tells which measures the line's day has at all. `decoded` is evaluated twice.
+    """
+    fields, spelling = F.col("fields"), F.col("spelling")
+    read_names = F.array(*(spelling[field] for field in TRIP_FIELDS))
+    sent = (spelling[measure].isNotNull().alias(measure) for measure in OUTLIER_MEASURES)
+    # Sixteen names per calendar day, however many lines there are.
+    return decoded.join(F.broadcast(daily_spellings(decoded)), "dt", "left").select(
         "dt",
         "line_id",
-        *(fields[name].alias(field) for field, name in read_names.items()),
-        other_fields(fields, F.array(*read_names.values())).alias("other_fields"),
+        *(fields[spelling[field]].alias(field) for field in TRIP_FIELDS),
+        other_fields(fields, read_names).alias("other_fields"),
+        F.struct(*sent).alias("sent"),
     )
+
+
+def unflag_unsent_measures(trips: DataFrame) -> DataFrame:
+    """Make an outlier flag null, rather than false, on days that never sent its measure."""
+    flags = {
+        flag: F.when(F.col("sent")[measure], F.col(flag))
+        for flag, measure in zip(OUTLIER_FLAGS, OUTLIER_MEASURES)
+    }
+    return trips.withColumns(flags).drop("sent")

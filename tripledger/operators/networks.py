@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripledger.scratch import materialize
 from tripledger.sources.files import observed
 
+EDGE = ("source", "target", "weight")
 # A 2 MB matrix.
 MATRIX_LIMIT = 512
 FOLLOW_PROBABILITY = 0.85

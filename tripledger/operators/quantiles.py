@@ -64,12 +64,8 @@ def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: Column, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """`histogram_quantiles` of `value`, for each group that has a non-null one."""
-    values = rows.select(*keys, value.cast("double").alias("value")).where(
-        F.col("value").isNotNull()
-    )
-    return histogram_quantiles(
-        values.groupBy(*keys, "value").agg(F.count("*").alias("n")), keys, quantiles
-    )
+    values = rows.where(value.isNotNull()).groupBy(*keys, value.cast("double").alias("value"))
+    return histogram_quantiles(values.agg(F.count("*").alias("n")), keys, quantiles)
 
 
 def histogram_quantiles(

@@ -49,6 +49,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # One run generates several hundred classes, and a stream needs them again in every batch.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # With one user per application, all its sessions can share those classes.

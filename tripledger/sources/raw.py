@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tripledger.functions.dates import from_micros
 from tripledger.functions.parsing import parse_time
@@ -30,6 +31,8 @@ LINES_PER_FILE = 100_000
 STAMP = r',"ingest_seq":([0-9]+),"ingest_batch":[0-9]+\}\z'
 LOWEST_LINE_ID = -(2**62)
 
+Reader = DataFrameReader | DataStreamReader
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -69,21 +72,10 @@ class RawLayer(DayFolders):
         return to the top level, where the source sent them. Lines of other writers come before
         those, by file name and then place in the file.
         """
-
-        def scan(source: str) -> DataFrame:
-            files = self._load(
-                self.spark.read.format(source).option("pathGlobFilter", DATA_FILES), days
-            )
-            return files.withColumns(
-                {"file_name": F.col("_metadata.file_name"), "dt": F.col("dt").cast("date")}
-            )
-
-        files = with_position(
-            scan("binaryFile").select("dt", "file_name"), ["dt", "file_name"], "file_no"
-        )
-        lines = scan("text").withColumn(
-            "line_no", F.monotonically_increasing_id() % IDS_PER_PARTITION
-        )
+        files = self._scan_files("binaryFile", days).select("dt", "file_name")
+        files = with_position(files, ["dt", "file_name"], "file_no")
+        line_no = F.monotonically_increasing_id() % IDS_PER_PARTITION
+        lines = self._scan_files("text", days).withColumn("line_no", line_no)
         stamp = F.regexp_extract("value", STAMP, 1)
         as_sent = F.regexp_replace("value", rf'(?s)"other_fields":\{{(.*)\}}(?={STAMP})', "$1")
         by_file = F.col("file_no") * IDS_PER_PARTITION + F.col("line_no") + LOWEST_LINE_ID
@@ -96,9 +88,8 @@ class RawLayer(DayFolders):
 
     def append(self, rows: DataFrame) -> list[date]:
         """Add rows that already carry their folder `dt` and order of arrival; return their days."""
-        rows, metrics = observed(
-            clustered_by(rows, "dt"), folders=F.collect_set(F.col("dt").cast("string"))
-        )
+        folders = F.collect_set(F.col("dt").cast("string"))
+        rows, metrics = observed(clustered_by(rows, "dt"), folders=folders)
         self._write(rows)
         return dates_among(metrics.get["folders"])
 
@@ -109,16 +100,14 @@ class RawLayer(DayFolders):
         with `order` within a day. Besides columns, `order` may name `start`, the parsed start.
         """
         batch, first_seq = self._reserve_batch()
-        dated = records.withColumn("start", parse_time(F.col(START))).withColumn(
-            "dt", F.to_date("start")
+        timed = records.withColumn("start", parse_time(F.col(START)))
+        stamped = (
+            with_rising_id(timed.withColumn("dt", F.to_date("start")), ["dt", *order], "ingest_seq")
+            .withColumn("ingest_seq", F.col("ingest_seq") + first_seq)
+            .withColumn("ingest_batch", F.lit(batch))
         )
         stamped, metrics = observed(
-            with_rising_id(dated, ["dt", *order], "ingest_seq").withColumns(
-                {
-                    "ingest_seq": F.col("ingest_seq") + first_seq,
-                    "ingest_batch": F.lit(batch).cast("bigint"),
-                }
-            ),
+            stamped,
             rows=F.count("*"),
             days=F.collect_set("dt"),
             latest_start=F.unix_micros(F.max("start")),
@@ -156,12 +145,14 @@ class RawLayer(DayFolders):
         batch, next_seq = self.read().agg(F.max("ingest_batch"), F.max("ingest_seq") + 1).first()
         return max(batch or 0, 0), max(next_seq or 0, 0)
 
-    def _json(self, reader):
-        return (
-            reader.format("json")
-            .schema(ddl(self.columns))
-            .options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
-        )
+    def _json(self, reader: Reader) -> Reader:
+        declared = reader.format("json").schema(ddl(self.columns))
+        return declared.options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
+
+    def _scan_files(self, source: str, days: Sequence[date]) -> DataFrame:
+        reader = self.spark.read.format(source).option("pathGlobFilter", DATA_FILES)
+        origin = {"dt": F.col("dt").cast("date"), "file_name": F.col("_metadata.file_name")}
+        return self._load(reader, days).withColumns(origin)
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.partitionBy("dt").option("maxRecordsPerFile", LINES_PER_FILE)
