@@ -64,6 +64,12 @@ def test_a_failing_step_gives_a_failure_status(spark, lake, tmp_path, command):
     assert not lake.warehouse.folder.exists()
 
 
+@pytest.mark.parametrize("step", ["transform", "dq", "export"])
+def test_a_lake_that_was_never_loaded_publishes_nothing(lake, command, step):
+    assert command(step) == (1, None)
+    assert lake.root.names() == []
+
+
 @pytest.mark.parametrize("arguments", [["dance"], ["run"], ["run", "--from", "dance"], ["compact"]])
 def test_bad_commands_are_refused(command, arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tripledger.functions.dates import whole_second
 from tripledger.operators.cleaning import normalize_columns
 from tripledger.plans.compact import compact_raw
-from tripledger.plans.lake import Lake
+from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.plans.run import STEPS, Run, StepFailed, steps_from
 from tripledger.plans.stage import RECENT_DAYS, backfill
 from tripledger.plans.star import build_star
@@ -140,6 +140,7 @@ def _execute(options: argparse.Namespace, run: Run) -> Mapping[str, object]:
             target = Folder(lake.root.spark, options.target)
             return {"compact": compact_raw(lake.raw, target).days()}
         case "star":
+            lake.require(TRIPS_TABLE)
             return {"star": list(build_star(lake.trips.read(), lake.warehouse))}
         case step:
             return run.execute([step])

@@ -41,3 +41,9 @@ class Lake:
 
     def mart(self, name: str) -> DatedTable:
         return DatedTable(self.warehouse, name, MART_COLUMNS[name])
+
+    def require(self, *tables: str) -> None:
+        """Fail unless some job has created these tables, so a mistyped root publishes nothing."""
+        for name in tables:
+            if not (self.warehouse.folder / name).exists():
+                raise FileNotFoundError(f"{self.root.path} has no table {name}")

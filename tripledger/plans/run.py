@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.analytics.marts import MART_COLUMNS
 from tripledger.plans import ingest, load, publish, stage
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.schemas import STORED_TRIP
@@ -107,6 +108,7 @@ class Run:
         return report
 
     def _transform(self, dates: Dates | None = None) -> list[str]:
+        self.lake.require(TRIPS_TABLE)
         marts = self.lake.marts
         publish.build_marts(self.lake.trips.read(), marts, dates)
         if self.mirror:
@@ -114,9 +116,11 @@ class Run:
         return list(marts)
 
     def _dq(self) -> dict[str, int]:
+        self.lake.require(TRIPS_TABLE)
         table = publish.check_quality(self.lake.trips.read(), self.lake.warehouse)
         totals = (F.sum(name).alias(name) for name in table.columns if name != "trip_date")
         return table.read().agg(*totals).fillna(0).first().asDict()
 
     def _export(self) -> dict[str, int]:
+        self.lake.require(*MART_COLUMNS)
         return publish.export_marts(self.lake.marts, self.lake.exports)

@@ -18,8 +18,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so a fused stage above this would be interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Let even a small write use every core, as each day's file is slow to create.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late, so their state only grows and must not live on the heap.
@@ -36,6 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
     if is_local(spark):
         # The default of 200 would give every stream 200 state stores to open on one machine.
         sized["spark.sql.shuffle.partitions"] = str(2 * task_slots(spark))
+        # Local files are slow to create, so even a small write should use every core. On a
+        # cluster this would scatter it into thousands of files.
+        sized["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256b"
     for key, value in (PREFERRED_SETTINGS | sized).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

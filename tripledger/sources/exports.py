@@ -27,6 +27,7 @@ class CsvExports:
         """Replace an export with the rows of a stored table and return their number."""
         total = rows.count()
         files = rows.repartition(max(-(-total // ROWS_PER_FILE), 1))
+        files = files.sortWithinPartitions(rows.columns)
         files.write.options(**CSV_FORMAT).csv(self._path(name), mode="overwrite")
         return total
 
