@@ -195,3 +195,8 @@ def test_sums_are_exact_decimals(spark, amounts):
         spark, {"fare": "double", "tips": "double"}, [(float(a), None) for a in amounts] + [{}]
     )
     assert rows.agg(exact_sum("fare", "tips")).first()[0] == sum(map(Decimal, amounts))
+
+
+def test_an_amount_too_large_to_add_exactly_is_not_silently_left_out(spark):
+    with pytest.raises(Exception, match="an amount in fare does not fit"):
+        frame(spark, {"fare": "double"}, [(1.0,), (1e30,)]).agg(exact_sum("fare")).first()

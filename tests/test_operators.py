@@ -1,5 +1,6 @@
 """The distributed operators against brute force, with one group holding most rows."""
 
+from collections import Counter
 from itertools import groupby, pairwise
 from random import Random
 
@@ -87,6 +88,13 @@ def test_positions_have_no_gaps_even_among_equal_rows(spark, events):
     assert found == dict(enumerate(sorted(event[0] for event in events)))
 
 
+def test_copies_from_one_input_split_are_spread_over_tasks(spark):
+    copies = spark.range(0, 20_000, numPartitions=1).select((F.col("id") > 10).alias("key"))
+    numbered = ordering.with_rising_id(copies, ["key"], "id")
+    tasks = Counter(number // ordering.IDS_PER_PARTITION for _, number in rows_of(numbered))
+    assert max(tasks.values()) < 20_000 / 3
+
+
 def test_exact_quantiles_agree_with_numpy(spark):
     random = Random(5)
     groups = {

@@ -35,8 +35,9 @@ ALL_KPIS = (
 
 def exact(*names: str) -> Column:
     """The named columns of one row, added as decimals with null as 0."""
-    terms = (F.coalesce(name, F.lit(0)).cast(EXACT_TERM) for name in names)
-    return reduce(operator.add, terms)
+    too_large = F.raise_error(F.lit(f"an amount in {', '.join(names)} does not fit {EXACT_TERM}"))
+    terms = (F.coalesce(name, F.lit(0)).try_cast(EXACT_TERM) for name in names)
+    return reduce(operator.add, (F.coalesce(term, too_large) for term in terms))
 
 
 def revenue() -> Column:

@@ -24,9 +24,10 @@ IDS_PER_PARTITION = 2**33
 def with_rising_id(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort `rows` across tasks and add a unique id that rises with `order` but has gaps.
 
-    Ties go by input partition, which lets a flood of equal rows spread over several tasks.
+    Only exact copies may tie. Each row is tagged first, so that a flood of copies can spread over
+    several tasks, and it is tagged in sorted order, so that a retried task tags it the same.
     """
-    tagged = rows.withColumn("origin", F.spark_partition_id())
+    tagged = rows.sortWithinPartitions(*order).withColumn("origin", F.monotonically_increasing_id())
     ranged = tagged.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     return ranged.withColumn(name, F.monotonically_increasing_id()).drop("origin")
 

@@ -1,5 +1,6 @@
 """The streams rehearsed on whole tables, delivered out of order around a stop and restart."""
 
+import math
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -20,7 +21,6 @@ from tripledger.schemas import (
     TRIP_TEXT,
     Columns,
 )
-from tripledger.session import shuffle_width
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
 from tripledger.sources.tables import DatedTable, TripsTable
 from tripledger.streaming import figures, layers
@@ -105,8 +105,8 @@ def replay(
     """Deliver `table` in parts, and run `start(stream, *targets, progress)` after each."""
     inbox = lake.root / "inbox"
     for delivery, batches in deliveries(table):
-        files = delivery.select(*columns).repartition(max(shuffle_width(inbox.spark), 2 * batches))
-        files.write.parquet(inbox.path, mode="append")
+        writer = delivery.write.option("maxRecordsPerFile", math.ceil(delivery.count() / batches))
+        writer.parquet(inbox.path, mode="append")
         stream = read_inbox(inbox, columns, **_in_batches(batches, inbox.count("*.parquet")))
         start(stream, *targets, _progress(lake)).awaitTermination()
 
@@ -122,7 +122,7 @@ def deliveries(table: DataFrame) -> list[tuple[DataFrame, int]]:
 
 
 def _in_batches(batches: int, files: int) -> dict[str, str]:
-    return {"maxFilesPerTrigger": str(files // batches + 1)} if batches > 1 else {}
+    return {"maxFilesPerTrigger": str(max(math.ceil(files / batches), 1))}
 
 
 def _progress(lake: Lake) -> Progress:
