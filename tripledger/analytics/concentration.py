@@ -55,6 +55,7 @@ def revenue_concentration(trips: DataFrame) -> DataFrame:
         ["members", "amount"],
         (lacking > 0) & (lacking <= amount * 100),
     )
+    # Members at the crossing earned the same, so it takes the lack over that, rounded up.
     further = F.call_function("div", lacking - 1, F.col("value") * -100) + 1
     needed = crossing.select(
         *keys, (F.col("members_below") + further).alias(f"members_for_{MOST_PERCENT}_percent")

@@ -139,6 +139,7 @@ def occupied_hours(trips: DataFrame) -> DataFrame:
     )
 
     def coarsen(steps: DataFrame, keys: list[str], order: str) -> DataFrame:
+        """Join steps into one; a step's own peak rises by the net change of those before it."""
         before = F.sum("change").over(Window.partitionBy(*keys).orderBy(order)) - F.col("change")
         raised = steps.withColumn("peak_trips", before + F.col("peak_trips"))
         return raised.groupBy(*keys).agg(

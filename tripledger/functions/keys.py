@@ -5,13 +5,14 @@ corrected tip keeps its key, while a corrected fare makes a new key.
 """
 
 import operator
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripledger.functions.parsing import format_utc
 from tripledger.functions.text import strip
+from tripledger.session import built_once
 
 # The fields that identify a ride, in hashing order, and the text between them.
 KEY_FIELDS = (
@@ -66,7 +67,7 @@ def _fifteen_digits(number: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def key_text() -> Column:
     """The text that the key hashes, from a trip whose times and measures are already parsed."""
     start, end, taxi, pickup, dropoff, miles, fare = map(F.col, KEY_FIELDS)

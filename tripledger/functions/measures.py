@@ -6,12 +6,13 @@ Ratios are taken last.
 """
 
 import operator
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripledger.schemas import OUTLIER_FLAGS
+from tripledger.session import built_once
 
 # One amount and a sum of them, narrow enough that adding a few gives up no decimal places.
 EXACT_TERM = "decimal(34,8)"
@@ -45,7 +46,7 @@ def revenue() -> Column:
     return exact("fare", "tips")
 
 
-@cache
+@built_once
 def exact_sum(*names: str) -> Column:
     """The decimal sum of the named double columns over a group, with null as 0.
 
@@ -54,18 +55,16 @@ def exact_sum(*names: str) -> Column:
     """
     values = [F.coalesce(name, F.lit(0.0)) for name in names]
     hundredths = [F.rint(value * 100) for value in values]
-    usual = reduce(
-        operator.and_,
-        (
-            (F.abs(value) < METER_LIMIT) & (whole / 100 == value)
-            for value, whole in zip(values, hundredths)
-        ),
-    )
+    usual = reduce(operator.and_, map(_is_meter_reading, values))
     quick = F.sum(F.when(usual, reduce(operator.add, hundredths).cast("bigint")).otherwise(0))
     rest = F.coalesce(F.sum(F.when(~usual, exact(*names))), F.lit(0))
     return (quick * F.expr("0.01BD") + rest.cast(EXACT_TERM)).cast(EXACT)
 
 
+def _is_meter_reading(value: Column) -> Column:
+    return (F.abs(value) < METER_LIMIT) & (F.rint(value * 100) / 100 == value)
+
+
 def trip_totals() -> list[Column]:
     """The aggregates that reduce a group of trips to `TOTALS`."""
     return [
@@ -110,7 +109,7 @@ def kpis(*names: str) -> list[Column]:
     return [_kpi_formulas()[name].alias(name) for name in names]
 
 
-@cache
+@built_once
 def _kpi_formulas() -> dict[str, Column]:
     trips, earned, tips, seconds = map(F.col, TOTALS)
     return {

@@ -1,7 +1,5 @@
 """From raw text to staged trips: parse, key, deduplicate, derive and flag."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tripledger.functions.text import area_code, snake_case_header
 from tripledger.operators.groups import keep_first, keep_last
 from tripledger.operators.outliers import with_outlier_flags
 from tripledger.schemas import AREA_FIELDS, MEASURE_FIELDS, START, TIME_FIELDS
+from tripledger.session import built_once
 
 KEEP_RULES = {"first": keep_first, "last": keep_last}
 
@@ -39,7 +38,7 @@ def parse_trips(raw: DataFrame) -> DataFrame:
     return raw.withColumns(_parsed_fields())
 
 
-@cache
+@built_once
 def _parsed_fields() -> dict[str, Column]:
     parsers = {TIME_FIELDS: parse_time, MEASURE_FIELDS: parse_number, AREA_FIELDS: area_code}
     return {name: parse(F.col(name)) for names, parse in parsers.items() for name in names}

@@ -12,7 +12,7 @@ from tripledger.functions.parsing import parse_time
 from tripledger.plans.lake import Lake
 from tripledger.schemas import START
 from tripledger.scratch import session_folder
-from tripledger.session import configure
+from tripledger.session import configure, side_by_side
 from tripledger.sources.raw import Landing, RawLayer
 from tripledger.sources.snapshot import read_table
 from tripledger.sources.staged import StagedLayer
@@ -25,7 +25,8 @@ DERBY_DROPPED = "08006"
 def scratch_lake(spark: SparkSession, snapshot: str = "", *tables: str) -> Lake:
     """A new lake that holds the named tables of the snapshot, each in the layer it came from."""
     lake = Lake(session_folder(configure(spark), "lake"))
-    for name in tables:
+
+    def lay_out(name: str) -> None:
         rows = read_table(spark, snapshot, name)
         match name:
             case "ingest_state":
@@ -38,6 +39,8 @@ def scratch_lake(spark: SparkSession, snapshot: str = "", *tables: str) -> Lake:
                 lake.trips.overwrite(rows)
             case _:
                 raise ValueError(f"a lake has no layer for {name}")
+
+    side_by_side(spark, lay_out, tables)
     return lake
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -27,17 +28,23 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, even a small write or a single large day should use every core. On a cluster
+# these sizes would scatter a table into very many files.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256b",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the owner has left unset."""
-    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+    slots = task_slots(spark)
+    preferred = dict(PREFERRED_SETTINGS)
+    preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(slots)
     if is_local(spark):
-        # The default of 200 would give every stream 200 state stores to open on one machine.
-        sized["spark.sql.shuffle.partitions"] = str(2 * task_slots(spark))
-        # Local files are slow to create, so even a small write should use every core. On a
-        # cluster this would scatter it into thousands of files.
-        sized["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "256b"
-    for key, value in (PREFERRED_SETTINGS | sized).items():
+        # The default of 200 partitions would give every stream 200 state stores to open.
+        preferred |= ONE_MACHINE_SETTINGS | {"spark.sql.shuffle.partitions": str(2 * slots)}
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     for key, value in REQUIRED_SETTINGS.items():
@@ -58,10 +65,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         # Recording a Python call site for every column expression slows planning down.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.appName("tripledger").config(
-        map={**defaults, **(settings or {})}
-    )
-    return configure(builder.getOrCreate())
+    builder = SparkSession.builder.appName("tripledger")
+    return configure(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -80,6 +85,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Reuse a large column expression, which takes hundreds of JVM calls, while its JVM lives."""
+    in_jvm = cache(lambda _gateway, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: in_jvm(SparkContext._gateway, *arguments))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
