@@ -1,4 +1,5 @@
 import json
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +7,7 @@ import pytest
 
 from tests.support import NOW, rows_of, source_frame, write_lines
 from tripledger import scratch
+from tripledger.analytics.marts import DAILY
 from tripledger.cli import main
 from tripledger.plans.lake import TRIPS_TABLE
 from tripledger.plans.run import STEPS, Run, StepFailed
@@ -82,6 +84,16 @@ def test_an_unknown_step_is_refused_before_any_runs(spark, lake):
     assert lake.raw.days() == []
 
 
+def test_starts_at_the_ends_of_the_calendar_do_not_break_a_run(spark, lake, tmp_path):
+    ancient = (json.dumps({START: f"0001-01-01T00:00:00{zone}"}) for zone in ("Z", "+05:30"))
+    write_lines(tmp_path / "raw/dt=0001-01-01/part-1.jsonl.gz", *ancient)
+    source = source_frame(spark, "9999-12-31T23:59:59", "9999-12-31T23:59:59-06:00")
+    reports = Run(lake, NOW, source).execute()
+    assert (reports["ingest"].rejected_rows, reports["dq"]["total_trips"]) == (1, 3)
+    exported = lake.exports.read(DAILY.name, DAILY.columns)
+    assert rows_of(exported, "trip_date") == [(date.min,), (date.max,)]
+
+
 def test_a_failed_load_keeps_earlier_steps_and_publishes_nothing(spark, lake):
     with pytest.raises(StepFailed) as failure:
         Run(

@@ -24,7 +24,10 @@ END_OF_TEXT = "end-of-text-5f0c1d7e"
 
 def parse_time(text: Column) -> Column:
     """An ISO-8601 time as a moment. No zone means UTC, and a bare date is its midnight."""
-    return F.when(text.rlike(rf"^{DAY_FORM}(?:{CLOCK_FORM})?\z"), text.try_cast("timestamp"))
+    moment = text.try_cast("timestamp")
+    # An offset can push a time in the first or last year off the calendar.
+    on_calendar = text.between("0002", "9999") | ~F.year(moment).isin(0, 10_000)
+    return F.when(text.rlike(rf"^{DAY_FORM}(?:{CLOCK_FORM})?\z") & on_calendar, moment)
 
 
 def parse_day(text: Column) -> Column:

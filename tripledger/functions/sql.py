@@ -16,7 +16,9 @@ def stripped(text: str) -> str:
 
 def parsed_time(text: str) -> str:
     form = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"
-    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    moment = f"try_cast({text} AS TIMESTAMPTZ)"
+    readable = f"regexp_full_match({text}, '{form}') AND year({moment}) BETWEEN 1 AND 9999"
+    return f"CASE WHEN {readable} THEN {moment} END"
 
 
 def parsed_day(text: str) -> str:
