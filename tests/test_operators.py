@@ -44,9 +44,7 @@ def test_the_kept_copy_wins_whole(spark):
 
 
 def test_group_totals(spark, events):
-    found = with_group_totals(
-        frame(spark, EVENT, events), "key", "step", total=(F.sum, F.col("amount"))
-    )
+    found = with_group_totals(frame(spark, EVENT, events), "key", total=F.sum("amount"))
     expected = {
         (*event, sum(e[2] for e in history)) for history in histories(events) for event in history
     }

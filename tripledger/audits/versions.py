@@ -7,9 +7,9 @@ from tripledger.functions.measures import exact, exact_sum
 from tripledger.functions.text import strip_to_null
 from tripledger.operators.cleaning import in_day_folders, key_trips
 from tripledger.operators.components import connected_components
-from tripledger.operators.groups import with_group_totals
+from tripledger.operators.groups import GroupTable, with_group_totals
 from tripledger.schemas import START
-from tripledger.scratch import materialize
+from tripledger.scratch import Workspace, materialize
 
 DAY_KEY = ["dt", "business_key"]
 # The values outside the key that the source is known to correct.
@@ -89,28 +89,39 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     """Each raw row's real trip: all rows chained to it by a shared business key or trip id.
 
     The rows of a key collapse into one node, named by its first `ingest_seq`. Only ids seen
-    under several keys make links, so the search runs on a small part of the layer.
+    under several keys make links, so the search runs on a small part of the layer. Groups are
+    sized from their keys, and the raw rows are joined only once, at the end.
     """
     rows = materialize(
         _identified(raw).select("ingest_seq", F.unhex("business_key").alias("key"), "trip_id")
     )
-    rows = materialize(
-        with_group_totals(rows, "key", "ingest_seq", node=(F.min, F.col("ingest_seq"))).drop("key")
-    )
-    ids = rows.where(F.col("trip_id").isNotNull()).select("trip_id", "node").distinct()
-    links = with_group_totals(ids, "trip_id", "node", first_node=(F.min, F.col("node")))
-    roots = connected_components(links, "node", "first_node")
-    grouped = rows.join(roots, "node", "left").select(
-        "ingest_seq", "node", F.coalesce("root", "node").alias("group_id")
-    )
-    sized = with_group_totals(
-        grouped,
-        "group_id",
-        "ingest_seq",
-        group_rows=(F.sum, F.lit(1)),
-        group_keys=(F.sum, (F.col("ingest_seq") == F.col("node")).cast("int")),
-    )
-    return sized.select("ingest_seq", "group_id", "group_rows", "group_keys")
+    with Workspace(raw.sparkSession) as work:
+        spellings = work.store(
+            rows.groupBy("key", "trip_id").agg(
+                F.min("ingest_seq").alias("first_row"), F.count("*").alias("rows")
+            )
+        )
+        nodes = spellings.groupBy("key").agg(
+            F.min("first_row").alias("node"),
+            F.sum("rows").alias("key_rows"),
+            F.count("*").alias("load"),
+        )
+        nodes = GroupTable(nodes, "key", store=work.store)
+        ids = spellings.where(F.col("trip_id").isNotNull())
+        ids = work.store(nodes.attach_to(ids).select("trip_id", "node"))
+        reused = ids.groupBy("trip_id").agg(F.min("node").alias("peer"), F.count("*").alias("load"))
+        reused = GroupTable(reused.where(F.col("load") > 1), "trip_id", store=work.store)
+        roots = connected_components(reused.attach_to(ids), "node", "peer", work.store)
+        keys = work.store(
+            nodes.rows.join(roots, "node", "left").select(
+                "key", "key_rows", F.coalesce("root", "node").alias("group_id")
+            )
+        )
+        keys = with_group_totals(
+            keys, "group_id", work.store, group_rows=F.sum("key_rows"), group_keys=F.count("*")
+        )
+        grouped = GroupTable(keys, "key", "key_rows").attach_to(rows)
+    return grouped.select("ingest_seq", "group_id", "group_rows", "group_keys")
 
 
 def _identified(raw: DataFrame) -> DataFrame:

@@ -7,50 +7,64 @@ number of passes grows with the logarithm of the longest chain, and the links ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.operators.groups import with_group_totals
-from tripledger.scratch import materialize
+from tripledger.operators.groups import GroupTable, with_group_totals
+from tripledger.scratch import Store, Workspace, materialize
+from tripledger.sources.files import observed
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """`node` and `root`, the lowest node of its component, for every linked node but the roots."""
+def connected_components(
+    links: DataFrame, left: str, right: str, store: Store = materialize
+) -> DataFrame:
+    """`node` and `root`, the lowest node of its component, for every linked node but the roots.
+
+    Each pass removes the tables of the one before, and only the result is left with `store`.
+    """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("peer"))
-    edges = materialize(edges.where(F.col("node") != F.col("peer")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.select("node", F.col("peer").alias("root"))
+    with Workspace(links.sparkSession) as work:
+        edges = work.store(edges.where(F.col("node") != F.col("peer")).distinct())
+        while True:
+            with Workspace(work.spark) as step:
+                nodes, settled = _neighbourhoods(edges, step.store)
+                if settled:
+                    return store(edges.select("node", F.col("peer").alias("root")))
+                joined = work.store(_small_star(step.store(_large_star(edges, nodes)), step.store))
+            work.free(edges)
+            edges = joined
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "peer", "peer", "node").alias("node", "peer"))
 
 
-def _with_lowest_peer(edges: DataFrame) -> DataFrame:
-    return with_group_totals(edges, "node", "peer", lowest=(F.min, F.col("peer")))
+def _neighbourhoods(edges: DataFrame, store: Store) -> tuple[GroupTable, bool]:
+    """Each node's lowest neighbour, and whether every component is a star around its lowest node.
+
+    That is so when no node with a lower neighbour has any other neighbour.
+    """
+    nodes = (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("load"), F.min("peer").alias("lowest"))
+    )
+    nodes, seen = observed(
+        nodes, unsettled=F.count_if((F.col("lowest") < F.col("node")) & (F.col("load") > 1))
+    )
+    return GroupTable(nodes, "node", store=store), not seen.get["unsettled"]
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: GroupTable) -> DataFrame:
     """Every node points its higher neighbours at the lowest node it knows."""
-    upward = _with_lowest_peer(_both_ways(edges)).where(F.col("peer") > F.col("node"))
+    upward = nodes.attach_to(edges.select(F.col("peer").alias("node"), F.col("node").alias("high")))
     return upward.select(
-        F.col("peer").alias("node"), F.least("node", "lowest").alias("peer")
+        F.col("high").alias("node"), F.least("node", "lowest").alias("peer")
     ).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Every node points itself and its lower neighbours at the lowest of them."""
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
     return (
-        _with_lowest_peer(edges)
+        with_group_totals(edges, "node", store, lowest=F.min("peer"))
         .select(moved.alias("node"), F.col("lowest").alias("peer"))
         .distinct()
     )
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    degrees = (
-        _both_ways(edges)
-        .groupBy("node")
-        .agg(F.count("*").alias("peers"), F.min("peer").alias("lowest"))
-    )
-    return degrees.where((F.col("lowest") < F.col("node")) & (F.col("peers") > 1)).isEmpty()

@@ -5,11 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.scratch import Store, materialize
 from tripledger.session import shuffle_width
+from tripledger.sources.files import observed
 
 # An aggregate that can also combine its own partial results (sum, min or max), and its input.
 Mergeable = tuple[Callable[[Column], Column], Column]
 
+# A group of so few rows cannot hold up a task, however small the table.
+SMALL_GROUP_ROWS = 100
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
     """Each key's whole row with the lowest `order`, and `copies`, the key's number of rows."""
@@ -42,18 +47,44 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Mergeable) -> DataFrame:
+class GroupTable:
+    """A stored table with one row per group, ready to be joined back to the groups' rows.
+
+    Its column `load` says how many rows each group has. A group is hot if it would fill over a
+    quarter of an average task, so there are at most four per shuffle partition. Only those are
+    broadcast, and their rows stay where they are; all other rows meet their group in one shuffle.
+    """
+
+    def __init__(
+        self, groups: DataFrame, key: str, load: str = "load", store: Store = materialize
+    ) -> None:
+        groups, seen = observed(groups, total=F.sum(load), most=F.max(load))
+        self.key = key
+        self.rows = store(groups)
+        share = (seen.get["total"] or 0) // (4 * shuffle_width(groups.sparkSession))
+        limit = max(share, SMALL_GROUP_ROWS)
+        self.hot = self.rows.where(F.col(load) > limit) if (seen.get["most"] or 0) > limit else None
+
+    def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of `rows` with their groups on the non-null key.
+
+        `rows` is evaluated twice if some group is hot.
+        """
+        if self.hot is None:
+            return rows.join(self.rows, self.key, how)
+        hot = F.broadcast(self.hot)
+        others = rows.join(hot, self.key, "left_anti").join(self.rows, self.key, how)
+        return others.unionByName(rows.join(hot, self.key))
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, store: Store = materialize, /, **totals: Column
+) -> DataFrame:
     """Attach aggregates of each row's group, as a window over the non-null `key` would.
 
-    Each group is salted by `spread_by`, a column that varies within it. Only the shards'
-    partial results meet in one task, and they rejoin the rows shard by shard. `rows` is
-    evaluated twice.
+    `rows` is evaluated up to three times, so it should be a stored table or cheap to compute.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession)))
-    salted = rows.withColumn("salt", salt)
-    shards = salted.groupBy(key, "salt").agg(
-        *(merge(value).alias(name) for name, (merge, value) in totals.items())
+    groups = rows.groupBy(key).agg(
+        F.count("*").alias("group_load"), *(total.alias(name) for name, total in totals.items())
     )
-    group = Window.partitionBy(key)
-    merged = {name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()}
-    return salted.join(shards.withColumns(merged), [key, "salt"]).drop("salt")
+    return GroupTable(groups, key, "group_load", store).attach_to(rows).drop("group_load")

@@ -78,7 +78,7 @@ def pages_read(responses: DataFrame) -> DataFrame:
     """The landed pages of every pull and the one page at which it stopped."""
     stopping = F.when(F.col("outcome") != LANDED, F.col("page_no"))
     pages = materialize(_judge_pages(responses))
-    pages = with_group_totals(pages, "pull_id", "page_no", last_page=(F.min, stopping))
+    pages = with_group_totals(pages, "pull_id", last_page=F.min(stopping))
     return pages.where(F.col("page_no") <= F.col("last_page")).drop("last_page")
 
 

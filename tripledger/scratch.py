@@ -6,7 +6,7 @@ size, so a later join broadcasts it only if it really is small.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from tripledger.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A way to write rows down and scan them instead: `materialize` or `Workspace.store`.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class OwnFolder(Folder):
     """A folder made just now under a fresh name: the only kind that this library removes."""
@@ -60,11 +63,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_reread(rows, session_folder(rows.sparkSession, "table") / "rows")
 
 
+class Workspace:
+    """The intermediate tables of one job. Those that it still has go when its block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now and once. They may belong to another session."""
+        folder = OwnFolder(shared_folder(self.spark), "tripledger-spool")
+        try:
+            table = write_and_reread(rows, folder / "rows")
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned, ahead of the others."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
 @contextmanager
 def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, but the files go when the block ends. Another session can read them."""
-    folder = OwnFolder(shared_folder(reader or rows.sparkSession), "tripledger-spool")
-    try:
-        yield write_and_reread(rows, folder / "rows")
-    finally:
-        folder.remove()
+    with Workspace(reader or rows.sparkSession) as work:
+        yield work.store(rows)

@@ -21,6 +21,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long jobs are chains of written tables; a finished step's shuffle files only fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers live outside the heap, and hold a batch several times over while decoding it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams accept rows however late, so their state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,8 +74,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_slots(spark: SparkSession) -> int:
