@@ -1,10 +1,13 @@
 """A small convolutional text classifier in NumPy.
 
 The network is that of Kim, "Convolutional Neural Networks for Sentence Classification" (2014):
-word embeddings, filters of several widths, each filter's maximum over the text, and a logistic
-output. Words are known only by their 32-bit hashes.
+word embeddings, filters of several widths, max pooling over the text, and a logistic output. Each
+filter keeps its few highest responses (k-max pooling), so that one ambiguous word can be told from
+repeated abuse. A word is known by two 32-bit hashes: its own, and that of its first letters, which
+it shares with its other inflections.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Sequence
@@ -15,6 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 _WORD = re.compile(r"\w+")
 
+_STEM_LETTERS = 5
+
 # A longer text is convolved in pieces of so many words, which bounds memory and changes nothing.
 _PIECE_WORDS = 1 << 15
 
@@ -23,9 +28,10 @@ _PIECE_WORDS = 1 << 15
 class NetworkSettings:
     """The shape of the network, and its training by Adagrad on batches with both labels alike."""
 
-    dimensions: int = 8
+    dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks: int = 3
     steps: int = 400
     batch: int = 32
     rate: float = 0.1
@@ -36,10 +42,10 @@ class NetworkSettings:
 
 @dataclass
 class TextNetwork:
-    """Row `i + 1` of `embeddings` belongs to `hashes[i]`; row 0, all zero, to any other word.
+    """Row `i + 1` of `embeddings` belongs to `hashes[i]`; row 0, all zero, to any other hash.
 
-    `filters` has a row per position and dimension of the widest window. A narrower filter is zero
-    beyond its width, so one product applies them all.
+    `filters` has a column per filter and a row per input of the widest window. A narrower filter
+    is zero beyond its width, so one product applies them all. `output` has a row per peak.
     """
 
     hashes: np.ndarray
@@ -49,43 +55,49 @@ class TextNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
-    @property
-    def span(self) -> int:
-        return len(self.filters) // self.embeddings.shape[1]
-
     def score(self, text: str | None) -> float:
         """How likely the whole text has label 1, from 0 to 1; 0 if it has no words."""
         rows = self.rows(word_hashes(text))
         return self.chance(self.pool(rows)[0]) if len(rows) else 0.0
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
-        """The embedding row of each word."""
+        """The embedding row of each hash."""
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int32)
-        after = np.searchsorted(self.hashes, hashes, side="right")
-        return np.where(self.hashes[after - 1] == hashes, after, 0).astype(np.int32)
+            return np.zeros(hashes.shape, np.int32)
+        # Searching is several times faster for ascending values.
+        distinct, places = np.unique(hashes, return_inverse=True)
+        after = np.searchsorted(self.hashes, distinct, side="right").astype(np.int32)
+        return (after * (self.hashes[after - 1] == distinct))[places].reshape(hashes.shape)
 
     def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest rectified response, and the rows of the window that gave it."""
-        windows = sliding_window_view(np.append(rows, [0] * self.span), self.span)
-        peaks = np.full(len(self.output), -np.inf, np.float32)
-        places = np.zeros(len(self.output), np.int64)
+        """By peak and filter: the highest rectified responses, and the windows that gave them."""
+        peaks, filters = self.output.shape
+        width, each = len(self.filters) // self.embeddings.shape[1], np.arange(filters)
+        windows = sliding_window_view(np.append(rows, [0] * (width + 2 * peaks)), width)[::2]
+        heights, places = [], []
         for start in range(0, len(windows), _PIECE_WORDS):
             piece = self.embeddings.take(windows[start : start + _PIECE_WORDS], axis=0)
             responses = self.filters.T @ piece.reshape(len(piece), -1).T
-            highest = responses.max(axis=1)
-            places = np.where(highest > peaks, start + responses.argmax(axis=1), places)
-            peaks = np.maximum(peaks, highest)
-        return np.maximum(peaks + self.filter_bias, 0), windows[places]
+            for _ in range(peaks):
+                place = responses.argmax(axis=1)
+                heights.append(responses[each, place])
+                places.append(start + place)
+                responses[each, place] = -np.inf
+        heights, places = np.array(heights), np.array(places)
+        best = np.argsort(-heights, axis=0, kind="stable")[:peaks], each
+        return np.maximum(heights[best] + self.filter_bias, 0), windows[places[best]]
 
     def chance(self, pooled: np.ndarray) -> float:
-        return float(0.5 + 0.5 * np.tanh(float(pooled @ self.output + self.output_bias[0]) / 2))
+        logit = float((pooled * self.output).sum() + self.output_bias[0])
+        return 0.5 + 0.5 * math.tanh(logit / 2)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """The hash of each word of a text, whatever its case."""
+    """A row for each word of a text, whatever its case: its hash, and the hash of its stem."""
     words = _WORD.findall((text or "").casefold())
-    return np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words))
+    forms = map(str.encode, words + [word[:_STEM_LETTERS] for word in words])
+    hashes = np.fromiter(map(zlib.crc32, forms), np.uint32, 2 * len(words))
+    return np.column_stack([hashes[: len(words)], ~hashes[len(words) :]])
 
 
 def train_network(
@@ -94,63 +106,71 @@ def train_network(
     """Fit a network to texts labelled 0 or 1. Without both labels it scores every text as 0."""
     random = np.random.default_rng(settings.seed)
     hashed = [[word_hashes(text) for text, label in examples if label == side] for side in (0, 1)]
-    network = _initial_network(hashed, settings, random)
+    hashes, texts, positive = _count_texts(hashed)
+    network = _initial_network(hashes, settings, random)
     if not all(hashed):
         network.output_bias[:] = -np.inf
         return network
 
-    texts = [[network.rows(hashes) for hashes in side] for side in hashed]
+    rows = [[network.rows(text) for text in side] for side in hashed]
+    usual = positive.sum() / (texts.sum() + 1)
+    # In training a text does not count towards its own words, just as a new text will not.
+    unbiased = [_leaning(positive - label, texts - 1, usual) for label in (0, 1)]
     trainer = _Adagrad(network, settings)
     for _ in range(settings.steps):
         batch = []
-        for label in (0, 1) * (settings.batch // 2):
-            rows = texts[label][random.integers(len(texts[label]))]
-            batch.append((rows * (random.random(len(rows)) >= settings.word_dropout), label))
-        trainer.step(batch)
+        for label, side in enumerate(rows):
+            network.embeddings[1:, 0] = unbiased[label]
+            for index in random.integers(len(side), size=settings.batch // 2):
+                kept = random.random(side[index].shape) >= settings.word_dropout
+                pooled, windows = network.pool(side[index] * kept)
+                error = network.chance(pooled) - label
+                batch.append((error, pooled, windows, network.embeddings[windows]))
+        trainer.step(*map(np.array, zip(*batch)))
+    network.embeddings[1:, 0] = _leaning(positive, texts, usual)
     return network
 
 
-def _initial_network(
-    hashed: Sequence[Sequence[np.ndarray]], settings: NetworkSettings, random: np.random.Generator
-) -> TextNetwork:
-    """Random weights, but for a first dimension that says how far a word leans towards label 1.
+def _count_texts(hashed: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The hashes that two or more texts have, how many do, and how many of those have label 1."""
+    sides = [np.concatenate([np.empty(0, np.uint32), *map(np.unique, side)]) for side in hashed]
+    hashes, texts = np.unique(np.concatenate(sides), return_counts=True)
+    positive = np.bincount(np.searchsorted(hashes, sides[1]), minlength=len(hashes))
+    return hashes[texts > 1], texts[texts > 1], positive[texts > 1]
+
+
+def _leaning(positive: np.ndarray, texts: np.ndarray, usual: float) -> np.ndarray:
+    """The first dimension of every embedding: how far its word leans to label 1, from 0 to 1.
 
-    Only the window that wins a maximum learns. From a purely random start that is seldom the
-    telling one, and the network memorises rare words instead.
+    It is the lower Wilson bound of the word's share of such texts, beyond the `usual` share. Only
+    the windows that win a maximum learn. From a purely random start those are seldom the telling
+    ones, and the network would memorise rare words instead.
     """
-    hashes, leaning = _word_leanings(hashed)
-    embeddings = random.normal(0, 0.02, (len(hashes) + 1, settings.dimensions))
-    embeddings[0], embeddings[1:, 0] = 0, leaning
+    positive = np.clip(positive, 0, texts)
+    bound = (positive + 2 - 2 * np.sqrt(positive * (texts - positive) / texts + 1)) / (texts + 4)
+    return np.maximum(bound - usual, 0) / (1 - usual)
+
 
+def _initial_network(
+    hashes: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+) -> TextNetwork:
+    """Small random weights, with every filter responding to the leaning of its first word."""
+    embeddings = random.normal(0, 0.02, (len(hashes) + 1, settings.dimensions))
+    embeddings[0] = 0
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    filters = random.normal(0, 0.1, (widths.max(), settings.dimensions, len(widths)))
-    filters[0, 0] += 1 / widths
+    filters = random.normal(0, 0.1, (widths.max(), 2 * settings.dimensions, len(widths)))
+    filters[0, :: settings.dimensions] += 1 / widths
     filters *= np.arange(widths.max())[:, None, None] < widths
     weights = (
         embeddings,
         filters.reshape(-1, len(widths)),
         np.zeros(len(widths)),
-        random.normal(0.1, 0.1, len(widths)),
+        random.normal(0.05, 0.05, (settings.peaks, len(widths))),
         np.zeros(1),
     )
     return TextNetwork(hashes, *(array.astype(np.float32) for array in weights))
 
 
-def _word_leanings(hashed: Sequence[Sequence[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of two or more texts, and a cautious estimate from 0 to 1 of their leaning.
-
-    It is the lower Wilson bound of the share of a word's texts that have label 1, as far as that
-    exceeds the share for all words together.
-    """
-    sides = [np.concatenate([np.empty(0, np.uint32), *map(np.unique, side)]) for side in hashed]
-    hashes, texts = np.unique(np.concatenate(sides), return_counts=True)
-    positive = np.bincount(np.searchsorted(hashes, sides[1]), minlength=len(hashes))
-    usual = len(sides[1]) / (texts.sum() + 1)
-    bound = (positive + 2 - 2 * np.sqrt(positive * (texts - positive) / texts + 1)) / (texts + 4)
-    leaning = np.maximum(bound - usual, 0) / (1 - usual)
-    return hashes[texts > 1], leaning[texts > 1]
-
-
 class _Adagrad:
     """Back-propagation of the log loss. Each weight's steps shrink with its past gradients."""
 
@@ -162,19 +182,19 @@ class _Adagrad:
         # Starting from 1, a word that is seldom met takes only small steps.
         self.embedding_squares = np.ones_like(network.embeddings)
 
-    def step(self, batch: Sequence[tuple[np.ndarray, int]]) -> None:
+    def step(
+        self, errors: np.ndarray, pooled: np.ndarray, windows: np.ndarray, inputs: np.ndarray
+    ) -> None:
+        """Learn from a batch: each text's error, peaks, and their windows' rows and embeddings."""
         network = self.network
-        pooled, windows = map(np.array, zip(*(network.pool(rows) for rows, _ in batch)))
-        errors = np.array([network.chance(row) for row in pooled]) - [label for _, label in batch]
-        at_peaks = errors[:, None] * network.output * (pooled > 0)
-        inputs = network.embeddings[windows].reshape(*pooled.shape, -1)
+        at_peaks = errors[:, None, None] * network.output * (pooled > 0)
         gradients = (
-            np.einsum("tf,tfi->if", at_peaks, inputs) * self.in_width,
-            at_peaks.sum(axis=0),
-            errors @ pooled,
+            np.einsum("tpf,tpfi->if", at_peaks, inputs.reshape(*pooled.shape, -1)) * self.in_width,
+            at_peaks.sum(axis=(0, 1)),
+            np.einsum("t,tpf->pf", errors, pooled),
             errors.sum(keepdims=True),
         )
-        self._move_embeddings(windows.ravel(), at_peaks[:, :, None] * network.filters.T)
+        self._move_embeddings(windows.ravel(), at_peaks[..., None] * network.filters.T)
         for weights, squares, gradient in zip(self.dense, self.squares, gradients):
             squares += gradient**2
             weights -= self.settings.rate * gradient / np.sqrt(squares)
