@@ -43,8 +43,12 @@ _WORD_CHARACTER = r"[\p{L}\p{M}]"
 _NOT_NAMES = "|".join(OPENERS + [word.title() for word in NUMBER_WORDS])
 _NAME_PART = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{_NOT_NAMES})(?!{_WORD_CHARACTER})){_WORD_CHARACTER}++"
 
-# A name of up to three capitalised words, another word, a number, or a currency or percent sign.
-TOKEN = rf"{_NAME_PART}(?: {_NAME_PART}){{0,2}}|{_WORD_CHARACTER}++|\d(?:[\d.,]*\d)?|[$€£¥%]"
+# A name has up to three capitalised words. It is put between two marks before the case is folded.
+_NAME = rf"(?=\p{{Lu}})(?<!{_WORD_CHARACTER}){_NAME_PART}(?: {_NAME_PART}){{0,2}}"
+_MARK = "\x01"
+
+# A word, a marked name, a number, or a currency or percent sign.
+_TOKEN = rf"{_WORD_CHARACTER}++|{_MARK}[^{_MARK}]++{_MARK}|\d(?:[\d.,]*\d)?|[$€£¥%]"
 
 # In a template a slot is one of these codes, and any other word is its hash.
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -111,13 +115,11 @@ def drop_contaminated(
 
 
 def _template_code(token: Column) -> Column:
-    word = F.lower(token)
-    is_number = F.ascii(token).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS)
     return (
-        F.when(token.rlike(f"^{_NAME_PART}"), NAME)
-        .when(is_number, NUMBER)
-        .when(word.isin(UNITS), UNIT)
-        .otherwise(F.xxhash64(word))
+        F.when(token.startswith(_MARK), NAME)
+        .when(token.between("0", ":") | token.isin(NUMBER_WORDS), NUMBER)
+        .when(token.isin(UNITS), UNIT)
+        .otherwise(F.xxhash64(token))
     )
 
 
@@ -126,8 +128,10 @@ def _is_slot(code: Column) -> Column:
 
 
 def _templates(texts: DataFrame, owner: str) -> DataFrame:
-    """Each text's `tokens` as written, and their codes in `template`."""
-    tokens = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(TOKEN), 0)
+    """Each text's `tokens` in lower case, and their codes in `template`."""
+    plain = F.replace(F.coalesce("text", F.lit("")), F.lit(_MARK), F.lit(" "))
+    marked = F.regexp_replace(plain, _NAME, f"{_MARK}$0{_MARK}")
+    tokens = F.regexp_extract_all(F.lower(marked), F.lit(_TOKEN), 0)
     # A generator's output is computed once, where the optimizer would copy a plain expression.
     split = texts.select(owner, F.explode(F.array(tokens)).alias("tokens"))
     return split.withColumn("template", F.explode(F.array(F.transform("tokens", _template_code))))
@@ -143,7 +147,7 @@ def _windows(templates: DataFrame) -> DataFrame:
     places = templates.withColumn("at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
     codes = F.slice("template", "at", "width")
     words = reduce(F.array_remove, (NUMBER, NAME, UNIT), codes)
-    values = F.lower(F.array_join(F.slice("tokens", "at", "width"), " "))
+    values = F.slice("tokens", "at", "width")
     by_template = 3 * F.size(words) >= F.col("width")
     return places.withColumn(
         "key", F.when(by_template, F.xxhash64(codes)).otherwise(F.xxhash64(values))
@@ -164,9 +168,7 @@ def _matches(probes: DataFrame, item_windows: DataFrame) -> DataFrame:
         "*", F.posexplode("originals").alias("step", "original")
     )
     here = F.col("at") + F.col("step") - 1
-    slot = F.struct(
-        F.lower("original").alias("original"), F.lower(F.col("tokens")[here]).alias("value")
-    )
+    slot = F.struct("original", F.col("tokens")[here].alias("value"))
     return matched.select(
         "document",
         "item",
