@@ -54,15 +54,18 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str | None) -> str:
     """The article of one page."""
-    page = _ScoredPage(*parse_page(html or "", ADVERT_WORDS))
+    elements, blocks = parse_page(html or "", ADVERT_WORDS)
+    page = _ScoredPage(elements, blocks, _furniture(elements))
+    if menus := page.link_lists():
+        page = _ScoredPage(elements, page.blocks, menus)
     if not page.blocks:
         return ""
     kept = page.descendants(page.with_siblings(page.best_container()))
     return "\n".join(block.text for block in page.blocks if block.element in kept)
 
 
-def _furniture(elements: list[Element]) -> list[bool]:
-    """Whether each element is, or lies in, a menu, notice, advert, comment or the like."""
+def _furniture(elements: list[Element]) -> set[int]:
+    """The elements that are, or lie in, a menu, notice, advert, comment or the like."""
     wrappers, page_forms = {0}, {0}
     for place in reversed(range(len(elements))):
         element = elements[place]
@@ -71,24 +74,24 @@ def _furniture(elements: list[Element]) -> list[bool]:
         if place in page_forms or element.tag in ("article", "h1"):
             page_forms.add(element.parent)
 
-    furniture, in_article = [False], [False]
+    furniture, in_article = set(), [False]
     for place, element in enumerate(elements[1:], 1):
         in_article.append(in_article[element.parent] or element.tag == "article")
         marks = (element.labels & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
         if place in page_forms:
             # Some sites put the whole page in a form, and an article's header holds its title.
             marks -= {"form", "header"} if in_article[place] else {"form"}
-        furniture.append(furniture[element.parent] or (bool(marks) and place not in wrappers))
+        if element.parent in furniture or (marks and place not in wrappers):
+            furniture.add(place)
     return furniture
 
 
 class _ScoredPage:
     """The blocks outside furniture and, for each element, the totals of those under it."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
-        furniture = _furniture(elements)
+    def __init__(self, elements: list[Element], blocks: list[Block], furniture: set[int]) -> None:
         self.elements = elements
-        self.blocks = [block for block in blocks if not furniture[block.element]]
+        self.blocks = [block for block in blocks if block.element not in furniture]
         self.length, self.linked, self.points, self.received = (
             [0.0] * len(elements) for _ in range(4)
         )
@@ -117,6 +120,15 @@ class _ScoredPage:
     def link_density(self, place: int) -> float:
         return self.linked[place] / (self.length[place] or 1)
 
+    def link_lists(self) -> set[int]:
+        """Lists that are mostly links, and all under them. They must not discredit an article."""
+        menus = set()
+        for place, element in enumerate(self.elements):
+            is_menu = element.tag in ("ul", "ol") and self.link_density(place) > MENU_LINKS
+            if is_menu or element.parent in menus:
+                menus.add(place)
+        return menus
+
     def is_marked(self, place: int) -> bool:
         element = self.elements[place]
         return element.tag in ARTICLE_TAGS or not element.labels.isdisjoint(ARTICLE_WORDS)
@@ -160,12 +172,10 @@ class _ScoredPage:
         return self.points[place] >= max(SIBLING_POINTS, SIBLING_SHARE * self.points[best])
 
     def descendants(self, roots: set[int]) -> set[int]:
-        """The roots and all under them, but for lists and boxes that are mostly links."""
+        """The roots and all under them, but for boxes that are mostly links."""
         kept = set(roots)
         for place, element in enumerate(self.elements):
-            is_menu = element.tag in ("ul", "ol", "div", "section", "table") and (
-                self.link_density(place) > MENU_LINKS
-            )
-            if element.parent in kept and not is_menu:
+            is_box = element.tag in ("div", "section", "table")
+            if element.parent in kept and not (is_box and self.link_density(place) > MENU_LINKS):
                 kept.add(place)
         return kept

@@ -29,6 +29,7 @@ ENDED_BY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile("<[A-Za-z/!]")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as `has-sidebar` or `tag-social` say what is near an element, not what it is.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
@@ -61,6 +62,8 @@ def parse_page(html: str, unwanted_inline: set[str]) -> tuple[list[Element], lis
     An inline element with a class, id or role word among `unwanted_inline` counts as unseen.
     """
     builder = _TreeBuilder(unwanted_inline)
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     # The parser rejects an unknown `<![...]>`, which a browser takes for a comment.
     builder.feed(html.replace("<![", "<!-["))
     builder.close()
