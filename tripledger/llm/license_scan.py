@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.corpus import document_key
-from tripledger.llm.license_templates import TEMPLATES
+from tripledger.llm.license_templates import NO_LICENSE, TEMPLATES
 
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 SENTENCE_BREAK = r"\n|[.!?] "
 
-# Templates are broadcast, so more text than this is refused. All published licences need half.
+# Templates are broadcast, so more text than this is refused.
 MOST_TEMPLATE_CHARACTERS = 10_000_000
 
 
@@ -64,7 +64,8 @@ def scan_licenses(
             F.max("dice").alias("dice"),
         )
     )
-    found = closest.groupBy("document", "license").agg(F.max("dice").alias("dice"))
+    named = closest.where(F.col("license") != NO_LICENSE)
+    found = named.groupBy("document", "license").agg(F.max("dice").alias("dice"))
     return found.select("document", "document.doc_id", "license", "dice")
 
 

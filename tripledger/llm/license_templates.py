@@ -3,6 +3,9 @@
 They are short licences in full, the standard notices of long ones, and one-sentence statements.
 """
 
+# The name for wordings that several licences share, and that therefore point to none.
+NO_LICENSE = ""
+
 # The names by which a statement refers to each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -144,3 +147,4 @@ def _wordings(identifier: str) -> list[str]:
 
 
 TEMPLATES = {identifier: _wordings(identifier) for identifier in NAMES | TEXTS}
+TEMPLATES[NO_LICENSE] = [BSD_DISCLAIMER]
