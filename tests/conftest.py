@@ -13,7 +13,7 @@ from tripledger.sources.files import Folder
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[{os.environ.get('TEST_CPUS', '*')}]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot of about ten thousand realistic trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
