@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby, pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from tripledger.operators import ordering
 from tripledger.operators.cleaning import normalize_columns
 from tripledger.operators.components import connected_components
 from tripledger.operators.conform import conform, last_per_key, with_key
-from tripledger.operators.groups import keep_first, keep_last, with_group_totals
+from tripledger.operators.groups import GroupTable, keep_first, keep_last, with_group_totals
 from tripledger.operators.networks import shortest_paths, stationary_shares
 from tripledger.operators.outliers import with_outlier_flags
 from tripledger.operators.quantiles import exact_quantiles
@@ -51,6 +52,12 @@ def test_group_totals(spark, events):
     assert set(rows_of(found, *EVENT, "total")) == expected
 
 
+def test_only_hot_groups_are_broadcast(spark, events):
+    groups = GroupTable(frame(spark, EVENT, events).groupBy("key").count(), "key", "count")
+    assert rows_of(groups.hot, "key") == [("h",), ("y",)]
+    assert GroupTable(spark.range(900).groupBy("id").count(), "id", "count").hot is None
+
+
 def test_running_aggregates_carry_over_slices(spark, events):
     amount = F.col("amount")
     found = ordering.with_preceding(
@@ -144,21 +151,39 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
-@pytest.mark.parametrize("matrix_limit", [0, 10])
-def test_shortest_paths(spark, matrix_limit):
+def test_shortest_paths(spark):
     legs = [("a", "b", 1.0), ("b", "c", 1.0), ("c", "d", 1.5), ("a", "d", 9.0), ("b", "a", 5.0)]
-    found = rows_of(shortest_paths(frame(spark, EDGE, legs), matrix_limit))
+    found = rows_of(shortest_paths(frame(spark, EDGE, legs)))
     assert {source + target: length for source, target, length in found} == {
         "ab": 1, "ac": 2, "ad": 3.5, "ba": 5, "bc": 1, "bd": 2.5, "cd": 1.5,
     }
 
 
-@pytest.mark.parametrize("matrix_limit", [0, 10])
-def test_stationary_shares_with_a_dead_end(spark, matrix_limit):
+def test_stationary_shares_with_a_dead_end(spark):
     edges = frame(spark, EDGE, [("a", "b", 3.0), ("a", "c", 1.0), ("b", "c", 1.0)])
     step = 0.05 + 0.85 * np.array([[0, 0.75, 0.25], [0, 0, 1], [1 / 3] * 3])
     expected = dict(zip("abc", np.linalg.matrix_power(step, 500)[0]))
-    assert dict(rows_of(stationary_shares(edges, matrix_limit))) == pytest.approx(expected)
+    assert dict(rows_of(stationary_shares(edges))) == pytest.approx(expected)
+
+
+def test_a_city_of_one_way_rings_matches_matrix_algebra_and_leaves_only_its_results(spark):
+    random, areas = np.random.default_rng(4), 77
+    present = np.roll(np.eye(areas, dtype=bool), 1, axis=1) | (random.random((areas, areas)) < 0.01)
+    weights = present * random.uniform(1, 9, present.shape)
+    edges = frame(spark, EDGE, [(str(a), str(b), weights[a, b]) for a, b in np.argwhere(present)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    step = 0.15 / areas + 0.85 * weights / weights.sum(axis=1, keepdims=True)
+    shares = {str(area): share for area, share in enumerate(np.linalg.matrix_power(step, 999)[0])}
+    assert dict(rows_of(stationary_shares(edges))) == pytest.approx(shares, rel=1e-9)
+
+    lengths = np.where(present, weights, np.inf)
+    for via in range(areas):
+        lengths = np.minimum(lengths, lengths[:, [via]] + lengths[[via]])
+    found = {(int(a), int(b)): length for a, b, length in rows_of(shortest_paths(edges))}
+    assert found == pytest.approx({at: n for at, n in np.ndenumerate(lengths) if at[0] != at[1]})
+    assert len(set(shared.iterdir()) - before) == 2
 
 
 def test_the_first_of_colliding_columns_wins(spark):

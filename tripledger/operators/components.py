@@ -27,9 +27,8 @@ def connected_components(
                 nodes, settled = _neighbourhoods(edges, step.store)
                 if settled:
                     return store(edges.select("node", F.col("peer").alias("root")))
-                joined = work.store(_small_star(step.store(_large_star(edges, nodes)), step.store))
-            work.free(edges)
-            edges = joined
+                joined = _small_star(step.store(_large_star(edges, nodes)), step.store)
+                edges = work.replace(edges, joined)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

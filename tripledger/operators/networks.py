@@ -1,128 +1,71 @@
 """Walks and shortest paths on a table of `source`, `target` and positive `weight`.
 
-A city's areas make a network of a few dozen nodes however many trips were summed into it.
-Iterating over that in Spark would cost hundreds of tiny jobs, so a network that is checked to be
-within `matrix_limit` nodes is solved as a matrix. A larger one is solved with joins.
+Both join the table with itself again and again, and each pass doubles the length of the walks that
+it accounts for. The table fills up to one row per connected pair, which suits networks whose nodes
+are few beside the data summed into them, such as the areas of a city.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.scratch import materialize
+from tripledger.operators.groups import with_group_totals
+from tripledger.scratch import Workspace, materialize
 from tripledger.sources.files import observed
 
 EDGE = ("source", "target", "weight")
-# A 2 MB matrix.
-MATRIX_LIMIT = 512
 FOLLOW_PROBABILITY = 0.85
 TOLERANCE = 1e-12
+# After so many doublings, all but `TOLERANCE` of the walkers have jumped.
+DOUBLINGS = math.ceil(math.log2(math.log(TOLERANCE, FOLLOW_PROBABILITY)))
 
 
-def stationary_shares(edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFrame:
+def stationary_shares(edges: DataFrame) -> DataFrame:
     """PageRank: each `node`'s `share` of the steps of a walker that follows edges by weight.
 
-    Now and then, and always at a dead end, the walker jumps to any node instead.
+    Now and then, and always at a dead end, the walker jumps to any node instead. Shares are in
+    proportion to the visits of one walker per node before their first jump. Rows with a null source
+    hold the visits of the first n steps, and the others the chances of walks of exactly n steps.
     """
-    nodes = _few_nodes(edges, matrix_limit)
-    if nodes is None:
-        return _shares_by_joins(edges)
-    weights = _matrix(edges, nodes, absent=0.0)
-    leaving = weights.sum(axis=1, keepdims=True)
-    moves = np.divide(weights, leaving, out=np.zeros_like(weights), where=leaving > 0)
-    visits = np.linalg.solve(np.eye(len(nodes)) - FOLLOW_PROBABILITY * moves.T, np.ones(len(nodes)))
-    shares = {"node": pa.array(nodes, pa.string()), "share": visits / (visits.sum() or 1)}
-    return edges.sparkSession.createDataFrame(pa.table(shares))
-
-
-def shortest_paths(edges: DataFrame, matrix_limit: int = MATRIX_LIMIT) -> DataFrame:
+    weight, is_visit = F.col("weight"), F.col("source").isNull()
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("target")).distinct()
+    with Workspace(edges.sparkSession) as work:
+        leaving = with_group_totals(edges, "source", work.store, leaving=F.sum(weight))
+        moves = leaving.withColumn("weight", FOLLOW_PROBABILITY * weight / F.col("leaving"))
+        starts = nodes.withColumn("weight", F.lit(1.0))
+        walks = work.store(moves.select(*EDGE).unionByName(starts, allowMissingColumns=True))
+        for _ in range(DOUBLINGS):
+            longer = _chained(walks, weight * F.col("onward")).union(walks.where(is_visit))
+            summed = longer.groupBy("source", "target").agg(F.sum(weight).alias("weight"))
+            summed, seen = observed(summed, visits=F.sum(F.when(is_visit, weight)))
+            walks = work.replace(walks, summed)
+        share = (weight / (seen.get["visits"] or 1)).alias("share")
+        return materialize(walks.where(is_visit).select(F.col("target").alias("node"), share))
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """`source`, `target` and the least total `distance`, for different nodes with any path."""
-    nodes = _few_nodes(edges, matrix_limit)
-    if nodes is None:
-        return _paths_by_joins(edges)
-    distances = _matrix(edges, nodes, absent=math.inf)
-    for via in range(len(nodes)):
-        distances = np.minimum(distances, distances[:, [via]] + distances[[via], :])
-    np.fill_diagonal(distances, math.inf)
-    sources, targets = np.nonzero(np.isfinite(distances))
-    names = pa.array(nodes, pa.string())
-    paths = {
-        "source": names.take(sources),
-        "target": names.take(targets),
-        "distance": distances[sources, targets],
-    }
-    return edges.sparkSession.createDataFrame(pa.table(paths))
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-
-
-def _few_nodes(edges: DataFrame, limit: int) -> list[str] | None:
-    """All nodes if there are at most `limit`, else None."""
-    nodes = _nodes(edges).take(limit + 1)
-    return sorted(row.node for row in nodes) if len(nodes) <= limit else None
-
-
-def _matrix(edges: DataFrame, nodes: list[str], absent: float) -> np.ndarray:
-    place = {node: index for index, node in enumerate(nodes)}
-    matrix = np.full((len(nodes), len(nodes)), absent)
-    for edge in edges.collect():
-        matrix[place[edge.source], place[edge.target]] = edge.weight
-    return matrix
-
-
-def _shares_by_joins(edges: DataFrame) -> DataFrame:
-    """Start one walker per node and add up their visits until nearly all of them have jumped."""
-    leaving = materialize(edges.groupBy("source").agg(F.sum("weight").alias("leaving")))
-    chance = FOLLOW_PROBABILITY * F.col("weight") / F.col("leaving")
-    moves = materialize(
-        edges.join(leaving, "source").select(
-            F.col("source").alias("node"), "target", chance.alias("chance")
-        )
-    )
-    step = _nodes(edges).withColumns({"walking": F.lit(1.0), "visits": F.lit(1.0)})
-    while True:
-        step, metrics = observed(step, walking=F.sum("walking"), visits=F.sum("visits"))
-        state = materialize(step)
-        if metrics.get["walking"] <= TOLERANCE * metrics.get["visits"]:
-            return state.select("node", (F.col("visits") / metrics.get["visits"]).alias("share"))
-        moved = F.col("walking") * F.col("chance")
-        arrivals = state.join(moves, "node").select("target", moved, moved)
-        step = (
-            state.withColumn("walking", F.lit(0.0))
-            .union(arrivals)
-            .groupBy("node")
-            .agg(F.sum("walking").alias("walking"), F.sum("visits").alias("visits"))
-        )
-
-
-def _paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all sources, extending only the paths that the last pass improved."""
-    onward = edges.select(
-        F.col("source").alias("target"), F.col("target").alias("beyond"), "weight"
-    )
-    step = edges.select(
-        "source",
-        "target",
-        F.col("weight").cast("double").alias("distance"),
-        F.lit(True).alias("fresh"),
-    )
-    while True:
-        paths = materialize(step.where(F.col("source") != F.col("target")))
-        fresh = paths.where("fresh")
-        if fresh.isEmpty():
-            return paths.drop("fresh")
-        longer = fresh.join(onward, "target").select(
-            "source", "beyond", F.col("distance") + F.col("weight"), "fresh"
-        )
-        step = (
-            paths.withColumn("fresh", F.lit(False))
-            .union(longer)
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("distance", "fresh")).alias("best"))
-            .select("source", "target", "best.*")
-        )
+    weight, apart = F.col("weight"), F.col("source") != F.col("target")
+    with Workspace(edges.sparkSession) as work:
+        paths = work.store(edges.where(apart).select("source", "target", weight.cast("double")))
+        while True:
+            detours = _chained(paths, weight + F.col("onward")).where(apart)
+            best = (
+                paths.withColumn("known", weight)
+                .unionByName(detours, allowMissingColumns=True)
+                .groupBy("source", "target")
+                .agg(F.min(weight).alias("weight"), F.min("known").alias("known"))
+            )
+            # Adding the same legs in another order can save a rounding error, which is no gain.
+            gains = F.col("known").isNull() | (weight < F.col("known") * (1 - TOLERANCE))
+            best, seen = observed(best, gains=F.count_if(gains))
+            paths = work.replace(paths, best.select(*EDGE))
+            if not seen.get["gains"]:
+                return materialize(paths.withColumnRenamed("weight", "distance"))
+
+
+def _chained(walks: DataFrame, combined: Column) -> DataFrame:
+    """Every walk continued by another, whose weight `combined` finds in `onward`."""
+    continued = walks.join(walks.toDF("target", "beyond", "onward"), "target")
+    return continued.select("source", "beyond", combined).toDF(*EDGE)

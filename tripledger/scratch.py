@@ -87,6 +87,12 @@ class Workspace:
         self._folders[table] = folder
         return table
 
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store `rows`, the next pass of a loop, and then free the `table` they came from."""
+        stored = self.store(rows)
+        self.free(table)
+        return stored
+
     def free(self, *tables: DataFrame) -> None:
         """Remove tables that `store` returned, ahead of the others."""
         for table in tables:
