@@ -84,6 +84,30 @@ def test_the_forecast_beats_the_four_week_average(spark, sample):
     assert error < (found.baseline_trips - found.actual_trips).abs().sum()
 
 
+def test_the_forecasts_actuals_and_baseline_are_plain_counts(spark, sample, history):
+    area = history[PICKUP].fillna("").replace("", "unknown")
+    daily = history.groupby([area, "trip_date"]).size()
+    recent = area[history.trip_date.between(date(2024, 2, 5), date(2024, 3, 3))].value_counts()
+    found = rows_of(queries.zone_demand_forecast(spark, sample))
+    assert {row[0] for row in found} == set(area[history.trip_date < CUTOFF])
+    for name, day, actual, baseline, _ in found:
+        assert (actual, baseline) == (daily.get((name, day), 0), recent.get(name, 0) / 28)
+
+
+def test_the_oldest_trips_count_in_the_forecast(spark):
+    def forecast(old_trips: int) -> float:
+        ages = {"old": [200] * old_trips, "new": [1, 2, 3] * 100}
+        rows = [
+            {PICKUP: area, "trip_date": CUTOFF - timedelta(days=age)}
+            for area in ages
+            for age in ages[area]
+        ]
+        found = demand.forecast_zones(trips_frame(spark, rows), CUTOFF)
+        return found.where(F.col(PICKUP) == "old").agg(F.sum("forecast_trips")).first()[0]
+
+    assert 0 < forecast(100) < forecast(400)
+
+
 def test_an_outage_does_not_repeat_in_the_forecast():
     days = [CUTOFF - timedelta(days=back) for back in range(1, 29)]
     trips = {day: 50 if day.weekday() > 4 else 100 for day in days} | {days[2]: 1}

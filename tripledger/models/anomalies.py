@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.measures import is_flagged
 from tripledger.functions.text import is_known
-from tripledger.models.effects import approximate_median, band, fit_medians
+from tripledger.models.effects import approximate_median, band, fit_medians_together
 from tripledger.schemas import DROPOFF, OUTLIER_MEASURES, PICKUP
-from tripledger.session import side_by_side
 
 ANOMALY_SCORE = 6.0
 # The standard deviation of a normal distribution, in median absolute deviations.
@@ -45,9 +44,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         ),
     }
     sound = trips.where((miles > 0) & (fare > 0) & (minutes > 0) & ~is_flagged())
-    models = side_by_side(
-        trips.sparkSession, lambda name: fit_medians(sound, *relations[name]), relations
-    )
+    models = fit_medians_together(sound, relations)
 
     gaps = trips
     for name, (target, _) in relations.items():

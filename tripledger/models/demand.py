@@ -1,10 +1,13 @@
-"""Next week's trips per pickup area: the city's level and weekly rhythm, times the area's share."""
+"""Next week's trips per pickup area: the city's level and weekly rhythm, times the area's share.
+
+Every earlier day counts. Its weight falls with the square of its age, and so never reaches zero.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import median
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.measures import sum_if
@@ -14,8 +17,14 @@ from tripledger.scratch import materialize
 
 HORIZON_DAYS = 7
 BASELINE_DAYS = 28
-HISTORY_DAYS = 56
-LEVEL_DAYS = 21
+# The ages at which a day has a quarter of its weight, for patterns and for the present level.
+PATTERN_MEMORY_DAYS = 112
+LEVEL_MEMORY_DAYS = 14
+
+
+def recency(age: float | Column, memory: int) -> float | Column:
+    """The weight of a day that lies `age` days back."""
+    return (1 + age / memory) ** -2
 
 
 def forecast_city(history: Mapping[date, int], days: Sequence[date]) -> list[float]:
@@ -23,12 +32,14 @@ def forecast_city(history: Mapping[date, int], days: Sequence[date]) -> list[flo
     if not history:
         return [0.0] * len(days)
 
-    def usual(day: date) -> float:
-        alike = [trips for past, trips in history.items() if past.weekday() == day.weekday()]
-        return median(alike or history.values())
+    def median(values: Mapping[date, float], memory: int) -> float:
+        weights = [recency((min(days) - day).days, memory) for day in values]
+        return float(np.quantile([*values.values()], 0.5, weights=weights, method="inverted_cdf"))
 
-    level = median(history[day] / usual(day) for day in sorted(history)[-LEVEL_DAYS:])
-    return [level * usual(day) for day in days]
+    by_weekday = ({d: n for d, n in history.items() if d.weekday() == at} for at in range(7))
+    usual = [median(alike or history, PATTERN_MEMORY_DAYS) for alike in by_weekday]
+    level = median({day: n / usual[day.weekday()] for day, n in history.items()}, LEVEL_MEMORY_DAYS)
+    return [level * usual[day.weekday()] for day in days]
 
 
 def forecast_zones(trips: DataFrame, cutoff: date) -> DataFrame:
@@ -38,11 +49,10 @@ def forecast_zones(trips: DataFrame, cutoff: date) -> DataFrame:
     counts = materialize(
         trips.where(day <= week[-1]).groupBy(or_unknown(PICKUP), "trip_date").count()
     )
-    history = dict(
-        counts.where(age.between(1, HISTORY_DAYS)).groupBy("trip_date").sum("count").collect()
-    )
+    history = dict(counts.where(age > 0).groupBy("trip_date").sum("count").collect())
     baseline = sum_if(age.between(1, BASELINE_DAYS), "count") / BASELINE_DAYS
-    share = sum_if(age.between(1, HISTORY_DAYS), "count") / max(sum(history.values()), 1)
+    city = sum(n * recency((cutoff - past).days, PATTERN_MEMORY_DAYS) for past, n in history.items())
+    share = F.sum(F.when(age > 0, F.col("count") * recency(age, PATTERN_MEMORY_DAYS))) / (city or 1)
     days = (
         F.struct(
             F.lit(coming).alias("trip_date"),

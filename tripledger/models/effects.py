@@ -5,7 +5,7 @@ in boosting with one split variable per step. A null feature is a cell of its ow
 never seen in training corrects nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,12 +38,16 @@ class AdditiveModel:
         self, training: DataFrame, features: Sequence[Column], effect: Column
     ) -> "AdditiveModel":
         """Add a step whose cells are the values of `features`; `effect` may aggregate `score`."""
-        # The hash skips nulls, so it is also told where they are.
-        cell = F.xxhash64(*features, *map(F.isnull, features))
+        cell = _cell(features)
         effects = self.score(training).groupBy(cell.alias("cell")).agg(effect.alias("effect"))
         return AdditiveModel(self.constant, (*self.steps, (cell, materialize(effects))))
 
 
+def _cell(features: Sequence[Column]) -> Column:
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*features, *map(F.isnull, features))
+
+
 def approximate_median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)
 
@@ -52,14 +56,36 @@ def fit_medians(
     training: DataFrame, target: Column, steps: Sequence[Sequence[Column]]
 ) -> AdditiveModel:
     """Predict the median of `target`, which wild values cannot pull. Without rows it is null."""
-    training = training.where(target.isNotNull())
-    model = AdditiveModel(training.agg(approximate_median(target)).first()[0])
+    return fit_medians_together(training, {"target": (target, steps)})["target"]
+
+
+def fit_medians_together(
+    training: DataFrame, relations: Mapping[str, tuple[Column, Sequence[Sequence[Column]]]]
+) -> dict[str, AdditiveModel]:
+    """`fit_medians` for several targets with equally many steps, which share one scan per step."""
+    medians = (approximate_median(target) for target, _ in relations.values())
+    constants = dict(zip(relations, training.agg(*medians).first()))
+    cells = {
+        name: [_cell([F.lit(name), *features]) for features in steps]
+        for name, (_, steps) in relations.items()
+    }
+    readings = (
+        F.struct((target - F.lit(constants[name])).alias("gap"), F.array(cells[name]).alias("cells"))
+        for name, (target, _) in relations.items()
+    )
+    stacked = training.select(F.inline(F.array(*readings))).where(F.col("gap").isNotNull())
+
     trust = F.count("*") / (F.count("*") + HALF_TRUST_ROWS)
-    for features in steps:
-        model = model.refine(
-            training, features, approximate_median(target - F.col("score")) * trust
-        )
-    return model
+    effect = approximate_median(F.col("gap") - F.col("score")) * trust
+    joint = AdditiveModel()
+    for step in range(max(map(len, cells.values()))):
+        joint = joint.refine(stacked, [F.col("cells")[step]], effect)
+
+    def part(name: str) -> AdditiveModel:
+        steps = ((_cell([cell]), table) for cell, (_, table) in zip(cells[name], joint.steps))
+        return AdditiveModel(constants[name], tuple(steps))
+
+    return {name: part(name) for name in relations}
 
 
 def band(value: Column, per_e_fold: int) -> Column:

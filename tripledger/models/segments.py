@@ -14,6 +14,7 @@ FEATURES = ("active_days", "avg_miles", "night_share", "weekend_share")
 SEGMENTS = 4
 NIGHT_ENDS, NIGHT_BEGINS = 6, 20
 MAX_RESTARTS = 10
+MAX_ITERATIONS = 300
 
 
 def taxi_features(trips: DataFrame) -> DataFrame:
@@ -55,12 +56,13 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         model = KMeans(
             k=segments,
             predictionCol="segment",
-            maxIter=300,
+            maxIter=MAX_ITERATIONS,
             tol=1e-4,
             initSteps=2 + seed,
             seed=seed,
         ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == segments or used == points.select(*FEATURES).distinct().count():
-            break
-    return model
+        all_used = used == segments or used == points.select("features").distinct().count()
+        if all_used and model.summary.numIter < MAX_ITERATIONS:
+            return model
+    raise RuntimeError(f"k-means did not settle on {segments} segments in {MAX_RESTARTS} attempts")
