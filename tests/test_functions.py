@@ -1,7 +1,7 @@
 import math
 import sys
 from datetime import date
-from decimal import Decimal
+from fractions import Fraction
 from random import Random
 
 import pytest
@@ -188,15 +188,12 @@ def test_calendar_columns(spark):
         ("1e15", "10.25", "-1e15"),
         ("0.004", "0.006", "-0.01"),
         ("9999.99", "1e20"),
+        ("1e30", "0.1", "0.2", "-1e30"),
+        ("1e-9", "5.25", "-5.25"),
     ],
 )
 def test_sums_are_exact_decimals(spark, amounts):
     rows = frame(
         spark, {"fare": "double", "tips": "double"}, [(float(a), None) for a in amounts] + [{}]
     )
-    assert rows.agg(exact_sum("fare", "tips")).first()[0] == sum(map(Decimal, amounts))
-
-
-def test_an_amount_too_large_to_add_exactly_is_not_silently_left_out(spark):
-    with pytest.raises(Exception, match="an amount in fare does not fit"):
-        frame(spark, {"fare": "double"}, [(1.0,), (1e30,)]).agg(exact_sum("fare")).first()
+    assert rows.agg(exact_sum("fare", "tips")).first()[0] == float(sum(map(Fraction, amounts)))

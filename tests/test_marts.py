@@ -140,3 +140,25 @@ def test_colliding_dimension_keys_are_drawn_again(spark, lake, monkeypatch):
         ("k0", "a"),
         ("k1", "b"),
     ]
+
+
+def test_huge_and_tiny_amounts_count_in_every_stored_mart(spark, lake):
+    days = {
+        MARCH[0]: [(1e30, 3600.0), (2.0, 0.0)],
+        MARCH[1]: [(0.1, 1e30), (0.2, 0.0), (-0.3, 0.0)],
+        MARCH[2]: [(1e300, 1e-9), (-1e300, 0.0), (5.0, 0.0)],
+    }
+    rows = [
+        {"trip_date": day, "trip_hour": hour, "fare": fare, "trip_seconds": seconds}
+        for day, trips in days.items()
+        for hour, (fare, seconds) in enumerate(trips)
+    ]
+    build_marts(trips_frame(spark, rows), lake.marts)
+    for name, mart in lake.marts.items():
+        assert mart.dates() == set(MARCH), name
+    for name in (DAILY.name, TAXI_DAILY.name, EXECUTIVE):
+        assert rows_of(lake.mart(name).read(), "trip_date", "total_revenue", "total_trip_hours") == [
+            (MARCH[0], 1e30, 1),
+            (MARCH[1], 0, 1e30 / 3600),
+            (MARCH[2], 5, 1e-9 / 3600),
+        ]

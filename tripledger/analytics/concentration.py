@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.analytics.marts import DIMENSIONS, FLEET, leaders, member_totals, total_of
+from tripledger.analytics.marts import DIMENSIONS, FLEET, fleet_total, leaders, member_totals
 from tripledger.functions.measures import kpis, ratio, whole_cents
 from tripledger.operators.quantiles import accumulate
 from tripledger.scratch import materialize
@@ -14,7 +14,7 @@ MOST_PERCENT = 80
 def daily_revenue_leaders(trips: DataFrame) -> DataFrame:
     """The taxis and areas behind the executive shares, ranked by revenue in cents, then by name."""
     order = [whole_cents(F.col("revenue")).desc(), F.col("member")]
-    day_revenue = total_of(FLEET, "revenue").over(Window.partitionBy("trip_date"))
+    day_revenue = fleet_total("revenue").over(Window.partitionBy("trip_date"))
     return (
         leaders(member_totals(trips), ["trip_date"], order)
         .select(
@@ -40,11 +40,11 @@ def revenue_concentration(trips: DataFrame) -> DataFrame:
         .groupBy(*keys, "cents")
         .agg(F.count("*").alias("members"), F.sum(cents).alias("amount"))
     )
-    total = F.sum(amount).cast("double")
+    total = F.sum(amount)
     spread = earners.groupBy(*keys).agg(
         F.sum(members).alias("members"),
         (F.max(cents) / total).alias("top_share"),
-        (F.sum(amount.cast("double") * cents) / total / total).alias("hhi"),
+        (F.sum(amount * cents) / total / total).alias("hhi"),
     )
 
     # Counted from the best earner down, in hundredths of a cent so that it stays exact.
@@ -56,7 +56,7 @@ def revenue_concentration(trips: DataFrame) -> DataFrame:
         (lacking > 0) & (lacking <= amount * 100),
     )
     # Members at the crossing earned the same, so it takes the lack over that, rounded up.
-    further = F.call_function("div", lacking - 1, F.col("value") * -100) + 1
+    further = F.ceil(lacking / (F.col("value") * -100))
     needed = crossing.select(
         *keys, (F.col("members_below") + further).alias(f"members_for_{MOST_PERCENT}_percent")
     )

@@ -26,7 +26,7 @@ def fleet_scorecard(trips: DataFrame) -> DataFrame:
             F.max("trip_date").alias("last_date"),
             F.count("*").alias("active_days"),
             F.max("streak").cast("bigint").alias("longest_streak"),
-            F.median(F.col("revenue").cast("double")).alias("median_daily_revenue"),
+            F.median("revenue").alias("median_daily_revenue"),
             *summed("trips", "revenue", "seconds"),
         )
         .withColumn("value", -whole_cents(F.col("revenue")))

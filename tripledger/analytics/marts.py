@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.measures import ALL_KPIS, EFFICIENCY_KPIS, hours, kpis, ratio, trip_totals
+from tripledger.functions.measures import (
+    ALL_KPIS,
+    EFFICIENCY_KPIS,
+    hours,
+    kpis,
+    ratio,
+    sum_if,
+    trip_totals,
+)
 from tripledger.functions.text import or_unknown
 from tripledger.operators.groups import top_rows
 from tripledger.schemas import PICKUP, STORED_TRIP, Columns
@@ -108,9 +116,9 @@ def leaders(totals: DataFrame, period: Sequence[str], order: Sequence[Column]) -
     return ranked.where(F.col("place") <= places)
 
 
-def total_of(dimension: str, name: str) -> Column:
-    """An aggregate: the sum of one total over the rows of one dimension."""
-    return F.sum(F.when(F.col("dimension") == dimension, F.col(name)))
+def fleet_total(name: str) -> Column:
+    """An aggregate over one period's `member_totals`: the value in the fleet's row."""
+    return F.max(F.when(F.col("dimension") == FLEET, F.col(name)))
 
 
 def executive_figures(totals: DataFrame, period: Sequence[str] = ("trip_date",)) -> DataFrame:
@@ -119,16 +127,16 @@ def executive_figures(totals: DataFrame, period: Sequence[str] = ("trip_date",))
     Unlike in the other marts, a ratio is null only if its divisor is zero, so a day of
     reversals shows as such.
     """
-    earned, active = total_of(FLEET, "revenue"), hours(total_of(FLEET, "seconds"))
+    earned, active = fleet_total("revenue"), hours(fleet_total("seconds"))
     return (
         leaders(totals, period, [F.desc("revenue")])
         .groupBy(*period)
         .agg(
-            earned.cast("double").alias("total_revenue"),
+            earned.alias("total_revenue"),
             active.alias("total_trip_hours"),
             ratio(earned, active).alias("revenue_per_active_hour"),
             *(
-                ratio(total_of(name, "revenue"), earned).alias(share)
+                ratio(sum_if(F.col("dimension") == name, "revenue"), earned).alias(share)
                 for name, share in LEADER_SHARES.items()
             ),
         )

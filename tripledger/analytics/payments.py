@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import PAYMENT_MIX, dated
-from tripledger.functions.measures import kpis, ratio, summed, trip_totals
+from tripledger.functions.measures import kpis, ratio, summed, total, trip_totals
 from tripledger.functions.text import fold, or_unknown
 
 
@@ -19,7 +19,7 @@ def payment_mix_share(trips: DataFrame) -> DataFrame:
         *PAYMENT_MIX.keys,
         *kpis(*PAYMENT_MIX.measures),
         ratio(F.col("trips"), F.sum("trips").over(day)).alias("trip_share"),
-        ratio(F.col("revenue"), F.sum("revenue").over(day)).alias("revenue_share"),
+        ratio(F.col("revenue"), total("revenue", over=day)).alias("revenue_share"),
     )
 
 

@@ -119,7 +119,7 @@ def occupied_hours(trips: DataFrame) -> DataFrame:
     spans = (
         trips.where((duration > 0) & (duration <= LONGEST_TRIP_SECONDS))
         .groupBy(F.unix_micros(START).alias("begins"), F.unix_micros(END).alias("ends"))
-        .agg(F.count("*").alias("trips"), exact_sum("fare", "tips").cast("double").alias("revenue"))
+        .agg(F.count("*").alias("trips"), exact_sum("fare", "tips").alias("revenue"))
     )
     begins, ends, hour, count = F.col("begins"), F.col("ends"), F.col("hour"), F.col("trips")
     covered = F.sequence(_floor_to(begins, MICROS_PER_HOUR), ends - 1, F.lit(MICROS_PER_HOUR))

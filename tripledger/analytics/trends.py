@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import (
     EXECUTIVE_MEASURES,
-    FLEET,
     dated,
     executive_figures,
+    fleet_total,
     member_totals,
-    total_of,
 )
 from tripledger.functions.dates import periods_of
 from tripledger.functions.measures import (
@@ -21,6 +20,7 @@ from tripledger.functions.measures import (
     rate,
     sum_if,
     summed,
+    total,
     trip_totals,
 )
 from tripledger.functions.text import is_known, or_unknown
@@ -56,10 +56,10 @@ def performance_trend(trips: DataFrame) -> DataFrame:
     return calendar.select(
         "trip_date",
         *kpis("total_trips", "total_revenue"),
-        F.col("week_revenue").cast("double").alias("revenue_7d"),
+        F.col("week_revenue").alias("revenue_7d"),
         week_rate.alias("revenue_per_active_hour_7d"),
         rate(F.col("revenue"), F.col("week_before")).alias("week_on_week_ratio"),
-        F.sum("revenue").over(month).cast("double").alias("month_to_date_revenue"),
+        total("revenue", over=month).alias("month_to_date_revenue"),
     )
 
 
@@ -73,7 +73,7 @@ def period_kpis(trips: DataFrame) -> DataFrame:
         .agg(*summed("trips", "revenue", "seconds"))
     )
     counts = totals.groupBy("period").agg(
-        total_of(FLEET, "trips").alias("total_trips"),
+        fleet_total("trips").alias("total_trips"),
         F.count_if((F.col("dimension") == "taxi") & is_known("member")).alias("active_taxis"),
     )
     figures = executive_figures(totals, ["period"]).join(counts, "period")
@@ -119,9 +119,9 @@ def outlier_impact(trips: DataFrame) -> DataFrame:
         .agg(
             F.sum("trips").alias("total_trips"),
             sum_if(flagged, "trips").alias("flagged_trips"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
-            sum_if(flagged, "revenue").cast("double").alias("flagged_revenue"),
-            rate(F.sum("revenue"), hours(F.sum("seconds"))).alias("revenue_per_active_hour"),
+            total("revenue").alias("total_revenue"),
+            sum_if(flagged, "revenue").alias("flagged_revenue"),
+            rate(total("revenue"), hours(total("seconds"))).alias("revenue_per_active_hour"),
             clean_rate.alias("clean_revenue_per_active_hour"),
         )
     )

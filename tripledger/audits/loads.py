@@ -54,6 +54,6 @@ def change_log(staged: DataFrame, trips: DataFrame) -> DataFrame:
         F.when(known & changed, F.col("changed")).alias("changed_columns"),
         F.col("old.trip_date").alias("old_trip_date"),
         F.col("new.trip_date").alias("new_trip_date"),
-        F.when(known, exact("old.fare", "old.tips")).cast("double").alias("old_revenue"),
-        exact("new.fare", "new.tips").cast("double").alias("new_revenue"),
+        F.when(known, exact("old.fare", "old.tips")).alias("old_revenue"),
+        exact("new.fare", "new.tips").alias("new_revenue"),
     )

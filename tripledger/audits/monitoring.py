@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import dated
 from tripledger.analytics.trends import calendar_of
-from tripledger.functions.measures import exact
+from tripledger.functions.measures import exact, exact_sum
 from tripledger.functions.text import or_unknown
 from tripledger.operators.outliers import with_outlier_flags
 from tripledger.schemas import OUTLIER_FLAGS, OUTLIER_MEASURES
 
 COMPARED_WEEKS = 4
+# One stray day cannot move the median of so many.
+LEAST_COMPARED_DAYS = 3
 # A day is unusual if its volume is off by more than this factor.
 VOLUME_TOLERANCE = 2
 RECEIPT_PARTS = ("fare", "tips", "tolls", "extras")
@@ -20,7 +22,7 @@ def volume_alerts(trips: DataFrame) -> DataFrame:
     """Each calendar day's trips beside the median of the same weekday over the four weeks before.
 
     A mart has no row for a day that never arrived; here it shows as `missing`, and it is left
-    out of the medians of later weeks.
+    out of the medians of later weeks. With under three days to compare, there is `no_baseline`.
     """
     counts = dated(trips).groupBy("trip_date").count()
     earlier = (
@@ -29,8 +31,10 @@ def volume_alerts(trips: DataFrame) -> DataFrame:
         .rowsBetween(-COMPARED_WEEKS, -1)
     )
     count, usual = F.col("total_trips"), F.col("usual_trips")
+    comparable = F.count("count").over(earlier) >= LEAST_COMPARED_DAYS
     status = (
         F.when(count == 0, "missing")
+        .when(usual.isNull(), "no_baseline")
         .when(count * VOLUME_TOLERANCE < usual, "low")
         .when(count > usual * VOLUME_TOLERANCE, "high")
         .otherwise("ok")
@@ -41,7 +45,7 @@ def volume_alerts(trips: DataFrame) -> DataFrame:
         .select(
             "trip_date",
             F.coalesce("count", F.lit(0)).alias("total_trips"),
-            F.percentile("count", 0.5).over(earlier).alias("usual_trips"),
+            F.when(comparable, F.percentile("count", 0.5).over(earlier)).alias("usual_trips"),
         )
         .withColumn("status", status)
     )
@@ -71,15 +75,16 @@ def stale_outlier_flags(trips: DataFrame) -> DataFrame:
 
 def receipt_mismatches(trips: DataFrame) -> DataFrame:
     """By company, the trips whose stated total is not the sum of its parts, and the amounts."""
-    gap = F.col("gap")
+    gap, parts = F.col("gap"), (-F.col(name) for name in RECEIPT_PARTS)
     return (
         trips.where(F.col("trip_total").isNotNull())
-        .select(or_unknown("company"), (exact("trip_total") - exact(*RECEIPT_PARTS)).alias("gap"))
+        .select(or_unknown("company"), exact("trip_total", *parts).alias("gap"))
+        .withColumns({"above": F.greatest(gap, F.lit(0.0)), "below": F.greatest(-gap, F.lit(0.0))})
         .groupBy("company")
         .agg(
             F.count("*").alias("receipts"),
             F.count_if(gap != 0).alias("mismatches"),
-            F.sum(F.greatest(gap, F.lit(0))).cast("double").alias("above_parts"),
-            F.sum(F.greatest(-gap, F.lit(0))).cast("double").alias("below_parts"),
+            exact_sum("above").alias("above_parts"),
+            exact_sum("below").alias("below_parts"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.functions.keys import key_text
-from tripledger.functions.measures import exact_sum, kpis, revenue, sum_if, summed
+from tripledger.functions.measures import exact_sum, kpis, revenue, revenue_besides, sum_if, summed
 from tripledger.functions.parsing import parse_day, parse_number, parse_time
 from tripledger.functions.text import strip
 from tripledger.operators.cleaning import in_day_folders, key_trips, parse_trips
@@ -100,7 +100,7 @@ def reconcile_with_marts(raw: DataFrame) -> DataFrame:
     other_copies = F.struct(
         F.lit("duplicate").alias("fate"),
         (F.col("copies") - 1).alias("rows"),
-        (F.col("revenue") - revenue()).alias("revenue"),
+        revenue_besides("fare", "tips").alias("revenue"),
     )
     return (
         keys.withColumn("fate", fate)

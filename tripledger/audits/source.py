@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.dates import from_micros, seconds_between
+from tripledger.functions.dates import from_micros, seconds_between, up_to
 from tripledger.functions.measures import sum_if
 from tripledger.functions.parsing import format_utc, parse_time
 from tripledger.operators.ordering import with_position
@@ -28,9 +28,9 @@ class ScheduledRun:
     bound: datetime
     end_watermark: datetime
 
-    def takes(self) -> Column:
-        """Whether this run fetches a record of `_timed`."""
-        return (F.col("published_at") <= self.run_at) & (F.col(START) >= self.bound)
+    def takes(self, start: str = START) -> Column:
+        """Whether this run fetches a record whose parsed start is in the column `start`."""
+        return (F.col("published_at") <= self.run_at) & (F.col(start) >= self.bound)
 
 
 def ordered_pages(source: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -69,6 +69,13 @@ def source_freshness(source: DataFrame, policy: WatermarkPolicy = WatermarkPolic
     return days.join(quantiles.select("published_date", *wanted), "published_date", "left")
 
 
+def scheduled_runs(
+    source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()
+) -> list[ScheduledRun]:
+    """The bounds and watermarks of ingest runs at `times`, starting without state."""
+    return _schedule(_latest_starts(_timed(source), times, policy), policy)
+
+
 def ingest_audit(
     source: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy = WatermarkPolicy()
 ) -> DataFrame:
@@ -81,7 +88,7 @@ def ingest_audit(
             format_utc(F.lit(run.end_watermark)).alias("end_watermark"),
             F.count_if(run.takes()).alias("total_rows"),
         )
-        for run in _schedule(_latest_starts(records, times), policy)
+        for run in scheduled_runs(source, times, policy)
     ]
     counted = records.agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
     return counted.withColumn("total_pages", F.ceil(F.col("total_rows") / PAGE_SIZE))
@@ -92,7 +99,7 @@ def missed_records(
 ) -> DataFrame:
     """The records that runs at `times` never fetch, and how narrowly they miss them."""
     records = _timed(source)
-    runs = _schedule(_latest_starts(records, times), policy)
+    runs = scheduled_runs(source, times, policy)
     missed = records.where(_is_due(runs) & (_fetches(runs) == 0)).distinct()
     bound = _at_first_run({run.run_at: run.bound for run in runs})
     return missed.withColumns(
@@ -105,7 +112,7 @@ def lookback_tradeoff(
 ) -> DataFrame:
     """For each lookback, the rows that runs at `times` fetch and the records they get and miss."""
     records = _timed(source)
-    latest_starts = _latest_starts(records, times)
+    latest_starts = _latest_starts(records, times, WatermarkPolicy())
     outcomes = []
     for hours in lookback_hours:
         runs = _schedule(latest_starts, WatermarkPolicy(lookback=timedelta(hours=hours)))
@@ -136,14 +143,15 @@ def _timed(source: DataFrame) -> DataFrame:
 
 
 def _latest_starts(
-    records: DataFrame, times: Sequence[datetime]
+    records: DataFrame, times: Sequence[datetime], policy: WatermarkPolicy
 ) -> dict[datetime, datetime | None]:
     """The latest start published by each of `times`, which is all that watermarks depend on."""
     times = sorted(times)
-    latest = (
-        F.unix_micros(F.max(F.when(F.col("published_at") <= moment, F.col(START))))
+    starts = (
+        F.when(F.col("published_at") <= moment, up_to(F.col(START), policy.horizon(moment)))
         for moment in times
     )
+    latest = (F.unix_micros(F.max(start)) for start in starts)
     return dict(zip(times, map(from_micros, records.agg(*latest).first())))
 
 

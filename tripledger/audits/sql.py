@@ -65,7 +65,9 @@ RUN_TOTALS = f"""
 
 INGEST_AUDIT = f"WITH {_daily_runs('[6]')} {RUN_TOTALS}"
 
-INGEST_AUDIT_CAPPED = f"WITH {_daily_runs('[6]', 'least(started, clock)')} {RUN_TOTALS}"
+INGEST_AUDIT_CAPPED = f"""
+    WITH {_daily_runs("[6]", "CASE WHEN started <= clock THEN started END")} {RUN_TOTALS}
+"""
 
 MISSED_LATE_TRIPS = f"""
     WITH {_daily_runs("[6]")}
@@ -303,13 +305,15 @@ DAILY_VOLUME_ALERTS = """
     compared AS (
         SELECT trip_date,
             coalesce((SELECT trips FROM days WHERE day = trip_date), 0) AS total_trips,
-            (SELECT median(trips) FROM days WHERE trip_date - day IN (7, 14, 21, 28)) AS usual_trips
+            (SELECT median(trips) FROM days WHERE trip_date - day IN (7, 14, 21, 28)
+                HAVING count(*) >= 3) AS usual_trips
         FROM (
             SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS trip_date
             FROM days
         )
     )
-    SELECT *, CASE WHEN total_trips = 0 THEN 'missing' WHEN total_trips < usual_trips / 2 THEN 'low'
+    SELECT *, CASE WHEN total_trips = 0 THEN 'missing' WHEN usual_trips IS NULL THEN 'no_baseline'
+        WHEN total_trips < usual_trips / 2 THEN 'low'
         WHEN total_trips > usual_trips * 2 THEN 'high' ELSE 'ok' END AS status
     FROM compared
 """

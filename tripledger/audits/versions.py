@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.measures import exact, exact_sum
+from tripledger.functions.measures import exact_sum, revenue_besides
 from tripledger.functions.text import strip_to_null
 from tripledger.operators.cleaning import in_day_folders, key_trips
 from tripledger.operators.components import connected_components
@@ -38,9 +38,7 @@ def key_collisions(raw: DataFrame) -> DataFrame:
         "raw_rows",
         "trip_ids",
         F.col("kept.trip_id").alias("kept_trip_id"),
-        (F.col("revenue") - exact("kept.fare", "kept.tips"))
-        .cast("double")
-        .alias("dropped_revenue"),
+        revenue_besides("kept.fare", "kept.tips").alias("dropped_revenue"),
     )
 
 

@@ -44,6 +44,11 @@ def on_dates(name: str, dates: Collection[date | None]) -> Column:
     return listed | F.col(name).isNull() if None in dates else listed
 
 
+def up_to(moment: Column, horizon: datetime | None) -> Column:
+    """`moment`, or null if there is a horizon and it lies beyond."""
+    return moment if horizon is None else F.when(moment <= horizon, moment)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The time from one moment to another in seconds, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

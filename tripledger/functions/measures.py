@@ -1,26 +1,29 @@
 """Exact sums of money and time, and the KPI formulas over them.
 
-Every report first reduces trips to the four additive `TOTALS`. These are decimals, so they do
-not depend on row order, amounts that cancel give exactly zero, and they can be rolled up again.
-Ratios are taken last.
+Every report first reduces trips to the four additive `TOTALS`, and takes ratios last. Doubles are
+added as the decimals that they stand for, so a sum does not depend on row order and amounts that
+cancel give exactly zero. What a decimal cannot hold, being too large or too fine, is carried beside
+it in floating point, so every finite value counts. A total is a double, and is rolled up likewise.
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tripledger.schemas import OUTLIER_FLAGS
 from tripledger.session import built_once
 
-# One amount and a sum of them, narrow enough that adding a few gives up no decimal places.
-EXACT_TERM = "decimal(34,8)"
-EXACT = "decimal(36,8)"
+# The decimal part of one amount, and a type whose sums have room for trillions of the largest.
+DECIMAL_PART = "decimal(23,8)"
+DECIMAL_TERM = "decimal(28,8)"
 # Hundredths of values below this add up in 64 bits, even over four trillion trips.
 METER_LIMIT = 10_000
 
-TOTALS = ("trips", "revenue", "tips", "seconds")
+AMOUNTS = ("revenue", "tips", "seconds")
+TOTALS = ("trips", *AMOUNTS)
 EFFICIENCY_KPIS = ("total_trips", "total_revenue", "total_trip_hours", "revenue_per_active_hour")
 ALL_KPIS = (
     "total_trips",
@@ -34,11 +37,10 @@ ALL_KPIS = (
 )
 
 
-def exact(*names: str) -> Column:
-    """The named columns of one row, added as decimals with null as 0."""
-    too_large = F.raise_error(F.lit(f"an amount in {', '.join(names)} does not fit {EXACT_TERM}"))
-    terms = (F.coalesce(name, F.lit(0)).try_cast(EXACT_TERM) for name in names)
-    return reduce(operator.add, (F.coalesce(term, too_large) for term in terms))
+def exact(*amounts: str | Column) -> Column:
+    """The sum of some doubles of one row, with null as 0."""
+    decimal, remainder = _split([F.coalesce(amount, F.lit(0.0)) for amount in amounts])
+    return decimal.cast("double") + remainder
 
 
 def revenue() -> Column:
@@ -46,19 +48,32 @@ def revenue() -> Column:
     return exact("fare", "tips")
 
 
+def revenue_besides(fare: str, tips: str) -> Column:
+    """A group's total `revenue` without that of one of its trips."""
+    return exact("revenue", -F.col(fare), -F.col(tips))
+
+
 @built_once
 def exact_sum(*names: str) -> Column:
-    """The decimal sum of the named double columns over a group, with null as 0.
+    """The sum of the named double columns over a group, with null as 0."""
+    return _exact_sum([F.col(name) for name in names], F.sum)
 
-    Turning a double into a decimal is slow, so the usual values, small whole hundredths, are
-    added as integers, and only the rest as decimals.
-    """
-    values = [F.coalesce(name, F.lit(0.0)) for name in names]
-    hundredths = [F.rint(value * 100) for value in values]
+
+def _exact_sum(amounts: list[Column], add: Callable[[Column], Column]) -> Column:
+    """Making decimals is slow, so the usual values, small whole hundredths, add as integers."""
+    values = [F.coalesce(amount, F.lit(0.0)) for amount in amounts]
+    hundredths = reduce(operator.add, (F.rint(value * 100) for value in values))
     usual = reduce(operator.and_, map(_is_meter_reading, values))
-    quick = F.sum(F.when(usual, reduce(operator.add, hundredths).cast("bigint")).otherwise(0))
-    rest = F.coalesce(F.sum(F.when(~usual, exact(*names))), F.lit(0))
-    return (quick * F.expr("0.01BD") + rest.cast(EXACT_TERM)).cast(EXACT)
+    quick = add(F.when(usual, hundredths.cast("bigint")).otherwise(0))
+    decimal, remainder = (add(F.when(usual, 0).otherwise(part)) for part in _split(values))
+    return (quick * F.expr("0.01BD") + decimal.cast("decimal(37,8)")).cast("double") + remainder
+
+
+def _split(values: list[Column]) -> tuple[Column, Column]:
+    """The sum of the values' decimal parts, and the sum of what those leave out."""
+    parts = [F.coalesce(value.try_cast(DECIMAL_PART), F.lit(0)) for value in values]
+    rests = [value - part.cast("double") for value, part in zip(values, parts)]
+    return reduce(operator.add, parts).cast(DECIMAL_TERM), reduce(operator.add, rests)
 
 
 def _is_meter_reading(value: Column) -> Column:
@@ -75,19 +90,33 @@ def trip_totals() -> list[Column]:
     ]
 
 
-def summed(*names: str) -> list[Column]:
+def total(name: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """The sum of a column over a group or a window; exact if it is one of the `AMOUNTS`.
+
+    Rows that do not meet `where` count as 0.
+    """
+
+    def add(term: Column) -> Column:
+        return F.sum(term) if over is None else F.sum(term).over(over)
+
+    value = F.col(name) if where is None else F.when(where, F.col(name)).otherwise(0)
+    return _exact_sum([value], add) if name in AMOUNTS else add(value)
+
+
+@built_once
+def summed(*names: str) -> tuple[Column, ...]:
     """The aggregates that roll the named totals up under the same names."""
-    return [F.sum(name).alias(name) for name in names]
+    return tuple(total(name).alias(name) for name in names)
 
 
 def sum_if(condition: Column, name: str) -> Column:
     """An aggregate: the sum of a column over the rows that meet `condition`, 0 if none does."""
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+    return total(name, condition)
 
 
 def whole_cents(amount: Column) -> Column:
-    """A decimal amount as a whole number of cents, for ranking."""
-    return (F.round(amount, 2) * 100).cast("decimal(34,0)")
+    """An amount as a whole number of cents, for ranking. Half a cent is rounded away from zero."""
+    return F.rint(F.round(amount, 2) * 100)
 
 
 def hours(seconds: Column) -> Column:
@@ -114,8 +143,8 @@ def _kpi_formulas() -> dict[str, Column]:
     trips, earned, tips, seconds = map(F.col, TOTALS)
     return {
         "total_trips": trips,
-        "total_revenue": earned.cast("double"),
-        "total_trip_seconds": seconds.cast("double"),
+        "total_revenue": earned,
+        "total_trip_seconds": seconds,
         "total_trip_hours": hours(seconds),
         "revenue_per_active_hour": rate(earned, hours(seconds)),
         "avg_revenue_per_trip": ratio(earned, trips),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.dates import SATURDAY
 from tripledger.functions.measures import revenue
 from tripledger.functions.text import or_unknown
+from tripledger.operators.groups import GroupTable
 from tripledger.schemas import (
     CHARGE_FIELDS,
     DROPOFF,
@@ -67,10 +68,16 @@ def build_star(trips: DataFrame, warehouse: Warehouse) -> dict[str, Table]:
 
 
 def flatten_star(tables: dict[str, Table]) -> DataFrame:
-    """The facts joined back to all their dimensions."""
-    flat = tables[FACT].read().join(tables[DATE_DIMENSION].read(), "date_key")
-    for column, (key, dimension) in FACT_KEYS.items():
-        flat = flat.join(tables[dimension].read().toDF(key, column), key)
+    """The facts joined back to all their dimensions.
+
+    Only the taxis grow with the facts. A shared taxi id is hot, and is looked up without a shuffle.
+    """
+    facts = tables[FACT].read()
+    members = {key: tables[name].read().toDF(key, role) for role, (key, name) in FACT_KEYS.items()}
+    taxis = members.pop("taxi_key").join(facts.groupBy("taxi_key").count(), "taxi_key")
+    flat = GroupTable(taxis, "taxi_key", "count").attach_to(facts).drop("count")
+    for key, dimension in {"date_key": tables[DATE_DIMENSION].read(), **members}.items():
+        flat = flat.join(dimension, key)
     return flat
 
 
@@ -117,5 +124,5 @@ def _facts(trips: DataFrame, seed: int) -> DataFrame:
         *MEASURE_FIELDS,
         *CHARGE_FIELDS,
         *OUTLIER_FLAGS,
-        revenue().cast("double").alias("revenue"),
+        revenue().alias("revenue"),
     )

@@ -28,7 +28,7 @@ class WatermarkPolicy:
 
     The watermark is the latest start that a run took. The next run goes back by `lookback` to
     catch trips that were published late. With `monotonic` the watermark never moves back. With
-    `capped` it never passes the clock, so one future-dated trip cannot hide all the real ones.
+    `capped` it ignores starts after the clock, so a future-dated trip hides no real ones.
     """
 
     lookback: timedelta = timedelta(hours=6)
@@ -42,13 +42,20 @@ class WatermarkPolicy:
             watermark - self.lookback if watermark else now - self.first_run_history
         )
 
+    def horizon(self, now: datetime) -> datetime | None:
+        """The latest start that counts towards the watermark of a run at `now`, if there is one."""
+        return now if self.capped else None
+
     def advance(
         self, watermark: datetime | None, now: datetime, latest_start: datetime | None
     ) -> datetime:
-        """The watermark after a run; one that took nothing keeps the old one, or else its bound."""
+        """The watermark after a run whose latest start within the horizon is `latest_start`.
+
+        A run without one keeps the old watermark, or else its bound.
+        """
         if latest_start is None:
             return watermark or self.bound(watermark, now)
-        latest = whole_second(min(latest_start, now) if self.capped else latest_start)
+        latest = whole_second(latest_start)
         return max(latest, watermark) if self.monotonic and watermark else latest
 
 

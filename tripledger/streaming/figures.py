@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripledger.analytics.marts import HOURLY, executive_figures, member_totals
 from tripledger.analytics.shifts import BREAK_SECONDS, merge_blocks, work_blocks
 from tripledger.functions.keys import canonical_text
-from tripledger.functions.measures import EXACT, exact_sum, kpis
+from tripledger.functions.measures import exact_sum, kpis
 from tripledger.functions.text import or_unknown
 from tripledger.operators.cleaning import key_trips
 from tripledger.schemas import PICKUP, START, Columns
@@ -34,8 +34,8 @@ MEMBER_TOTALS: Columns = {
     "trip_date": "date",
     "dimension": "string",
     "member": "string",
-    "revenue": EXACT,
-    "seconds": EXACT,
+    "revenue": "double",
+    "seconds": "double",
 }
 SPAN: Columns = {
     "trip_date": "date",
@@ -47,8 +47,8 @@ WORK_BLOCKS: Columns = {
     **SPAN,
     "block": "bigint",
     "trips": "bigint",
-    "revenue": EXACT,
-    "seconds": EXACT,
+    "revenue": "double",
+    "seconds": "double",
 }
 SHIFTS: Columns = {**SPAN, "total_trips": "bigint", "total_revenue": "double"}
 
@@ -67,7 +67,7 @@ def track_zone_demand(
         drop_repeats(trips, "key")
         .groupBy("hour_start", or_unknown(PICKUP))
         .agg(
-            F.count("*").alias("total_trips"), exact_sum("fare").cast("double").alias("total_fare")
+            F.count("*").alias("total_trips"), exact_sum("fare").alias("total_fare")
         )
         .withColumn("trip_date", F.to_date("hour_start"))
     )
