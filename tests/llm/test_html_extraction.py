@@ -29,6 +29,8 @@ FURNITURE = [
         "<div class='page has-sidebar'>{noise}<div><div>{body}</div></div></div>",
         "<form>{noise}<table><tr><td><a href=/>Home</a><td>{body}</table></form>",
         "<body class='sidebar-left'><div id='side-wrap'><main>{body}</main>{noise}</div></body>",
+        "<div class='content-sidebar-wrap'><div class='post'>{body}</div>{noise}</div>",
+        "<main><div>{body}</div><div>We moved to a new address.</div></main>",
         "<title>Not this</title>{body}",
     ],
 )

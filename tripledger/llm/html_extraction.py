@@ -5,6 +5,9 @@ with each level. An element's points are discounted by the share of its text tha
 The best container is the article, together with those siblings that look like more of it.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,21 +67,41 @@ def main_text(html: str | None) -> str:
     return "\n".join(block.text for block in page.blocks if block.element in kept)
 
 
+def _is_marked(element: Element) -> bool:
+    return element.tag in ARTICLE_TAGS or not element.labels.isdisjoint(ARTICLE_WORDS)
+
+
+def _furniture_marks(element: Element) -> frozenset[str]:
+    return (element.labels & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
+
+
+def _around(elements: list[Element], places: Iterable[int]) -> set[int]:
+    """Some elements and all their ancestors."""
+    found = set()
+    for place in places:
+        while place not in found:
+            found.add(place)
+            place = elements[place].parent
+    return found
+
+
 def _furniture(elements: list[Element]) -> set[int]:
-    """The elements that are, or lie in, a menu, notice, advert, comment or the like."""
-    wrappers, page_forms = {0}, {0}
-    for place in reversed(range(len(elements))):
-        element = elements[place]
-        if place in wrappers or element.tag in ("main", "body"):
-            wrappers |= {place, element.parent}
-        if place in page_forms or element.tag in ("article", "h1"):
-            page_forms.add(element.parent)
+    """The elements that are, or lie in, a menu, notice, advert, comment or the like.
+
+    What is wrapped around the page's main part or a titled article is not, whatever it is called.
+    """
+    tagged = defaultdict(list)
+    for place, element in enumerate(elements):
+        tagged[element.tag].append(place)
+    titled = _around(elements, tagged["h1"])
+    articles = [at for at in titled if _is_marked(elements[at]) and not _furniture_marks(elements[at])]
+    wrappers = _around(elements, articles + tagged["main"] + tagged["body"])
 
     furniture, in_article = set(), [False]
     for place, element in enumerate(elements[1:], 1):
         in_article.append(in_article[element.parent] or element.tag == "article")
-        marks = (element.labels & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        if place in page_forms:
+        marks = _furniture_marks(element)
+        if place in titled:
             # Some sites put the whole page in a form, and an article's header holds its title.
             marks -= {"form", "header"} if in_article[place] else {"form"}
         if element.parent in furniture or (marks and place not in wrappers):
@@ -130,12 +153,13 @@ class _ScoredPage:
         return menus
 
     def is_marked(self, place: int) -> bool:
-        element = self.elements[place]
-        return element.tag in ARTICLE_TAGS or not element.labels.isdisjoint(ARTICLE_WORDS)
+        return _is_marked(self.elements[place])
 
     def score(self, place: int) -> float:
-        bonus = ARTICLE_BONUS * self.is_marked(place)
-        return (self.received[place] + bonus) * (1 - self.link_density(place))
+        """A marked element earns its bonus only if most of its paragraphs lie directly in it."""
+        holds_them = self.received[place] > 0.75 * self.points[place]
+        earned = self.elements[place].tag == "article" or (holds_them and self.is_marked(place))
+        return (self.received[place] + ARTICLE_BONUS * earned) * (1 - self.link_density(place))
 
     def best_container(self) -> int:
         """The top scorer, widened to the `article` or the bare wrappers around it."""
@@ -163,9 +187,10 @@ class _ScoredPage:
             return False
         if sibling.tag in HEADINGS:
             return place < best or not self.is_marked(best)
-        if sibling.tag in ("p", "pre", "blockquote"):
+        if sibling.tag in ("p", "pre", "blockquote", "ul", "ol"):
             return container.tag not in ARTICLE_TAGS and self.points[place] >= 1
-        if container.labels and (sibling.tag, sibling.labels) == (container.tag, container.labels):
+        alike = (sibling.tag, sibling.labels) == (container.tag, container.labels)
+        if alike and (container.labels or container.tag == "section"):
             return True
         if self.is_marked(best) and not self.is_marked(place):
             return False
