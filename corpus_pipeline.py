@@ -81,7 +81,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as work:
         docs = work.store(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
         for _, stage in middle:
-            kept = work.store(stage(spark, docs, sf_dir))
-            work.free(docs)
-            docs = kept
+            docs = work.replace(docs, stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
