@@ -7,8 +7,14 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tests.support import NOW, data_files, rows_of, source_frame, utc
-from tripledger.plans.ingest import IngestError, ingest_api, ingest_table, starting_from
+from tests.support import NOW, data_files, frame, rows_of, source_frame, utc
+from tripledger.plans.ingest import (
+    IngestError,
+    ingest_api,
+    ingest_records,
+    ingest_table,
+    starting_from,
+)
 from tripledger.rehearsals.sandbox import Interrupted
 from tripledger.schemas import START
 from tripledger.sources import api
@@ -33,7 +39,12 @@ def test_watermark_policy():
     assert policy.advance(NOON, NOW, None) == NOON
     assert policy.advance(NOON, NOW, morning) == morning
     assert WatermarkPolicy(monotonic=True).advance(NOON, NOW, morning) == NOON
-    assert WatermarkPolicy(capped=True).advance(NOON, NOW, utc("2024-04-20")) == NOW
+
+
+def test_a_capped_watermark_ignores_future_starts_but_they_are_landed(spark, lake):
+    source = source_frame(spark, "2024-03-10T10:00:00", "2024-04-20")
+    report = ingest_table(source, lake.raw, lake.log, NOW, policy=WatermarkPolicy(capped=True))
+    assert (report.total_rows, report.end_watermark) == (2, utc("2024-03-10T10:00"))
 
 
 def test_a_run_takes_what_is_published_and_starts_at_the_bound_or_later(spark, lake):
@@ -97,6 +108,24 @@ def test_arrival_order_continues_after_a_run_that_died_having_written(spark, lak
     assert any("Такси" in gzip.decompress(path.read_bytes()).decode() for path in first_files)
 
 
+def test_explicit_nulls_survive_landing(spark, lake):
+    ingest_table(source_frame(spark, "2024-03-10"), lake.raw, lake.log, NOW)
+    (path,) = data_files(lake.raw.folder)
+    assert json.loads(gzip.decompress(path.read_bytes()))["tips"] is None
+
+
+def test_records_of_unknown_shape_are_landed_as_written(spark, lake):
+    whole = '{"n": 8.00, "Trip Start Timestamp": "2024-03-10", "z": null, "record_id": 5}'
+    # Made-up records; the last three are spoiled on purpose.
+    texts = [whole, whole[:-1], "{}", f'{{"tripStartTimestamp": 1, "{START}": "2024-03-10"}}']
+    records = frame(spark, {"line_id": "bigint", "json_text": "string"}, enumerate(texts))
+    assert ingest_records(records, lake.raw, lake.rejected_lines).days == [date(2024, 3, 10)]
+    assert rows_of(lake.raw.read_lines(), "stamps.record_id", "json_text") == [(0, whole)]
+    assert rows_of(spark.read.parquet(lake.rejected_lines.path)) == [
+        (n, texts[n], reason) for n, reason in enumerate(["broken", "missing", "unreadable"], 1)
+    ]
+
+
 def scripted(*answers):
     """An interface that gives `answers` in turn, with the requests and waits that it saw."""
     remaining, requests, waits = iter(answers), [], []
@@ -177,11 +206,11 @@ def test_executors_fetch_every_slice_once(lake):
     lake.log.save(SAVED)
     service = service_with([{START: start, "zone": {"x": 1}} for start in starts])
     report = ingest_api(service, lake.raw, lake.log, NOW, lake.pulls)
-    assert rows_of(lake.raw.read(), START, "other_fields") == [
-        (start, [("zone", '{"x":1}')]) for start in starts[6:]
+    landed = [json.loads(text) for text, in rows_of(lake.raw.read_lines(), "json_text")]
+    assert [(record[START], record["zone"]) for record in landed] == [
+        (start, '{"x":1}') for start in starts[6:]
     ]
     assert report.end_watermark == lake.log.current().last_watermark == utc("2024-05-01")
-    assert "zone" in json.loads(lake.raw.read_lines(report.days).first().json_text)
 
 
 def test_an_unfinished_pull_saves_no_state(spark, lake):

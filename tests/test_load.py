@@ -5,9 +5,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import NOW, arrow_table, data_files, rows_of, trips_frame, utc
+from tests.support import NOW, arrow_table, data_files, rows_of, source_frame, trips_frame, utc
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.plans.load import LoadReport, load_changes, load_trips
+from tripledger.plans.run import STEPS, Run
 from tripledger.rehearsals.sandbox import Interrupted, embedded_database
 from tripledger.schemas import START, STORED_TRIP
 from tripledger.sources.database import Database, DatabaseTable
@@ -72,6 +73,52 @@ def test_only_changed_days_are_loaded_and_they_do_not_overwrite_later_ones(spark
     assert load_changes(lake.staged, lake.trips, NOW).rows_inserted == 2
 
 
+@pytest.mark.parametrize(("restaged", "other"), [(ONE, THREE), (THREE, ONE)])
+def test_changed_days_load_like_a_full_load_whatever_the_order_of_days(spark, lake, restaged, other):
+    def stage_numbered(day, **numbers):
+        rows = trips(spark, *((key, TWO, float(n)) for key, n in numbers.items()))
+        numbered = rows.withColumn("stage_seq", F.col("tips").cast("bigint"))
+        lake.staged.replace_days(numbered.withColumn("dt", F.lit(day)))
+
+    stage_numbered(other, beaten=10, winning=20, runner_up=5, lowered=6)
+    stage_numbered(restaged, runner_up=7, lowered=8)
+    load_changes(lake.staged, lake.trips, NOW)
+    stage_numbered(restaged, beaten=11, winning=19, lowered=4)
+    load_changes(lake.staged, lake.trips, NOW)
+    changed = contents(lake.trips)
+    assert [tips for _, _, tips in changed] == [11, 6, 5, 20]
+    load_trips(lake.staged, lake.trips, NOW)
+    assert contents(lake.trips) == changed
+
+
+def test_a_daily_load_reads_no_other_staged_day_and_no_other_date(spark, lake):
+    def run(*starts):
+        return Run(lake, NOW, source_frame(spark, *starts), days=1).execute(STEPS[:3])["load"]
+
+    run("2024-03-01")
+    # Spoiled on purpose, so that any read of these files fails.
+    for path in data_files(lake.staged.folder) | data_files(lake.trips.folder):
+        path.write_bytes(b"not parquet")
+    run("2024-03-02T10:00:00")
+    assert run("2024-03-02T11:00:00") == LoadReport(1, 0, 2, 1, 1, frozenset({TWO}))
+
+
+def test_all_but_one_file_of_a_touched_date_are_written_only_once(spark, lake):
+    class CountingTable(TripsTable):
+        def replace_dates(self, rows, dates=()):
+            rewritten.append(rows.count())
+            super().replace_dates(rows, dates)
+
+    rewritten, rows = [], [(key, ONE, 1.0) for key in "abcde"]
+    lake.trips.overwrite(trips(spark, *rows[:4]))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        CountingTable(lake.warehouse, TRIPS_TABLE, STORED_TRIP).upsert(trips(spark, rows[4]))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert (rewritten, contents(lake.trips)) == ([1], rows)
+
+
 @pytest.mark.parametrize("kind, tips", [("double", 2.0), ("string", " 2 ")])
 def test_staged_days_may_differ_in_columns_and_types(lake, tmp_path, kind, tips):
     days = {
@@ -159,3 +206,11 @@ def test_rows_sent_twice_by_a_retried_task_are_stored_once(spark, database):
     table = trips_in(database)
     table.upsert(trips_frame(spark, [row, row]))
     assert rows_of(table.read(), *row) == [tuple(row.values())]
+
+
+def test_a_database_mart_keeps_labels_apart_that_differ_only_in_padding(spark, database):
+    columns = {"trip_date": "date", "payment_type": "string"}
+    rows = [(ONE, label) for label in ("Cash", "Cash ", "cash", "x" * 300)]
+    table = DatabaseTable(database, "mart", columns)
+    table.overwrite(spark.createDataFrame(arrow_table(columns, rows)))
+    assert rows_of(table.read()) == rows

@@ -5,16 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import NOW, rows_of, source_frame, write_lines
+from tests.support import NOW, data_files, rows_of, source_frame, utc, write_lines
 from tripledger import scratch
 from tripledger.analytics.marts import DAILY
 from tripledger.cli import main
 from tripledger.plans.lake import TRIPS_TABLE
 from tripledger.plans.run import STEPS, Run, StepFailed
+from tripledger.plans.stage import stage_recent
 from tripledger.rehearsals.runs import LakeWithFailingLoad
-from tripledger.rehearsals.sandbox import embedded_database
+from tripledger.rehearsals.sandbox import Interrupted, embedded_database, expected_stop
 from tripledger.schemas import START
 from tripledger.sources.database import Database, DatabaseTable
+from tripledger.sources.raw import RawLayer
 
 
 @pytest.fixture
@@ -72,10 +74,47 @@ def test_a_lake_that_was_never_loaded_publishes_nothing(lake, command, step):
     assert lake.root.names() == []
 
 
-@pytest.mark.parametrize("arguments", [["dance"], ["run"], ["run", "--from", "dance"], ["compact"]])
-def test_bad_commands_are_refused(command, arguments):
+@pytest.mark.parametrize(
+    "line", ["dance", "run", "run --from dance", "compact", "follow --reload", "backfill --days 3"]
+)
+def test_bad_commands_are_refused(command, line):
     with pytest.raises(SystemExit, match="2"):
-        command(*arguments)
+        command(*line.split())
+
+
+@pytest.mark.parametrize("job", ["stage", "backfill", "follow", "compact"])
+def test_trips_with_drifted_names_stay_apart_and_keep_their_fields(lake, tmp_path, command, job):
+    rides = [
+        {"tripStartTimestamp": f"2024-03-10T0{n}:00:00", "taxiID": f"t{n}", "Fare": n, "doorNo": no}
+        for n, no in [(1, "early"), (2, "b"), (3, "c"), (1, "a")]
+    ]
+    write_lines(tmp_path / "raw/dt=2024-03-10/part-1.jsonl.gz", *map(json.dumps, rides))
+    if job == "compact":
+        assert command(job, "--target", tmp_path / "copy")[0] == 0
+        stage_recent(RawLayer(lake.root / "copy"), lake.staged, keep="last")
+    else:
+        assert command(job, "--keep", "last")[0] == 0
+    assert rows_of(lake.staged.read(), "taxi_id", "fare", "other_fields") == [
+        (f"t{n}", n, [("door_no", no)]) for n, no in enumerate("abc", 1)
+    ]
+
+
+def test_a_repair_that_stopped_is_completed_and_then_has_nothing_to_do(spark, lake):
+    since, source = utc("2024-01-01"), source_frame(spark, "2024-03-10", "2024-02-01")
+    Run(lake, NOW, source.where("record_id = 0")).execute(STEPS[:4])
+    state, files = lake.log.current(), data_files(lake.raw.folder)
+    with pytest.raises(Interrupted):
+        Run(LakeWithFailingLoad(lake.root), NOW, source.union(source)).repair(since)
+    assert Run(lake, NOW, source).repair(since)["recovered"] == {}
+    assert rows_of(lake.mart(DAILY.name).read(), "total_trips") == [(1,), (1,)]
+    assert Run(lake, NOW, source).repair(since) == {"recovered": {}}
+    assert (lake.log.current(), lake.raw.read().count()) == (state, 2)
+    assert files < data_files(lake.raw.folder)
+
+
+def test_a_drill_fails_if_nothing_stops():
+    with pytest.raises(RuntimeError, match="ran to its end"), expected_stop():
+        pass
 
 
 def test_an_unknown_step_is_refused_before_any_runs(spark, lake):

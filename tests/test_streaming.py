@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NOW, rows_of, source_frame, trips_frame
+from tests.support import NOW, data_files, frame, rows_of, source_frame, trips_frame
 from tripledger.analytics.marts import EXECUTIVE, HOURLY
+from tripledger.operators.drift import delivered_lines
 from tripledger.rehearsals.sandbox import Interrupted, StoppingRawLayer
-from tripledger.schemas import END, PICKUP, START
-from tripledger.sources.tables import DatedTable, TripsTable
+from tripledger.schemas import END, PICKUP, RAW_LINE, START
+from tripledger.sources.tables import DatedTable
 from tripledger.streaming import figures, layers
 from tripledger.streaming.batches import Progress
 
@@ -55,6 +56,50 @@ def test_a_half_landed_batch_is_completed_not_repeated(spark, lake):
     ]
 
 
+def test_a_replayed_batch_of_raw_files_changes_no_trip(spark, lake):
+    def run(progress):
+        arrivals = lake.raw.read_stream()
+        layers.restage_and_load(arrivals, lake, progress(lake.root / "progress")).awaitTermination()
+
+    lake.raw.land(source_frame(spark, "2024-03-01", "2024-03-02").drop("published_at"), ["start"])
+    with pytest.raises(StreamingQueryException, match="Interrupted"):
+        run(DyingProgress)
+    loaded = rows_of(lake.trips.read().drop("loaded_at"))
+    run(Progress)
+    assert len(loaded) == 2 and rows_of(lake.trips.read().drop("loaded_at")) == loaded
+
+
+def test_a_late_line_decides_the_spelling_and_its_replay_changes_nothing(spark, lake):
+    def lines(**texts):
+        rows = [(int(n[1:]), "part-1.jsonl.gz", text, "2024-03-10") for n, text in texts.items()]
+        return frame(spark, RAW_LINE, rows)
+
+    def start(stream, progress):
+        return layers.stage_arriving_lines(
+            delivered_lines(stream), lake.raw, lake.staged, lake.rejected_lines, progress
+        )
+
+    # The third line is cut off on purpose.
+    late = lines(n1='{"fare": 1, "doorNo": 1.50, "Weekday": 3}', n3='{"fare"')
+    run_with_replay(lake, start, lines(n2='{"fare": 2, "door_no": 2}'), late)
+    assert rows_of(lake.staged.read(), "ingest_seq", "other_fields") == [
+        (1, [("door_no", "1.50")]),
+        (2, []),
+    ]
+    assert lake.raw.read_lines().count() == 2
+    assert rows_of(spark.read.parquet(lake.rejected_lines.path), "line_id") == [(3,)]
+
+
+def test_demand_counts_a_refetched_or_replayed_trip_once(spark, lake):
+    def start(stream, progress):
+        return figures.track_zone_demand(stream, demand, progress)
+
+    demand = DatedTable(lake.warehouse, "demand", figures.ZONE_DEMAND)
+    one, other = "2024-03-10T10:00:00", "2024-03-10T10:30:00"
+    run_with_replay(lake, start, source_frame(spark, one), source_frame(spark, one, other, other))
+    assert rows_of(demand.read(), "total_trips", "total_fare") == [(2, 20)]
+
+
 def test_an_older_version_never_overwrites_a_newer_one(spark, lake):
     def versions(**sequence):
         rows = trips_frame(
@@ -65,7 +110,7 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, lake):
     def start(stream, progress):
         return layers.upsert_staged(stream, table, progress)
 
-    table = TripsTable(lake.warehouse, "trips", layers.VERSIONED_TRIP)
+    table = lake.trips
     run_with_replay(lake, start, versions(a=5, b=2), versions(a=1, b=6, c=3))
     assert rows_of(table.read(), "business_key", "fare") == [("a", 5), ("b", 6), ("c", 3)]
 
@@ -98,15 +143,35 @@ def test_a_reversal_lifts_another_area_into_the_top(spark, lake):
     assert rows_of(executive.read(), "total_revenue", "revenue_share_top_3_zones") == [(10, 0.9)]
 
 
-def test_a_late_trip_merges_two_shifts_across_midnight(spark, lake):
-    def at(hours):
-        return NOW + timedelta(hours=hours)
+def at(hours):
+    return NOW + timedelta(hours=hours)
+
+
+@pytest.fixture
+def rides(spark):
+    return lambda *spans: trips_frame(
+        spark, [{"taxi_id": "a", START: at(a), END: at(b), "fare": 1.0} for a, b in spans]
+    )
+
+
+def test_a_long_shift_is_found_and_no_unaffected_date_is_read(lake, rides):
+    def run(*spans):
+        progress = Progress(lake.root / "progress")
+        figures.track_shifts(deliver(lake, rides(*spans)), blocks, shifts, progress).awaitTermination()
+
+    blocks = DatedTable(lake.warehouse, "blocks", figures.WORK_BLOCKS)
+    shifts = DatedTable(lake.warehouse, "shifts", figures.SHIFTS)
+    run((-500, -499), (-200, 0), (300, 301))
+    # Spoiled on purpose, so that any read of these files fails.
+    for path in data_files(lake.warehouse.folder):
+        if str(at(-200).date()) not in str(path):
+            path.write_bytes(b"not parquet")
+    run((1, 2))
+    found = rows_of(shifts.read_dates([at(-200).date(), at(1).date()]), "shift_end", "total_trips")
+    assert found == [(at(2), 2)]
 
-    def rides(*spans):
-        return trips_frame(
-            spark, [{"taxi_id": "a", START: at(a), END: at(b), "fare": 1.0} for a, b in spans]
-        )
 
+def test_a_late_trip_merges_two_shifts_across_midnight(lake, rides):
     def start(stream, progress):
         return figures.track_shifts(stream, blocks, shifts, progress)
 

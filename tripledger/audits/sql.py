@@ -29,7 +29,7 @@ from tripledger.schemas import CONFORMED_TRIP
 TRIP_ID = f"nullif({stripped('trip_id')}, '')"
 
 
-def _daily_runs(lookback_hours: str, mark: str = "started") -> str:
+def daily_runs(lookback_hours: str, mark: str = "started") -> str:
     """Common table expressions: fourteen daily runs per lookback, what they take and are due."""
     return f"""
         RECURSIVE records AS MATERIALIZED {TIMED_RECORDS},
@@ -63,14 +63,14 @@ RUN_TOTALS = f"""
     FROM taken GROUP BY 1, 2, 3
 """
 
-INGEST_AUDIT = f"WITH {_daily_runs('[6]')} {RUN_TOTALS}"
+INGEST_AUDIT = f"WITH {daily_runs('[6]')} {RUN_TOTALS}"
 
 INGEST_AUDIT_CAPPED = f"""
-    WITH {_daily_runs("[6]", "CASE WHEN started <= clock THEN started END")} {RUN_TOTALS}
+    WITH {daily_runs("[6]", "CASE WHEN started <= clock THEN started END")} {RUN_TOTALS}
 """
 
 MISSED_LATE_TRIPS = f"""
-    WITH {_daily_runs("[6]")}
+    WITH {daily_runs("[6]")}
     SELECT record_id, trip_id, published_at, started AS trip_start_timestamp,
         min(run_at) AS first_run_at, {seconds("started", "arg_min(bound, run_at)")} AS seconds_short
     FROM (FROM due ANTI JOIN taken USING (record_id)) JOIN runs ON run_at >= published_at
@@ -78,7 +78,7 @@ MISSED_LATE_TRIPS = f"""
 """
 
 LOOKBACK_TRADEOFF = f"""
-    WITH {_daily_runs("[0, 1, 6, 24, 72, 168]")}
+    WITH {daily_runs("[0, 1, 6, 24, 72, 168]")}
     SELECT lookback_hours, count(taken.record_id) AS rows_fetched,
         count(DISTINCT taken.record_id) AS records_fetched,
         (SELECT count(*) FROM due) - count(DISTINCT due.record_id) AS records_missed

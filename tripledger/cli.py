@@ -28,11 +28,29 @@ from tripledger.streaming.layers import restage_and_load
 MAINTENANCE = {
     "backfill": "stage every raw day that is not staged yet",
     "refresh": "carry the raw days named by --day through to the marts",
+    "repair": "land the records of --source that no run fetched, and refresh their days",
     "follow": "stage and load raw files as they arrive, checking --every so often or just once",
     "compact": "copy the raw layer without its replays to --target",
     "star": "store the trips as a star schema",
 }
 
+# The options that each command heeds, besides --lake, --database and --now. Others are refused.
+OPTIONS = {
+    "ingest": {"source", "api_url", "lookback_hours", "monotonic", "capped", "strict"},
+    "stage": {"days", "keep", "strict"},
+    "load": {"reload", "jdbc_url"},
+    "transform": {"jdbc_url"},
+    "dq": set(),
+    "export": set(),
+    "backfill": {"keep", "strict"},
+    "refresh": {"day", "keep", "strict", "reload", "jdbc_url"},
+    "repair": {"source", "since", "keep", "strict", "reload", "jdbc_url"},
+    "follow": {"every", "keep", "strict"},
+    "compact": {"target", "strict"},
+    "star": set(),
+}
+OPTIONS["run"] = {"from"}.union(*(OPTIONS[step] for step in STEPS))
+
 # Secrets come from the environment, so that they stay out of process lists and job histories.
 API_TOKEN_VARIABLE = "TRIPLEDGER_API_TOKEN"
 DATABASE_VARIABLES = {"user": "TRIPLEDGER_DB_USER", "password": "TRIPLEDGER_DB_PASSWORD"}
@@ -65,7 +83,7 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--lake", required=True, help="root folder of all layers")
     parser.add_argument("--database", help="catalog database for the lake's tables")
     parser.add_argument("--now", type=_moment, help="the clock, as an ISO time")
-    parser.add_argument("--from", dest="first", choices=STEPS, default=STEPS[0], help="resume here")
+    parser.add_argument("--from", choices=STEPS, default=STEPS[0], help="resume here")
     parser.add_argument("--strict", action="store_true", help="fail on bad records and lines")
 
     ingest = parser.add_argument_group("ingest")
@@ -79,21 +97,24 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     stage = parser.add_argument_group("stage and load")
     stage.add_argument("--days", type=int, default=RECENT_DAYS, help="latest raw days to stage")
     stage.add_argument("--keep", choices=["first", "last"], default="first", help="copy that wins")
-    stage.add_argument("--drifting", action="store_true", help="field names vary in spelling")
     stage.add_argument("--reload", action="store_true", help="load unchanged staged days too")
-    stage.add_argument("--own-keys", action="store_true", help="no other tool stages trips here")
     stage.add_argument("--jdbc-url", help="also keep the trips and marts in this database")
 
     maintenance = parser.add_argument_group("maintenance")
     maintenance.add_argument("--day", type=date.fromisoformat, action="append")
+    maintenance.add_argument("--since", type=_moment, help="earliest start to repair; 60 days ago")
     maintenance.add_argument("--every", help="an interval such as '5 minutes'")
     maintenance.add_argument("--target", help="new folder for the compacted raw layer")
 
     options = parser.parse_args(arguments)
+    for name in sorted(set().union(*OPTIONS.values()) - OPTIONS[options.command]):
+        if getattr(options, name) != parser.get_default(name):
+            parser.error(f"{options.command} has no use for --{name.replace('_', '-')}")
+    options.first = getattr(options, "from")
     ingests = "ingest" == (options.first if options.command == "run" else options.command)
     if ingests and not (options.source or options.api_url):
         parser.error("ingest needs --source or --api-url")
-    for command, needed in (("refresh", "day"), ("compact", "target")):
+    for command, needed in (("refresh", "day"), ("repair", "source"), ("compact", "target")):
         if options.command == command and not getattr(options, needed):
             parser.error(f"{command} needs --{needed}")
     return options
@@ -107,38 +128,37 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Run:
         key: os.environ[name] for key, name in DATABASE_VARIABLES.items() if name in os.environ
     }
     return Run(
-        Lake(Folder(spark, options.lake), options.database, keys_move=not options.own_keys),
+        Lake(Folder(spark, options.lake), options.database),
         options.now or whole_second(datetime.now(timezone.utc)),
         source,
         WatermarkPolicy(options.lookback_hours, monotonic=options.monotonic, capped=options.capped),
         days=options.days,
         keep=options.keep,
         strict=options.strict,
-        drifting=options.drifting,
         reload=options.reload,
         mirror=options.jdbc_url and Database(spark, options.jdbc_url, login),
     )
 
 
 def _execute(options: argparse.Namespace, run: Run) -> Mapping[str, object]:
-    lake = run.lake
+    lake, staging = run.lake, {"keep": run.keep, "set_aside": run.broken_lines}
     match options.command:
         case "run":
             return run.execute(steps_from(options.first))
         case "refresh":
             return run.refresh(options.day)
+        case "repair":
+            return run.repair(options.since or run.policy.bound(None, run.now))
         case "backfill":
-            return {"backfill": backfill(lake.raw, lake.staged, keep=run.keep)}
+            return {"backfill": backfill(lake.raw, lake.staged, **staging)}
         case "follow":
             progress = Progress(lake.root / "progress" / "follow", options.every)
-            stream = restage_and_load(
-                lake.raw.read_stream(), lake.raw, lake.staged, lake.trips, progress, options.now
-            )
+            stream = restage_and_load(lake.raw.read_stream(), lake, progress, options.now, **staging)
             stream.awaitTermination()
             return {"follow": [batch.numInputRows for batch in stream.recentProgress]}
         case "compact":
             target = Folder(lake.root.spark, options.target)
-            return {"compact": compact_raw(lake.raw, target).days()}
+            return {"compact": compact_raw(lake.raw, target, run.broken_lines).days()}
         case "star":
             lake.require(TRIPS_TABLE)
             return {"star": list(build_star(lake.trips.read(), lake.warehouse))}

@@ -21,6 +21,10 @@ FALSE_WORDS = ("false", "0", "f", "no", "n")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_OF_TEXT = "end-of-text-5f0c1d7e"
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A pattern can match brackets only to a fixed depth.
+VERBATIM_DEPTH = 64
+
 
 def parse_time(text: Column) -> Column:
     """An ISO-8601 time as a moment. No zone means UTC, and a bare date is its midnight."""
@@ -90,3 +94,16 @@ def parse_json_object(text: Column) -> Column:
 
     # Passing the parsed array to a lambda binds it, so the text is parsed only once.
     return F.transform(F.array(parsed), first_if_alone)[0]
+
+
+def json_values_as_written(text: Column) -> Column:
+    """The source text of each top-level value of a valid JSON object, in line order.
+
+    Spark's parser respells what it passes on: `8.00` as `8.0` and `1e3` as `1000.0`. The array ends
+    early at a value that is nested deeper than `VERBATIM_DEPTH`.
+    """
+    enclosed = JSON_STRING
+    for _ in range(VERBATIM_DEPTH):
+        enclosed = rf'{JSON_STRING}|[\[{{](?:[^"\[\]{{}}]++|{enclosed})*+[\]}}]'
+    member = rf"\G[\s{{,]*+{JSON_STRING}\s*+:\s*+({enclosed}|[\w.+-]++)"
+    return F.regexp_extract_all(text, F.lit(member), 1)

@@ -1,5 +1,7 @@
 """From raw text to staged trips: parse, key, deduplicate, derive and flag."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,15 @@ def key_trips(raw: DataFrame) -> DataFrame:
     return parse_trips(raw).withColumn("business_key", business_key())
 
 
-def distinct_trips(raw: DataFrame, arrival: Column, keep: str = "first") -> DataFrame:
-    """One parsed row per `dt` and business key, with the number of its `copies`.
+def distinct_trips(
+    raw: DataFrame, arrival: Column, keep: str = "first", apart: Sequence[str] = ()
+) -> DataFrame:
+    """One parsed row per `dt`, business key and values of `apart`, with the number of its `copies`.
 
     The first arrival wins, so that fetching a trip again never changes it. With `keep="last"`
     corrections of tips and payment types come through instead.
     """
-    return KEEP_RULES[keep](key_trips(raw), ["dt", "business_key"], arrival)
+    return KEEP_RULES[keep](key_trips(raw), ["dt", "business_key", *apart], arrival)
 
 
 def enrich_trips(trips: DataFrame) -> DataFrame:

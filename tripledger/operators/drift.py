@@ -7,9 +7,18 @@ spellings of one name, the first one seen is read on all its lines; values are n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.parsing import parse_json_object
+from tripledger.functions.parsing import json_values_as_written, parse_json_object
 from tripledger.functions.text import snake_case
-from tripledger.schemas import OUTLIER_FLAGS, OUTLIER_MEASURES, TRIP_FIELDS
+from tripledger.operators.cleaning import in_day_folders
+from tripledger.operators.groups import GroupTable
+from tripledger.schemas import OUTLIER_FLAGS, OUTLIER_MEASURES, STAGED_TRIP, TRIP_FIELDS
+from tripledger.scratch import Store
+
+# Names that no extra field can have, as staging gives them a meaning of its own.
+RESERVED_NAMES = ("", "line_id", *(name for name in STAGED_TRIP if name != "ingest_seq"))
+
+# The type of a JSON value by its first character; any other starts a number.
+JSON_TYPES = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def is_delivered_file(file_name: Column) -> Column:
@@ -17,24 +26,80 @@ def is_delivered_file(file_name: Column) -> Column:
     return file_name.startswith("part-") & file_name.endswith(".jsonl.gz")
 
 
+def delivered_lines(lines: DataFrame) -> DataFrame:
+    """The lines of finished data files in day folders, with `dt` as a date."""
+    return in_day_folders(lines).where(is_delivered_file(F.col("file_name")))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Add `fields`, each line's object as a map in line order; null if the line is broken."""
-    parsed = lines.withColumn("fields", parse_json_object(F.col("json_text")))
-    return parsed.withColumn("fields", without_repeats(F.col("fields")))
+    """Add `fields`, each line's object as a map in line order; null if the line is broken.
+
+    A string gives its content, and any other value its JSON text as written.
+    """
+    values = F.zip_with(
+        F.map_values("fields"),
+        "written",
+        lambda parsed, written: F.when(~written.substr(1, 1).isin('"', "n"), written).otherwise(
+            parsed
+        ),
+    )
+    exact = _parsed(lines).withColumn("written", values)
+    return exact.withColumn("fields", without_repeats(F.col("fields"), F.col("written"))).drop(
+        "written"
+    )
 
 
-def without_repeats(fields: Column) -> Column:
-    """A parsed object with each name once: in the place of its first entry, with its last value."""
+def _parsed(lines: DataFrame) -> DataFrame:
+    text = F.col("json_text")
+    return lines.withColumns(
+        {"fields": parse_json_object(text), "written": json_values_as_written(text)}
+    )
+
+
+def without_repeats(fields: Column, values: Column | None = None) -> Column:
+    """A parsed object with each name once: in the place of its first entry, with its last value.
+
+    `values`, one for each entry, can stand in for the object's own.
+    """
     names = F.map_keys(fields)
+    values = F.map_values(fields) if values is None else values
     distinct = F.array_distinct(names)
 
     def last_value(name: Column) -> Column:
-        return F.element_at(
-            F.map_values(fields), -F.array_position(F.reverse(names), name).cast("int")
-        )
+        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
+
+    kept = F.when(F.size(distinct) == F.size(names), values)
+    return F.map_from_arrays(distinct, kept.otherwise(F.transform(distinct, last_value)))
 
-    rebuilt = F.map_from_arrays(distinct, F.transform(distinct, last_value))
-    return F.when(F.size(distinct) == F.size(names), fields).otherwise(rebuilt)
+
+def first_field(fields: Column, name: str) -> Column:
+    """The value of an object's first field that is some spelling of the snake-case `name`."""
+    return fields[F.get(F.filter(F.map_keys(fields), lambda sent: snake_case(sent) == name), 0)]
+
+
+def typed_fields(lines: DataFrame) -> DataFrame:
+    """A row per `line_id` and top-level field: its name as sent, its place, type and value."""
+    entries = F.zip_with(
+        F.map_values("fields"),
+        "written",
+        lambda parsed, written: F.struct(
+            parsed.alias("text"), F.coalesce(written, parsed, F.lit("null")).alias("json")
+        ),
+    )
+    fields = F.posexplode(without_repeats(F.col("fields"), entries))
+    unpacked = _parsed(lines).select("line_id", "dt", fields.alias("field_no", "field_name", "value"))
+    text, json, kind = F.col("value.text"), F.col("value.json"), F.col("json_type")
+    kinds = (F.when(json.startswith(first), name) for first, name in JSON_TYPES.items())
+    return unpacked.withColumn("json_type", F.coalesce(*kinds, F.lit("number"))).select(
+        "line_id",
+        "field_name",
+        "dt",
+        "field_no",
+        "json_type",
+        F.when(kind.isin("string", "boolean"), text).alias("text_value"),
+        F.when(kind == "number", json.try_cast("double")).alias("number_value"),
+        F.when(kind.isin("array", "object"), json).alias("nested_json"),
+    )
 
 
 def other_fields(fields: Column, read_names: Column) -> Column:
@@ -46,38 +111,59 @@ def other_fields(fields: Column, read_names: Column) -> Column:
     )
 
 
-def daily_spellings(decoded: DataFrame) -> DataFrame:
-    """One row per `dt` with `spelling`: for each trip field the name to read, if any."""
-    # Most lines repeat a layout, so names are unpacked per layout rather than per line.
-    layouts = decoded.groupBy("dt", F.map_keys("fields").alias("names")).agg(
-        F.min("line_id").alias("line_id")
+def align_fields(decoded: DataFrame, store: Store) -> DataFrame:
+    """Decoded lines as `dt`, `line_id`, the trip fields as text, and two maps for the rest.
+
+    `other_fields` has the non-null extra fields under their snake-case names. `ignored_fields` has,
+    as sent, those whose spelling lost or whose name is reserved. `sent` tells which measures the
+    line's day has at all. `decoded` is evaluated repeatedly.
+    """
+    lines = decoded.withColumn("layout", F.struct("dt", F.xxhash64(F.map_keys("fields"))))
+    entries = F.arrays_zip("read_as", F.map_entries("fields").alias("sent"))
+    read = F.transform(
+        F.filter(entries, lambda entry: entry["read_as"].isNotNull()),
+        lambda entry: F.struct(entry["read_as"], entry["sent"]["value"]),
+    )
+    ignored = F.filter(entries, lambda entry: entry["read_as"].isNull())["sent"]
+    named = _readings(lines, store).attach_to(lines).withColumn("read", F.map_from_entries(read))
+    extras = F.map_filter("read", lambda name, value: ~name.isin(*TRIP_FIELDS) & value.isNotNull())
+    return named.select(
+        "dt",
+        "line_id",
+        *(F.col("read")[field].alias(field) for field in TRIP_FIELDS),
+        extras.alias("other_fields"),
+        F.map_from_entries(ignored).alias("ignored_fields"),
+        "sent",
     )
-    names = layouts.select("dt", "line_id", F.posexplode("names").alias("place", "name"))
-    seen_at = F.struct("line_id", "place")
-    first_seen = [
-        F.min_by("name", F.when(F.col("snake_name") == field, seen_at)).alias(field)
-        for field in TRIP_FIELDS
-    ]
-    named = names.withColumn("snake_name", snake_case(F.col("name")))
-    return named.groupBy("dt").agg(F.struct(*first_seen).alias("spelling"))
 
 
-def align_fields(decoded: DataFrame) -> DataFrame:
-    """Decoded lines as `dt`, `line_id`, the trip fields as text, and the rest in `other_fields`.
+def _readings(lines: DataFrame, store: Store) -> GroupTable:
+    """Per `layout`, a day's list of names: what each is `read_as`, and the measures `sent` that day.
 
-    `sent` tells which measures the line's day has at all. `decoded` is evaluated twice.
+    Most lines repeat a layout, so names are unpacked per layout rather than per line.
     """
-    fields, spelling = F.col("fields"), F.col("spelling")
-    read_names = F.array(*(spelling[field] for field in TRIP_FIELDS))
-    sent = (spelling[measure].isNotNull().alias(measure) for measure in OUTLIER_MEASURES)
-    # Sixteen names per calendar day, however many lines there are.
-    return decoded.join(F.broadcast(daily_spellings(decoded)), "dt", "left").select(
-        "dt",
-        "line_id",
-        *(fields[spelling[field]].alias(field) for field in TRIP_FIELDS),
-        other_fields(fields, read_names).alias("other_fields"),
-        F.struct(*sent).alias("sent"),
+    layouts = lines.groupBy("layout", F.map_keys("fields").alias("names")).agg(
+        F.min("line_id").alias("line_id"), F.count("*").alias("load")
+    )
+    names = layouts.select("*", "layout.dt", F.posexplode_outer("names").alias("place", "name"))
+    names = store(names.drop("names").withColumn("snake_name", snake_case(F.col("name"))))
+    snake = F.col("snake_name")
+
+    firsts = names.groupBy("dt", snake).agg(
+        F.min_by("name", F.struct("line_id", "place")).alias("first")
+    )
+    usable = snake.isin(*TRIP_FIELDS) | ~snake.isin(*RESERVED_NAMES)
+    read_as = F.when(usable & (F.col("name") == F.col("first")), snake).alias("read_as")
+    reading = F.when(F.col("place").isNotNull(), F.struct("place", read_as))
+    readings = (
+        names.join(firsts, ["dt", "snake_name"], "left")
+        .groupBy("dt", "layout", "load")
+        .agg(F.sort_array(F.collect_list(reading))["read_as"].alias("read_as"))
     )
+    sent = (F.bool_or(snake == measure).alias(measure) for measure in OUTLIER_MEASURES)
+    days = names.groupBy("dt").agg(F.struct(*sent).alias("sent"))
+    # Three flags per calendar day, however many lines there are.
+    return GroupTable(readings.join(F.broadcast(days), "dt").drop("dt"), "layout", store=store)
 
 
 def unflag_unsent_measures(trips: DataFrame) -> DataFrame:

@@ -2,24 +2,43 @@
 
 from pyspark.sql import functions as F
 
+from tripledger.functions.parsing import parse_json_object
 from tripledger.operators.groups import keep_first
-from tripledger.schemas import RAW_TRIP, TRIP_FIELDS, Columns
-from tripledger.sources.files import Folder
+from tripledger.plans.stage import set_aside_broken
+from tripledger.schemas import RAW_TRIP, Columns
+from tripledger.scratch import spooled
+from tripledger.sources.files import Folder, observed
 from tripledger.sources.raw import RawLayer
 
 COMPACTED_TRIP: Columns = {"copies": "bigint", **RAW_TRIP}
 
 
-def compact_raw(raw: RawLayer, target: Folder) -> RawLayer:
-    """Write the first arrival of each distinct row to a new folder, with its number of `copies`.
+def compact_raw(raw: RawLayer, target: Folder, set_aside: Folder | None = None) -> RawLayer:
+    """Write the first arrival of each distinct line to a new folder, with its number of `copies`.
 
-    Rows are compared as written, so corrections and other spellings survive, and staging the
-    copy gives the same trips. That needs every row's `ingest_seq`, as file order is not kept.
+    Lines are compared and copied as they were sent, so corrections, other spellings, explicit nulls
+    and unknown fields survive. Each is stamped with its order of arrival, and staging the copy gives
+    the same trips. Broken lines go to `set_aside`, or without it fail the job.
     """
     if target.count("*"):
         raise FileExistsError(f"{target.path} is not empty")
-    unordered = F.raise_error(F.lit("cannot compact raw lines that have no ingest_seq"))
-    rows = raw.read().select(*RAW_TRIP)
-    compacted = RawLayer(target.create(), COMPACTED_TRIP)
-    compacted.append(keep_first(rows, ["dt", *TRIP_FIELDS], F.coalesce("ingest_seq", unordered)))
+    broken = parse_json_object(F.col("json_text")).isNull()
+    # Each broken line is a group of its own, so that none loses its file name.
+    lines = raw.read_lines().withColumn("broken_id", F.when(broken, F.col("line_id")))
+    distinct = keep_first(lines, ["dt", "json_text", "broken_id"], F.col("line_id"))
+    distinct, metrics = observed(distinct, broken=F.count("broken_id"))
+    with spooled(distinct) as distinct:
+        if metrics.get["broken"]:
+            set_aside_broken(distinct.dropna(subset="broken_id"), set_aside)
+        compacted = RawLayer(target.create(), COMPACTED_TRIP, raw.lines_per_file)
+        compacted.append(
+            distinct.where(F.col("broken_id").isNull()).select(
+                "dt",
+                "json_text",
+                "copies",
+                F.col("line_id").alias("ingest_seq"),
+                F.zeroifnull("stamps.ingest_batch").alias("ingest_batch"),
+                "stamps.record_id",
+            )
+        )
     return compacted

@@ -13,17 +13,15 @@ TRIPS_TABLE = "stg_trips"
 
 
 class Lake:
-    """Where each job reads and writes. Nothing is created until a job needs it.
+    """Where each job reads and writes. Nothing is created until a job needs it."""
 
-    Turn `keys_move` off if only this library stages trips; loads then read only their own dates.
-    """
-
-    def __init__(self, root: Folder, database: str | None = None, keys_move: bool = True) -> None:
+    def __init__(self, root: Folder, database: str | None = None) -> None:
         self.root = root
-        self.keys_move = keys_move
         self.raw = RawLayer(root / "raw")
         self.log = IngestLog(root / "state")
         self.rejects = root / "rejects"
+        self.rejected_lines = root / "rejected_lines"
+        self.repairs = root / "repairs"
         self.pulls = root / "pulls"
         self.staged = StagedLayer(root / "staging")
         self.broken_lines = root / "broken_lines"
@@ -33,7 +31,7 @@ class Lake:
     @property
     def trips(self) -> TripsTable:
         """Open the trips table, creating it or adding missing columns as needed."""
-        return TripsTable(self.warehouse, TRIPS_TABLE, STORED_TRIP, self.keys_move)
+        return TripsTable(self.warehouse, TRIPS_TABLE, STORED_TRIP)
 
     @property
     def marts(self) -> dict[str, DatedTable]:

@@ -6,6 +6,7 @@ failed is resumed by starting again at the step that failed.
 
 import logging
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -14,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import MART_COLUMNS
+from tripledger.functions.parsing import parse_time
 from tripledger.plans import ingest, load, publish, stage
 from tripledger.plans.lake import TRIPS_TABLE, Lake
-from tripledger.schemas import STORED_TRIP
+from tripledger.schemas import START, STORED_TRIP
+from tripledger.scratch import spooled
 from tripledger.sources.api import PagedApi
 from tripledger.sources.database import Database, DatabaseTable
+from tripledger.sources.files import Folder, dates_among
 from tripledger.sources.state import WatermarkPolicy
 from tripledger.sources.tables import Dates
 
@@ -44,9 +48,8 @@ def steps_from(step: str) -> Sequence[str]:
 class Run:
     """The settings of a run, with one method per step.
 
-    `strict` fails on bad records rather than setting them aside. `drifting` stages lines whose
-    field names vary. `reload` loads all staged days, not just the changed ones. `mirror` is a
-    relational database that also gets the trips and marts.
+    `strict` fails on bad records rather than setting them aside. `reload` loads all staged days,
+    not just the changed ones. `mirror` is a relational database that also gets the trips and marts.
     """
 
     lake: Lake
@@ -56,7 +59,6 @@ class Run:
     days: int = stage.RECENT_DAYS
     keep: str = "first"
     strict: bool = False
-    drifting: bool = False
     reload: bool = False
     mirror: Database | None = None
 
@@ -80,6 +82,33 @@ class Run:
         staged, loaded = self._stage_days(days), self._load()
         return {"stage": staged, "load": loaded, "transform": self._transform(loaded.touched_dates)}
 
+    def repair(self, since: datetime) -> dict[str, object]:
+        """Land the source's records from `since` on that no run fetched, and refresh their days.
+
+        The watermark stays as it is. The days are noted first, so that a repair that stops after
+        landing its records is completed by the next one.
+        """
+        lake = self.lake
+        with spooled(ingest.missing_records(self.source, lake.raw, since, self.now)) as records:
+            missing = dict(records.groupBy(F.to_date(parse_time(F.col(START)))).count().collect())
+            if missing:
+                note = lake.repairs / uuid.uuid4().hex
+                for day in missing:
+                    note.mark(str(day))
+                lake.raw.land(records, ["start", "record_id"])
+        notes = (lake.repairs / name for name in lake.repairs.names())
+        unfinished = [note for note in notes if not (note / "done").exists()]
+        days = dates_among({name for note in unfinished for name in note.names()})
+        reports = self.refresh(days) if days else {}
+        for note in unfinished:
+            note.mark("done")
+        return {"recovered": missing} | reports
+
+    @property
+    def broken_lines(self) -> Folder | None:
+        """Where broken raw lines are set aside, unless they are to fail the run."""
+        return None if self.strict else self.lake.broken_lines
+
     def _ingest(self) -> ingest.IngestReport:
         lake = self.lake
         if self.source is None:
@@ -95,17 +124,17 @@ class Run:
         return self._stage_days(stage.latest_days(self.lake.raw, self.days))
 
     def _stage_days(self, days: Sequence[date]) -> stage.StageReport:
-        lake = self.lake
-        if self.drifting and (days := list(filter(lake.raw.file_count, days))):
-            set_aside = None if self.strict else lake.broken_lines
-            return stage.stage_lines(lake.raw.read_lines(days), lake.staged, set_aside, self.keep)
-        return stage.stage_days(lake.raw, lake.staged, days, self.keep)
+        return stage.stage_days(self.lake.raw, self.lake.staged, days, self.keep, self.broken_lines)
 
     def _load(self) -> load.LoadReport:
-        upsert = load.load_trips if self.reload else load.load_changes
-        report = upsert(self.lake.staged, self.lake.trips, self.now)
+        staged, trips = self.lake.staged, self.lake.trips
+        report = (load.load_trips if self.reload else load.load_changes)(staged, trips, self.now)
         if self.mirror:
-            upsert(self.lake.staged, DatabaseTable(self.mirror, TRIPS_TABLE, STORED_TRIP), self.now)
+            copy = DatabaseTable(self.mirror, TRIPS_TABLE, STORED_TRIP)
+            if self.reload:
+                load.load_trips(staged, copy, self.now)
+            else:
+                load.mirror_changes(staged, trips, copy)
         return report
 
     def _transform(self, dates: Dates | None = None) -> list[str]:

@@ -1,15 +1,24 @@
-"""Whole runs rehearsed on `source_trips`."""
+"""Whole runs, rebuilds and repairs rehearsed on `source_trips` and `raw_lines`."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripledger.analytics.marts import DAILY, EXECUTIVE, HOURLY, MART_COLUMNS
+from tripledger.audits.queries import DAILY_RUNS
+from tripledger.audits.source import scheduled_runs
+from tripledger.functions.parsing import parse_time
+from tripledger.operators.groups import keep_last
+from tripledger.plans.compact import compact_raw
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.plans.run import Run, steps_from
+from tripledger.plans.stage import backfill, stage_days, stage_recent
 from tripledger.rehearsals.sandbox import StoppingTable, expected_stop, scratch_lake
-from tripledger.schemas import STORED_TRIP
+from tripledger.schemas import EXTENDED_TRIP, KEY, START, STORED_TRIP
+from tripledger.scratch import materialize
 from tripledger.sources.snapshot import AS_OF, read_table
+from tripledger.sources.state import IngestState
 
 
 class LakeWithFailingLoad(Lake):
@@ -35,7 +44,7 @@ def run_resume_after_failure(
 ) -> DataFrame:
     """Drill: a run fails with the table half loaded, and is resumed. Returns the hourly export."""
     lake = scratch_lake(spark)
-    with expected_stop():
+    with expected_stop(idle=lambda: not lake.staged.days()):
         Run(
             LakeWithFailingLoad(lake.root), now, read_table(spark, snapshot, "source_trips")
         ).execute()
@@ -50,5 +59,48 @@ def late_data_replay(
     lake = scratch_lake(spark, snapshot, "ingest_state")
     source = read_table(spark, snapshot, "source_trips")
     for days_ago in reversed(range(runs)):
-        Run(lake, now - timedelta(days=days_ago), source).execute(["ingest", "stage", "load"])
+        run = Run(lake, now - timedelta(days=days_ago), source, reload=True)
+        run.execute(["ingest", "stage", "load"])
     return lake.trips.read().drop("loaded_at")
+
+
+def rebuild_from_raw(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
+    """The trips table of a new lake that is built from a compacted copy of drifting raw lines.
+
+    Each trip comes with the day `dt` and the names of the `extra_fields` of its staged row.
+    """
+    old, lake = scratch_lake(spark, snapshot, "raw_lines"), scratch_lake(spark)
+    compact_raw(old.raw, lake.raw.folder, lake.broken_lines)
+    stage_recent(lake.raw, lake.staged)
+    backfill(lake.raw, lake.staged)
+    Run(lake, now).execute(["load", "transform"])
+
+    names = F.nullif(F.array_join(F.sort_array(F.map_keys("other_fields")), ","), F.lit(""))
+    origins = lake.staged.read_as(EXTENDED_TRIP).select(KEY, "dt", names.alias("extra_fields"))
+    origins = keep_last(origins, [KEY], F.col("dt")).drop("copies")
+    return lake.trips.read().drop("loaded_at").join(origins, KEY)
+
+
+def repair_missed_trips(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The daily mart before and after recovering what two weeks of daily runs never fetched."""
+    lake, source = scratch_lake(spark), read_table(spark, snapshot, "source_trips")
+    runs = scheduled_runs(source, DAILY_RUNS)
+    takers = F.array_compact(F.array(*(F.when(run.takes("start"), n) for n, run in enumerate(runs))))
+    timed = source.withColumn("start", parse_time(F.col(START)))
+    fetched = timed.withColumn("pull_id", F.explode(takers)).drop("published_at")
+    landing = lake.raw.land(fetched, ["pull_id", "start", "record_id"])
+    lake.log.save(IngestState(len(runs), runs[-1].end_watermark, runs[-1].run_at, landing.rows))
+    stage_days(lake.raw, lake.staged, landing.days)
+    run = Run(lake, runs[-1].run_at, source)
+    run.execute(["load", "transform"])
+
+    daily, figures = lake.mart(DAILY.name), ["total_trips", "total_revenue"]
+    previous = ["previous_trips", "previous_revenue"]
+    before = materialize(daily.read().select("trip_date", *figures).toDF("trip_date", *previous))
+    recovered = spark.createDataFrame(
+        list(run.repair(runs[0].bound)["recovered"].items()),
+        "trip_date date, records_recovered bigint",
+    )
+    changes = ["records_recovered", *previous]
+    days = daily.read().join(recovered, "trip_date", "left").join(before, "trip_date", "left")
+    return days.fillna(0, changes).select("trip_date", *changes, *figures, "revenue_per_active_hour")

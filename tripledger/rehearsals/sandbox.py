@@ -1,18 +1,22 @@
 """Scratch lakes and databases, and layers that stop partway through a write."""
 
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.parsing import parse_time
+from tripledger.operators.drift import delivered_lines
 from tripledger.plans.lake import Lake
 from tripledger.schemas import START
 from tripledger.scratch import session_folder
 from tripledger.session import configure, side_by_side
+from tripledger.sources.database import Database
 from tripledger.sources.raw import Landing, RawLayer
 from tripledger.sources.snapshot import read_table
 from tripledger.sources.staged import StagedLayer
@@ -32,7 +36,9 @@ def scratch_lake(spark: SparkSession, snapshot: str = "", *tables: str) -> Lake:
             case "ingest_state":
                 lake.log.extend(rows)
             case "raw_trips":
-                lake.raw.append(rows)
+                lake.raw.append(rows.drop("file_no"))
+            case "raw_lines":
+                lake.raw.restore(delivered_lines(rows))
             case "staged_batch":
                 lake.staged.replace_days(rows)
             case "stg_trips":
@@ -68,19 +74,28 @@ class Interrupted(RuntimeError):
 
 
 @contextmanager
-def expected_stop() -> Iterator[None]:
-    """Carry on after a drill's own failure. Any other error still ends the drill."""
+def expected_stop(idle: Callable[[], bool] = lambda: False) -> Iterator[None]:
+    """Carry on after a drill's own failure. Any other error still ends the drill.
+
+    So does a job that fails to stop, unless `idle` then says that it had nothing to do.
+    """
     try:
         yield
     except RuntimeError as error:
         if not isinstance(error.__cause__ or error, Interrupted):
             raise
+        logging.getLogger(__name__).warning("as planned: %s", error.__cause__ or error)
+    else:
+        if not idle():
+            raise RuntimeError("the job ran to its end, so the drill shows nothing")
 
 
 class StoppingRawLayer(RawLayer):
     """Stops once the earliest day of a batch is written."""
 
-    def land(self, records: DataFrame, order: Sequence[str]) -> Landing:
+    def land(
+        self, records: DataFrame, order: Sequence[str], horizon: datetime | None = None
+    ) -> Landing:
         day = F.to_date(parse_time(F.col(START)))
         super().land(records.where(day == records.agg(F.min(day)).first()[0]), order)
         raise Interrupted("stopped after the earliest day")
@@ -97,6 +112,17 @@ class StoppingStagedLayer(StagedLayer):
 class StoppingTable(TripsTable):
     """Stops once the earliest date of a change is written."""
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> int:
+    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
         super().replace_dates(rows.where(F.col(DATE) == rows.agg(F.min(DATE)).first()[0]))
         raise Interrupted("stopped after the earliest date")
+
+
+class StoppingDatabase(Database):
+    """Stops when new rows have been sent and the old ones deleted, before the commit."""
+
+    def execute(self, *statements: str) -> list[int]:
+        if not (statements and statements[0].startswith("DELETE")):
+            return super().execute(*statements)
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            runner.executeLargeUpdate(statements[0])
+            raise Interrupted("stopped in the middle of replacing a table")

@@ -1,7 +1,8 @@
 """What the rehearsed jobs must leave behind, in plain DuckDB SQL. Tests compare them with it."""
 
 from tripledger.analytics import sql as marts
-from tripledger.functions.sql import FIELDS, exact, known, utc_text
+from tripledger.audits.sql import daily_runs
+from tripledger.functions.sql import FIELDS, exact, known, stripped, utc_text
 from tripledger.operators.sql import (
     CLOCK,
     CONFORMED_BATCH,
@@ -107,16 +108,40 @@ FLAGS_IF_SENT = ", ".join(
     for name in OUTLIER_MEASURES
 )
 
-STAGED_DRIFTING_LINES = f"""
-    WITH {LINE_FIELDS},
+OWN_NAMES = ", ".join(f"'{name.replace('ingest_seq', 'line_id')}'" for name in ("", *STAGED_TRIP))
+
+# Common table expressions: the trips staged from drifting lines, and the lines' extra fields.
+DRIFTING_TRIPS = f"""
+    {LINE_FIELDS},
     aligned AS (
         SELECT dt, line_id, {READ_FIELDS}
         FROM lines LEFT JOIN fields USING (dt, line_id) GROUP BY 1, 2
+    ),
+    trips AS MATERIALIZED (SELECT * REPLACE ({FLAGS_IF_SENT}) FROM {staged("aligned", "line_id")}),
+    extra AS (
+        SELECT DISTINCT line_id, snake_name AS field_name, text AS field_value FROM fields
+        WHERE is_read AND text IS NOT NULL AND snake_name NOT IN ({OWN_NAMES})
     )
+"""
+
+STAGED_DRIFTING_LINES = f"""
+    WITH {DRIFTING_TRIPS}
     SELECT dt, business_key, line_id, trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp,
         trip_seconds, trip_miles, pickup_community_area, dropoff_community_area, fare, tips,
-        payment_type, company, trip_date, trip_hour, weekday, is_weekend, {FLAGS_IF_SENT}
-    FROM {staged("aligned", "line_id")}
+        payment_type, company, trip_date, trip_hour, weekday, is_weekend, outlier_trip_miles,
+        outlier_fare, outlier_trip_seconds
+    FROM trips
+"""
+
+REBUILT_TRIPS = f"""
+    WITH {DRIFTING_TRIPS}
+    FROM {conformed("trips", "dt")} JOIN (
+        SELECT business_key, dt, (
+            SELECT string_agg(DISTINCT field_name, ',' ORDER BY field_name) FROM extra
+            WHERE extra.line_id = trips.line_id
+        ) AS extra_fields
+        FROM trips QUALIFY dt = max(dt) OVER (PARTITION BY business_key)
+    ) USING (business_key)
 """
 
 COMPACTED_RAW = f"""
@@ -126,6 +151,18 @@ COMPACTED_RAW = f"""
 
 UPSERTED_TRIPS = _upserted_into("stg_trips")
 
+TRIPS_AFTER_RESTAGED_DAYS = f"""
+    WITH winners AS (
+        SELECT lower({stripped("business_key")}) AS business_key, arg_max(dt, stage_seq) AS dt
+        FROM staged_batch GROUP BY 1
+    ),
+    batch AS (
+        SELECT * EXCLUDE (dt), {CLOCK} + to_days(day(dt)::INT % 2) AS loaded_at
+        FROM {CONFORMED_BATCH} JOIN winners USING (business_key)
+    )
+    FROM batch UNION ALL BY NAME FROM stg_trips ANTI JOIN batch USING (business_key)
+"""
+
 UPSERTED_LEGACY_TRIPS = _upserted_into("legacy_trips")
 
 TWICE_LOADED_TRIPS = f"SELECT *, {DAY_AFTER} AS loaded_at FROM {CONFORMED_BATCH}"
@@ -144,6 +181,13 @@ STACKED_MARTS = " UNION ALL BY NAME ".join(
     )
 )
 
+DATABASE_MARTS = f"""
+    SELECT mart, trip_date, group_value, total_trips, total_revenue, total_trip_seconds,
+        total_trip_hours, revenue_per_active_hour, avg_revenue_per_trip, avg_trip_minutes,
+        tips_ratio, revenue_share_top_10_taxis, revenue_share_top_3_zones
+    FROM ({STACKED_MARTS})
+"""
+
 MART_SUMMARY = f"""
     SELECT mart, trip_date, count(*) AS row_count, sum(total_trips)::BIGINT AS total_trips,
         sum({exact("total_revenue")})::DOUBLE AS total_revenue
@@ -229,6 +273,30 @@ TRIPS_AFTER_THREE_RUNS = f"""
     SELECT * FROM {conformed(f"({STAGED_BY_THREE_RUNS})", "(dt, run)")}
 """
 
+
+def _daily_kpis_from(landed: str) -> str:
+    return _over(conformed(staged(landed, "run_at, started, record_id"), "dt"), marts.DAILY_KPIS)
+
+
+REPAIRED_DAILY_FIGURES = f"""
+    WITH {daily_runs("[6]")},
+    fetched AS MATERIALIZED (
+        SELECT run_at, record_id, started, started::DATE AS dt, {FIELDS}
+        FROM taken WHERE record_id IS NOT NULL
+    ),
+    recovered AS MATERIALIZED (
+        SELECT DISTINCT {CLOCK} + INTERVAL 2 DAYS AS run_at, record_id, started,
+            started::DATE AS dt, {FIELDS}
+        FROM records SEMI JOIN (FROM due ANTI JOIN taken USING (record_id)) USING (record_id)
+    )
+    SELECT trip_date, (SELECT count(*) FROM recovered WHERE dt = trip_date) AS records_recovered,
+        coalesce(earlier.total_trips, 0) AS previous_trips,
+        coalesce(earlier.total_revenue, 0) AS previous_revenue,
+        fresh.total_trips, fresh.total_revenue, fresh.revenue_per_active_hour
+    FROM ({_daily_kpis_from("(FROM fetched UNION ALL FROM recovered)")}) AS fresh
+    LEFT JOIN ({_daily_kpis_from("fetched")}) AS earlier USING (trip_date)
+"""
+
 DISTINCT_LANDED_RECORDS = f"""
     SELECT DISTINCT record_id, started::DATE AS dt, {FIELDS}
     FROM {TIMED_RECORDS} WHERE dt IS NOT NULL

@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.analytics.marts import EXECUTIVE, HOURLY
 from tripledger.operators.cleaning import in_day_folders
-from tripledger.plans.lake import TRIPS_TABLE, Lake
+from tripledger.operators.drift import delivered_lines
+from tripledger.plans.lake import Lake
 from tripledger.rehearsals.sandbox import scratch_lake
 from tripledger.schemas import (
+    EXTENDED_TRIP,
     HANDED_OVER_TRIP,
+    RAW_LINE,
     SOURCE_RECORD,
     STORED_TRIP,
     TRIP_FIELDS,
@@ -22,7 +25,7 @@ from tripledger.schemas import (
     Columns,
 )
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
-from tripledger.sources.tables import DatedTable, TripsTable
+from tripledger.sources.tables import DatedTable
 from tripledger.streaming import figures, layers
 from tripledger.streaming.batches import Progress, read_inbox
 
@@ -38,23 +41,40 @@ def stream_ingest_raw(spark: SparkSession, snapshot: str) -> DataFrame:
 def stream_stage_and_load(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
     """The trips table after a stream has staged and loaded raw files as they arrived."""
     lake = scratch_lake(spark)
-    raw, trips = lake.raw, TripsTable(lake.warehouse, TRIPS_TABLE, STORED_TRIP, keys_move=False)
+    raw = lake.raw
     for delivery, batches in deliveries(read_table(spark, snapshot, "raw_trips")):
-        days = raw.append(delivery)
+        days = raw.append(delivery.drop("file_no"))
         arrivals = raw.read_stream(**_in_batches(batches, sum(map(raw.file_count, days))))
-        layers.restage_and_load(
-            arrivals, raw, lake.staged, trips, _progress(lake), now
-        ).awaitTermination()
-    return trips.read().drop("loaded_at")
+        layers.restage_and_load(arrivals, lake, _progress(lake), now).awaitTermination()
+    return lake.trips.read().drop("loaded_at")
+
+
+def stream_extra_fields(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The staged values that the warehouse has no column for, after a stream of drifting lines.
+
+    A trip without any has one row, with a null name and value.
+    """
+    lake = scratch_lake(spark)
+
+    def start(lines: DataFrame, progress: Progress) -> StreamingQuery:
+        return layers.stage_arriving_lines(
+            delivered_lines(lines), lake.raw, lake.staged, lake.rejected_lines, progress
+        )
+
+    replay(read_table(spark, snapshot, "raw_lines"), RAW_LINE, lake, start)
+    extras = F.explode_outer("other_fields").alias("field_name", "field_value")
+    fields = lake.staged.read_as(EXTENDED_TRIP).select("*", extras)
+    line_id = F.col("ingest_seq").alias("line_id")
+    return fields.select("dt", "business_key", "field_name", line_id, "field_value")
 
 
 def stream_upsert_trips(spark: SparkSession, snapshot: str, now: datetime = AS_OF) -> DataFrame:
     """The trips table after the staged rows were streamed into it, newer ones always winning."""
     lake = scratch_lake(spark, snapshot, "stg_trips")
-    trips = TripsTable(lake.warehouse, TRIPS_TABLE, layers.VERSIONED_TRIP)
+    trips = lake.trips
     staged = read_table(spark, snapshot, "staged_batch")
     replay(staged, HANDED_OVER_TRIP, lake, partial(layers.upsert_staged, now=now), trips)
-    return trips.read().select(*STORED_TRIP)
+    return trips.read()
 
 
 def stream_zone_demand(spark: SparkSession, snapshot: str) -> DataFrame:

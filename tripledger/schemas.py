@@ -55,7 +55,6 @@ RAW_TRIP: Columns = {
     "ingest_batch": "bigint",
     "record_id": "bigint",
     **TRIP_TEXT,
-    "other_fields": "map<string,string>",
     "dt": "string",
 }
 
@@ -92,6 +91,9 @@ STAGED_TRIP: Columns = {
     **dict.fromkeys(OUTLIER_FLAGS, "boolean"),
 }
 
+# A day whose lines have fields of their own also has those, by snake-case name.
+EXTENDED_TRIP: Columns = {**STAGED_TRIP, "other_fields": "map<string,string>"}
+
 # The columns that a load writes, in the order of the warehouse table.
 CONFORMED_TRIP: Columns = {
     "business_key": "string",

@@ -47,6 +47,11 @@ class Folder:
         """Create an empty file. It is an error if someone else has done so first."""
         self._filesystem.create((self / name)._location, False).close()
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Rename one of the folder's files into another folder of the same file system."""
+        if not self._filesystem.rename((self / name)._location, (target / name)._location):
+            raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     @cached_property
     def _location(self) -> JavaObject:
         return self._hadoop("Path")(self.path)
@@ -104,9 +109,9 @@ def clustered_by(rows: DataFrame, day: str) -> DataFrame:
     return rows.hint("rebalance", day)
 
 
-def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
-    """Write Parquet by `column`, replacing only the partitions that `rows` has."""
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+def replace_partitions(rows: DataFrame, folder: Folder, *columns: str) -> None:
+    """Write Parquet by `columns`, replacing only the partitions that `rows` has."""
+    writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder.path, mode="overwrite")
 
 

@@ -1,4 +1,8 @@
-"""The raw layer: append-only gzip JSON lines in day folders, with the fields as they were sent."""
+"""The raw layer: append-only gzip JSON lines in day folders, with the fields as they were sent.
+
+This library ends each line that it writes with a stamp: a few whole numbers, led by the order of
+arrival `ingest_seq`. Lines of other writers have none, and are read all the same.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,12 +10,11 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tripledger.functions.dates import from_micros
-from tripledger.functions.parsing import parse_time
+from tripledger.functions.dates import from_micros, up_to
+from tripledger.functions.parsing import JSON_STRING, parse_time
 from tripledger.operators.ordering import IDS_PER_PARTITION, with_position, with_rising_id
-from tripledger.schemas import RAW_TRIP, START, Columns, ddl
+from tripledger.schemas import RAW_TRIP, START, TRIP_FIELDS, Columns, ddl
 from tripledger.session import shuffle_width
 from tripledger.sources.files import (
     DAY_PREFIX,
@@ -22,16 +25,21 @@ from tripledger.sources.files import (
     observed,
 )
 
-# Spark names its files `.json.gz`, other writers `.jsonl.gz`. Anything else is not finished data.
-DATA_FILES = "part-*.{json,jsonl}.gz"
-# One task must read a gzip file whole, however well its repeated rows compress.
-LINES_PER_FILE = 100_000
+# Spark names a file of rows `.json.gz` and one of finished lines `.txt.gz`; other writers use
+# `.jsonl.gz`. Anything else is not finished data.
+DATA_FILES = "part-*.{json,jsonl,txt}.gz"
+LINE_FILES = "part-*.{jsonl,txt}.gz"
+LINES_PER_FILE = 1_000_000
 
-# How a line that `RawLayer.land` wrote ends. Its numbers are never negative.
-STAMP = r',"ingest_seq":([0-9]+),"ingest_batch":[0-9]+\}\z'
+STAMPS = ("ingest_seq", "ingest_batch", "record_id", "pull_id", "page_no", "row_no", "copies")
+_STAMP = rf'"ingest_seq":-?\d++,"ingest_batch":-?\d++(?:,"(?:{"|".join(STAMPS[2:])})":[\w-]++)*+\}}\z'
+# A line with just the trip fields, all as text, and a stamp.
+_DECLARED = r"^\{" + "".join(f'"{name}":(?:null|{JSON_STRING}),' for name in TRIP_FIELDS) + _STAMP
 LOWEST_LINE_ID = -(2**62)
 
-Reader = DataFrameReader | DataStreamReader
+# The schemas of Spark's text and binary readers, with the folder name kept as text.
+_TEXT = "value string, dt string"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary, dt string"
 
 
 @dataclass(frozen=True)
@@ -44,60 +52,90 @@ class Landing:
 
 
 class RawLayer(DayFolders):
-    """Day folders of JSON lines with the declared `columns`."""
+    """Day folders of JSON lines with the declared `columns`.
+
+    One task must read a gzip file whole, so none is given more than `lines_per_file` lines.
+    """
 
-    def __init__(self, folder: Folder, columns: Columns = RAW_TRIP) -> None:
+    def __init__(
+        self, folder: Folder, columns: Columns = RAW_TRIP, lines_per_file: int = LINES_PER_FILE
+    ) -> None:
         super().__init__(folder)
         self.columns = columns
+        self.lines_per_file = lines_per_file
 
-    def file_count(self, day: date) -> int:
-        return self.day_folder(day).count(DATA_FILES)
+    def file_count(self, day: date, pattern: str = DATA_FILES) -> int:
+        return self.day_folder(day).count(pattern)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The rows of some days, or of every folder. A line that is not JSON fails the job."""
-        reader = self._json(self.spark.read)
-        if days is None and self.folder.exists():
-            # Spark files a row whose `dt` is empty under the folder name that it uses for null.
-            return reader.load(self.folder.path).fillna({"dt": ""})
-        return self._load(reader, days or [])
+        """The declared columns of some days, or of every folder. A broken line fails the job."""
+        reader = self.spark.read.format("json").schema(ddl(self.columns)).option("mode", "FAILFAST")
+        return self._scan(reader, days)
+
+    def read_checked(self, days: Sequence[date]) -> DataFrame:
+        """Like `read`, with `declared`: whether those columns say all that the line does."""
+        lines = self._scan(self.spark.read.format("text").schema(_TEXT), days)
+        fields = ddl({name: kind for name, kind in self.columns.items() if name != "dt"})
+        row = F.inline(F.array(F.from_json("value", fields)))
+        return lines.select("dt", F.col("value").rlike(_DECLARED).alias("declared"), row)
 
     def read_stream(self, **options: str) -> DataFrame:
-        """The layer's files as they arrive; `options` can bound a batch (`maxBytesPerTrigger`)."""
-        return self._json(self.spark.readStream).options(**options).load(self.folder.create().path)
+        """The `dt` of each line as it arrives; `options` can bound a batch."""
+        reader = self.spark.readStream.format("text").schema(_TEXT)
+        arrivals = reader.options(pathGlobFilter=DATA_FILES, **options)
+        return arrivals.load(self.folder.create().path).select("dt")
 
-    def read_lines(self, days: Sequence[date]) -> DataFrame:
-        """The undecoded lines of some days, with a `line_id` that gives the order of arrival.
+    def read_lines(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Undecoded lines as they were sent, with their `stamps` and an order of arrival `line_id`.
 
-        That is the line's own `ingest_seq` if `land` wrote it, and such a line's `other_fields`
-        return to the top level, where the source sent them. Lines of other writers come before
-        those, by file name and then place in the file.
+        That is the line's `ingest_seq` if it has one. Lines of other writers come before those, by
+        file name and then place in the file, which a scan keeps as gzip files are never split.
         """
-        files = self._scan_files("binaryFile", days).select("dt", "file_name")
-        files = with_position(files, ["dt", "file_name"], "file_no")
-        line_no = F.monotonically_increasing_id() % IDS_PER_PARTITION
-        lines = self._scan_files("text", days).withColumn("line_no", line_no)
-        stamp = F.regexp_extract("value", STAMP, 1)
-        as_sent = F.regexp_replace("value", rf'(?s)"other_fields":\{{(.*)\}}(?={STAMP})', "$1")
+        path = F.col("_metadata.file_path").alias("path")
+        listing = self.spark.read.format("binaryFile").schema(_LISTING)
+        files = with_position(self._scan(listing, days).select(path), ["path"], "file_no")
+        lines = self._scan(self.spark.read.format("text").schema(_TEXT), days).select(
+            "*",
+            path,
+            "_metadata.file_name",
+            (F.monotonically_increasing_id() % IDS_PER_PARTITION).alias("line_no"),
+            F.regexp_extract("value", _STAMP, 0).alias("stamp"),
+        )
+        stamped = F.col("stamp") != ""
+        stamps = F.from_json(F.concat(F.lit("{"), "stamp"), ddl(dict.fromkeys(STAMPS, "bigint")))
+        fields = F.rtrim(F.left("value", F.length("value") - F.length("stamp")), F.lit(","))
         by_file = F.col("file_no") * IDS_PER_PARTITION + F.col("line_no") + LOWEST_LINE_ID
-        return lines.join(files, ["dt", "file_name"]).select(
-            F.when(stamp != "", stamp.cast("bigint")).otherwise(by_file).alias("line_id"),
+        return lines.join(files, "path").withColumn("stamps", F.when(stamped, stamps)).select(
+            F.coalesce("stamps.ingest_seq", by_file).alias("line_id"),
             "file_name",
-            as_sent.alias("json_text"),
+            F.when(stamped, F.concat(fields, F.lit("}"))).otherwise(F.col("value")).alias("json_text"),
             "dt",
+            "stamps",
         )
 
     def append(self, rows: DataFrame) -> list[date]:
-        """Add rows that already carry their folder `dt` and order of arrival; return their days."""
+        """Add rows that already carry their folder `dt` and their stamps; return their days.
+
+        A record is either the other columns of a row, or one valid JSON object in `json_text`.
+        """
         folders = F.collect_set(F.col("dt").cast("string"))
         rows, metrics = observed(clustered_by(rows, "dt"), folders=folders)
         self._write(rows)
         return dates_among(metrics.get["folders"])
 
-    def land(self, records: DataFrame, order: Sequence[str]) -> Landing:
+    def restore(self, lines: DataFrame) -> None:
+        """Fill an empty layer with bare `json_text` lines, broken or not, in `line_id` order."""
+        in_order = lines.repartitionByRange("dt", "line_id").sortWithinPartitions("dt", "line_id")
+        self._save(in_order.select(_one_line(F.col("json_text")), "dt"), "text")
+
+    def land(
+        self, records: DataFrame, order: Sequence[str], horizon: datetime | None = None
+    ) -> Landing:
         """Add records under the UTC date of their start, which must be readable.
 
         Each gets the next `ingest_batch`, and an `ingest_seq` above all earlier ones that rises
         with `order` within a day. Besides columns, `order` may name `start`, the parsed start.
+        The latest start that is reported is not after `horizon`.
         """
         batch, first_seq = self._reserve_batch()
         timed = records.withColumn("start", parse_time(F.col(START)))
@@ -110,7 +148,7 @@ class RawLayer(DayFolders):
             stamped,
             rows=F.count("*"),
             days=F.collect_set("dt"),
-            latest_start=F.unix_micros(F.max("start")),
+            latest_start=F.unix_micros(F.max(up_to(F.col("start"), horizon))),
             next_seq=F.max("ingest_seq") + 1,
         )
         self._write(stamped.drop("start"))
@@ -142,28 +180,46 @@ class RawLayer(DayFolders):
         """Where numbering resumes in a layer that was filled in some other way."""
         if not self.folder.count(f"{DAY_PREFIX}*"):
             return 0, 0
-        batch, next_seq = self.read().agg(F.max("ingest_batch"), F.max("ingest_seq") + 1).first()
+        stamps = self.read_lines().select("stamps.*")
+        batch, next_seq = stamps.agg(F.max("ingest_batch"), F.max("ingest_seq") + 1).first()
         return max(batch or 0, 0), max(next_seq or 0, 0)
 
-    def _json(self, reader: Reader) -> Reader:
-        declared = reader.format("json").schema(ddl(self.columns))
-        return declared.options(mode="FAILFAST", pathGlobFilter=DATA_FILES)
-
-    def _scan_files(self, source: str, days: Sequence[date]) -> DataFrame:
-        reader = self.spark.read.format(source).option("pathGlobFilter", DATA_FILES)
-        origin = {"dt": F.col("dt").cast("date"), "file_name": F.col("_metadata.file_name")}
-        return self._load(reader, days).withColumns(origin)
+    def _scan(self, reader: DataFrameReader, days: Sequence[date] | None) -> DataFrame:
+        reader = reader.option("pathGlobFilter", DATA_FILES)
+        if days is None and self.folder.exists():
+            # Spark files a row whose `dt` is empty under the folder name that it uses for null.
+            return reader.load(self.folder.path).fillna({"dt": ""})
+        return self._load(reader, days or [])
 
     def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy("dt").option("maxRecordsPerFile", LINES_PER_FILE)
-        writer.json(self.folder.path, mode="append", compression="gzip")
+        stamps = [name for name in STAMPS if name in rows.columns]
+        if "json_text" in rows.columns:
+            parts = [_one_line(F.col("json_text"))]
+        else:
+            known = {*TRIP_FIELDS, *STAMPS, "other_fields", "dt"}
+            fields = [name for name in TRIP_FIELDS if name in rows.columns]
+            fields += [f"`{name}`" for name in rows.columns if name not in known]
+            if "other_fields" not in rows.columns:
+                return self._save(rows.select(*fields, *stamps, "dt"), "json")
+            record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+            parts = [record, F.to_json("other_fields")]
+        self._save(rows.select(_merged(*parts, F.to_json(F.struct(*stamps))), "dt"), "text")
+
+    def _save(self, rows: DataFrame, source: str) -> None:
+        writer = rows.write.partitionBy("dt").options(
+            maxRecordsPerFile=self.lines_per_file, compression="gzip", ignoreNullFields=False
+        )
+        writer.save(self.folder.path, source, mode="append")
 
 
-def arrival_order() -> Column:
-    """On a scan of the raw layer, a value that rises with the order of arrival.
+def _one_line(text: Column) -> Column:
+    """Like a line break, a tab is white space between JSON tokens and a fault within a string."""
+    return F.regexp_replace(text, r"[\r\n]", "\t").alias("value")
 
-    Lines of other writers have no `ingest_seq`. They come first, by file name and then by place
-    in the file, which a scan keeps because gzip files are never split.
-    """
-    in_file = F.struct(F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("line"))
-    return F.struct("ingest_seq", F.when(F.col("ingest_seq").isNull(), in_file).alias("unstamped"))
+
+def _merged(*objects: Column) -> Column:
+    """One JSON object with the members of all those given, each as it is written."""
+    bare = (F.btrim(text, F.lit(" \t")) for text in objects)
+    members = (F.btrim(text.substr(F.lit(2), F.length(text) - 2), F.lit(" \t")) for text in bare)
+    listed = F.array_join(F.array_remove(F.array(*members), ""), ",")
+    return F.concat(F.lit("{"), listed, F.lit("}")).alias("value")

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from tripledger.schemas import Columns, ddl
-from tripledger.sources.files import DayFolders, clustered_by, replace_partitions
+from tripledger.sources.files import DayFolders, Folder, clustered_by, replace_partitions
 
 
 class StagedLayer(DayFolders):
@@ -44,6 +44,15 @@ class StagedLayer(DayFolders):
         """Replace every day that `trips` has rows for. Days change only once all are computed."""
         replace_partitions(clustered_by(trips, "dt"), self.folder, "dt")
 
+    def mark_own(self, days: Sequence[date]) -> None:
+        """Note that this library staged these days, so each of their keys has a fixed date."""
+        for folder in map(self.day_folder, days):
+            folder.mark(_own_note(folder))
+
+    def all_own(self, days: Sequence[date]) -> bool:
+        """Whether these days still have just the files that this library staged."""
+        return all((folder / _own_note(folder)).exists() for folder in map(self.day_folder, days))
+
     def mark_loaded(self, days: Sequence[date], address: str) -> None:
         """Note that the table at `address` holds these days. Replacing a day ends its note."""
         for folder in map(self.day_folder, days):
@@ -59,4 +68,12 @@ class StagedLayer(DayFolders):
 
 
 def _note(address: str) -> str:
-    return f"_loaded-{hashlib.sha256(address.encode()).hexdigest()[:16]}"
+    return f"_loaded-{_digest(address)}"
+
+
+def _own_note(folder: Folder) -> str:
+    return f"_own-{_digest(' '.join(folder.names('*.parquet')))}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tripledger.functions.dates import on_dates
 from tripledger.schemas import KEY, Columns, ddl
-from tripledger.scratch import OwnFolder, write_and_reread
+from tripledger.scratch import OwnFolder, spooled
 from tripledger.sources.files import Folder, clustered_by, observed
 
 DATE = "trip_date"
 UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a stored trip was staged: its number if the stager gave one, and its day.
+VERSION: Columns = {"stage_seq": "bigint", "stage_dt": "date"}
+
 # None stands for the undated rows. A set of dates is bounded by the calendar, not by the data.
 Dates = Collection[date | None]
 
@@ -42,6 +45,8 @@ class Table:
     """An unpartitioned table, created on first use and given any declared columns it lacks."""
 
     _layout = ""
+    # Columns that are stored for the table's own use, and that `read` leaves out.
+    _hidden: Columns = {}
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Columns) -> None:
         self.spark = warehouse.spark
@@ -49,14 +54,12 @@ class Table:
         self.folder = warehouse.folder / name
         if not self.spark.catalog.tableExists(self.name):
             warehouse.create()
-            self._register(columns)
+            self._register({**columns, **self._hidden})
         stored = dict(self.spark.table(self.name).dtypes)
-        self.added_columns = {
-            column: kind for column, kind in columns.items() if column not in stored
-        }
-        if self.added_columns:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(self.added_columns)})")
-        self.columns = {**columns, **stored}
+        if missing := _without({**columns, **self._hidden}, stored):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
+        self.added_columns = _without(columns, stored)
+        self.columns = {**columns, **_without(stored, self._hidden)}
 
     def read(self) -> DataFrame:
         """The declared columns in their order, then any others that the table has."""
@@ -98,7 +101,7 @@ class DatedTable(Table):
 
     def dates(self) -> set[date | None]:
         """The dates that have rows."""
-        return {_from_label(name.partition("=")[2]) for name in self.folder.names(f"{DATE}=*")}
+        return _dates_in(self.folder)
 
     def read_dates(self, dates: Dates) -> DataFrame:
         return self.read().where(on_dates(DATE, dates))
@@ -107,19 +110,18 @@ class DatedTable(Table):
         """Replace the table's contents. The old rows stay until all new ones are computed."""
         self.replace_dates(rows, self.dates())
 
-    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> int:
-        """Replace every date that `rows` has, empty the rest of `dates`, and count the rows."""
+    def replace_dates(self, rows: DataFrame, dates: Dates = ()) -> None:
+        """Replace every date that `rows` has, and empty the rest of `dates`."""
         rows = clustered_by(self._complete(rows), DATE)
-        rows, metrics = observed(rows, dates=_date_labels(), count=F.count("*"))
+        rows, metrics = observed(rows, dates=_date_labels(F.col(DATE)))
         self._insert(rows)
-        nothing = ", ".join("NULL" for name in self.columns if name != DATE)
+        nothing = ", ".join("NULL" for name in rows.columns if name != DATE)
         for day in set(dates) - _as_dates(metrics.get["dates"]):
             label = f"'{day}'" if day else "NULL"
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({DATE} = {label}) "
                 f"SELECT {nothing} WHERE false"
             )
-        return metrics.get["count"]
 
     def revise(self, rows: DataFrame, keys: Sequence[str]) -> set[date | None]:
         """Insert or replace rows by `keys`, which are unique within a date; return their dates."""
@@ -129,42 +131,58 @@ class DatedTable(Table):
 
     def exchange(
         self, dates: Dates, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame
-    ) -> int:
+    ) -> None:
         """On `dates`, take out the rows with the keys of `outgoing` and put in `incoming`.
 
         Spark swaps partitions one after another, and a stop in between could lose stored rows.
-        So the new contents are first written beside the table. If publishing them fails, the
-        next job that opens the table does it. Returns the number of rows now on `dates`.
+        So the new contents are first written beside the table, already partitioned. If publishing
+        them fails, the next job that opens the table does it.
         """
         self._finish_pending()
         if self.dates().isdisjoint(dates):
-            return self.replace_dates(incoming)
-        kept = _without_keys(self.read_dates(dates), outgoing, keys)
+            self.replace_dates(incoming)
+            return
+        kept = _without_keys(self._stored_on(dates), outgoing, keys)
+        contents = clustered_by(kept.unionByName(self._complete(incoming)), DATE)
         change = OwnFolder(self._pending, "change")
-        contents, metrics = observed(
-            kept.unionByName(self._complete(incoming)), dates=_date_labels()
-        )
         try:
-            contents = write_and_reread(contents, change / "rows")
+            contents.write.partitionBy(DATE).parquet((change / "rows").path)
         except Exception:
             change.remove()
             raise
-        emptied = set(dates) - _as_dates(metrics.get["dates"])
-        for day in emptied:
+        for day in self.dates().intersection(dates) - _dates_in(change / "rows"):
             (change / "emptied").mark(str(day or UNDATED_FOLDER))
         change.mark("ready")
-        count = self.replace_dates(contents, emptied)
-        change.mark("published")
+        self._publish(change)
         change.remove()
-        return count
+
+    def _stored_on(self, dates: Dates) -> DataFrame:
+        return self.spark.table(self.name).where(on_dates(DATE, dates))
 
     def _finish_pending(self) -> None:
         """Publish a change that an earlier job had ready when it stopped."""
         for change in (self._pending / name for name in self._pending.names()):
             if change.names("{ready,published}") == ["ready"]:
-                emptied = _as_dates((change / "emptied").names())
-                self.replace_dates(self.spark.read.parquet((change / "rows").path), emptied)
-                change.mark("published")
+                self._publish(change)
+
+    def _publish(self, change: Folder) -> None:
+        """Overwrite each date with the first of its new files, and move the others in beside it.
+
+        So however large a date is, at most one file of it is written a second time.
+        """
+        rows = change / "rows"
+        files = {part: (rows / part).names("part-*") for part in rows.names(f"{DATE}=*")}
+        if not (change / "overwritten").exists():
+            reader = self.spark.read.schema(self.spark.table(self.name).schema)
+            firsts = [(rows / part / names[0]).path for part, names in files.items()]
+            emptied = _as_dates((change / "emptied").names())
+            self.replace_dates(reader.option("basePath", rows.path).parquet(*firsts), emptied)
+            change.mark("overwritten")
+        for part, names in files.items():
+            for name in names[1:]:
+                (rows / part).move(name, self.folder / part)
+        self.spark.catalog.refreshTable(self.name)
+        change.mark("published")
 
     def _register(self, columns: Columns) -> None:
         """Files that are already in the folder bring their own columns and partitions."""
@@ -185,17 +203,9 @@ class Upsert:
 
 
 class TripsTable(DatedTable):
-    """A table with one row per business key.
+    """A table with one row per business key, which remembers the staged `VERSION` of each."""
 
-    A key that this library stages contains the start, so it never changes its date. Rows from
-    other tools can, so an upsert searches all dates for their keys unless `keys_move` is off.
-    """
-
-    def __init__(
-        self, warehouse: Warehouse, name: str, columns: Columns, keys_move: bool = True
-    ) -> None:
-        super().__init__(warehouse, name, columns)
-        self.keys_move = keys_move
+    _hidden = VERSION
 
     @property
     def address(self) -> str:
@@ -204,21 +214,62 @@ class TripsTable(DatedTable):
     def is_empty(self) -> bool:
         return not self.dates()
 
-    def upsert(self, trips: DataFrame) -> Upsert:
+    def versions_from(self, days: Collection[date]) -> DataFrame:
+        """The key and `VERSION` of the rows that came from some staged days."""
+        return self.spark.table(self.name).where(on_dates("stage_dt", days)).select(KEY, *VERSION)
+
+    def upsert(
+        self, trips: DataFrame, keys_move: bool = True, superseded: Collection[date] | None = None
+    ) -> Upsert:
         """Insert new keys and replace known ones whole.
 
         `trips` has one row per key and is read several times, so it should be a written table.
+
+        A key that this library stages contains the start, so it never changes its date. Without
+        `keys_move`, only the dates of `trips` are read, unless the table has ever taken other keys.
+
+        Given `superseded`, a stored row gives way only to a higher `VERSION`, or if it came from
+        one of those staged days.
         """
         self._finish_pending()
-        stored = self.read().select(DATE, F.xxhash64(KEY).alias("hash"))
-        touched = trips.select(DATE)
-        if self.keys_move and not self.is_empty():
-            # An eighth of the bytes to shuffle; a false match only rewrites one more date.
-            hashes = trips.select(F.xxhash64(KEY).alias("hash"))
-            touched = touched.union(stored.join(hashes, "hash", "left_semi").select(DATE))
-        dates = frozenset(row[0] for row in touched.distinct().collect())
-        before = 0 if dates.isdisjoint(self.dates()) else self.read_dates(dates).count()
-        return Upsert(self.exchange(dates, [KEY], outgoing=trips, incoming=trips) - before, dates)
+        has_moving_keys = self._pending / "moving-keys"
+        if keys_move:
+            has_moving_keys.create()
+        arriving = dict(trips.groupBy(DATE).count().collect())
+        searched = self.dates() if has_moving_keys.exists() else self.dates() & set(arriving)
+        if not searched:
+            self.replace_dates(trips)
+            return Upsert(sum(arriving.values()), frozenset(arriving))
+
+        known, metrics = observed(
+            self._known_keys(trips, searched, superseded),
+            keys=F.count("*"),
+            outdated=F.count_if("outdated"),
+            dates=_date_labels(F.col(DATE)),
+        )
+        with spooled(known.where("outdated").select("tag")) as outdated:
+            dates = frozenset(arriving) | _as_dates(metrics.get["dates"])
+            if metrics.get["outdated"]:
+                trips = trips.join(outdated, _key_tag() == F.col("tag"), "left_anti")
+            self.exchange(dates, [KEY], outgoing=trips, incoming=trips)
+        return Upsert(sum(arriving.values()) - metrics.get["keys"], dates)
+
+    def _known_keys(
+        self, trips: DataFrame, dates: Dates, superseded: Collection[date] | None
+    ) -> DataFrame:
+        """The one lookup: each stored key of `trips`, its stored date, and if `trips` is `outdated`."""
+        tag = _key_tag().alias("tag")
+        sent = self._complete(trips).select(tag, F.struct(*VERSION).alias("version"))
+        outdated = F.lit(False)
+        if superseded is not None:
+            outdated = (F.col("version") <= F.struct(*VERSION)) & ~on_dates("stage_dt", superseded)
+        known = self._stored_on(dates).select(tag, DATE, *VERSION).join(sent, "tag")
+        return known.select("tag", DATE, outdated.alias("outdated"))
+
+
+def _key_tag() -> Column:
+    """A key in 128 bits: a quarter of the bytes to shuffle."""
+    return F.struct(F.xxhash64(KEY).alias("high"), F.xxhash64(F.lit(1), KEY).alias("low"))
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -228,9 +279,17 @@ def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(unwanted, same, "left_anti")
 
 
-def _date_labels() -> Column:
+def _without(columns: Columns, others: Collection[str]) -> Columns:
+    return {name: kind for name, kind in columns.items() if name not in others}
+
+
+def _dates_in(folder: Folder) -> set[date | None]:
+    return {_from_label(name.partition("=")[2]) for name in folder.names(f"{DATE}=*")}
+
+
+def _date_labels(day: Column) -> Column:
     """An aggregate: the distinct dates as folder names, as `collect_set` would skip a null."""
-    return F.collect_set(F.coalesce(F.col(DATE).cast("string"), F.lit(UNDATED_FOLDER)))
+    return F.collect_set(F.coalesce(day.cast("string"), F.lit(UNDATED_FOLDER)))
 
 
 def _as_dates(labels: Collection[str]) -> set[date | None]:

@@ -1,16 +1,16 @@
 """What all streams share: their input, the handling of their batches, and dropping repeats."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripledger.schemas import Columns, ddl
-from tripledger.scratch import spooled
-from tripledger.sources.files import Folder
+from tripledger.scratch import Store, spooled
+from tripledger.sources.files import DayFolders, Folder, clustered_by, observed, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,14 @@ class Progress:
         )
         return writer.option("checkpointLocation", self.folder.path).start()
 
+    def is_replay(self, batch_id: int) -> bool:
+        """Whether this was asked before for the batch, so that any part of it may be written."""
+        attempt = self.folder / "attempts" / str(batch_id)
+        if attempt.exists():
+            return True
+        attempt.create()
+        return False
+
 
 def read_inbox(inbox: Folder, columns: Columns, **options: str) -> DataFrame:
     """Parquet files as they arrive; `options` can bound a batch (`maxBytesPerTrigger`)."""
@@ -51,15 +59,34 @@ def read_inbox(inbox: Folder, columns: Columns, **options: str) -> DataFrame:
     )
 
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Keep one row per `key` over all batches and restarts.
+class Ledger(DayFolders):
+    """The keys that a stream has taken, with any other `columns`, by day and batch.
 
-    Spark's streaming deduplication shuffles every row as it is. Each task therefore thins out
-    its own repeats first, so that a flood of one record does not land on one task.
+    A key always belongs to one day, so a batch is compared only with its own days. Unlike Spark's
+    streaming deduplication, which shuffles every row as it is, this thins out a flood of one record
+    in each task, and it keeps no state that grows in the executors.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+    def __init__(self, folder: Folder, key: str, columns: Columns) -> None:
+        super().__init__(folder)
+        self.key = key
+        self.columns = {**columns, "dt": "date", "batch": "bigint"}
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        reader = self.spark.read.format("parquet").schema(ddl(self.columns))
+        return self._load(reader, set(days).intersection(self.days()))
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    def admit(self, rows: DataFrame, batch_id: int, store: Store) -> tuple[DataFrame, list[date]]:
+        """Enter and return one row per key that no earlier batch had, and those rows' days `dt`.
+
+        A replayed batch gets the same rows again, and replaces its own entries.
+        """
+        distinct, metrics = observed(rows.dropDuplicates([self.key]), days=F.collect_set("dt"))
+        distinct = store(distinct)
+        earlier = self.read(metrics.get["days"]).where(F.col("batch") < batch_id).select(self.key)
+        fresh = distinct.join(earlier, self.key, "left_anti")
+        fresh, metrics = observed(fresh, days=F.collect_set("dt"))
+        fresh = store(fresh)
+        entries = fresh.withColumn("batch", F.lit(batch_id)).select(*self.columns)
+        replace_partitions(clustered_by(entries, "dt"), self.folder, "dt", "batch")
+        return fresh, sorted(metrics.get["days"])

@@ -1,13 +1,14 @@
 """Marts and live figures kept current as trips arrive.
 
-Running totals live in the stream's state, and each batch emits the new value of every total it
-changed. Tables are updated with those values, never with increments, so a batch that is
-replayed after a restart counts nothing twice.
+Each batch gives the new value of every total that it changed, from the stream's state or a ledger.
+Tables are updated with those values, never with increments, so a batch that is replayed after a
+restart counts nothing twice.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,10 +19,10 @@ from tripledger.functions.measures import exact_sum, kpis
 from tripledger.functions.text import or_unknown
 from tripledger.operators.cleaning import key_trips
 from tripledger.schemas import PICKUP, START, Columns
-from tripledger.scratch import spooled
-from tripledger.sources.files import observed
+from tripledger.scratch import Workspace
+from tripledger.sources.files import Folder, observed
 from tripledger.sources.tables import DatedTable
-from tripledger.streaming.batches import Progress, drop_repeats
+from tripledger.streaming.batches import Ledger, Progress
 
 ZONE_DEMAND: Columns = {
     "trip_date": "date",
@@ -52,6 +53,8 @@ WORK_BLOCKS: Columns = {
 }
 SHIFTS: Columns = {**SPAN, "total_trips": "bigint", "total_revenue": "double"}
 
+DateRange = tuple[date, date]
+
 
 def track_zone_demand(
     raw_rows: DataFrame, demand: DatedTable, progress: Progress
@@ -63,17 +66,18 @@ def track_zone_demand(
         canonical_text(F.col(PICKUP)).alias(PICKUP),
         "fare",
     )
-    figures = (
-        drop_repeats(trips, "key")
-        .groupBy("hour_start", or_unknown(PICKUP))
-        .agg(
-            F.count("*").alias("total_trips"), exact_sum("fare").alias("total_fare")
+    ledger = Ledger(progress.folder / "trips", "key", dict(trips.dtypes))
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(demand.spark) as work:
+            _, days = ledger.admit(batch, batch_id, work.store)
+        demand.replace_dates(
+            ledger.read(days)
+            .groupBy(F.col("dt").alias("trip_date"), "hour_start", or_unknown(PICKUP))
+            .agg(F.count("*").alias("total_trips"), exact_sum("fare").alias("total_fare"))
         )
-        .withColumn("trip_date", F.to_date("hour_start"))
-    )
-    return progress.start(
-        figures, lambda changed, _: demand.revise(changed, ["hour_start", PICKUP])
-    )
+
+    return progress.start(trips.withColumn("dt", F.to_date("hour_start")), recount)
 
 
 def track_hourly_kpis(trips: DataFrame, hourly: DatedTable, progress: Progress) -> StreamingQuery:
@@ -105,33 +109,67 @@ def track_shifts(
     """Keep a table of `SHIFTS` current, with the help of a table of `WORK_BLOCKS`.
 
     The shifts within a break of a taxi's new trips are taken out and rebuilt from their blocks,
-    so a late trip that bridges two shifts leaves one.
+    so a late trip that bridges two shifts leaves one. Only the dates that can hold such shifts and
+    blocks are read.
     """
     pause = timedelta(seconds=BREAK_SECONDS)
     begins, ends, first, last = map(F.col, ("shift_start", "shift_end", "first", "last"))
+    long_shifts = _LongShifts(progress.folder / "long_shifts")
+
+    def meeting(rows: DataFrame, spans: DataFrame, condition: Column) -> DataFrame:
+        others = spans.select("taxi_id", begins, ends).toDF("taxi", "first", "last")
+        return rows.join(others, (F.col("taxi_id") == F.col("taxi")) & condition, "left_semi")
 
-    def reach(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("taxi_id").agg(F.min(begins).alias("first"), F.max(ends).alias("last"))
+    def stored(spans: DataFrame, work: Workspace) -> tuple[DataFrame, list[DateRange]]:
+        covered = F.collect_set(F.struct("trip_date", F.to_date(ends)))
+        spans, metrics = observed(spans, ranges=covered)
+        return work.store(spans), [tuple(dates) for dates in metrics.get["ranges"]]
 
     def rebuild(changed: DataFrame, _: int) -> None:
-        dates = blocks.revise(changed, ["taxi_id", "block"])
-        if not dates:
+        if not blocks.revise(changed, ["taxi_id", "block"]):
             return
-        recent = shifts.read().where(ends >= F.lit(min(dates)).cast("timestamp") - pause)
-        near = recent.join(reach(changed), "taxi_id").where(
-            (ends + pause >= first) & (begins - pause <= last)
-        )
-        outgoing, metrics = observed(near.select(*SPAN), dates=F.collect_set("trip_date"))
-        with spooled(outgoing) as outgoing:
-            dates.update(metrics.get["dates"])
-            spans = reach(outgoing.union(changed.select(*SPAN)))
-            affected = blocks.read().where(F.col("trip_date") >= min(dates)).join(spans, "taxi_id")
-            rebuilt = _with_date(merge_blocks(affected.where(begins.between(first, last))))
-            incoming = rebuilt.select(*SPAN, *kpis("total_trips", "total_revenue"))
-            shifts.exchange(dates, ["taxi_id", "shift_start"], outgoing, incoming)
+        with Workspace(shifts.spark) as work:
+            changed, ranges = stored(changed.select(*SPAN), work)
+            nearby = shifts.read_dates(long_shifts.dates_near(shifts.dates(), ranges))
+            near = (ends + pause >= first) & (begins - pause <= last)
+            outgoing, more = stored(meeting(nearby, changed, near).select(*SPAN), work)
+            ranges += more
+
+            covered = [day for day in blocks.dates() if any(a <= day <= b for a, b in ranges)]
+            within = begins.between(first, last)
+            rebuilt = merge_blocks(meeting(blocks.read_dates(covered), outgoing.union(changed), within))
+            rebuilt = _with_date(rebuilt).select(*SPAN, *kpis("total_trips", "total_revenue"))
+            incoming, lasting = stored(rebuilt, work)
+            long_shifts.note(lasting)
+            shifts.exchange({day for day, _ in ranges}, ["taxi_id", "shift_start"], outgoing, incoming)
 
     return progress.start(_with_date(work_blocks(trips)), rebuild)
 
 
+class _LongShifts:
+    """The first and last dates of shifts that end later than the day after they began.
+
+    Shifts are stored under their first date, so these notes tell which earlier dates to read.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+
+    def note(self, ranges: Collection[DateRange]) -> None:
+        names = {f"{first}_{last}" for first, last in ranges if (last - first).days > 1}
+        for name in names.difference(self.folder.names()):
+            self.folder.mark(name)
+
+    def dates_near(self, stored: Collection[date], ranges: Collection[DateRange]) -> set[date]:
+        """The `stored` dates with a shift that may come within a day of one of the `ranges`."""
+        noted = (map(date.fromisoformat, name.split("_")) for name in self.folder.names())
+        reach = {day: 1 for day in stored} | {first: (last - first).days for first, last in noted}
+        return {
+            day
+            for day, days in reach.items()
+            if any((first - day).days <= days + 1 and (day - last).days <= 1 for first, last in ranges)
+        }
+
+
 def _with_date(spans: DataFrame) -> DataFrame:
     return spans.withColumn("trip_date", F.to_date("shift_start"))

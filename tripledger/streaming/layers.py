@@ -1,86 +1,105 @@
 """Continuous ingest, stage and load."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.functions.parsing import parse_time
+from tripledger.functions.parsing import parse_json_object, parse_time
 from tripledger.operators.cleaning import in_day_folders
-from tripledger.operators.conform import conform, last_per_key, with_key
+from tripledger.operators.conform import as_stored, conform, last_per_key, with_key
 from tripledger.plans.ingest import guard_start_times
+from tripledger.plans.lake import Lake
 from tripledger.plans.load import load_changes
 from tripledger.plans.stage import stage_days
-from tripledger.schemas import KEY, START, STORED_TRIP, Columns
-from tripledger.scratch import spooled
-from tripledger.sources.files import Folder
+from tripledger.schemas import RAW_LINE, START
+from tripledger.scratch import Workspace, spooled
+from tripledger.sources.files import Folder, replace_partitions
 from tripledger.sources.raw import RawLayer
 from tripledger.sources.staged import StagedLayer
 from tripledger.sources.tables import TripsTable
-from tripledger.streaming.batches import Progress, drop_repeats
+from tripledger.streaming.batches import Ledger, Progress
 
-# A table that takes streamed rows remembers which version of each key it holds.
-VERSIONED_TRIP: Columns = {**STORED_TRIP, "stage_seq": "bigint"}
+# The day under which the ledger files records that have no readable start.
+NO_DAY = date(1970, 1, 1)
 
 
 def land_records(
     records: DataFrame, raw: RawLayer, rejects: Folder, progress: Progress
 ) -> StreamingQuery:
     """Append each `record_id` to the raw layer once; unreadable starts go to `rejects`."""
-    attempts = progress.folder / "attempts"
+    ledger = Ledger(progress.folder / "records", "record_id", {"record_id": "bigint"})
     day = F.to_date(parse_time(F.col(START)))
 
-    def land(fresh: DataFrame, batch_id: int) -> None:
-        guard_start_times(fresh, rejects, f"batch-{batch_id}")
-        usable = fresh.where(day.isNotNull()).drop("published_at")
-        if (attempts / str(batch_id)).exists():
-            # An earlier attempt at this batch may have landed any part of it.
-            days = {row[0] for row in usable.select(day).distinct().collect()}
-            usable = usable.join(
-                raw.read(sorted(days.intersection(raw.days()))), "record_id", "left_anti"
-            )
-        else:
-            attempts.mark(str(batch_id))
-        raw.land(usable, ["start", "record_id"])
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(raw.spark) as work:
+            fresh, days = ledger.admit(batch, batch_id, work.store)
+            guard_start_times(fresh.drop("dt"), rejects, f"batch-{batch_id}")
+            usable = fresh.where(day.isNotNull()).drop("published_at", "dt")
+            if progress.is_replay(batch_id):
+                landed = raw.read(sorted(set(days).intersection(raw.days())))
+                usable = usable.join(landed, "record_id", "left_anti")
+            raw.land(usable, ["start", "record_id"])
 
-    return progress.start(drop_repeats(records, "record_id"), land)
+    return progress.start(records.withColumn("dt", F.coalesce(day, F.lit(NO_DAY))), land)
+
+
+def stage_arriving_lines(
+    lines: DataFrame, raw: RawLayer, staged: StagedLayer, set_aside: Folder, progress: Progress
+) -> StreamingQuery:
+    """Add a stream of `delivered_lines` to the raw layer, and restage each day that a batch touches.
+
+    Lines are stamped with their `line_id`, so the order and the batches in which they come do not
+    matter, even to a day's spelling of a name. Broken lines go to `set_aside`, by batch.
+    """
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        broken = batch.where("broken").select(*RAW_LINE, F.lit(batch_id).alias("batch"))
+        replace_partitions(broken, set_aside, "batch")
+        intact = batch.where("NOT broken").select("dt", "json_text", "line_id")
+        days = {row.dt for row in intact.select("dt").distinct().collect()}
+        if progress.is_replay(batch_id):
+            landed = raw.read_lines(sorted(days.intersection(raw.days())))
+            intact = intact.join(landed, "line_id", "left_anti")
+        stamps = {"ingest_seq": F.col("line_id"), "ingest_batch": F.lit(batch_id)}
+        raw.append(intact.withColumns(stamps))
+        stage_days(raw, staged, sorted(days))
+
+    is_broken = parse_json_object(F.col("json_text")).isNull()
+    return progress.start(lines.withColumn("broken", is_broken), stage)
 
 
 def restage_and_load(
     arrivals: DataFrame,
-    raw: RawLayer,
-    staged: StagedLayer,
-    trips: TripsTable,
+    lake: Lake,
     progress: Progress,
     now: datetime | None = None,
+    keep: str = "first",
+    set_aside: Folder | None = None,
 ) -> StreamingQuery:
     """Restage and load every day that `arrivals`, a stream of the raw layer's files, touches.
 
     Days are staged whole from the layer, as first arrivals and outlier thresholds depend on the
     complete day. So there is no state to grow. Without `now`, each batch reads the clock.
     """
+    trips = lake.trips
 
     def restage(batch: DataFrame, _: int) -> None:
-        stage_days(raw, staged, [row.dt for row in batch.distinct().collect()])
-        load_changes(staged, trips, now or datetime.now(timezone.utc))
+        days = [row.dt for row in batch.distinct().collect()]
+        stage_days(lake.raw, lake.staged, days, keep, set_aside)
+        load_changes(lake.staged, trips, now or datetime.now(timezone.utc))
 
-    return progress.start(in_day_folders(arrivals.select("dt")), restage)
+    return progress.start(in_day_folders(arrivals), restage)
 
 
 def upsert_staged(
     staged_rows: DataFrame, trips: TripsTable, progress: Progress, now: datetime | None = None
 ) -> StreamingQuery:
-    """Upsert rows into a table of `VERSIONED_TRIP`, unless it holds a higher `stage_seq`."""
+    """Upsert rows unless the table holds their key with a higher `stage_seq`."""
 
     def upsert(batch: DataFrame, _: int) -> None:
-        # Rows mostly arrive in order, and then this filter skips nearly all stored files.
-        held = trips.read().where(F.col("stage_seq") >= batch.agg(F.min("stage_seq")).first()[0])
-        sent = last_per_key(batch)
-        outdated = [sent[KEY] == held[KEY], sent["stage_seq"] <= held["stage_seq"]]
-        newer = sent.join(held, outdated, "left_anti")
-        loaded_at = F.lit(now) if now else F.current_timestamp()
-        with spooled(newer.withColumn("loaded_at", loaded_at).select(*VERSIONED_TRIP)) as rows:
-            trips.upsert(rows)
+        with spooled(as_stored(last_per_key(batch), now or datetime.now(timezone.utc))) as rows:
+            trips.upsert(rows, superseded=())
 
     return progress.start(with_key(conform(staged_rows)), upsert)
