@@ -34,7 +34,8 @@ def speech(random: Random, count: int, words: tuple[int, int]) -> list[tuple]:
 
 
 def remark(random: Random, toxic: bool) -> str:
-    words = random.choices(VOCABULARY, k=random.randint(5, 80)) + random.choices(INSULTS, k=2 * toxic)
+    words = random.choices(VOCABULARY, k=random.randint(5, 80))
+    words += random.choices(INSULTS, k=2 * toxic)
     return " ".join(random.sample(words, len(words)))
 
 
@@ -50,13 +51,14 @@ def test_a_sample_is_bounded_balanced_and_free_of_repeats(spark):
 
 @pytest.fixture(scope="module")
 def language_model(spark):
-    rows = speech(Random(1), 1200, (1, 6)) + [(-1, None, "aa"), (-2, "123", "dd"), (-3, "abc", None)]
+    rows = speech(Random(1), 1200, (1, 6))
+    rows += [(-1, None, "aa"), (-2, "123", "dd"), (-3, "abc", None)]
     return fit_language_model(with_clashing_columns(documents(spark, rows)))
 
 
 def test_unseen_texts_get_their_language_from_sparse_weights(language_model):
     held_out = speech(Random(2), 300, (15, 40))
-    assert [language_model.predict(text)[0] for _, text, _ in held_out] == [row[2] for row in held_out]
+    assert all(language_model.predict(text)[0] == name for _, text, name in held_out)
     assert language_model.languages == tuple(ALPHABETS)
     seen = language_model.idf < language_model.idf.max()
     assert not language_model.weights[~seen].any()

@@ -66,10 +66,11 @@ def test_clean_documents_are_left_alone(spark):
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     long = prose(Random(4), 150_000)
-    clean = [(0, None), (1, ""), (2, "clean"), (2, "clean"), (None, "clean"), (3, long), (5, "\x01")]
+    clean = [(0, None), (1, ""), (2, "fine"), (2, "fine"), (None, "fine"), (3, long), (5, "\x01")]
     dirty = [(2, QUESTION), (None, QUESTION), (4, f"{long} {QUESTION}"), (6, PASSAGE), (6, PASSAGE)]
     corpus = with_clashing_columns(documents(spark, clean + dirty))
-    benchmark = frame(spark, ITEM, [(None, QUESTION), (1, None), (2, ""), (3, PASSAGE), (3, PASSAGE)])
+    items = [(None, QUESTION), (1, None), (2, ""), (3, PASSAGE), (3, PASSAGE)]
+    benchmark = frame(spark, ITEM, items)
     kept = drop_contaminated(corpus, with_clashing_columns(benchmark))
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, clean)))
 

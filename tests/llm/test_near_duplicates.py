@@ -57,9 +57,11 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(spark, rules):
     ]
 
     def linked(one: int, other: int) -> bool:
-        return 100 * len(sets[one] & sets[other]) >= rules.percent * len(sets[one] | sets[other]) > 0
+        shared, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        return 100 * shared >= rules.percent * union > 0
 
-    expected = [(n, len(sets[n]), *rest) for n, rest in enumerate(plain_components(len(sets), linked))]
+    components = plain_components(len(sets), linked)
+    expected = [(n, len(sets[n]), *rest) for n, rest in enumerate(components)]
     assert sorted(rows_of(jaccard_components(documents(spark, texts), rules))) == expected
 
 

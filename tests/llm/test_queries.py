@@ -78,7 +78,8 @@ def test_the_shard_manifest(spark, sample):
 def test_the_standard_mix(spark, sample):
     sources = queries.source_mix(spark, sample).groupBy("source", "source_size", "target")
     _, sizes, targets, taken = zip(*rows_of(sources.agg(F.sum("taken"))))
-    assert sum(sizes) == sum(len(row["text"].split()) for row in table(sample, "documents").values())
+    rows = table(sample, "documents").values()
+    assert sum(sizes) == sum(len(row["text"].split()) for row in rows)
     assert sum(targets) == pytest.approx(1.5 * sum(sizes))
     assert taken == pytest.approx(targets, rel=0.02)
 

@@ -36,10 +36,11 @@ def test_slots_have_no_gaps_whatever_the_rows_and_their_partitioning(spark):
     sharded = assign_shards(table, 8)
     found = rows_of(sharded, "shard", "slot", "doc_id", "cell")
     sizes = Counter(shard for shard, *_ in found)
-    assert {row[:2] for row in found} == {(shard, n) for shard in range(8) for n in range(sizes[shard])}
+    assert {row[:2] for row in found} == {(at, n) for at in range(8) for n in range(sizes[at])}
     assert len(found) == len(rows) and {row[3] for row in found} == {"mine"}
     assert len({shard for shard, _, key, _ in found if key == 7}) == 1
-    assert rows_of(assign_shards(table.repartition(3), 8), "shard", "slot", "doc_id", "cell") == found
+    again = assign_shards(table.repartition(3), 8)
+    assert rows_of(again, "shard", "slot", "doc_id", "cell") == found
     assert not runs_python(sharded)
     assert assign_shards(documents(spark, []), 8).count() == 0
 

@@ -94,7 +94,8 @@ def _furniture(elements: list[Element]) -> set[int]:
     for place, element in enumerate(elements):
         tagged[element.tag].append(place)
     titled = _around(elements, tagged["h1"])
-    articles = [at for at in titled if _is_marked(elements[at]) and not _furniture_marks(elements[at])]
+    marked = (place for place in titled if _is_marked(elements[place]))
+    articles = [place for place in marked if not _furniture_marks(elements[place])]
     wrappers = _around(elements, articles + tagged["main"] + tagged["body"])
 
     furniture, in_article = set(), [False]

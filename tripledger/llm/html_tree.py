@@ -37,7 +37,7 @@ _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 
 @dataclass(slots=True)
 class Element:
-    """`parent` and `block`, the nearest block at or above it, are places in the list of elements."""
+    """`parent` and `block`, the nearest block at or above it, are places among the elements."""
 
     tag: str
     parent: int

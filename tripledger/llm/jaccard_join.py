@@ -53,7 +53,7 @@ class JoinRules:
             raise ValueError("words and max_level must be positive, and percent from 1 to 100")
 
     def least_overlap(self, size: Column) -> Column:
-        """How many of its shingles a set must share with a partner, and the partner's least size."""
+        """How many shingles a set must share with a partner, and so the partner's least size."""
         return F.call_function("div", size.cast("long") * self.percent + 99, F.lit(100)).cast("int")
 
     def slack(self, size: Column) -> Column:
@@ -78,7 +78,9 @@ def jaccard_components(documents: DataFrame, rules: JoinRules = JoinRules()) ->
         profiles = work.store(_profiles(texts, rules))
         filled = profiles.where(F.col("size") > 0)
         classes = work.store(
-            filled.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+            filled.groupBy("digest").agg(
+                F.min("doc_id").alias("node"), F.count("*").alias("copies")
+            )
         )
         standing = profiles.join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
         survivors = work.store(_screen(texts, standing, rules))

@@ -55,7 +55,8 @@ def scan_licenses(
         .groupBy(*pair)
         .agg(F.sum(F.least("found", "times")).alias("shared"))
     )
-    scored = shared.withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
+    both_sizes = F.col("size") + F.col("template_size")
+    scored = shared.withColumn("dice", 2 * F.col("shared") / both_sizes)
     closest = (
         scored.where(F.col("dice") >= threshold)
         .groupBy("document", "passage")

@@ -151,7 +151,7 @@ def sainte_lague(votes: Sequence[Fraction], house: int, limits: Sequence[int]) -
 def _source_sizes(sized: DataFrame, most: int) -> tuple[list[Source], list[int]]:
     totals = dict(sized.groupBy("source").sum("size").limit(most + 1).collect())
     if len(totals) > most:
-        raise ValueError(f"over {most} sources cannot be given weights one by one; group them first")
+        raise ValueError(f"over {most} sources cannot be weighted one by one; group them first")
     sources = sorted(totals, key=lambda name: (name is None, name))
     return sources, [totals[name] for name in sources]
 

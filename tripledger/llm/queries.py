@@ -115,7 +115,7 @@ def document_licenses(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end` spans, with counts and a digest of the basic ones."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the basic kinds."""
     documents = read_table(spark, snapshot, "documents")
     rank = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind")).alias("rank")
     found = scan_secrets(documents).groupBy("doc_id").agg(

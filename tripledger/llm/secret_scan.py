@@ -108,7 +108,7 @@ def trigram_index(documents: DataFrame, only: Collection[str] | None = None) ->
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
-    """Each `document` whose postings meet some of the queries, with the names of those in `kinds`."""
+    """Each `document` whose postings meet some of the queries, and their names in `kinds`."""
     postings = _postings_of(index, set().union(*map(trigrams_in, queries.values())))
     held = postings.groupBy("document").agg(
         F.collect_set(F.col("trigram").cast("string")).alias("trigrams")
