@@ -74,7 +74,7 @@ def test_only_changed_days_are_loaded_and_they_do_not_overwrite_later_ones(spark
 
 
 @pytest.mark.parametrize(("restaged", "other"), [(ONE, THREE), (THREE, ONE)])
-def test_changed_days_load_like_a_full_load_whatever_the_order_of_days(spark, lake, restaged, other):
+def test_changed_days_load_like_a_full_load_in_either_order(spark, lake, restaged, other):
     def stage_numbered(day, **numbers):
         rows = trips(spark, *((key, TWO, float(n)) for key, n in numbers.items()))
         numbered = rows.withColumn("stage_seq", F.col("tips").cast("bigint"))

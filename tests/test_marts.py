@@ -157,7 +157,8 @@ def test_huge_and_tiny_amounts_count_in_every_stored_mart(spark, lake):
     for name, mart in lake.marts.items():
         assert mart.dates() == set(MARCH), name
     for name in (DAILY.name, TAXI_DAILY.name, EXECUTIVE):
-        assert rows_of(lake.mart(name).read(), "trip_date", "total_revenue", "total_trip_hours") == [
+        stored = lake.mart(name).read()
+        assert rows_of(stored, "trip_date", "total_revenue", "total_trip_hours") == [
             (MARCH[0], 1e30, 1),
             (MARCH[1], 0, 1e30 / 3600),
             (MARCH[2], 5, 1e-9 / 3600),

@@ -157,7 +157,8 @@ def rides(spark):
 def test_a_long_shift_is_found_and_no_unaffected_date_is_read(lake, rides):
     def run(*spans):
         progress = Progress(lake.root / "progress")
-        figures.track_shifts(deliver(lake, rides(*spans)), blocks, shifts, progress).awaitTermination()
+        stream = deliver(lake, rides(*spans))
+        figures.track_shifts(stream, blocks, shifts, progress).awaitTermination()
 
     blocks = DatedTable(lake.warehouse, "blocks", figures.WORK_BLOCKS)
     shifts = DatedTable(lake.warehouse, "shifts", figures.SHIFTS)

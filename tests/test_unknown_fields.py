@@ -38,7 +38,8 @@ def test_every_field_of_a_dated_record_comes_back_with_its_type(spark, snapshot)
         if isinstance(record, dict)
     }
     listed = ", ".join(f"({key}, $${start}$$)" for key, start in starts.items())
-    days = run_sql(snapshot, f"SELECT k, ({parsed_time('s')})::DATE d FROM (VALUES {listed}) t(k, s)")
+    query = f"SELECT k, ({parsed_time('s')})::DATE AS d FROM (VALUES {listed}) t(k, s)"
+    days = run_sql(snapshot, query)
     expected = {
         (row["k"], name): (row["d"], place, TYPES.get(type(value), "null"), value)
         for row in days.to_pylist()
@@ -66,4 +67,5 @@ def test_a_stream_stages_the_extra_fields_of_each_winning_line(spark, snapshot):
         rows = (tuple(row.values()) for row in table.to_pylist())
         return {row[:4]: decoded(row[4]) for row in rows}
 
-    assert by_key(stream_extra_fields(spark, snapshot).toArrow()) == by_key(run_sql(snapshot, query))
+    found = stream_extra_fields(spark, snapshot).toArrow()
+    assert by_key(found) == by_key(run_sql(snapshot, query))

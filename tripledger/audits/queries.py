@@ -133,7 +133,7 @@ def review_sample(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def ingest_audit_capped(spark: SparkSession, snapshot: str) -> DataFrame:
-    """`ingest_audit` with a watermark that future-dated trips cannot push past the clock."""
+    """`ingest_audit` with a watermark that ignores starts after the clock."""
     records = read_table(spark, snapshot, "source_trips")
     return source.ingest_audit(records, DAILY_RUNS, WatermarkPolicy(capped=True))
 

@@ -153,7 +153,8 @@ def _execute(options: argparse.Namespace, run: Run) -> Mapping[str, object]:
             return {"backfill": backfill(lake.raw, lake.staged, **staging)}
         case "follow":
             progress = Progress(lake.root / "progress" / "follow", options.every)
-            stream = restage_and_load(lake.raw.read_stream(), lake, progress, options.now, **staging)
+            arrivals = lake.raw.read_stream()
+            stream = restage_and_load(arrivals, lake, progress, options.now, **staging)
             stream.awaitTermination()
             return {"follow": [batch.numInputRows for batch in stream.recentProgress]}
         case "compact":

@@ -51,7 +51,7 @@ def forecast_zones(trips: DataFrame, cutoff: date) -> DataFrame:
     )
     history = dict(counts.where(age > 0).groupBy("trip_date").sum("count").collect())
     baseline = sum_if(age.between(1, BASELINE_DAYS), "count") / BASELINE_DAYS
-    city = sum(n * recency((cutoff - past).days, PATTERN_MEMORY_DAYS) for past, n in history.items())
+    city = sum(n * recency((cutoff - on).days, PATTERN_MEMORY_DAYS) for on, n in history.items())
     share = F.sum(F.when(age > 0, F.col("count") * recency(age, PATTERN_MEMORY_DAYS))) / (city or 1)
     days = (
         F.struct(

@@ -70,7 +70,7 @@ def fit_medians_together(
         for name, (_, steps) in relations.items()
     }
     readings = (
-        F.struct((target - F.lit(constants[name])).alias("gap"), F.array(cells[name]).alias("cells"))
+        F.struct((target - constants[name]).alias("gap"), F.array(cells[name]).alias("cells"))
         for name, (target, _) in relations.items()
     )
     stacked = training.select(F.inline(F.array(*readings))).where(F.col("gap").isNotNull())

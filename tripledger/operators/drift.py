@@ -18,7 +18,14 @@ from tripledger.scratch import Store
 RESERVED_NAMES = ("", "line_id", *(name for name in STAGED_TRIP if name != "ingest_seq"))
 
 # The type of a JSON value by its first character; any other starts a number.
-JSON_TYPES = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+JSON_TYPES = {
+    '"': "string",
+    "[": "array",
+    "{": "object",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def is_delivered_file(file_name: Column) -> Column:
@@ -87,7 +94,7 @@ def typed_fields(lines: DataFrame) -> DataFrame:
         ),
     )
     fields = F.posexplode(without_repeats(F.col("fields"), entries))
-    unpacked = _parsed(lines).select("line_id", "dt", fields.alias("field_no", "field_name", "value"))
+    unpacked = _parsed(lines).select("*", fields.alias("field_no", "field_name", "value"))
     text, json, kind = F.col("value.text"), F.col("value.json"), F.col("json_type")
     kinds = (F.when(json.startswith(first), name) for first, name in JSON_TYPES.items())
     return unpacked.withColumn("json_type", F.coalesce(*kinds, F.lit("number"))).select(
@@ -138,7 +145,7 @@ def align_fields(decoded: DataFrame, store: Store) -> DataFrame:
 
 
 def _readings(lines: DataFrame, store: Store) -> GroupTable:
-    """Per `layout`, a day's list of names: what each is `read_as`, and the measures `sent` that day.
+    """Per `layout`, a list of names on a day: what each is `read_as`, and what that day `sent`.
 
     Most lines repeat a layout, so names are unpacked per layout rather than per line.
     """

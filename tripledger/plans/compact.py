@@ -17,8 +17,8 @@ def compact_raw(raw: RawLayer, target: Folder, set_aside: Folder | None = None)
     """Write the first arrival of each distinct line to a new folder, with its number of `copies`.
 
     Lines are compared and copied as they were sent, so corrections, other spellings, explicit nulls
-    and unknown fields survive. Each is stamped with its order of arrival, and staging the copy gives
-    the same trips. Broken lines go to `set_aside`, or without it fail the job.
+    and unknown fields survive. Each is stamped with its order of arrival, and staging the copy
+    gives the same trips. Broken lines go to `set_aside`, or without it fail the job.
     """
     if target.count("*"):
         raise FileExistsError(f"{target.path} is not empty")

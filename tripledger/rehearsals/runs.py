@@ -85,7 +85,8 @@ def repair_missed_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     """The daily mart before and after recovering what two weeks of daily runs never fetched."""
     lake, source = scratch_lake(spark), read_table(spark, snapshot, "source_trips")
     runs = scheduled_runs(source, DAILY_RUNS)
-    takers = F.array_compact(F.array(*(F.when(run.takes("start"), n) for n, run in enumerate(runs))))
+    numbers = (F.when(run.takes("start"), number) for number, run in enumerate(runs))
+    takers = F.array_compact(F.array(*numbers))
     timed = source.withColumn("start", parse_time(F.col(START)))
     fetched = timed.withColumn("pull_id", F.explode(takers)).drop("published_at")
     landing = lake.raw.land(fetched, ["pull_id", "start", "record_id"])
@@ -103,4 +104,5 @@ def repair_missed_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     )
     changes = ["records_recovered", *previous]
     days = daily.read().join(recovered, "trip_date", "left").join(before, "trip_date", "left")
-    return days.fillna(0, changes).select("trip_date", *changes, *figures, "revenue_per_active_hour")
+    columns = ["trip_date", *changes, *figures, "revenue_per_active_hour"]
+    return days.fillna(0, changes).select(*columns)

@@ -32,7 +32,8 @@ LINE_FILES = "part-*.{jsonl,txt}.gz"
 LINES_PER_FILE = 1_000_000
 
 STAMPS = ("ingest_seq", "ingest_batch", "record_id", "pull_id", "page_no", "row_no", "copies")
-_STAMP = rf'"ingest_seq":-?\d++,"ingest_batch":-?\d++(?:,"(?:{"|".join(STAMPS[2:])})":[\w-]++)*+\}}\z'
+_FURTHER_STAMP = rf',"(?:{"|".join(STAMPS[2:])})":(?:-?\d++|null)'
+_STAMP = rf'"ingest_seq":-?\d++,"ingest_batch":-?\d++(?:{_FURTHER_STAMP})*+\}}\z'
 # A line with just the trip fields, all as text, and a stamp.
 _DECLARED = r"^\{" + "".join(f'"{name}":(?:null|{JSON_STRING}),' for name in TRIP_FIELDS) + _STAMP
 LOWEST_LINE_ID = -(2**62)
@@ -108,7 +109,7 @@ class RawLayer(DayFolders):
         return lines.join(files, "path").withColumn("stamps", F.when(stamped, stamps)).select(
             F.coalesce("stamps.ingest_seq", by_file).alias("line_id"),
             "file_name",
-            F.when(stamped, F.concat(fields, F.lit("}"))).otherwise(F.col("value")).alias("json_text"),
+            F.coalesce(F.when(stamped, F.concat(fields, F.lit("}"))), "value").alias("json_text"),
             "dt",
             "stamps",
         )

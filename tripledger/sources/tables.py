@@ -257,7 +257,7 @@ class TripsTable(DatedTable):
     def _known_keys(
         self, trips: DataFrame, dates: Dates, superseded: Collection[date] | None
     ) -> DataFrame:
-        """The one lookup: each stored key of `trips`, its stored date, and if `trips` is `outdated`."""
+        """The one lookup: each known key, its stored date, and if the sent row is `outdated`."""
         tag = _key_tag().alias("tag")
         sent = self._complete(trips).select(tag, F.struct(*VERSION).alias("version"))
         outdated = F.lit(False)

@@ -137,11 +137,13 @@ def track_shifts(
 
             covered = [day for day in blocks.dates() if any(a <= day <= b for a, b in ranges)]
             within = begins.between(first, last)
-            rebuilt = merge_blocks(meeting(blocks.read_dates(covered), outgoing.union(changed), within))
+            affected = meeting(blocks.read_dates(covered), outgoing.union(changed), within)
+            rebuilt = merge_blocks(affected)
             rebuilt = _with_date(rebuilt).select(*SPAN, *kpis("total_trips", "total_revenue"))
             incoming, lasting = stored(rebuilt, work)
             long_shifts.note(lasting)
-            shifts.exchange({day for day, _ in ranges}, ["taxi_id", "shift_start"], outgoing, incoming)
+            dates = {day for day, _ in ranges}
+            shifts.exchange(dates, ["taxi_id", "shift_start"], outgoing, incoming)
 
     return progress.start(_with_date(work_blocks(trips)), rebuild)
 
@@ -167,7 +169,8 @@ class _LongShifts:
         return {
             day
             for day, days in reach.items()
-            if any((first - day).days <= days + 1 and (day - last).days <= 1 for first, last in ranges)
+            for first, last in ranges
+            if (first - day).days <= days + 1 and (day - last).days <= 1
         }
 
 

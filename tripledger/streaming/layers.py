@@ -48,7 +48,7 @@ def land_records(
 def stage_arriving_lines(
     lines: DataFrame, raw: RawLayer, staged: StagedLayer, set_aside: Folder, progress: Progress
 ) -> StreamingQuery:
-    """Add a stream of `delivered_lines` to the raw layer, and restage each day that a batch touches.
+    """Add a stream of `delivered_lines` to the raw layer, and restage the days of each batch.
 
     Lines are stamped with their `line_id`, so the order and the batches in which they come do not
     matter, even to a day's spelling of a name. Broken lines go to `set_aside`, by batch.
