@@ -6,9 +6,10 @@ twice what they share over their summed sizes. It reaches `t` only if neither ba
 `(2 - t) / t` times the other, which rules most templates out before any bigram is counted.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm.corpus import document_key
@@ -39,7 +40,7 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    index = _template_index(documents, templates, threshold)
+    index = _template_index(documents.sparkSession, templates, threshold)
     longest = index.agg(F.max("longest")).first()[0] or 0
 
     passages = documents.select(document_key(), F.posexplode(_passages()).alias("passage", "text"))
@@ -90,18 +91,17 @@ def _bigrams(texts: DataFrame, owner: list[str], longest: int | None = None) ->
 
 
 def _template_index(
-    documents: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float
+    spark: SparkSession, templates: Mapping[str, Sequence[str]], threshold: float
 ) -> DataFrame:
     """How many `times` each template has each bigram, and the sizes that a match can have."""
-    wordings = [
-        (name, number, text)
-        for name, texts in templates.items()
-        for number, text in enumerate(texts)
-    ]
-    if sum(len(text) for _, _, text in wordings) > MOST_TEMPLATE_CHARACTERS:
+    listed = json.dumps(dict(templates))
+    if len(listed) > MOST_TEMPLATE_CHARACTERS:
         raise ValueError("too many templates for one scan; scan for them in parts")
-    table = documents.sparkSession.createDataFrame(
-        wordings, "license string, template int, text string"
+    licenses = F.explode(F.from_json(F.lit(listed), "map<string,array<string>>"))
+    table = (
+        spark.range(0, 1, numPartitions=1)
+        .select(licenses.alias("license", "wordings"))
+        .select("license", F.posexplode("wordings").alias("template", "text"))
     )
     counted = (
         _bigrams(table, ["license", "template"])
