@@ -69,6 +69,18 @@ def test_a_replayed_batch_of_raw_files_changes_no_trip(spark, lake):
     assert len(loaded) == 2 and rows_of(lake.trips.read().drop("loaded_at")) == loaded
 
 
+def test_a_stream_that_starts_on_an_empty_layer_takes_its_first_files(spark, lake):
+    progress = Progress(lake.root / "progress", every="1 second")
+    stream = layers.restage_and_load(lake.raw.read_stream(), lake, progress)
+    try:
+        stream.processAllAvailable()
+        lake.raw.land(source_frame(spark, "2024-03-01").drop("published_at"), ["start"])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert lake.trips.read().count() == 1
+
+
 def test_a_late_line_decides_the_spelling_and_its_replay_changes_nothing(spark, lake):
     def lines(**texts):
         rows = [(int(n[1:]), "part-1.jsonl.gz", text, "2024-03-10") for n, text in texts.items()]

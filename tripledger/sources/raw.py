@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.dates import from_micros, up_to
 from tripledger.functions.parsing import JSON_STRING, parse_time
 from tripledger.operators.ordering import IDS_PER_PARTITION, with_position, with_rising_id
-from tripledger.schemas import RAW_TRIP, START, TRIP_FIELDS, Columns, ddl
+from tripledger.schemas import RAW_LINE, RAW_TRIP, START, TRIP_FIELDS, Columns, ddl
 from tripledger.session import shuffle_width
 from tripledger.sources.files import (
     DAY_PREFIX,
@@ -38,9 +38,8 @@ _STAMP = rf'"ingest_seq":-?\d++,"ingest_batch":-?\d++(?:{_FURTHER_STAMP})*+\}}\z
 _DECLARED = r"^\{" + "".join(f'"{name}":(?:null|{JSON_STRING}),' for name in TRIP_FIELDS) + _STAMP
 LOWEST_LINE_ID = -(2**62)
 
-# The schemas of Spark's text and binary readers, with the folder name kept as text.
+# The schema of Spark's text reader, with the folder name kept as text.
 _TEXT = "value string, dt string"
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary, dt string"
 
 
 @dataclass(frozen=True)
@@ -93,8 +92,11 @@ class RawLayer(DayFolders):
         file name and then place in the file, which a scan keeps as gzip files are never split.
         """
         path = F.col("_metadata.file_path").alias("path")
-        listing = self.spark.read.format("binaryFile").schema(_LISTING)
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = with_position(self._scan(listing, days).select(path), ["path"], "file_no")
+        stamp_fields = ddl(dict.fromkeys(STAMPS, "bigint"))
+        if files.isEmpty():
+            return self.spark.createDataFrame([], f"{ddl(RAW_LINE)}, stamps struct<{stamp_fields}>")
         lines = self._scan(self.spark.read.format("text").schema(_TEXT), days).select(
             "*",
             path,
@@ -103,7 +105,7 @@ class RawLayer(DayFolders):
             F.regexp_extract("value", _STAMP, 0).alias("stamp"),
         )
         stamped = F.col("stamp") != ""
-        stamps = F.from_json(F.concat(F.lit("{"), "stamp"), ddl(dict.fromkeys(STAMPS, "bigint")))
+        stamps = F.from_json(F.concat(F.lit("{"), "stamp"), stamp_fields)
         fields = F.rtrim(F.left("value", F.length("value") - F.length("stamp")), F.lit(","))
         by_file = F.col("file_no") * IDS_PER_PARTITION + F.col("line_no") + LOWEST_LINE_ID
         return lines.join(files, "path").withColumn("stamps", F.when(stamped, stamps)).select(
@@ -187,10 +189,11 @@ class RawLayer(DayFolders):
 
     def _scan(self, reader: DataFrameReader, days: Sequence[date] | None) -> DataFrame:
         reader = reader.option("pathGlobFilter", DATA_FILES)
-        if days is None and self.folder.exists():
-            # Spark files a row whose `dt` is empty under the folder name that it uses for null.
-            return reader.load(self.folder.path).fillna({"dt": ""})
-        return self._load(reader, days or [])
+        if days is not None or not self.folder.exists():
+            return self._load(reader, days or [])
+        rows = reader.load(self.folder.path)
+        # Spark files a row whose `dt` is empty under the folder name that it uses for null.
+        return rows.fillna({"dt": ""}) if "dt" in rows.columns else rows
 
     def _write(self, rows: DataFrame) -> None:
         stamps = [name for name in STAMPS if name in rows.columns]
