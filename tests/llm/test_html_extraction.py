@@ -45,6 +45,18 @@ def test_siblings_that_continue_the_best_container_are_kept():
     assert main_text(page).split("\n") == ["Title", *[NOISE.strip()] * 4]
 
 
+def test_boxes_may_stand_for_paragraphs():
+    page = f"<div><div>{NOISE}</div><div>{LINES[1]}</div></div><div>Imprint</div>"
+    assert main_text(page).split("\n") == [NOISE.strip(), LINES[1]]
+
+
+def test_unmarked_notices_and_comments_are_told_by_their_shape():
+    comments = f"<div class=c><p>A reader</p><p>{NOISE[:150]}</p></div>" * 9
+    article = f"<div class=a><h1>Title</h1><p>{NOISE}</p><p>{LINES[1]}</p></div>"
+    page = f"<div class=n>{NOISE}</div>{article}<div class=b>{comments}</div>"
+    assert main_text(page).split("\n") == ["Title", NOISE.strip(), LINES[1]]
+
+
 def test_of_two_unmarked_containers_the_one_with_fewer_links_wins():
     linked = f"<div><p><a href=/>{NOISE}</a> and {NOISE}</p></div>"
     plain = f"<div><p>{NOISE}</p><p>{LINES[1]}</p></div>"

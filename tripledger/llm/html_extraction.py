@@ -31,6 +31,7 @@ ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = set("article main content entry post story".split())
 
 ARTICLE_BONUS = 25
+TITLE_FACTOR = 2
 SHORTEST_PARAGRAPH = 25
 # The part of a paragraph's points that its container gets, and each ancestor after it.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -111,7 +112,11 @@ def _furniture(elements: list[Element]) -> set[int]:
 
 
 class _ScoredPage:
-    """The blocks outside furniture and, for each element, the totals of those under it."""
+    """The blocks outside furniture, and figures for each element.
+
+    `length`, `linked` and `points` are totals of all blocks under it, and `received` is what they
+    pass up to it. `paragraphs` has the points of those that lie directly in it.
+    """
 
     def __init__(self, elements: list[Element], blocks: list[Block], furniture: set[int]) -> None:
         self.elements = elements
@@ -119,6 +124,8 @@ class _ScoredPage:
         self.length, self.linked, self.points, self.received = (
             [0.0] * len(elements) for _ in range(4)
         )
+        self.paragraphs: dict[int, list[float]] = {}
+        self.titled = {element.parent for element in elements if element.tag == "h1"}
         for block in self.blocks:
             self._add(block)
         for place in range(len(elements) - 1, 0, -1):
@@ -135,6 +142,7 @@ class _ScoredPage:
         self.points[place] += points
         if self.elements[place].tag in PARAGRAPHS:
             place = self.elements[place].parent
+        self.paragraphs.setdefault(place, []).append(points)
         for share in LEVEL_SHARES:
             self.received[place] += share * points
             if place == 0:
@@ -157,10 +165,11 @@ class _ScoredPage:
         return _is_marked(self.elements[place])
 
     def score(self, place: int) -> float:
-        """A marked element earns its bonus only if most of its paragraphs lie directly in it."""
-        holds_them = self.received[place] > 0.75 * self.points[place]
+        """A mark or a title counts only if most of the element's paragraphs lie directly in it."""
+        holds_them = 2 * sum(self.paragraphs.get(place, [])) > self.points[place]
         earned = self.elements[place].tag == "article" or (holds_them and self.is_marked(place))
-        return (self.received[place] + ARTICLE_BONUS * earned) * (1 - self.link_density(place))
+        points = self.received[place] * (TITLE_FACTOR if holds_them and place in self.titled else 1)
+        return (points + ARTICLE_BONUS * earned) * (1 - self.link_density(place))
 
     def best_container(self) -> int:
         """The top scorer, widened to the `article` or the bare wrappers around it."""
@@ -175,14 +184,25 @@ class _ScoredPage:
         return best
 
     def with_siblings(self, best: int) -> set[int]:
-        parent = self.elements[best].parent
+        """The best container and the siblings that continue it.
+
+        A box does so if it has a substantial run of paragraphs. A lone notice has not, and nor has
+        a thread of comments, however long, with each in a box of its own.
+        """
+        enough = max(SIBLING_POINTS, SIBLING_SHARE * self.points[best])
+        runs = (
+            place
+            for place, points in self.paragraphs.items()
+            if sum(points) >= enough and sum(one >= 1 for one in points) > 1
+        )
+        substantial, parent = _around(self.elements, runs), self.elements[best].parent
         return {best} | {
             place
             for place, element in enumerate(self.elements[1:], 1)
-            if element.parent == parent and self._continues(place, best)
+            if element.parent == parent and self._continues(place, best, place in substantial)
         }
 
-    def _continues(self, place: int, best: int) -> bool:
+    def _continues(self, place: int, best: int, substantial: bool) -> bool:
         sibling, container = self.elements[place], self.elements[best]
         if self.link_density(place) > PROSE_LINKS:
             return False
@@ -191,11 +211,10 @@ class _ScoredPage:
         if sibling.tag in ("p", "pre", "blockquote", "ul", "ol"):
             return container.tag not in ARTICLE_TAGS and self.points[place] >= 1
         alike = (sibling.tag, sibling.labels) == (container.tag, container.labels)
-        if alike and (container.labels or container.tag == "section"):
+        is_part = container.tag == "section" or len(self.paragraphs.get(best, [])) == 1
+        if alike and (container.labels or is_part):
             return True
-        if self.is_marked(best) and not self.is_marked(place):
-            return False
-        return self.points[place] >= max(SIBLING_POINTS, SIBLING_SHARE * self.points[best])
+        return substantial and (self.is_marked(place) or not self.is_marked(best))
 
     def descendants(self, roots: set[int]) -> set[int]:
         """The roots and all under them, but for boxes that are mostly links."""
