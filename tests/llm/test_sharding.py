@@ -2,6 +2,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, runs_python, with_clashing_columns
 from tests.support import evaluate, rows_of
@@ -45,6 +46,14 @@ def test_slots_have_no_gaps_whatever_the_rows_and_their_partitioning(spark):
     assert assign_shards(documents(spark, []), 8).count() == 0
 
 
+def test_a_key_that_all_rows_share_is_numbered_by_many_tasks(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'example.org' AS host")
+    sharded = assign_shards(rows, 8, key="host")
+    shards, slots, tasks = zip(*rows_of(sharded, "shard", "slot", F.spark_partition_id()))
+    assert len(set(shards)) == 1 and sorted(slots) == list(range(20_000))
+    assert len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_written_shards_hold_every_row(spark, tmp_path):
     sharded = assign_shards(documents(spark, [f"text {n}" for n in range(50)]), 4)
     write_shards(sharded, str(tmp_path / "shards"))

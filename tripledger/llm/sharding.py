@@ -51,17 +51,19 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key.cast("string")), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id", seed: int = 0
+) -> DataFrame:
     """Add `shard`, decided by `key` and `shards` alone, and `slot`, the row's place in it.
 
-    Slots run from 0 without gaps, in an order that `seed` shuffles. Every row is kept: those with
-    an equal or null key take neighbouring slots of one shard, in no set order among themselves.
-    Only `key` is read, so texts may be anything. Existing `shard` and `slot` columns are replaced,
-    and an empty table stays empty.
+    Slots run from 0 without gaps, in an order drawn from `row_id` and `seed`, so a key that many
+    rows share, such as a host, is still numbered by all tasks. Every row is kept: null keys share a
+    shard, and rows with an equal or null id take neighbouring slots, in no set order. No other
+    column is read. Existing `shard` and `slot` columns are replaced; an empty table stays empty.
     """
     sharded = rows.withColumn("shard", shard_of(F.col(key), shards))
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"))
-    return with_offset(sharded, "shard", draw, [F.col(key)], F.lit(1), "slot")
+    draw = F.xxhash64(F.lit(seed), F.col(row_id).cast("string"))
+    return with_offset(sharded, "shard", draw, [F.col(row_id)], F.lit(1), "slot")
 
 
 def moves_on_growth(rows: DataFrame, shards: int, grown: int, key: str = "doc_id") -> DataFrame:
