@@ -65,6 +65,14 @@ def test_the_join_finds_exactly_the_links_of_all_pairs(spark, rules):
     assert sorted(rows_of(jaccard_components(documents(spark, texts), rules))) == expected
 
 
+def test_many_pages_of_one_template_all_link(spark):
+    pages = spark.range(30_000).selectExpr(
+        "id AS doc_id", f"concat('{prose(Random(2), 30)} page', id DIV 2) AS text"
+    )
+    found = jaccard_components(pages).groupBy("n_shingles", "component_id", "n_links").count()
+    assert rows_of(found) == [(27, 0, 29_999, 30_000)]
+
+
 def test_a_prefix_grows_while_shingles_are_rare_and_stops_before_common_ones(spark):
     loads = {0: [2] * 20, 1: [2] * 7 + [9000] * 13, 2: [2] + [9000] * 15, 3: [2] * 15}
     ranked = spark.createDataFrame(

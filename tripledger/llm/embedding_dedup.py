@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.llm.linking import BLOCK_ITEMS, link_items, spread_to_copies
+from tripledger.llm.linking import BLOCK_ITEMS, classes_of, link_items, spread_to_copies
 from tripledger.scratch import Workspace, materialize
 
 
@@ -60,14 +60,7 @@ def near_duplicate_vectors(vectors: DataFrame, rules: HashingRules = HashingRule
     with Workspace(vectors.sparkSession) as work:
         members = work.store(_fingerprinted(vectors))
         usable = members.where(F.col("digest").isNotNull())
-        classes = work.store(
-            usable.groupBy("digest").agg(
-                F.min("vec_id").alias("node"),
-                F.count("*").alias("copies"),
-                F.first("embedding").alias("embedding"),
-                F.first("space").alias("space"),
-            )
-        )
+        classes = work.store(classes_of(usable, "vec_id", F.count("*"), "embedding", "space"))
         largest = classes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
         keyed = work.store(_bucket_keys(classes, *rules.shape(largest), rules.seed))
         verify = partial(_verify, threshold=rules.threshold)

@@ -11,7 +11,8 @@ The steps are:
 1. Equal sets collapse into one class.
 2. A screen drops the many sets that share too little with the whole corpus to link with anything.
 3. The shingles of the others are counted, sorted rarest first, and cut to adaptive prefixes.
-4. Pairs that share enough of their prefixes are verified, tile by tile, and joined into components.
+4. Sets that differ only in shingles of their own collapse as well.
+5. Pairs that share enough of their prefixes are verified, tile by tile, and joined into components.
 """
 
 from collections.abc import Sequence
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.corpus import unused_name
-from tripledger.llm.linking import BLOCK_ITEMS, link_items, spread_to_copies
+from tripledger.llm.linking import BLOCK_ITEMS, classes_of, link_items, spread_to_copies
 from tripledger.operators.groups import GroupTable
 from tripledger.scratch import Workspace, materialize
 
@@ -77,20 +78,14 @@ def jaccard_components(documents: DataFrame, rules: JoinRules = JoinRules()) ->
     with Workspace(documents.sparkSession) as work:
         profiles = work.store(_profiles(texts, rules))
         filled = profiles.where(F.col("size") > 0)
-        classes = work.store(
-            filled.groupBy("digest").agg(
-                F.min("doc_id").alias("node"), F.count("*").alias("copies")
-            )
-        )
+        classes = work.store(classes_of(filled, "doc_id", F.count("*")))
         standing = profiles.join(classes.selectExpr("node AS doc_id", "copies"), "doc_id")
         survivors = work.store(_screen(texts, standing, rules))
         sets = work.store(_shingle_sets(texts, survivors, rules))
-        prefixed = work.store(adaptive_prefixes(_ranked(sets, work), rules))
-        work.free(sets)
+        prefixed = adaptive_prefixes(_ranked(sets, work), rules)
+        prefixed = work.replace(sets, prefixed.withColumn("digest", _twin_digest(rules)))
+        links = _link_sets(prefixed, rules, work)
 
-        items = prefixed.withColumn("keys", F.size("keys")).withColumnRenamed("keys", "prefix")
-        verify = partial(_verify, percent=rules.percent)
-        links = link_items(items, prefixed, verify, work, rules.block_items)
         alone = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
         results = spread_to_copies(filled, classes, links, work).unionByName(
             profiles.where(F.col("size") == 0).withColumns(alone), allowMissingColumns=True
@@ -222,6 +217,33 @@ def _ranked(sets: DataFrame, work: Workspace) -> DataFrame:
     return shared.repartition("node").groupBy("node").agg(ranked).join(sizes, "node")
 
 
+def _twin_digest(rules: JoinRules) -> Column:
+    """Equal for twins: linked sets of one size that differ only in shingles no other set has.
+
+    Pages made from one template are twins. They have the same links, so one can stand for all.
+    """
+    shared = F.size("tokens").cast("long")
+    apart = 100 * shared < rules.percent * (2 * F.col("size") - shared)
+    traits = [F.when(apart, F.col("node")), "size", "tokens"]
+    return F.struct(F.xxhash64(*traits).alias("high"), F.xxhash64(F.lit(1), *traits).alias("low"))
+
+
+def _link_sets(prefixed: DataFrame, rules: JoinRules, work: Workspace) -> DataFrame:
+    """Each set's `node`, `links` and `root`. Of each group of twins only one is compared."""
+    twins = work.store(classes_of(prefixed, "node", F.sum("copies")))
+    standing = prefixed.drop("copies", "digest").join(twins.drop("digest"), "node")
+    items = standing.withColumn("prefix", F.size("keys")).drop("keys")
+    verify = partial(_verify, percent=rules.percent)
+    links = link_items(items, work.store(standing.drop("tokens")), verify, work, rules.block_items)
+
+    members = prefixed.select("node", "digest", (F.col("copies") - 1).alias("own_copies"))
+    return spread_to_copies(members, twins, links, work).select(
+        "node",
+        (F.col("n_links") - F.col("own_copies")).alias("links"),
+        F.col("component_id").alias("root"),
+    )
+
+
 def _verify(left: Sequence[tuple], right: Sequence[tuple], percent: int) -> np.ndarray:
     """Which pairs link. Whole sets are compared only for rows and columns that have a candidate."""
     sizes, levels, prefixes = zip(

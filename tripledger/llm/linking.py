@@ -13,7 +13,7 @@ from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.operators.components import connected_components
@@ -51,10 +51,16 @@ def link_items(
     return counted.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def classes_of(members: DataFrame, key: str, copies: Column, *carried: str) -> DataFrame:
+    """Per `digest`: its lowest `key` as `node`, the aggregate `copies`, and columns all share."""
+    shared = (F.first(name).alias(name) for name in carried)
+    return members.groupBy("digest").agg(F.min(key).alias("node"), copies.alias("copies"), *shared)
+
+
 def spread_to_copies(
     members: DataFrame, classes: DataFrame, links: DataFrame, work: Workspace
 ) -> DataFrame:
-    """Give `members` the `n_links` and `component_id` of their class of exact copies.
+    """Give `members` the `n_links` and `component_id` of their class of copies.
 
     Members name their class by its non-null `digest`; `classes` has each digest's `node` and
     `copies`. Copies link with each other.
