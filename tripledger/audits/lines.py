@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.measures import sum_if
 from tripledger.functions.parsing import parse_day
 from tripledger.functions.text import snake_case
-from tripledger.operators.cleaning import in_day_folders
-from tripledger.operators.drift import decode_lines, is_delivered_file
+from tripledger.operators.drift import decode_lines, delivered_lines, is_delivered_file
 
 
 def file_audit(lines: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     broken = F.when(F.col("fields").isNull(), F.col("line_id"))
     skipped = parse_day(F.col("dt")).isNull() | ~is_delivered_file(F.col("file_name"))
     return (
-        decode_lines(lines)
+        decode_lines(lines, verbatim=False)
         .select("dt", "file_name", broken.alias("broken"))
         .groupBy("dt", "file_name")
         .agg(
@@ -32,7 +31,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
 def field_name_drift(lines: DataFrame) -> DataFrame:
     """Every field name sent, when it occurred, and the values it lost to an earlier spelling."""
-    decoded = decode_lines(in_day_folders(lines).where(is_delivered_file(F.col("file_name"))))
+    decoded = decode_lines(delivered_lines(lines), verbatim=False)
     # The plain explode would make Spark parse each line again in a filter for empty maps.
     entries = decoded.select(
         "dt", "line_id", F.posexplode_outer("fields").alias("place", "field_name", "text")

@@ -38,11 +38,13 @@ def delivered_lines(lines: DataFrame) -> DataFrame:
     return in_day_folders(lines).where(is_delivered_file(F.col("file_name")))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, verbatim: bool = True) -> DataFrame:
     """Add `fields`, each line's object as a map in line order; null if the line is broken.
 
-    A string gives its content, and any other value its JSON text as written.
+    A string gives its content and any other value its JSON text, exactly as written if `verbatim`.
     """
+    if not verbatim:
+        return _parsed(lines).withColumn("fields", without_repeats(F.col("fields"))).drop("written")
     values = F.zip_with(
         F.map_values("fields"),
         "written",
