@@ -65,7 +65,9 @@ def _exact_sum(amounts: list[Column], add: Callable[[Column], Column]) -> Column
     hundredths = reduce(operator.add, (F.rint(value * 100) for value in values))
     usual = reduce(operator.and_, map(_is_meter_reading, values))
     quick = add(F.when(usual, hundredths.cast("bigint")).otherwise(0))
-    decimal, remainder = (add(F.when(usual, 0).otherwise(part)) for part in _split(values))
+    decimal, remainder = (
+        F.coalesce(add(F.when(~usual, part)), F.lit(0)) for part in _split(values)
+    )
     return (quick * F.expr("0.01BD") + decimal.cast("decimal(37,8)")).cast("double") + remainder
 
 
