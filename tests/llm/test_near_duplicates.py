@@ -124,6 +124,26 @@ def test_hashing_finds_the_links_of_all_pairs_near_the_threshold(spark):
     assert (kept == (keys == found_roots)).all()
 
 
+def test_pairs_at_the_threshold_link_from_above_and_never_from_below(spark):
+    random = np.random.default_rng(3)
+    firsts, across = np.linalg.qr(random.normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = np.where(np.arange(1000) < 500, 0.93 + 1e-9, 0.93 - 1e-9)[:, None]
+    vectors = np.vstack([firsts, cosines * firsts + np.sqrt(1 - cosines**2) * across])
+    table = spark.createDataFrame([(n, row, 0) for n, row in enumerate(vectors.tolist())], VECTOR)
+
+    found = near_duplicate_vectors(table, HashingRules(tables_per_pass=20))
+    doubles = rows_of(found.where(~found.kept), "vec_id", "component_id", "n_links")
+    assert set(doubles) <= {(n + 1000, n, 1) for n in range(500)}
+    assert len(doubles) >= 496
+
+
+def test_larger_spaces_get_longer_codes_at_the_same_recall():
+    rules, agreeing = HashingRules(), 1 - math.acos(0.93) / math.pi
+    chosen = [rules.cheapest_bits(vectors, 768) for vectors in (0, 10**3, 10**6, 10**9)]
+    assert chosen == sorted(set(chosen))
+    assert all((1 - agreeing**bits) ** rules.tables_for(bits) <= 0.001 for bits in chosen)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(vector, 1) for vector in unusable * 2]

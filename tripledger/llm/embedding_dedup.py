@@ -6,44 +6,63 @@ the same sides of all hyperplanes of some table are candidates, and only a cosin
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripledger.llm.linking import BLOCK_ITEMS, classes_of, link_items, spread_to_copies
 from tripledger.scratch import Workspace, materialize
 
+# About how many bytes a shuffle takes for a vector's entry in one table, for one of its components,
+# and for arranging that it meets another vector.
+POSTING_BYTES, COMPONENT_BYTES, MEETING_BYTES = 10, 4, 200
+
 
 @dataclass(frozen=True)
 class HashingRules:
     """Vectors link at a cosine of `threshold` or more.
 
     A pair exactly at the threshold is found with a chance of `recall`, and a closer one more
-    surely. A table has `spare_bits` more hyperplanes than it takes to tell the vectors of the
-    largest group apart, so chance meetings stay rare at any size; the number of tables follows.
+    surely. Only `tables_per_pass` tables are on disk at a time, which never changes the result.
     """
 
     threshold: float = 0.93
     recall: float = 0.999
-    spare_bits: int = 4
     seed: int = 0
+    tables_per_pass: int = 32
     block_items: int = BLOCK_ITEMS
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
 
-    def shape(self, group_size: int) -> tuple[int, int]:
-        """The number of tables, and of hyperplanes in each."""
-        bits = min(max(group_size.bit_length() + self.spare_bits, 1), 62)
+    def tables_for(self, bits: int) -> int:
+        """How many tables of `bits` hyperplanes it takes to reach the recall."""
         meeting = (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-meeting)), bits
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-meeting))
+
+    def cheapest_bits(self, vectors: int, length: int) -> int:
+        """The hyperplanes per table with which so many vectors of one space shuffle the least.
+
+        Each further hyperplane calls for more tables, but spares vectors the journey to a stranger
+        in their bucket. The angle between strangers has a density of `sin ** (length - 2)`.
+        """
+        angles = np.linspace(0, math.pi, 1001)
+        density = np.sin(angles) ** max(length - 2, 0)
+        journey = MEETING_BYTES + COMPONENT_BYTES * length
+
+        def cost(bits: int) -> float:
+            strangers = vectors * np.average((1 - angles / math.pi) ** bits, weights=density)
+            return self.tables_for(bits) * (POSTING_BYTES + strangers * journey)
+
+        return min(range(1, 63), key=cost)
 
 
 def near_duplicate_vectors(vectors: DataFrame, rules: HashingRules = HashingRules()) -> DataFrame:
@@ -59,15 +78,16 @@ def near_duplicate_vectors(vectors: DataFrame, rules: HashingRules = HashingRule
     """
     with Workspace(vectors.sparkSession) as work:
         members = work.store(_fingerprinted(vectors))
-        usable = members.where(F.col("digest").isNotNull())
+        usable = members.dropna(subset="digest")
         classes = work.store(classes_of(usable, "vec_id", F.count("*"), "embedding", "space"))
-        largest = classes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-        keyed = work.store(_bucket_keys(classes, *rules.shape(largest), rules.seed))
+        members = work.replace(members, members.select("vec_id", "digest"))
+        keyed = _shared_buckets(classes, rules, work)
         verify = partial(_verify, threshold=rules.threshold)
         links = link_items(classes.drop("digest"), keyed, verify, work, rules.block_items)
 
         alone = {"n_links": F.lit(0), "component_id": F.col("vec_id")}
-        results = spread_to_copies(usable, classes, links, work).unionByName(
+        linkable = spread_to_copies(members.dropna(subset="digest"), classes, links, work)
+        results = linkable.unionByName(
             members.where(F.col("digest").isNull()).withColumns(alone), allowMissingColumns=True
         )
         kept = (F.col("vec_id") == F.col("component_id")).alias("kept")
@@ -104,27 +124,54 @@ def _unit_rows(embeddings: Sequence[np.ndarray]) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
-def _bucket_keys(classes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """One key per table. Every task draws the same hyperplanes from the seed."""
+def _shared_buckets(classes: DataFrame, rules: HashingRules, work: Workspace) -> DataFrame:
+    """Each class that shares any bucket with another, and the `keys` of those buckets."""
+    spaces = classes.groupBy("space", F.size("embedding").alias("length")).count()
+    largest = spaces.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+    bits = rules.cheapest_bits(*largest)
+    with Workspace(work.spark) as step:
+        passes = [
+            step.store(_in_company(_postings(classes, tables, bits, rules.seed)))
+            for tables in batched(range(rules.tables_for(bits)), rules.tables_per_pass)
+        ]
+        shared = reduce(DataFrame.union, passes).repartition("node").groupBy("node", "size")
+        return work.store(shared.agg(F.lit(1).alias("level"), F.collect_list("key").alias("keys")))
 
-    @F.pandas_udf("array<long>")
-    def signatures(embeddings: pd.Series) -> pd.Series:
-        codes = np.zeros((len(embeddings), tables), np.int64)
-        lengths = embeddings.map(len).to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            units = _unit_rows(embeddings.iloc[rows].tolist())
-            random = np.random.default_rng([seed, length])
-            for table in range(tables):
-                sides = units @ random.standard_normal((length, bits)) > 0
-                codes[rows, table] = sides @ (1 << np.arange(bits))
-        return pd.Series(list(codes))
 
-    signed = classes.withColumn("codes", signatures("embedding"))
-    keys = F.transform("codes", lambda code, table: F.xxhash64("space", table, code))
-    return signed.select(
-        "node", F.size("embedding").alias("size"), F.lit(1).alias("level"), keys.alias("keys")
+def _postings(classes: DataFrame, tables: Sequence[int], bits: int, seed: int) -> DataFrame:
+    """The `key` of each class's bucket in each table. All tasks draw the same hyperplanes.
+
+    `place` numbers the holders of a key within one batch, and `crowded` says if there are several.
+    """
+
+    def post(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for length, rows in (group for frame in frames for group in frame.groupby("size")):
+            units = _unit_rows(rows["embedding"].tolist())
+            for table in tables:
+                random = np.random.default_rng([seed, length, table])
+                sides = units @ random.standard_normal((length, bits)) > 0
+                keys = rows["space"] ^ random.integers(2**63) ^ (sides @ (1 << np.arange(bits)))
+                yield rows[["node", "size"]].assign(
+                    key=keys,
+                    place=keys.groupby(keys, sort=False).cumcount(),
+                    crowded=keys.duplicated(keep=False),
+                )
+
+    vectors = classes.select(
+        "node", "embedding", F.size("embedding").alias("size"), F.xxhash64("space").alias("space")
     )
+    return vectors.mapInPandas(post, "node long, size int, key long, place int, crowded boolean")
+
+
+def _in_company(postings: DataFrame) -> DataFrame:
+    """The postings whose key has another holder, found in a single shuffle.
+
+    A posting that is alone in its batch has place 0, and so meets the first holder from every other
+    batch. The rest need not meet, so a key that many hold is spread over all tasks.
+    """
+    holders = F.count("*").over(Window.partitionBy("key", "place"))
+    counted = postings.withColumn("holders", holders)
+    return counted.where(F.col("crowded") | (F.col("holders") > 1)).select("node", "size", "key")
 
 
 def _verify(left: Sequence[tuple], right: Sequence[tuple], threshold: float) -> np.ndarray:
