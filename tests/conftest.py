@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": f"local[{os.environ.get('TEST_CPUS', '*')}]",
             "spark.sql.shuffle.partitions": "8",
+            # Tests of how rows are spread over tasks must not depend on the number of cores.
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             # Thousands of tiny jobs never earn back the optimizing compiler's work.
