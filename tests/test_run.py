@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import NOW, data_files, rows_of, source_frame, utc, write_lines
+from tests.support import NOW, data_files, rows_of, source_frame, trips_frame, utc, write_lines
 from tripledger import scratch
 from tripledger.analytics.marts import DAILY
 from tripledger.cli import main
@@ -112,6 +112,39 @@ def test_a_repair_that_stopped_is_completed_and_then_has_nothing_to_do(spark, la
     assert files < data_files(lake.raw.folder)
 
 
+def test_publishing_reads_only_changed_dates_and_agrees_with_a_rebuild(spark, lake):
+    quiet, emptied, revised, appended = (date(2024, 3, day) for day in range(1, 5))
+
+    def publish(**settings) -> tuple[dict, dict]:
+        counts = Run(lake, NOW, **settings).execute(["transform", "dq"])["dq"]
+        return counts, {name: rows_of(mart.read()) for name, mart in lake.marts.items()}
+
+    days = [quiet, emptied, revised, appended, None]
+    lake.trips.upsert(trips_frame(spark, [{"trip_date": day, "fare": 1.0} for day in days]))
+    publish()
+    moved = {"business_key": "k1", "trip_date": revised, "fare": -5.0}
+    lake.trips.upsert(trips_frame(spark, [moved]))
+    columns = "(business_key, fare, trip_date)"
+    spark.sql(f"INSERT INTO {lake.trips.name} {columns} VALUES ('new', 2, DATE '{appended}')")
+
+    # The file is corrupted for the test, so that reading the quiet date would fail.
+    (file,) = data_files(lake.trips.folder / f"trip_date={quiet}")
+    contents = file.read_bytes()
+    file.write_bytes(bytes(len(contents)))
+    counts, marts = publish()
+    file.write_bytes(contents)
+
+    assert (counts["total_trips"], counts["negative_measure"]) == (6, 1)
+    revenue = rows_of(lake.mart(DAILY.name).read(), "trip_date", "total_revenue")
+    assert revenue == [(quiet, 1), (revised, -4), (appended, 3)]
+    files = data_files(lake.mart(DAILY.name).folder)
+    assert publish(reload=True) == (counts, marts)
+    assert files.isdisjoint(data_files(lake.mart(DAILY.name).folder))
+
+    lake.mart(DAILY.name).overwrite(trips_frame(spark, []))
+    assert publish() == (counts, marts)
+
+
 def test_a_drill_fails_if_nothing_stops():
     with pytest.raises(RuntimeError, match="ran to its end"), expected_stop():
         pass

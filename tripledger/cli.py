@@ -39,8 +39,8 @@ OPTIONS = {
     "ingest": {"source", "api_url", "lookback_hours", "monotonic", "capped", "strict"},
     "stage": {"days", "keep", "strict"},
     "load": {"reload", "jdbc_url"},
-    "transform": {"jdbc_url"},
-    "dq": set(),
+    "transform": {"reload", "jdbc_url"},
+    "dq": {"reload"},
     "export": set(),
     "backfill": {"keep", "strict"},
     "refresh": {"day", "keep", "strict", "reload", "jdbc_url"},
@@ -85,6 +85,9 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--now", type=_moment, help="the clock, as an ISO time")
     parser.add_argument("--from", choices=STEPS, default=STEPS[0], help="resume here")
     parser.add_argument("--strict", action="store_true", help="fail on bad records and lines")
+    parser.add_argument(
+        "--reload", action="store_true", help="load, transform and check unchanged days too"
+    )
 
     ingest = parser.add_argument_group("ingest")
     source = ingest.add_mutually_exclusive_group()
@@ -97,7 +100,6 @@ def parse_options(arguments: Sequence[str] | None) -> argparse.Namespace:
     stage = parser.add_argument_group("stage and load")
     stage.add_argument("--days", type=int, default=RECENT_DAYS, help="latest raw days to stage")
     stage.add_argument("--keep", choices=["first", "last"], default="first", help="copy that wins")
-    stage.add_argument("--reload", action="store_true", help="load unchanged staged days too")
     stage.add_argument("--jdbc-url", help="also keep the trips and marts in this database")
 
     maintenance = parser.add_argument_group("maintenance")

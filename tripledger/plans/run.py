@@ -24,7 +24,7 @@ from tripledger.sources.api import PagedApi
 from tripledger.sources.database import Database, DatabaseTable
 from tripledger.sources.files import Folder, dates_among
 from tripledger.sources.state import WatermarkPolicy
-from tripledger.sources.tables import Dates
+from tripledger.sources.tables import DatedTable, Dates
 
 STEPS = ("ingest", "stage", "load", "transform", "dq", "export")
 
@@ -48,8 +48,9 @@ def steps_from(step: str) -> Sequence[str]:
 class Run:
     """The settings of a run, with one method per step.
 
-    `strict` fails on bad records rather than setting them aside. `reload` loads all staged days,
-    not just the changed ones. `mirror` is a relational database that also gets the trips and marts.
+    `strict` fails on bad records rather than setting them aside. `reload` loads, transforms and
+    checks all days, not just the changed ones. `mirror` is a relational database that also gets the
+    trips and marts.
     """
 
     lake: Lake
@@ -139,18 +140,28 @@ class Run:
 
     def _transform(self, dates: Dates | None = None) -> list[str]:
         self.lake.require(TRIPS_TABLE)
-        marts = self.lake.marts
-        publish.build_marts(self.lake.trips.read(), marts, dates)
+        trips, marts = self.lake.trips, self.lake.marts
+        if dates is None:
+            dates = publish.outdated_dates(trips, marts, self._unchanged(trips, "transform"))
+        if dates:
+            publish.build_marts(trips.read(), marts, dates)
+            trips.mark_seen(dates, "transform")
         if self.mirror:
             publish.mirror_marts(marts, self.mirror)
         return list(marts)
 
     def _dq(self) -> dict[str, int]:
         self.lake.require(TRIPS_TABLE)
-        table = publish.check_quality(self.lake.trips.read(), self.lake.warehouse)
+        trips = self.lake.trips
+        unchanged = self._unchanged(trips, "dq")
+        table = publish.check_quality(trips.read(), self.lake.warehouse, unchanged)
+        trips.mark_seen(trips.dates() - unchanged, "dq")
         totals = (F.sum(name).alias(name) for name in table.columns if name != "trip_date")
         return table.read().agg(*totals).fillna(0).first().asDict()
 
+    def _unchanged(self, trips: DatedTable, step: str) -> set[date | None]:
+        return set() if self.reload else trips.dates_seen(step)
+
     def _export(self) -> dict[str, int]:
         self.lake.require(*MART_COLUMNS)
         return publish.export_marts(self.lake.marts, self.lake.exports)

@@ -106,6 +106,18 @@ class DatedTable(Table):
     def read_dates(self, dates: Dates) -> DataFrame:
         return self.read().where(on_dates(DATE, dates))
 
+    def mark_seen(self, dates: Dates, job: str) -> None:
+        """Note that `job` has worked on these dates as they are now."""
+        for folder in map(self._date_folder, self.dates().intersection(dates)):
+            note = _seen_note(folder, job)
+            if not (folder / note).exists():
+                folder.mark(note)
+
+    def dates_seen(self, job: str) -> set[date | None]:
+        """The dates that have not changed since `job` worked on them."""
+        folders = {day: self._date_folder(day) for day in self.dates()}
+        return {day for day, part in folders.items() if (part / _seen_note(part, job)).exists()}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table's contents. The old rows stay until all new ones are computed."""
         self.replace_dates(rows, self.dates())
@@ -156,6 +168,9 @@ class DatedTable(Table):
         self._publish(change)
         change.remove()
 
+    def _date_folder(self, day: date | None) -> Folder:
+        return self.folder / f"{DATE}={day or UNDATED_FOLDER}"
+
     def _stored_on(self, dates: Dates) -> DataFrame:
         return self.spark.table(self.name).where(on_dates(DATE, dates))
 
@@ -283,6 +298,11 @@ def _without(columns: Columns, others: Collection[str]) -> Columns:
     return {name: kind for name, kind in columns.items() if name not in others}
 
 
+def _seen_note(folder: Folder, job: str) -> str:
+    """Replacing a date removes its notes, and a file added by another tool outdates their name."""
+    return f"_seen-{job}-{folder.count('[^_.]*')}"
+
+
 def _dates_in(folder: Folder) -> set[date | None]:
     return {_from_label(name.partition("=")[2]) for name in folder.names(f"{DATE}=*")}
 
