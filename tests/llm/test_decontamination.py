@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -77,3 +78,24 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
 
 def test_an_empty_table_on_either_side_finds_nothing(spark):
     assert found_in(spark, []) == found_in(spark, [QUESTION], benchmark=[]) == []
+    assert found_in(spark, [], rules=MatchRules(broadcast_tokens=100)) == []
+
+
+def test_a_benchmark_in_several_parts_costs_no_pass_over_the_corpus_for_each(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(text):
+        reads.add(1)
+        return text
+
+    changed = STORY.format(a="Cy", b="Di", n=5, m=8, u="km")
+    rows = [(None, changed), (0, None), (1, around("yes"))] + [(n, TABLE) for n in range(2, 122)]
+    corpus = documents(spark, rows).coalesce(1)
+    corpus = corpus.withColumn("text", counted.asNondeterministic()("text"))
+    # Three parts, and a filter so small that clean windows get through it.
+    rules = MatchRules(broadcast_tokens=60, filter_cells=2)
+    found = find_contamination(corpus, frame(spark, ITEM, BENCHMARK), rules)
+    expected = {(None, 0, True)} | {(n, 3, False) for n in range(2, 122)}
+    assert set(rows_of(found, "doc_id", "item_id", "reparameterised")) == expected
+    assert reads.value == 2 * len(rows)

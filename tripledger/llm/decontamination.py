@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.corpus import document_key, without
-from tripledger.scratch import materialize, spooled
+from tripledger.operators.groups import GroupTable
+from tripledger.scratch import Workspace, materialize
 
 # Numbers that are written out.
 NUMBER_WORDS = """
@@ -63,8 +64,10 @@ class MatchRules:
     `enough_tokens` of the item's tokens or `enough_share` of them. The consistency of an alignment
     is 1 if its slot values correspond one to one, and falls with every further pairing.
 
-    The benchmark is broadcast in parts of about `broadcast_tokens` tokens, and the corpus is
-    scanned once per part. It is never shuffled, so a passage that it repeats cannot skew a task.
+    The benchmark is broadcast in parts of about `broadcast_tokens` tokens, so a passage that the
+    corpus repeats cannot skew a task. If there are several parts, they are compared only with the
+    texts that share a window with any item. One pass finds those, with a Bloom filter of at most
+    `filter_cells` 64-bit cells. Neither number changes the result.
     """
 
     window: int = 8
@@ -73,6 +76,7 @@ class MatchRules:
     enough_share: float = 0.5
     min_consistency: float = 0.8
     broadcast_tokens: int = 250_000
+    filter_cells: int = 1 << 20
 
 
 def find_contamination(
@@ -92,15 +96,18 @@ def find_contamination(
     # Folding the case hides names, so an item is also looked for as if it had none.
     forms = F.explode(F.array_distinct(F.array("text", F.lower("text"), F.lower(F.upper("text")))))
     items = _templates(benchmark.select(item, forms.alias("text")).distinct(), "item")
-    corpus = _templates(documents.select(document_key(), "text"), "document")
+    texts = documents.select(document_key(), "text")
 
-    with spooled(items.where(F.size("tokens") >= rules.shortest_item)) as items:
+    with Workspace(documents.sparkSession) as work:
         length = F.size("tokens")
+        items = work.store(items.where(length >= rules.shortest_item))
         items = items.withColumn("width", F.least(length, F.lit(rules.window)))
         tokens, widths = items.agg(F.sum(length), F.collect_set("width")).first()
         parts = (tokens or 0) // rules.broadcast_tokens + 1
-        probes = _windows(corpus.withColumn("width", F.explode(F.lit(widths or [rules.window]))))
-        found = []
+        if parts > 1:
+            suspects = _sharing_a_window(_probes(texts, widths), _windows(items), rules, work)
+            texts = work.store(texts.join(suspects, "document", "left_semi"))
+        probes, found = _probes(texts, widths or [rules.window]), []
         for part in range(parts):
             in_part = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part)
             found.append(materialize(_held_items(_matches(probes, _windows(in_part)), rules)))
@@ -154,6 +161,33 @@ def _windows(templates: DataFrame) -> DataFrame:
     )
 
 
+def _probes(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows of each document, in every width that some item has."""
+    return _windows(_templates(texts, "document").withColumn("width", F.explode(F.lit(widths))))
+
+
+def _sharing_a_window(
+    probes: DataFrame, item_windows: DataFrame, rules: MatchRules, work: Workspace
+) -> DataFrame:
+    """Each `document` that has a window of some item.
+
+    Every item's key sets four bits in one cell of the filter. Only the probes that find all their
+    bits set are shuffled, to be compared with the keys themselves.
+    """
+    cell = F.pmod("key", F.lit(rules.filter_cells)).alias("cell")
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(key, {at}) & 63))") for at in range(40, 64, 6))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    with Workspace(work.spark) as step:
+        keys = step.store(item_windows.select("key").distinct())
+        bloom = keys.groupBy(cell).agg(F.bit_or(mask).alias("bits"))
+        tested = probes.select("document", "key", cell).join(F.broadcast(bloom), "cell")
+        passed = tested.where(F.col("bits").bitwiseAND(mask) == mask).select("document", "key")
+        passed = step.store(passed)
+        shared = passed.groupBy("key").agg(F.count("*").alias("load")).join(keys, "key")
+        sharing = GroupTable(shared, "key", store=step.store).attach_to(passed)
+        return work.store(sharing.select("document").distinct())
+
+
 def _matches(probes: DataFrame, item_windows: DataFrame) -> DataFrame:
     """A row for each token of two equal windows: its `place` in the item, and its `slot` if any."""
     index = item_windows.select(
