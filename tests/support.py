@@ -103,6 +103,15 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
 
 
+def bytes_shuffled(spark, job) -> int:
+    """What the tasks of `job()` write for shuffles, in a session that runs in one process."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    written = metrics.getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = written.getCount()
+    job()
+    return written.getCount() - before
+
+
 def data_files(folder) -> set[Path]:
     """Spark gives every file it writes a new name, so equal sets mean nothing was rewritten."""
     return set(Path(folder.path).rglob("part-*"))

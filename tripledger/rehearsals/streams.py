@@ -24,6 +24,7 @@ from tripledger.schemas import (
     TRIP_TEXT,
     Columns,
 )
+from tripledger.sources.files import settled_if_clustered
 from tripledger.sources.snapshot import AS_OF, read_table, read_trips
 from tripledger.sources.tables import DatedTable
 from tripledger.streaming import figures, layers
@@ -43,7 +44,7 @@ def stream_stage_and_load(spark: SparkSession, snapshot: str, now: datetime = AS
     lake = scratch_lake(spark)
     raw = lake.raw
     for delivery, batches in deliveries(read_table(spark, snapshot, "raw_trips")):
-        days = raw.append(delivery.drop("file_no"))
+        days = raw.append(settled_if_clustered(delivery.drop("file_no"), "dt"))
         arrivals = raw.read_stream(**_in_batches(batches, sum(map(raw.file_count, days))))
         layers.restage_and_load(arrivals, lake, _progress(lake), now).awaitTermination()
     return lake.trips.read().drop("loaded_at")
