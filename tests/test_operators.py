@@ -100,6 +100,14 @@ def test_copies_from_one_input_split_are_spread_over_tasks(spark):
     assert max(tasks.values()) < 20_000 / 3
 
 
+def test_scanned_rows_get_rising_ids_from_a_single_sort(spark):
+    rows = spark.range(0, 1_000, numPartitions=3).select((F.col("id") * 7 % 100).alias("key"))
+    numbered = ordering.with_rising_id(rows, ["key"], "id", scanned=True)
+    assert numbered._jdf.queryExecution().optimizedPlan().toString().count("Sort [") == 1
+    keys = {row.id: row.key for row in numbered.collect()}
+    assert [keys[number] for number in sorted(keys)] == sorted(list(range(100)) * 10)
+
+
 def test_exact_quantiles_agree_with_numpy(spark):
     random = Random(5)
     groups = {

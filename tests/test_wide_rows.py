@@ -1,16 +1,18 @@
-"""Large days are staged and loaded by shuffling keys, while the trips stay where they are."""
+"""Staging, loading and repairing large days shuffles keys, while trips stay where they are."""
 
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOW, bytes_shuffled, data_files, rows_of
+from tests.support import NOW, bytes_shuffled, data_files, rows_of, utc
 from tripledger.operators import places
+from tripledger.plans import ingest
 from tripledger.plans.load import load_changes
 from tripledger.plans.stage import Counts, stage_days
 from tripledger.schemas import START, TRIP_FIELDS
 from tripledger.scratch import materialize
+from tripledger.session import SMALL_SPLITS, small_splits
 from tripledger.sources import tables
 from tripledger.sources.files import settled_if_clustered
 
@@ -79,3 +81,42 @@ def test_a_scan_is_gathered_by_day_only_if_its_files_would_be_small(spark, lake)
     lake.raw.append(settled_if_clustered(scattered, "dt"))
     assert len(data_files(lake.raw.folder)) == 2
     assert lake.raw.read_checked([DAY, NEXT_DAY]).where("declared").count() == 4_000
+
+
+def test_finding_missing_records_does_not_shuffle_the_held_ones(spark, lake):
+    source = materialize(raw_rows(spark, range(10_000), 0).withColumn("published_at", F.lit(NOW)))
+    lake.raw.append(raw_rows(spark, range(9_990), 0))
+    found = []
+
+    def search():
+        found.extend(ingest.missing_records(source, lake.raw, utc(str(DAY)), NOW).collect())
+
+    # As for a raw layer whose ids are too many to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert 0 < bytes_shuffled(spark, search) < 10_000 * LABEL_BYTES / 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(row.record_id for row in found) == list(range(9_990, 10_000))
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, ingest.BROADCAST_IDS])
+def test_missing_records_come_once_even_without_an_id(spark, lake, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(ingest, "BROADCAST_IDS", broadcast_ids)
+    records = raw_rows(spark, range(4), 0).withColumn("record_id", F.nullifzero("record_id"))
+    lake.raw.append(records.limit(2))
+    source = records.union(records).withColumn("published_at", F.lit(NOW))
+    missing = ingest.missing_records(source, lake.raw, utc(str(DAY)), NOW)
+    assert missing.columns == records.columns
+    assert rows_of(missing, "record_id") == [(2,), (3,), (None,)]
+
+
+def test_small_splits_respect_the_owner_and_end_with_their_block(spark):
+    chosen, left_unset = SMALL_SPLITS
+    spark.conf.set(chosen, "1g")
+    try:
+        with small_splits(spark):
+            assert [spark.conf.get(key) for key in SMALL_SPLITS] == ["1g", SMALL_SPLITS[left_unset]]
+        assert [spark.conf.get(key, None) for key in SMALL_SPLITS] == ["1g", None]
+    finally:
+        spark.conf.unset(chosen)

@@ -19,7 +19,8 @@ from tripledger.functions.parsing import parse_time
 from tripledger.plans import ingest, load, publish, stage
 from tripledger.plans.lake import TRIPS_TABLE, Lake
 from tripledger.schemas import START, STORED_TRIP
-from tripledger.scratch import spooled
+from tripledger.scratch import Workspace
+from tripledger.session import small_splits
 from tripledger.sources.api import PagedApi
 from tripledger.sources.database import Database, DatabaseTable
 from tripledger.sources.files import Folder, dates_among
@@ -89,14 +90,16 @@ class Run:
         The watermark stays as it is. The days are noted first, so that a repair that stops after
         landing its records is completed by the next one.
         """
-        lake = self.lake
-        with spooled(ingest.missing_records(self.source, lake.raw, since, self.now)) as records:
+        lake, spark = self.lake, self.lake.root.spark
+        with small_splits(spark), Workspace(spark) as work:
+            records = ingest.missing_records(self.source, lake.raw, since, self.now, work.store)
+            records = work.store(records)
             missing = dict(records.groupBy(F.to_date(parse_time(F.col(START)))).count().collect())
             if missing:
                 note = lake.repairs / uuid.uuid4().hex
                 for day in missing:
                     note.mark(str(day))
-                lake.raw.land(records, ["start", "record_id"])
+                lake.raw.land(records, ["start", "record_id"], scanned=True)
         notes = (lake.repairs / name for name in lake.repairs.names())
         unfinished = [note for note in notes if not (note / "done").exists()]
         days = dates_among({name for note in unfinished for name in note.names()})

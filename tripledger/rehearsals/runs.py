@@ -89,7 +89,7 @@ def repair_missed_trips(spark: SparkSession, snapshot: str) -> DataFrame:
     takers = F.array_compact(F.array(*numbers))
     timed = source.withColumn("start", parse_time(F.col(START)))
     fetched = timed.withColumn("pull_id", F.explode(takers)).drop("published_at")
-    landing = lake.raw.land(fetched, ["pull_id", "start", "record_id"])
+    landing = lake.raw.land(fetched, ["pull_id", "start", "record_id"], scanned=True)
     lake.log.save(IngestState(len(runs), runs[-1].end_watermark, runs[-1].run_at, landing.rows))
     stage_days(lake.raw, lake.staged, landing.days)
     run = Run(lake, runs[-1].run_at, source)
